@@ -1,0 +1,123 @@
+"""Longest common subsequences for a whole Arrow batch at a time; Spark has no built-in for them.
+
+This is the bit-parallel recurrence of Hyyrö (2004): one text of a pair lives in the bits of a machine
+word, and numpy advances thousands of pairs by one character per step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+
+# The narrowest word that holds a text of each length. Longer texts use Python's unbounded integers.
+_WORD_BITS = (16, 32, 64)
+_WORD_TYPES = (np.uint16, np.uint32, np.uint64, object)
+# Pairs advanced together: few enough to stay in the processor's cache.
+_PAIRS_PER_STEP = 1 << 16
+
+
+class Texts:
+    """Strings laid end to end as small integers. Functions below name a string by its position."""
+
+    def __init__(self, strings: Sequence[str]):
+        self.strings = strings
+        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        code_points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        symbol_of = np.cumsum(np.bincount(code_points, minlength=1) > 0)
+        self.symbols = symbol_of[code_points]
+        self.alphabet = int(symbol_of[-1]) + 1
+
+
+def ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``(i, j)`` with ``j < counts[i]``, as two arrays."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+
+
+def lcs_of_spans(texts: Texts, patterns: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """LCS length of each string in ``patterns`` with a stretch of ``texts.symbols``."""
+    common = np.zeros(len(patterns), np.int64)
+    for word, chosen in _by_word_type(texts.lengths[patterns]):
+        distinct, slots = np.unique(patterns[chosen], return_inverse=True)
+        masks = _position_masks(texts, distinct, word).ravel()
+        for part in _widest_first(widths[chosen], _PAIRS_PER_STEP):
+            pairs, offsets = chosen[part], slots[part] * texts.alphabet
+            common[pairs] = _scan(
+                texts,
+                starts[pairs],
+                widths[pairs],
+                ~np.zeros(len(pairs), word),
+                lambda symbols: masks[offsets[: len(symbols)] + symbols],
+            )
+    return common
+
+
+def lcs_of_pairs(texts: Texts, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """LCS length of strings ``a[i]`` and ``b[i]``."""
+    shorter, longer = shorter_and_longer(texts, a, b)
+    return lcs_of_spans(texts, shorter, texts.starts[longer], texts.lengths[longer])
+
+
+def lcs_matrix(texts: Texts, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """LCS length of every string in ``rows`` with every string in ``columns``."""
+    parts, order = [], []
+    for word, chosen in _by_word_type(texts.lengths[columns]):
+        common = np.empty((len(rows), len(chosen)), np.int32)
+        if word is object:
+            common.flat = lcs_of_pairs(texts, rows.repeat(len(chosen)), np.tile(columns[chosen], len(rows)))
+        else:
+            masks = _position_masks(texts, columns[chosen], word).T.copy()
+            for part in _widest_first(texts.lengths[rows], _PAIRS_PER_STEP // len(chosen) + 1):
+                state = ~np.zeros((len(part), len(chosen)), word)
+                starts, widths = texts.starts[rows[part]], texts.lengths[rows[part]]
+                common[part] = _scan(texts, starts, widths, state, lambda symbols: masks.take(symbols, 0))
+        parts.append(common)
+        order.append(chosen)
+    return np.hstack(parts).take(np.argsort(np.concatenate(order)), axis=1)
+
+
+def shorter_and_longer(texts: Texts, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same pairs with the shorter string first."""
+    swap = texts.lengths[a] > texts.lengths[b]
+    return np.where(swap, b, a), np.where(swap, a, b)
+
+
+def _by_word_type(lengths: np.ndarray) -> Iterator[tuple[type, np.ndarray]]:
+    kinds = np.searchsorted(_WORD_BITS, lengths)
+    for kind, word in enumerate(_WORD_TYPES):
+        chosen = np.flatnonzero(kinds == kind)
+        if len(chosen):
+            yield word, chosen
+
+
+def _widest_first(widths: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(np.argsort(-widths), range(size, len(widths), size))
+
+
+def _position_masks(texts: Texts, patterns: np.ndarray, word: type) -> np.ndarray:
+    """For each pattern and symbol, a word whose bits mark where the symbol occurs."""
+    owners, positions = ranges(texts.lengths[patterns])
+    symbols = texts.symbols[texts.starts[patterns][owners] + positions]
+    masks = np.zeros(len(patterns) * texts.alphabet, word)
+    np.add.at(masks, owners * texts.alphabet + symbols, 1 << positions.astype(word))
+    return masks.reshape(len(patterns), texts.alphabet)
+
+
+def _scan(
+    texts: Texts,
+    starts: np.ndarray,
+    widths: np.ndarray,
+    state: np.ndarray,
+    masks_of: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Feed stretches, widest first, through the recurrence; each cleared bit is one common symbol."""
+    for step, running in enumerate(np.searchsorted(-widths, -np.arange(widths[0]))):
+        live = state[:running]
+        matched = masks_of(texts.symbols[starts[:running] + step])
+        matched &= live
+        carried = live + matched
+        live -= matched
+        live |= carried
+    return np.bitwise_count(~state)
