@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from matchframe import settings
 from matchframe.functions.names import column
 from matchframe.operators.shape import plain_columns
-from matchframe.runtime import Stored, store
+from matchframe.runtime import Stored, store, task_count
 
+SIDES = ("left", "right")
 LEFT_SLICES, RIGHT_SLICES, TILE = "_left_slices", "_right_slices", "_tile"
 
 
@@ -55,6 +56,29 @@ def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str],
     return tiled(left, True).join(tiled(right.frame, False).hint("merge"), [*on, TILE], how).drop(TILE)
 
 
+def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], result_rows: float) -> DataFrame:
+    """An inner :func:`balanced_join` that multiplies rows: tasks are sized by what they write, not read."""
+    right = store(right)
+    if right.is_small:
+        matching = balanced_join(left, right, on, "left_semi")
+        left = matching.repartition(task_count(left.sparkSession, int(result_rows)))
+    return balanced_join(left, right, on)
+
+
+def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of groups into pairs of their members, ``left_id`` below ``right_id``.
+
+    ``members`` has the columns ``id`` and ``key``. ``group_pairs`` has ``left_key`` and ``right_key``, which
+    may be equal, the groups' sizes ``left_rows`` and ``right_rows``, and other columns to carry along.
+    """
+    pairs = store(group_pairs, result_rows=F.sum(F.col("left_rows").cast("double") * F.col("right_rows")))
+    one, other = (members.select(F.col("id").alias(f"_{side}"), F.col("key").alias(f"{side}_key")) for side in SIDES)
+    met = expanding_join(one, balanced_join(other, pairs, ["right_key"]), ["left_key"], pairs.metrics["result_rows"] or 0)
+    once = met.where((F.col("left_key") != F.col("right_key")) | (F.col("_left") < F.col("_right")))
+    carried = group_pairs.drop("left_key", "right_key", "left_rows", "right_rows").columns
+    return once.select(F.least("_left", "_right").alias("left_id"), F.greatest("_left", "_right").alias("right_id"), *carried)
+
+
 def slice_count(rows: Column, per_slice: Column | int) -> Column:
     """How many slices of ``per_slice`` rows hold ``rows`` rows; at least one."""
     return F.greatest(F.ceil(rows / per_slice), F.lit(1))

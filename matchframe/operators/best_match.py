@@ -21,7 +21,7 @@ from matchframe import settings
 from matchframe.functions.batch_scores import pair_scores, shortlist
 from matchframe.functions.lcs import Texts, ranges
 from matchframe.functions.names import as_text, column
-from matchframe.functions.scorers import RATIO, resolve_scorer, scoring_text
+from matchframe.functions.scorers import RATIO, resolve_scorer, score_texts, scoring_text
 from matchframe.operators.balance import (
     LEFT_SLICES,
     RIGHT_SLICES,
@@ -217,6 +217,18 @@ def top_terms(
     return _attach(frame, on, ranked, scope, maxScore=F.col("score"), matchCols=F.concat(F.lit("["), "listed", F.lit("]")))
 
 
+def term_hits(frame: DataFrame, on: str, terms: Sequence[str], scorer: str | None, threshold: int) -> DataFrame:
+    """One row per input row and ``term`` whose ``score`` reaches ``threshold``.
+
+    For a handful of terms against texts that rarely repeat. Nothing is shuffled, so it works on streams too.
+    """
+    scorer = resolve_scorer(scorer)
+    distinct_terms = F.lit([term for term in dict.fromkeys(terms) if term is not None]).cast("array<string>")
+    texts = frame.where(column(on).isNotNull()).withColumn("_text", scoring_text(on, scorer))
+    score = score_texts(F.col("_text"), scoring_text("term", scorer), scorer, threshold)
+    return texts.withColumn("term", F.explode(distinct_terms)).withColumn("score", score).dropna(subset="score").drop("_text")
+
+
 def _attach(rows: DataFrame, on: str, results: DataFrame, scope: Sequence[str], **outputs: Column) -> DataFrame:
     """Join per-key results back to the rows, replacing any earlier columns of the same names."""
     lookup = results.select(*scope, F.col("key").alias("_match_key"), *(v.alias(n) for n, v in outputs.items()))

@@ -8,16 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.functions.edit import edit_score
-from matchframe.functions.names import as_text
+from matchframe.functions.names import as_text, column
 from matchframe.functions.scorers import RATIO, TOKEN_SORT, score_texts, scoring_text
-from matchframe.operators.balance import balanced_join
+from matchframe.operators.balance import balanced_join, expanding_join, member_pairs
 from matchframe.operators.blocking import Tolerance, candidate_pairs, store_texts
-from matchframe.operators.shape import at_least, exclude_columns, plain_columns, prefix_columns, require_columns
+from matchframe.operators.shape import (
+    at_least,
+    exclude_columns,
+    plain_columns,
+    prefix_columns,
+    require_columns,
+    top_rows,
+)
 from matchframe.runtime import Stored, concurrently, store, store_all, task_count
 
 DISTANCE_COLUMN = "LevenshteinDistance"
@@ -123,18 +130,10 @@ def fuzzy_join(
     (many, many_key), (few, few_key) = sides if left_hits >= right_hits else reversed(sides)
 
     few_matched = balanced_join(few, pairs, [few_key]).drop(few_key, "left_rows", "right_rows")
-    joined = _expanding_join(many, store(few_matched), many_key, result_rows)
+    joined = expanding_join(many, few_matched, [many_key], result_rows)
     return joined.select(*left.columns, *right.columns, F.col("distance").alias(DISTANCE_COLUMN), "score")
 
 
-def _expanding_join(rows: DataFrame, partners: Stored, key: str, result_rows: float) -> DataFrame:
-    """A join that multiplies rows, with tasks sized by what they write instead of by what they read."""
-    if partners.is_small:
-        matching = balanced_join(rows, partners, [key], "left_semi")
-        rows = matching.repartition(task_count(rows.sparkSession, int(result_rows)))
-    return balanced_join(rows, partners, [key])
-
-
 def _prefixed_side(frame: DataFrame, on: str, exclude: Collection[str], side: str) -> tuple[DataFrame, Column]:
     require_columns(frame, [on], f"{side} input")
     kept = exclude_columns(frame, exclude, keep=[on])
@@ -142,6 +141,42 @@ def _prefixed_side(frame: DataFrame, on: str, exclude: Collection[str], side: st
     return prefixed, as_text(prefixed.columns[kept.columns.index(on)])
 
 
+def fuzzy_self_join(frame: DataFrame, id_column: str, on: str, threshold: float) -> DataFrame:
+    """Each pair of different rows whose keys reach ``threshold``: ``left_id``, a higher ``right_id``, the
+    ``distance`` and the ``score``. Equal keys pair up too.
+    """
+    (keys,) = index_keys(distinct_keys(frame, on))
+    different = similar_keys_within(keys, threshold)
+    different = different.select("left_key", "right_key", "left_rows", "right_rows", "distance", "score")
+    repeated = keys.frame.where(F.col("rows") > 1)
+    equal = repeated.select("key", "key", "rows", "rows", F.lit(0), edit_score("key", "key", F.lit(0)))
+    members = frame.select(column(id_column).alias("id"), as_text(on).alias("key"))
+    return member_pairs(at_least(different.union(equal), threshold), members)
+
+
+def top_fuzzy_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -> DataFrame:
+    """The first ``n`` pairs of a fuzzy join by ``score``, ``left_id`` and ``right_id``, without forming the rest.
+
+    Each side has a unique ``id`` and a text ``key``. Stricter, much cheaper thresholds are tried first.
+    Only the best ``n`` pairs of keys, and the first ``n`` rows of those keys, are ever paired up.
+    """
+    order = ["score", "left_id", "right_id", "left_key", "right_key"]
+    keys = index_keys(*(side.dropna(subset="key").groupBy("key").agg(F.min("id").alias("id")) for side in (left, right)))
+    for bar in [*(stricter for stricter in (100, 85) if stricter > threshold), threshold]:
+        best = store(top_rows(similar_keys(*keys, bar).select(*order), n).drop("left_id", "right_id"))
+        if best.rows == n:
+            break
+
+    def first_rows(frame: DataFrame, side: str) -> DataFrame:
+        key, row_id = f"{side}_key", f"{side}_id"
+        rows = balanced_join(frame.select("key", "id").toDF(key, row_id), best, [key], "left_semi")
+        place = F.row_number().over(Window.partitionBy(key).orderBy(row_id))
+        return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+    partners = balanced_join(first_rows(right, "right"), best, ["right_key"])
+    return top_rows(balanced_join(first_rows(left, "left"), partners, ["left_key"]).select(*order), n)
+
+
 def all_pairs(
     left: DataFrame, right: DataFrame, *, left_exclude: Collection[str] = (), right_exclude: Collection[str] = ()
 ) -> DataFrame:
@@ -156,4 +191,4 @@ def all_pairs(
     slices = few.rows // settings.TILE_KEYS.of(left.sparkSession) + 1
     dealt = few.frame.withColumn("_slice", F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns(few.frame)), slices))
     asking = many.frame.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("long"))))
-    return _expanding_join(asking, store(dealt), "_slice", few.rows * many.rows).select(*left.columns, *right.columns)
+    return expanding_join(asking, dealt, ["_slice"], few.rows * many.rows).select(*left.columns, *right.columns)
