@@ -55,6 +55,22 @@ def word_set(name: str | Column, keep_underscore: bool = False) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(words(name, keep_underscore))), " ")
 
 
+def split_humps(name: str | Column) -> Column:
+    """Put a space between the words of a camel-cased name."""
+    return F.regexp_replace(as_text(name), r"(?<=\p{Ll})(?=\p{Lu})", " ")
+
+
+def skeleton(name: str | Column) -> Column:
+    """The normalised name without vowels inside words, which is roughly how legacy systems abbreviate."""
+    return F.regexp_replace(normalised(name), "(?<=[^ ])[aeiou]", "")
+
+
+def is_short_for(short: Column, long: Column) -> Column:
+    """Whether two :func:`words` start alike and the first is a subsequence of the second."""
+    same_start = short.substr(1, 1) == long.substr(1, 1)
+    return same_start & F.like(long, F.concat(F.array_join(F.split(short, ""), "%"), F.lit("%")))
+
+
 def safe_names(headers: Iterable[str], prefix: str) -> list[str]:
     """Prefix headers and turn each character outside ASCII letters and digits into an underscore.
 

@@ -1,0 +1,138 @@
+"""Trade exactness for linear cost where exact answers need all pairs of two large sets of keys."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchframe.functions.names import normalised, skeleton
+from matchframe.functions.scorers import RATIO
+from matchframe.operators.balance import SIDES
+from matchframe.operators.best_match import best_targets
+from matchframe.operators.numbering import with_row_numbers
+from matchframe.operators.shape import first_per_group, union_all
+from matchframe.operators.similarity_join import similar_keys
+from matchframe.runtime import Stored, concurrently, literal_rows, spread, store, task_count
+
+# A key with at least this share of its side's rows is too weighty to leave to chance.
+_HEAVY_SHARE = 1 / 100
+
+
+def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int = 64) -> DataFrame:
+    """Give each distinct ``key`` a ``target`` that is very likely its best by ``ratio``, and the exact ``score``.
+
+    This is the multi-pass sorted neighbourhood method (Hernández and Stolfo, SIGMOD 1995). Both sides are
+    sorted together in five ways, each forgiving a different kind of change, and a key is scored against
+    about ``neighbours`` targets around it in each. A target that is equal when normalised is always found.
+    """
+    names = keys.select(F.lit(True), "key").union(targets.select(F.lit(False), "target")).toDF("is_key", "name")
+    names = store(names.dropna().withColumn("text", normalised("name")), keys=F.count_if("is_key"))
+    scarcer = max(min(names.metrics["keys"], names.rows - names.metrics["keys"]), 1)
+
+    order = ["ordering", "sort_key", "name", "is_key"]
+    listed = spread(names.frame).select("is_key", "name", F.posexplode(_sort_keys(F.col("text"))).alias(*order[:2]))
+    lined_up = listed.repartitionByRange(task_count(keys.sparkSession, names.rows), *order).sortWithinPartitions(*order)
+    stretch = F.floor((F.col("position") - 1) / math.ceil(neighbours * max(names.rows, 1) / scarcer))
+    placed = with_row_numbers(lined_up.drop("sort_key"), "position").withColumn("stretch", stretch)
+
+    def side(is_key: bool, role: str) -> DataFrame:
+        return placed.where(F.col("is_key") == is_key).select("ordering", "stretch", F.col("name").alias(role))
+
+    found = best_targets(side(True, "key"), side(False, "target"), RATIO, scope=["ordering", "stretch"])
+    twins = names.frame.where(~F.col("is_key")).groupBy("text").agg(F.min("name").alias("target"), F.lit(100).alias("score"))
+    equal = names.frame.where("is_key").join(twins.hint("merge"), "text", "left").withColumnRenamed("name", "key")
+    offers = union_all(offer.select("key", "target", "score") for offer in (found, equal))
+    return first_per_group(offers, ["key"], [F.col("score").isNull(), -F.col("score"), "target"])
+
+
+def _sort_keys(text: Column) -> Column:
+    """As written, backwards without vowels, first word last, last word first, and longest word first."""
+    by_length = F.sort_array(F.transform(F.split(text, " "), lambda word: F.struct(-F.length(word), word.alias("word"))))
+    return F.array(
+        text,
+        F.reverse(skeleton(text)),
+        F.regexp_replace(text, "^([^ ]*) (.*)", "$2 $1"),
+        F.regexp_replace(text, "^(.*) ([^ ]*)", "$2 $1"),
+        F.array_join(by_length["word"], " "),
+    )
+
+
+def estimate_join_sizes(
+    left: DataFrame,
+    right: DataFrame,
+    thresholds: Sequence[int],
+    *,
+    standard_error: float = 0.05,
+    first_sample: int = 4000,
+) -> DataFrame:
+    """The ``estimated_pairs`` of rows in a fuzzy join at each ``threshold``, from distinct keys and their ``rows``.
+
+    Pairs of equal keys, and pairs with a very frequent key, are counted exactly. The rest is estimated from
+    samples of both sides, drawn in proportion to row counts. The samples grow until the estimate's relative
+    ``standard_error`` is met; small inputs end up counted in full.
+    """
+    spark = left.sparkSession
+    sides = concurrently(spark, lambda keys: store(keys, weight=F.coalesce(F.sum("rows"), F.lit(0))), (left, right))
+    is_heavy = [F.col("rows") >= side.metrics["weight"] * _HEAVY_SHARE for side in sides]
+    light = [side.frame.where(~heavy) for side, heavy in zip(sides, is_heavy)]
+    weights = [side.metrics["weight"] for side in sides]
+
+    steps = (
+        lambda: _certain_pairs(sides, is_heavy, thresholds),
+        lambda: _sampled_pairs(light, weights, first_sample, thresholds),
+    )
+    certain, sampled = concurrently(spark, lambda step: step(), steps)
+    size = first_sample
+    while unsure := [t for t, (pairs, error) in sampled.items() if error > standard_error * (certain.get(t, 0) + pairs)]:
+        size *= 3
+        sampled |= _sampled_pairs(light, weights, size, unsure)
+    estimates = [(threshold, round(certain.get(threshold, 0) + sampled[threshold][0])) for threshold in thresholds]
+    return literal_rows(spark, estimates, "threshold int, estimated_pairs bigint")
+
+
+def _by_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    return pairs.withColumn("threshold", F.explode(F.lit(list(thresholds)))).where(F.col("score") >= F.col("threshold"))
+
+
+def _certain_pairs(sides: Sequence[Stored], is_heavy: Sequence[Column], thresholds: Sequence[int]) -> dict[int, float]:
+    """Row pairs per threshold that involve a heavy key, or two light keys that are equal but for case."""
+    (left, right), (left_heavy, right_heavy) = (side.frame for side in sides), is_heavy
+    joins = [(left.where(left_heavy), right), (left.where(~left_heavy), right.where(right_heavy))]
+    parts = concurrently(left.sparkSession, lambda keys: similar_keys(*keys, min(thresholds)), joins)
+    totals = [
+        side.frame.where(~heavy).groupBy(F.upper("key").alias("text")).agg(F.sum("rows").alias(f"{name}_rows"))
+        for side, heavy, name in zip(sides, is_heavy, SIDES)
+    ]
+    parts.append(totals[0].join(totals[1].hint("merge"), "text").where(F.col("text") != "").withColumn("score", F.lit(100.0)))
+    weight = (F.col("left_rows").cast("double") * F.col("right_rows")).alias("weight")
+    pairs = _by_threshold(union_all(part.select("score", weight) for part in parts), thresholds)
+    return dict(pairs.groupBy("threshold").sum("weight").collect())
+
+
+def _sampled_pairs(
+    sides: Sequence[DataFrame], weights: Sequence[int], size: int, thresholds: Sequence[int]
+) -> dict[int, tuple[float, float]]:
+    """Per threshold, a Horvitz-Thompson estimate of the row pairs with unequal keys, and its standard error."""
+    units = [max(weight / size, 1.0) for weight in weights]
+
+    def sample(keys: DataFrame, unit: float, seed: str) -> DataFrame:
+        chance = F.least(F.col("rows") / unit, F.lit(1.0))
+        draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(2**52)) / 2**52
+        return keys.where(draw < chance).select("key", (F.col("rows") / chance).alias("rows"), chance.alias("chance"))
+
+    pairs = similar_keys(*map(sample, sides, units, SIDES), min(thresholds)).where(F.col("distance") > 0)
+    ends = F.array(*(F.struct(F.col(f"{side}_key").alias("key"), F.col(f"{side}_chance").alias("chance")) for side in SIDES))
+    per_key = (
+        _by_threshold(pairs, thresholds)
+        .select("*", F.posexplode(ends).alias("side", "end"))
+        .groupBy("threshold", "side", "end")
+        .agg(F.sum(F.col("left_rows") * F.col("right_rows")).alias("weight"))
+    )
+    totals = per_key.groupBy("threshold").agg(F.sum("weight") / 2, F.sum((1 - F.col("end.chance")) * F.pow("weight", 2)))
+    seen = {threshold: (estimate, variance) for threshold, estimate, variance in totals.collect()}
+    # A sample can miss rare matches altogether, so allow for a few pairs that it has not shown.
+    unseen = 3 * (math.prod(units) - 1) ** 2
+    return {t: (seen.get(t, (0, 0))[0], math.sqrt(seen.get(t, (0, 0))[1] + unseen)) for t in thresholds}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import normalised, sorted_words
 from matchframe.jobs.stored_crosswalk import StoredCrosswalk
+from matchframe.operators.approximate import estimate_join_sizes, near_best_targets
 from matchframe.operators.assignment import greedy_matching, mutual_best
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.shape import first_per_group, union_all
@@ -42,6 +45,17 @@ def approx_fuzzy_join(spark: SparkSession, data_dir: str, *, threshold: float =
     return pairs.select("col_name", "hive_field", "distance", "score")
 
 
+def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A near-best platform name for every legacy name, at a cost that grows linearly with both systems."""
+    legacy, platform = system_names(spark, data_dir)
+    return near_best_targets(legacy, platform.withColumnRenamed("key", "target")).toDF("col_name", "matchedCols", "maxScore")
+
+
+def approx_join_size(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = (50, 70, 85)) -> DataFrame:
+    """Estimate how many rows the fuzzy join of the extract with the catalog would write, before running it."""
+    return estimate_join_sizes(*system_names(spark, data_dir), thresholds)
+
+
 def word_order_fuzzy_join(spark: SparkSession, data_dir: str, *, threshold: int = 90) -> DataFrame:
     """Every pair of names with nearly the same words, whatever their order and punctuation."""
     worded = (names.where(normalised("key") != "") for names in system_names(spark, data_dir))

@@ -10,6 +10,7 @@ from matchframe.functions.scorers import RATIO, TOKEN_SORT
 from matchframe.operators.assignment import optimal_matching
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets
+from matchframe.operators.joint_matching import match_jointly
 from matchframe.operators.set_overlap import best_overlap
 from matchframe.runtime import store
 from matchframe.sources.mapping_history import cleaned
@@ -57,3 +58,15 @@ def table_match_by_columns(spark: SparkSession, data_dir: str, *, threshold: flo
     platform = columns.select("table_id", folded_or_null("col_name"))
     best = best_overlap(*(side.toDF("id", "member").dropna().distinct() for side in (legacy, platform)), threshold)
     return best.select("left_id.*", F.col("right_id").alias("table_id"), F.col("shared").cast("int"), "overlap")
+
+
+def joint_table_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legacy column's likeliest catalog field, with tables and columns strengthening each other's matches.
+
+    Table names are trimmed and lower-cased, and both scores lie between 0 and 1. Columns of tables without
+    a plausible counterpart are left out.
+    """
+    legacy = read_table(spark, data_dir, "schema_extract").select(folded_or_null("table_name"), "col_name")
+    platform = read_table(spark, data_dir, "data_catalog").select(folded_or_null("hive_table"), "hive_field")
+    matches = match_jointly(*(side.toDF("table", "name").dropna().distinct() for side in (legacy, platform)))
+    return matches.toDF("table_name", "col_name", "hive_table", "hive_field", "table_score", "column_score")

@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchframe.operators.balance import balanced_join
+from matchframe.operators.numbering import with_row_numbers
 from matchframe.operators.shape import order_by_score
-from matchframe.runtime import checkpoint
 
 _DIALECT = {"header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True}
@@ -55,16 +54,8 @@ def file_position() -> Column:
 
 
 def with_file_order(records: DataFrame, name: str = "file_order") -> DataFrame:
-    """Number freshly read records from 1 through their files in name order.
-
-    Only one count per file is put in sequence; the records themselves stay where they are.
-    """
-    placed = checkpoint(records.withColumn("_at", file_position()))
-    placed = placed.withColumn("_split", F.col("_at").dropFields("row"))
-    splits = placed.groupBy("_split").agg(F.count("*").alias("records"), F.max("_at.row").alias("last_row"))
-    shifts = splits.select("_split", (F.sum("records").over(Window.orderBy("_split")) - F.col("last_row")).alias("_shift"))
-    numbered = balanced_join(placed, shifts, ["_split"]).withColumn(name, F.col("_at.row") + F.col("_shift"))
-    return numbered.drop("_at", "_split", "_shift")
+    """Number freshly read records from 1 through their files in name order."""
+    return with_row_numbers(records, name, F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
 def write_csv(frame: DataFrame, path: str, *, single_file: bool = True, folder_per: str | None = None) -> None:
