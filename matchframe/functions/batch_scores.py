@@ -6,89 +6,90 @@ Texts arrive already cleaned by Spark (see :func:`matchframe.functions.scorers.s
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
-
-from matchframe.functions.lcs import Texts, lcs_matrix, lcs_of_pairs, lcs_of_spans, ranges, shorter_and_longer
+import pyarrow.compute as pc
+
+from matchframe.functions.bit_parallel import (
+    Texts,
+    lcs_against,
+    lcs_matrix,
+    lcs_of_pairs,
+    offsets,
+    portions,
+    prefix_lcs_matrices,
+    ranges,
+    shorter_and_longer,
+)
 
 RATIO, PARTIAL, TOKEN_SORT, TOKEN_SET = SCORERS = ("ratio", "partial", "token-sort", "token-set")
 
-# Windows of long texts that are laid out in memory at one time.
-_WINDOWS_AT_ONCE = 1 << 21
+# Windows or characters of pairs that are laid out in memory at one time.
+_AT_ONCE = 1 << 19
 
 
-def pair_scores(texts: Texts, a: np.ndarray, b: np.ndarray, scorer: str, floor: np.ndarray | int = 0) -> np.ndarray:
+def pair_scores(texts: Texts, a: np.ndarray, b: np.ndarray, scorer: str, floor: int = 0) -> np.ndarray:
     """Score strings ``a[i]`` against ``b[i]``. Scores below ``floor`` may come out too low."""
-    if scorer == PARTIAL:
-        scores = _partial(texts, a, b, np.broadcast_to(floor, a.shape))
-    elif scorer == TOKEN_SET:
-        scores = _token_set(texts, a, b)
-    else:
-        scores = _percent(lcs_of_pairs(texts, a, b), texts.lengths[a] + texts.lengths[b])
-    return np.rint(scores).astype(np.int32)
+    scores = np.zeros(len(a), np.int32)
+    for part in portions(np.arange(len(a)), texts.lengths[a] + texts.lengths[b], _AT_ONCE):
+        x, y = a[part], b[part]
+        if scorer == PARTIAL:
+            scores[part] = _partial(texts, x, y, floor)
+        elif scorer == TOKEN_SET:
+            scores[part] = _token_set(texts, x, y)
+        else:
+            scores[part] = percent(lcs_of_pairs(texts, x, y), texts.lengths[x] + texts.lengths[y])
+    return scores
+
 
+def score_matrix(texts: Texts, rows: np.ndarray, columns: np.ndarray, scorer: str) -> np.ndarray:
+    """Score every string in ``rows`` against every string in ``columns``; far quicker than pair by pair."""
+    if scorer == PARTIAL:
+        return np.maximum(_window_matrix(texts, rows, columns), _window_matrix(texts, columns, rows).T)
+    totals = np.add.outer(texts.lengths[rows].astype(float), texts.lengths[columns].astype(float))
+    scores = percent(lcs_matrix(texts.take(rows), texts.take(columns)), totals)
+    if scorer == TOKEN_SET:
+        # Word sets without a common word score like plain texts.
+        row, column = _pairs_sharing_a_word(texts, rows, columns)
+        scores[row, column] = pair_scores(texts, rows[row], columns[column], TOKEN_SET)
+    return scores
 
-def shortlist(
-    texts: Texts, rows: np.ndarray, columns: np.ndarray, scorer: str, k: int | None, floor: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score the pairs of a tile that can be among a row's ``k`` best, ties going to earlier columns.
 
-    The LCS matrix is cheap and gives every scorer a ceiling. A row's ``k`` likeliest columns are scored
-    first; the rest need scoring only where their ceiling beats the weakest of those.
-    """
-    common = lcs_matrix(texts, rows, columns)
-    ratio = _percent(common, np.add.outer(texts.lengths[rows], texts.lengths[columns], dtype=np.int32))
-    width = len(columns)
-    earliness = np.arange(width - 1, -1, -1, dtype=np.int32)
-    bar = np.full(len(rows), floor * width)
-    if k is not None and k < width:
-        likeliest = ratio.argmax(1)[:, None] if k == 1 else np.argpartition(ratio, -k, 1)[:, -k:]
-        scores = pair_scores(texts, rows.repeat(k), columns[likeliest.ravel()], scorer)
-        bar = np.maximum(bar, (scores.reshape(-1, k) * width + earliness[likeliest]).min(1))
-    ceiling = np.rint(_ceiling(texts, rows, columns, scorer, common, ratio)).astype(np.int32)
-    row, place = np.divmod(np.flatnonzero(ceiling * width + earliness >= bar[:, None]), width)
-    a, b = rows[row], columns[place]
-    return a, b, pair_scores(texts, a, b, scorer, bar[row] // width)
-
-
-def _percent(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+def percent(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The rounded score of an LCS length and the summed lengths; two empty texts score 100."""
     scores = 200.0 * common
-    scores /= np.maximum(total, 1)
-    scores[total == 0] = 100.0
-    return scores
+    with np.errstate(invalid="ignore"):
+        scores /= total
+    return np.rint(np.fmin(scores, 100, out=scores), out=scores).astype(np.uint8)
 
 
-def _partial(texts: Texts, a: np.ndarray, b: np.ndarray, floor: np.ndarray) -> np.ndarray:
+def _partial(texts: Texts, a: np.ndarray, b: np.ndarray, floor: int) -> np.ndarray:
     shorter, longer = shorter_and_longer(texts, a, b)
-    scores = np.where(texts.lengths[longer] == 0, 100.0, 0.0)
-    filled = np.flatnonzero(texts.lengths[shorter])
-    portions = np.cumsum(texts.lengths[longer[filled]]) // _WINDOWS_AT_ONCE
-    for part in np.split(filled, np.flatnonzero(np.diff(portions)) + 1):
-        scores[part] = _best_window(texts, shorter[part], longer[part], floor[part])
-        level = part[texts.lengths[shorter[part]] == texts.lengths[longer[part]]]
-        scores[level] = np.maximum(scores[level], _best_window(texts, longer[level], shorter[level], floor[level]))
-    return scores
+    scores = _best_window(texts, shorter, longer, floor)
+    level = texts.lengths[shorter] == texts.lengths[longer]
+    scores[level] = np.maximum(scores[level], _best_window(texts, longer[level], shorter[level], floor))
+    return scores * (level | (texts.lengths[shorter] > 0))
+
 
+def _best_window(texts: Texts, needles: np.ndarray, haystacks: np.ndarray, floor: int) -> np.ndarray:
+    """Slide each needle across its haystack, skipping windows that cannot raise the score.
 
-def _best_window(texts: Texts, needles: np.ndarray, haystacks: np.ndarray, floor: np.ndarray) -> np.ndarray:
-    """Slide each needle across its haystack, skipping windows that cannot raise the score."""
-    size, length, start = texts.lengths[needles], texts.lengths[haystacks], texts.starts[haystacks]
-    most = lcs_of_spans(texts, needles, start, length)
-    best = np.zeros(len(needles))
+    No window has a longer LCS than the whole haystack, so one of width ``w`` scores at most
+    ``200 * min(w, most) / (size + w)``.
+    """
+    size, length = texts.lengths[needles], texts.lengths[haystacks]
+    most = lcs_against(texts, needles, texts.take(haystacks))
+    best = np.zeros(len(needles), np.uint8)
 
-    def try_windows(pairs: np.ndarray, offsets: np.ndarray | int, widths: np.ndarray) -> None:
-        common = lcs_of_spans(texts, needles[pairs], start[pairs] + offsets, widths)
-        np.maximum.at(best, pairs, _percent(common, size[pairs] + widths))
+    def try_windows(pairs: np.ndarray, shifts: np.ndarray | int, widths: np.ndarray) -> None:
+        common = lcs_against(texts, needles[pairs], texts.take(haystacks[pairs], shifts, widths))
+        np.maximum.at(best, pairs, percent(common, size[pairs] + widths))
 
-    needed = np.maximum(floor - 0.51, 0.01)
-    pairs, offsets = ranges(np.where(100 * most >= needed * size, length - size + 1, 0))
-    try_windows(pairs, offsets, size[pairs])
+    pairs, shifts = ranges(np.where(100 * most >= (floor - 0.5) * size, length - size + 1, 0))
+    try_windows(pairs, shifts, size[pairs])
 
-    # A window clipped to width w scores at most 200 * min(w, most) / (size + w).
-    needed = np.maximum(needed, best)
-    narrowest = np.ceil(needed * size / (200 - needed)).astype(np.int64)
-    widest = np.minimum(200 * most / needed - size, size - 1).astype(np.int64)
+    needed = np.maximum(floor - 0.51, best + 0.49)
+    narrowest = np.ceil(needed * size / np.maximum(200 - needed, 1)).astype(np.int64)
+    widest = np.floor(np.minimum(200 * most / needed - size, size - 1)).astype(np.int64)
     pairs, extra = ranges(np.maximum(widest - narrowest + 1, 0))
     widths = narrowest[pairs] + extra
     try_windows(pairs, 0, widths)
@@ -96,48 +97,60 @@ def _best_window(texts: Texts, needles: np.ndarray, haystacks: np.ndarray, floor
     return best
 
 
-def _token_set(texts: Texts, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Both sides start with the shared words, so only the leftover words need an LCS."""
-    leftovers = []
-    for i, j in zip(a.tolist(), b.tolist()):
-        ours, theirs = set(texts.strings[i].split(" ")), set(texts.strings[j].split(" "))
-        leftovers += " ".join(sorted(ours - theirs)), " ".join(sorted(theirs - ours))
-    rest = Texts(leftovers)
-    first = np.arange(0, len(leftovers), 2)
-    size_a, size_b = texts.lengths[a], texts.lengths[b]
-    shared = size_a - rest.lengths[first] + (rest.lengths[first] == 0)
-    return _word_set_percent(shared, lcs_of_pairs(rest, first, first + 1), size_a, size_b)
+def _window_matrix(texts: Texts, haystacks: np.ndarray, needles: np.ndarray) -> np.ndarray:
+    """Each haystack's best window for each needle that is no longer. Needles of one size share their windows."""
+    lengths, sizes = texts.lengths[haystacks], texts.lengths[needles]
+    scores = np.outer(lengths == 0, sizes == 0) * np.uint8(100)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        columns, fitting = np.flatnonzero(sizes == size), np.flatnonzero(lengths >= size)
+        for rows in portions(fitting, (lengths[fitting] - size + 1) * len(columns), _AT_ONCE):
+            whole_windows = lengths[rows] - size + 1
+            owner, shift = ranges(whole_windows)
+            windows = texts.take(haystacks[rows][owner], shift, np.full(len(owner), size))
+            common = np.maximum.reduceat(lcs_matrix(windows, texts.take(needles[columns])), offsets(whole_windows))
+            best = common.astype(np.float32) * 100 / size
+            for view in (texts, texts.backwards):
+                ends = view.take(haystacks[rows], 0, np.full(len(rows), size - 1))
+                for width, common in enumerate(prefix_lcs_matrices(ends, view.take(needles[columns])), 1):
+                    np.maximum(best, common.astype(np.float32) * 200 / (size + width), out=best)
+            scores[np.ix_(rows, columns)] = np.rint(best)
+    return scores
 
 
-def _word_set_percent(shared: np.ndarray, common: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """``shared`` counts the shared words' characters with one space each; ``common`` is the rest's LCS."""
-    smaller, joined = np.minimum(size_a, size_b), np.maximum(shared - 1, 0)
-    whole = _percent(np.minimum(shared + common, smaller), size_a + size_b)
-    return np.maximum(whole, _percent(joined, joined + smaller)) * (smaller > 0)
+def _words(texts: Texts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words each chosen string has, and for all of them in a row an id and the length with its space."""
+    split = pc.split_pattern(texts.strings.take(chosen), " ")
+    parts = (pc.list_value_length(split), pc.dictionary_encode(split.values).indices, pc.utf8_length(split.values))
+    counts, ids, lengths = (np.asarray(part, np.int64) for part in parts)
+    return counts, ids, lengths + 1
 
 
-def _ceiling(
-    texts: Texts, rows: np.ndarray, columns: np.ndarray, scorer: str, common: np.ndarray, ratio: np.ndarray
-) -> np.ndarray:
-    """No window of a text, and no choice of its words, has a longer LCS than the text itself."""
-    size_a, size_b = texts.lengths[rows], texts.lengths[columns]
-    if scorer == PARTIAL:
-        return _percent(common, np.minimum.outer(size_a, size_b, dtype=np.int32) + common)
-    if scorer != TOKEN_SET:
-        return ratio
-    shared = np.zeros_like(common)
-    in_rows, in_columns = _holders(texts, rows), _holders(texts, columns)
-    for word in in_rows.keys() & in_columns.keys():
-        shared[np.ix_(in_rows[word], in_columns[word])] += len(word) + 1
-    row, place = np.nonzero(shared)
-    ceiling = ratio.copy()
-    ceiling[row, place] = _word_set_percent(shared[row, place], common[row, place], size_a[row], size_b[place])
-    return ceiling
-
-
-def _holders(texts: Texts, chosen: np.ndarray) -> dict[str, list[int]]:
-    holders = defaultdict(list)
-    for place, i in enumerate(chosen.tolist()):
-        for word in texts.strings[i].split(" "):
-            holders[word].append(place)
-    return holders
+def _pairs_sharing_a_word(texts: Texts, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts, ids, _ = _words(texts, np.concatenate([rows, columns]))
+    in_rows = counts[: len(rows)].sum()
+    holds = np.zeros((ids.max() + 1, len(columns)), bool)
+    holds[ids[in_rows:], ranges(counts[len(rows) :])[0]] = True
+    sharing = np.bitwise_or.reduceat(np.packbits(holds, axis=1)[ids[:in_rows]], offsets(counts[: len(rows)]))
+    return np.nonzero(np.unpackbits(sharing, axis=1).view(bool))
+
+
+def _token_set(texts: Texts, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Both sides start with the shared words, so only the leftover words need an LCS."""
+    distinct, slots = np.unique(np.concatenate([a, b]), return_inverse=True)
+    counts, ids, spans = _words(texts, distinct)
+    word_starts = offsets(spans) + np.repeat(texts.starts[distinct] - offsets(texts.lengths[distinct] + 1), counts)
+    end, nth = ranges(counts[slots])
+    word = offsets(counts)[slots][end] + nth
+    _, mention, mentions = np.unique(end % len(a) * len(ids) + ids[word], return_inverse=True, return_counts=True)
+    end, word = end[mentions[mention] == 1], word[mentions[mention] == 1]
+
+    kept, position = ranges(spans[word])
+    sizes = np.bincount(end, spans[word], 2 * len(a)).astype(np.int64)
+    symbols = texts.symbols[word_starts[word][kept] + position]
+    leftovers = Texts(symbols, offsets(sizes), np.maximum(sizes - 1, 0), texts.alphabet)
+    common = lcs_of_pairs(leftovers, *np.split(np.arange(2 * len(a)), 2))
+
+    size_a, size_b = texts.lengths[a], texts.lengths[b]
+    smaller, shared = np.minimum(size_a, size_b), np.maximum(size_a - sizes[: len(a)], 0)
+    whole = percent(np.minimum(shared + (shared > 0) + common, smaller), size_a + size_b)
+    return np.maximum(whole, percent(shared, shared + smaller)) * (smaller > 0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchframe.functions.batch_scores import PARTIAL, RATIO, SCORERS, TOKEN_SET, TOKEN_SORT, pair_scores
-from matchframe.functions.lcs import Texts
+from matchframe.functions.bit_parallel import Texts
 from matchframe.functions.names import normalised, sorted_words, word_set
 
 __all__ = [
@@ -50,18 +50,17 @@ def resolve_scorer(name: str | None) -> str:
 
 def scoring_text(name: str | Column, scorer: str | Column, keep_underscore: bool = False) -> Column:
     """The form of ``name`` that a scorer compares. ``scorer`` is a name or a column of names."""
-    return (
-        F.when(F.lit(scorer) == TOKEN_SORT, sorted_words(name, keep_underscore))
-        .when(F.lit(scorer) == TOKEN_SET, word_set(name, keep_underscore))
-        .otherwise(normalised(name, keep_underscore))
-    )
+    forms = {RATIO: normalised, PARTIAL: normalised, TOKEN_SORT: sorted_words, TOKEN_SET: word_set}
+    if isinstance(scorer, str):
+        return forms[scorer](name, keep_underscore)
+    return F.coalesce(*(F.when(scorer == choice, form(name, keep_underscore)) for choice, form in forms.items()))
 
 
 def score_texts(a: Column, b: Column, scorer: str, floor: int | None = None) -> Column:
     """Score two columns of :func:`scoring_text`; null if either is null or the score is below ``floor``."""
 
     def score(left: pa.Array, right: pa.Array) -> pa.Array:
-        texts = Texts(left.fill_null("").to_pylist() + right.fill_null("").to_pylist())
+        texts = Texts.of(pa.concat_arrays([left, right]).fill_null(""))
         rows = np.arange(len(left))
         scores = pair_scores(texts, rows, rows + len(left), scorer, floor or 0)
         missing = np.asarray(left.is_null()) | np.asarray(right.is_null())

@@ -11,9 +11,9 @@ from matchframe.functions.scorers import RATIO, SCORERS
 from matchframe.jobs.support import Parameters, ParameterSource, report_skipped
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import top_terms
-from matchframe.operators.shape import is_allowed, order_by_score
+from matchframe.operators.shape import is_allowed
 from matchframe.runtime import checkpoint, store
-from matchframe.sources.csv_files import write_csv, write_ranked_csv
+from matchframe.sources.csv_files import write_ranked_csv
 from matchframe.sources.metastore import Metastore, home, homes, real_columns
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,7 @@ def run_catalog_search(
     columns = checkpoint(real_columns(described, *_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS))
 
     ranking = top_terms(columns, "colName", terms, scorer, keep_underscore=params.get("keepUnderscore", False))
-    ranking = ranking.drop("table_id", "line_no")
-    write_ranked_csv(ranking, output_path, "maxScore", single_file=params.single_file)
+    ranking = write_ranked_csv(ranking.drop("table_id", "line_no"), output_path, "maxScore", single_file=params.single_file)
     undescribed = balanced_join(tables.frame, columns.select("table_id").distinct(), ["table_id"], "left_anti")
     report_skipped(undescribed, output_path, "tables without a description")
     return ranking
@@ -95,5 +94,4 @@ def run_saved_searches(requests: DataFrame, metastore: Metastore, output_path: s
     ranking = top_terms(columns, "col_name", terms, F.col("scorer"), scope=scope).select(
         "request_id", "table_id", "line_no", F.col("col_name").alias("colName"), "maxScore", "matchCols"
     )
-    write_csv(order_by_score(ranking, "maxScore", ["request_id"]), output_path, single_file=False, folder_per="request_id")
-    return ranking
+    return write_ranked_csv(ranking, output_path, "maxScore", single_file=False, folder_per="request_id")

@@ -31,8 +31,7 @@ def run_fuzzy_join(spark: SparkSession, parameters: ParameterSource) -> DataFram
 
     left, right = concurrently(spark, read_side, ("left", "right"))
     joined = fuzzy_join(left, right, params["leftFileMatchCol"], params["rightFileMatchCol"], threshold)
-    write_ranked_csv(joined, output_path, "score", single_file=params.single_file)
-    return joined
+    return write_ranked_csv(joined, output_path, "score", single_file=params.single_file)
 
 
 def run_schema_match(spark: SparkSession, parameters: ParameterSource) -> DataFrame:
@@ -59,8 +58,7 @@ def run_schema_match(spark: SparkSession, parameters: ParameterSource) -> DataFr
         precedence=_POSITION,
         keep_underscore=params.get("keepUnderscore", False),
     )
-    write_ranked_csv(matched, output_path, "maxScore", single_file=params.single_file)
-    return matched
+    return write_ranked_csv(matched, output_path, "maxScore", single_file=params.single_file)
 
 
 def read_input(

@@ -1,14 +1,13 @@
-"""Learn what the words in column names stand for, and rewrite names with that knowledge."""
+"""Learn a legacy system's abbreviations from accepted matches, and spell names out with them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.names import is_short_for, split_humps, words
+from matchframe.functions.names import is_short_for, words
 from matchframe.operators.balance import balanced_join
-from matchframe.operators.shape import first_per_group
-from matchframe.runtime import Stored, spread, store, store_all
+from matchframe.runtime import Stored
 
 
 def learn_abbreviations(reviews: DataFrame, min_support: int = 2) -> DataFrame:
@@ -30,34 +29,12 @@ def learn_abbreviations(reviews: DataFrame, min_support: int = 2) -> DataFrame:
     return glossary.where(F.col("support") >= min_support)
 
 
-def learn_meanings(documented: DataFrame, min_support: int = 2) -> DataFrame:
-    """Each ``word`` of the names with its ``meaning``, learned from rows of a ``name`` and the ``prose`` about it.
+def spell_out(names: DataFrame, glossary: DataFrame | Stored) -> DataFrame:
+    """Each distinct ``name`` with its ``expanded`` form: abbreviations replaced once, then the words sorted.
 
-    The meaning is the prose word that accompanies the name word most of the time and is rarest otherwise.
-    So abbreviations and synonyms end at the same meaning without resembling it, or each other.
+    Names without words drop out. The glossary is joined, not shipped as a map, so it may be of any size.
     """
-    sets = spread(documented.dropna()).select(*(F.array_distinct(words(text)) for text in (split_humps("name"), "prose")))
-    texts = store(sets.toDF("words", "meanings").distinct())
-    mentions = spread(texts.frame).select(F.explode("words").alias("word"), "meanings")
-    together = mentions.select("word", F.explode("meanings").alias("meaning")).groupBy("word", "meaning").count()
-    word_uses, meaning_uses = store_all(
-        mentions.groupBy("word").agg(F.count("*").alias("word_uses")),
-        texts.frame.select(F.explode("meanings").alias("meaning")).groupBy("meaning").agg(F.count("*").alias("meaning_uses")),
-    )
-    supported = balanced_join(together.where(F.col("count") >= min_support), word_uses, ["word"])
-    share = F.col("count") / F.col("word_uses")
-    usual = balanced_join(supported.where(share > 0.5), meaning_uses, ["meaning"])
-    telling = share * F.log(texts.rows / F.col("meaning_uses"))
-    resembles = is_short_for(F.col("word"), F.col("meaning"))
-    return first_per_group(usual, ["word"], [~resembles, -telling, "meaning"]).select("word", "meaning")
-
-
-def rewrite_words(names: DataFrame, glossary: DataFrame | Stored) -> DataFrame:
-    """Replace the ``words`` of each distinct ``name`` by a glossary of ``word`` and ``meaning``, once each.
-
-    The result has ``name`` and ``rewritten``: the new words, sorted and joined by spaces. Wordless names
-    drop out.
-    """
-    looked_up = balanced_join(names.select("name", F.explode("words").alias("word")), glossary, ["word"], "left")
-    rewritten = F.array_join(F.sort_array(F.collect_list(F.coalesce("meaning", "word"))), " ")
-    return looked_up.groupBy("name").agg(rewritten.alias("rewritten"))
+    mentions = names.select("name", F.explode(words("name")).alias("short_word"))
+    long_words = F.sort_array(F.collect_list(F.coalesce("long_word", "short_word")))
+    looked_up = balanced_join(mentions, glossary, ["short_word"], "left")
+    return looked_up.groupBy("name").agg(F.array_join(long_words, " ").alias("expanded"))

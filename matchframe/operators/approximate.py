@@ -29,7 +29,7 @@ def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int =
     about ``neighbours`` targets around it in each. A target that is equal when normalised is always found.
     """
     names = keys.select(F.lit(True), "key").union(targets.select(F.lit(False), "target")).toDF("is_key", "name")
-    names = store(names.dropna().withColumn("text", normalised("name")), keys=F.count_if("is_key"))
+    names = store(names.dropna().withColumn("text", normalised("name")), keys="count_if(is_key)")
     scarcer = max(min(names.metrics["keys"], names.rows - names.metrics["keys"]), 1)
 
     order = ["ordering", "sort_key", "name", "is_key"]
@@ -75,7 +75,7 @@ def estimate_join_sizes(
     ``standard_error`` is met; small inputs end up counted in full.
     """
     spark = left.sparkSession
-    sides = concurrently(spark, lambda keys: store(keys, weight=F.coalesce(F.sum("rows"), F.lit(0))), (left, right))
+    sides = concurrently(spark, lambda keys: store(keys, weight="coalesce(sum(rows), 0)"), (left, right))
     is_heavy = [F.col("rows") >= side.metrics["weight"] * _HEAVY_SHARE for side in sides]
     light = [side.frame.where(~heavy) for side, heavy in zip(sides, is_heavy)]
     weights = [side.metrics["weight"] for side in sides]

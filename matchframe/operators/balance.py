@@ -7,14 +7,13 @@ receives the whole key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.functions.names import column
+from matchframe.functions.names import quoted
 from matchframe.operators.shape import plain_columns
 from matchframe.runtime import Stored, store, task_count
 
@@ -37,23 +36,21 @@ def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str],
     spark = left.sparkSession
     most_rows, most_pairs = settings.TASK_ROWS.of(spark), settings.TASK_PAIRS.of(spark)
 
-    def slices(own: str, other: str) -> Column:
-        per_slice = F.greatest(most_pairs / F.greatest(other, F.lit(1)), F.lit(math.sqrt(most_pairs)))
-        return slice_count(F.col(own), F.least(per_slice, F.lit(most_rows)))
+    def slices(own: str, other: str) -> str:
+        return slice_count(own, f"least(greatest({most_pairs} / greatest({other}, 1), sqrt({most_pairs})), {most_rows})")
 
     # Only in an inner join can a left row be sent to several tiles without changing the result.
-    right_slices = slices("right_rows", "left_rows") if how == "inner" else F.lit(1)
+    right_slices = slices("right_rows", "left_rows") if how == "inner" else "1L"
     heavy = store(heavy_keys(left, right.frame, on, slices("left_rows", "right_rows"), right_slices))
     if not heavy.rows:
         return left.join(right.for_join(), list(on), how)
 
-    def tiled(frame: DataFrame, is_left: bool) -> DataFrame:
-        salt = F.xxhash64(*plain_columns(frame), F.spark_partition_id())
-        sliced = with_slices(frame.withColumn("_salt", salt), heavy, on)
-        tiles = F.explode(tiles_of(F.lit(is_left), F.col("_salt")))
-        return sliced.withColumn(TILE, tiles).drop("_salt", LEFT_SLICES, RIGHT_SLICES)
+    def tiled(frame: DataFrame, is_left: str) -> DataFrame:
+        salted = frame.withColumn("_salt", F.xxhash64(*plain_columns(frame), F.spark_partition_id()))
+        tiles = with_slices(salted, heavy, on).withColumn(TILE, F.explode(tiles_of(is_left, "_salt")))
+        return tiles.drop("_salt", LEFT_SLICES, RIGHT_SLICES)
 
-    return tiled(left, True).join(tiled(right.frame, False).hint("merge"), [*on, TILE], how).drop(TILE)
+    return tiled(left, "true").join(tiled(right.frame, "false").hint("merge"), [*on, TILE], how).drop(TILE)
 
 
 def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], result_rows: float) -> DataFrame:
@@ -71,7 +68,7 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     ``members`` has the columns ``id`` and ``key``. ``group_pairs`` has ``left_key`` and ``right_key``, which
     may be equal, the groups' sizes ``left_rows`` and ``right_rows``, and other columns to carry along.
     """
-    pairs = store(group_pairs, result_rows=F.sum(F.col("left_rows").cast("double") * F.col("right_rows")))
+    pairs = store(group_pairs, result_rows="sum(double(left_rows) * right_rows)")
     one, other = (members.select(F.col("id").alias(f"_{side}"), F.col("key").alias(f"{side}_key")) for side in SIDES)
     met = expanding_join(one, balanced_join(other, pairs, ["right_key"]), ["left_key"], pairs.metrics["result_rows"] or 0)
     once = met.where((F.col("left_key") != F.col("right_key")) | (F.col("_left") < F.col("_right")))
@@ -79,48 +76,40 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     return once.select(F.least("_left", "_right").alias("left_id"), F.greatest("_left", "_right").alias("right_id"), *carried)
 
 
-def slice_count(rows: Column, per_slice: Column | int) -> Column:
-    """How many slices of ``per_slice`` rows hold ``rows`` rows; at least one."""
-    return F.greatest(F.ceil(rows / per_slice), F.lit(1))
+def slice_count(rows: str, per_slice: str | int) -> str:
+    """SQL for how many slices of ``per_slice`` rows hold ``rows`` rows; at least one."""
+    return f"greatest(ceil({rows} / {per_slice}), 1)"
 
 
-def heavy_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: Column, right_slices: Column
-) -> DataFrame:
-    """The hashed keys that need several tiles; the slice counts may use ``left_rows`` and ``right_rows``."""
-
-    def tally(frame: DataFrame, is_left: bool) -> DataFrame:
-        return frame.select(_key_hash(on).alias("_key_hash"), F.lit(is_left).alias("is_left"))
-
-    counts = (
-        tally(left, True)
-        .union(tally(right, False))
-        .groupBy("_key_hash")
-        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
+def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: str, right_slices: str) -> DataFrame:
+    """The hashed keys that need several tiles. The slice counts are SQL over ``left_rows`` and ``right_rows``."""
+    both = left.selectExpr(_key_hash(on), "true AS is_left").union(right.selectExpr(_key_hash(on), "false"))
+    counts = both.groupBy("_key_hash").agg(
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
-    grids = counts.withColumns({LEFT_SLICES: left_slices, RIGHT_SLICES: right_slices})
-    return grids.where(F.col(LEFT_SLICES) * F.col(RIGHT_SLICES) > 1)
+    grids = counts.selectExpr("*", f"{left_slices} AS {LEFT_SLICES}", f"{right_slices} AS {RIGHT_SLICES}")
+    return grids.where(f"{LEFT_SLICES} * {RIGHT_SLICES} > 1")
 
 
-def with_slices(frame: DataFrame, heavy: Stored, on: Sequence[str]) -> DataFrame:
+def with_slices(frame: DataFrame, heavy: Stored | None, on: Sequence[str]) -> DataFrame:
     """Add the slice counts of each row's key, which are 1 unless the key is in :func:`heavy_keys`."""
-    if not heavy.rows:
-        return frame.withColumns({LEFT_SLICES: F.lit(1), RIGHT_SLICES: F.lit(1)})
+    if heavy is None or not heavy.rows:
+        return frame.selectExpr("*", f"1L AS {LEFT_SLICES}", f"1L AS {RIGHT_SLICES}")
     grids = heavy.for_join().select("_key_hash", LEFT_SLICES, RIGHT_SLICES)
-    joined = frame.withColumn("_key_hash", _key_hash(on)).join(grids, "_key_hash", "left")
+    joined = frame.selectExpr("*", _key_hash(on)).join(grids, "_key_hash", "left")
     return joined.drop("_key_hash").fillna(1, [LEFT_SLICES, RIGHT_SLICES])
 
 
-def tiles_of(is_left: Column, salt: Column) -> Column:
+def tiles_of(is_left: str, salt: str) -> Column:
     """The tiles that a row goes to: one row of the grid for a left row, one column for a right row.
 
-    ``salt`` must come out the same when a lost task is run again, so it may not be random.
+    Both arguments are SQL. ``salt`` must come out the same when a lost task is run again, so it may not be random.
     """
-    height, width = F.col(LEFT_SLICES).cast("long"), F.col(RIGHT_SLICES).cast("long")
-    row_start = F.pmod(salt, height) * width
-    grid_column = F.sequence(F.pmod(salt, width), height * width - 1, width)
-    return F.when(is_left, F.sequence(row_start, row_start + width - 1)).otherwise(grid_column)
+    height, width = LEFT_SLICES, RIGHT_SLICES
+    start = f"pmod({salt}, {height}) * {width}"
+    grid_row, grid_column = f"{start}, {start} + {width} - 1", f"pmod({salt}, {width}), {height} * {width} - 1, {width}"
+    return F.expr(f"if({height} * {width} = 1, array(0L), if({is_left}, sequence({grid_row}), sequence({grid_column})))")
 
 
-def _key_hash(on: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, on))
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, on))}) AS _key_hash"

@@ -8,36 +8,21 @@ winners. Pairs are never rows in a shuffle, and neither side is broadcast or col
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchframe import settings
-from matchframe.functions.batch_scores import pair_scores, shortlist
-from matchframe.functions.lcs import Texts, ranges
 from matchframe.functions.names import as_text, column
-from matchframe.functions.scorers import RATIO, resolve_scorer, score_texts, scoring_text
-from matchframe.operators.balance import (
-    LEFT_SLICES,
-    RIGHT_SLICES,
-    TILE,
-    balanced_join,
-    heavy_keys,
-    slice_count,
-    tiles_of,
-    with_slices,
-)
+from matchframe.functions.scorers import RATIO, SCORERS, resolve_scorer, score_texts, scoring_text
+from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, balanced_join, heavy_keys, slice_count, with_slices
+from matchframe.operators.comparisons import BestOfRow
 from matchframe.operators.shape import require_columns
-from matchframe.runtime import Stored, literal_rows, spread, store, task_count
+from matchframe.operators.tiles import as_member, compare_in_tiles
+from matchframe.runtime import Stored, literal_rows, store, task_count
 
-# Tiles with fewer pairs than this are scored together, since setting up a matrix would cost more.
-_SMALL_TILE = 2048
-_SMALL_TILES_AT_ONCE = 512
 # Beyond this many copies of one side, making the copies is itself work to share out.
 _MANY_COPIES = 256
 
@@ -62,30 +47,22 @@ def best_targets(
     every target that reaches ``floor`` is returned, without a place.
     """
     scope = list(scope)
-    scorer = scorer if isinstance(scorer, Column) else F.lit(resolve_scorer(scorer))
+    if isinstance(scorer, Column):
+        comparison, chosen = {name: BestOfRow(name, k, floor) for name in SCORERS}, [scorer.alias("_comparison")]
+    else:
+        scorer = resolve_scorer(scorer)
+        comparison, chosen = BestOfRow(scorer, k, floor), []
     tie_breakers = [name for name in ("precedence", "target") if name in targets.columns]
 
-    def packed(frame: DataFrame, name: str, leading: Sequence[str]) -> DataFrame:
+    def side(frame: DataFrame, role: str, name: str, leading: Sequence[str]) -> DataFrame:
+        keep = [*scope, *chosen, scoring_text(name, scorer, keep_underscore).alias("_text")]
         fields = [*leading, *(field for field in frame.columns if field not in (*scope, *leading))]
-        text = scoring_text(name, scorer, keep_underscore).alias("_text")
-        return frame.dropna(subset=[*scope, name]).select(*scope, F.struct(*fields, text).alias(f"_{name}"))
-
-    both = packed(keys, "key", ["key"]).unionByName(packed(targets, "target", tie_breakers), allowMissingColumns=True)
-    members = store(both, keys=F.count("_key"), targets=F.count("_target"))
-    sliced, copies, targets_are_split = _slice_scopes(members, scope)
-
-    salt = F.xxhash64("_key.key", "_target.target")
-    tiles = (
-        sliced.withColumn(TILE, F.explode(tiles_of(F.col("_key").isNotNull(), salt)))
-        .repartition(task_count(keys.sparkSession, copies), *scope, TILE)
-        .groupBy(*scope, TILE)
-        .agg(F.collect_list("_key").alias("_keys"), F.sort_array(F.collect_list("_target")).alias("_targets"))
-        .select(*scope, "_keys", "_targets", scorer.alias("_scorer"))
-    )
-    numbers = [T.StructField("score", T.IntegerType()), T.StructField("place", T.IntegerType())]
-    schema = T.StructType([*members.frame.schema, *numbers]).toNullable()
-    winners = tiles.mapInArrow(partial(_rank_tiles, scope=scope, k=k, floor=floor), schema)
-    winners = winners.select(*scope, "_key.*", "_target.*", "score", "place").drop("_text")
+        return as_member(frame.dropna(subset=[*scope, name]), role, keep, fields)
+
+    both = side(keys, "left", "key", []).unionByName(side(targets, "right", "target", tie_breakers), True)
+    sliced, copies, targets_are_split = _slice_scopes(store(both, keys="count(_left)", targets="count(_right)"), scope)
+    winners = compare_in_tiles(sliced, scope, task_count(keys.sparkSession, copies), comparison, ordered=True)
+    winners = winners.select(*scope, "_left.*", "_right.*", "score", "place")
     if k is None:
         return winners.drop("place")
     if not targets_are_split:
@@ -100,60 +77,18 @@ def _slice_scopes(members: Stored, scope: Sequence[str]) -> tuple[DataFrame, int
     keys, targets = members.metrics["keys"], members.metrics["targets"]
     if not scope or max(keys, targets) < per_tile:
         height, width = keys // per_tile + 1, targets // per_tile + 1
-        frame = spread(members.frame) if max(height, width) > _MANY_COPIES else members.frame
-        sliced = frame.withColumns({LEFT_SLICES: F.lit(height), RIGHT_SLICES: F.lit(width)})
-        return sliced, keys * width + targets * height, width > 1
+        copies, frame = keys * width + targets * height, members.frame
+        if max(height, width) > _MANY_COPIES:
+            frame = frame.repartition(task_count(frame.sparkSession, copies))
+        return frame.selectExpr("*", f"{height}L AS {LEFT_SLICES}", f"{width}L AS {RIGHT_SLICES}"), copies, width > 1
 
-    sides = (members.frame.dropna(subset=name) for name in ("_key", "_target"))
-    slices = (slice_count(F.col(name), per_tile) for name in ("left_rows", "right_rows"))
+    sides = (members.frame.dropna(subset=name) for name in ("_left", "_right"))
     heavy = store(
-        heavy_keys(*sides, scope, *slices),
-        copies=F.sum(F.col("left_rows") * F.col(RIGHT_SLICES) + F.col("right_rows") * F.col(LEFT_SLICES)),
-        split=F.count_if(F.col(RIGHT_SLICES) > 1),
+        heavy_keys(*sides, scope, slice_count("left_rows", per_tile), slice_count("right_rows", per_tile)),
+        copies=f"coalesce(sum(left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}), 0)",
+        split=f"count_if({RIGHT_SLICES} > 1)",
     )
-    copies = members.rows + (heavy.metrics["copies"] or 0)
-    return with_slices(members.frame, heavy, scope), copies, heavy.metrics["split"] > 0
-
-
-def _rank_tiles(
-    batches: Iterator[pa.RecordBatch], scope: list[str], k: int | None, floor: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = _list_sizes(batch["_keys"]) * _list_sizes(batch["_targets"])
-        scorers = np.array(batch["_scorer"].to_pylist())
-        for tile in np.flatnonzero(pairs >= _SMALL_TILE):
-            yield _rank(batch.slice(tile, 1), scope, scorers[tile], k, floor)
-        for scorer in np.unique(scorers):
-            small = np.flatnonzero((pairs > 0) & (pairs < _SMALL_TILE) & (scorers == scorer))
-            for start in range(0, len(small), _SMALL_TILES_AT_ONCE):
-                yield _rank(batch.take(small[start : start + _SMALL_TILES_AT_ONCE]), scope, scorer, k, floor)
-
-
-def _rank(tiles: pa.RecordBatch, scope: list[str], scorer: str, k: int | None, floor: int) -> pa.RecordBatch:
-    """The winners of one large tile or of many small ones. Targets arrive in their order of precedence."""
-    keys, targets = tiles["_keys"].flatten(), tiles["_targets"].flatten()
-    texts = Texts(keys.field("_text").to_pylist() + targets.field("_text").to_pylist())
-    tile_of_key, _ = ranges(_list_sizes(tiles["_keys"]))
-    if len(tiles) == 1:
-        a, b, score = shortlist(texts, np.arange(len(keys)), len(keys) + np.arange(len(targets)), scorer, k, floor)
-    else:
-        widths = _list_sizes(tiles["_targets"])
-        a, nth = ranges(widths[tile_of_key])
-        b = len(keys) + (np.cumsum(widths) - widths)[tile_of_key[a]] + nth
-        score = pair_scores(texts, a, b, scorer, floor)
-
-    order = np.flatnonzero(score >= floor)
-    order = order[np.lexsort((-score[order], a[order]))]
-    place = ranges(np.bincount(a[order]))[1] + 1
-    if k is not None:
-        order, place = order[place <= k], place[place <= k]
-    columns = {name: tiles[name].take(tile_of_key[a[order]]) for name in scope}
-    columns |= {"_key": keys.take(a[order]), "_target": targets.take(b[order] - len(keys))}
-    return pa.RecordBatch.from_pydict({**columns, "score": score[order], "place": place.astype(np.int32)})
-
-
-def _list_sizes(lists: pa.ListArray) -> np.ndarray:
-    return np.diff(np.asarray(lists.offsets, dtype=np.int64))
+    return with_slices(members.frame, heavy, scope), members.rows + heavy.metrics["copies"], heavy.metrics["split"] > 0
 
 
 def distinct_targets(frame: DataFrame, on: str | Column, precedence: str | Column | None = None) -> DataFrame:

@@ -1,224 +1,194 @@
-"""Lossless blocking: an equi-join that brings together all texts within a few edits of each other.
-
-Texts start in blocks by length. A crowded block is cut by the pigeonhole principle (Li et al., "Pass-Join",
-VLDB 2012): if a text is cut into ``k + 1`` pieces, any text within ``k`` edits holds one of them unchanged,
-near the same position. Removing that piece from both leaves remainders that are still within ``k`` edits,
-so a block that is still crowded is cut again on the remainders. Popular words and long shared prefixes
-therefore end in small blocks, without a cap on candidates and without losing a pair.
+"""Lossless blocking: bring together all texts that are within a few edits of each other, and few others.
+
+The larger side is filed in blocks by length, and the smaller side probes the blocks of its possible partners.
+A crowded block is cut by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2012): if a text is cut into
+``k + 1`` pieces, any text within ``k`` edits holds one of them unchanged, near the same position. Removing
+that piece from both leaves remainders that are still within ``k`` edits, so a block that is still crowded is
+cut again on the remainders. Popular words and long shared prefixes therefore end in small blocks, without a
+cap on candidates and without losing a pair. The blocks are then compared in tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.operators.balance import balanced_join
-from matchframe.runtime import Stored, spread, store
-
-# Keeps floating-point error from taking an edit off a budget that is a whole number.
-_EPSILON = 1e-6
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """How far apart two texts may be: ``share`` edits per character of their summed lengths.
-
-    Without ``substitutions`` only insertions and deletions count as edits. Without ``detours`` blocking
-    is cheaper but no longer lossless: it may miss pairs that need both an insertion and a deletion.
-    """
-
-    share: float
-    substitutions: bool = True
-    detours: bool = True
-
-    def budget(self, total_length: Column) -> Column:
-        return F.floor(total_length * self.share + _EPSILON).cast("int")
-
-    def edits(self, a: Column, b: Column) -> Column:
-        """The most edits between texts of these lengths."""
-        budget = self.budget(a + b)
-        return budget if self.substitutions else budget - (budget + a + b) % 2
+from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, SIDES, with_slices
+from matchframe.operators.comparisons import EPSILON, WithinEdits
+from matchframe.operators.shape import with_expressions
+from matchframe.operators.tiles import as_member, compare_in_tiles
+from matchframe.runtime import Stored, store, task_count
 
-    def partner_lengths(self, length: Column, longest: int) -> tuple[Column, Column]:
-        """The least and greatest length of a partner, among texts no longer than ``longest``."""
-        if self.share >= 1:
-            return F.lit(0), F.lit(longest)
-        stretch = (1 + self.share) / (1 - self.share)
-        least = F.ceil(length / stretch - _EPSILON)
-        return least.cast("int"), F.least(F.floor(length * stretch + _EPSILON), F.lit(longest)).cast("int")
+# Block sizes are judged from a hashed sample in which a full tile shows about this many texts.
+_SAMPLED_PER_TILE = 256
+# A further pass over the blocks must save each core this many tasks' worth of comparisons.
+_TASKS_SAVED = 16
 
 
 def store_texts(frame: DataFrame) -> Stored:
-    """Checkpoint one side for :func:`candidate_pairs`. Its column ``text`` is what gets compared."""
-    sized = frame.withColumn("length", F.length("text")).withColumn("letters", _letter_bits("text"))
-    return store(sized, longest=F.coalesce(F.max("length"), F.lit(0)))
+    """Checkpoint one side for :func:`close_pairs`. Its column ``text`` is what gets compared."""
+    return store(frame, longest="coalesce(max(length(text)), 0)", characters="coalesce(sum(length(text)), 0)")
 
 
-def candidate_pairs(left: Stored, right: Stored | None, tolerance: Tolerance, scope: Sequence[str] = ()) -> DataFrame:
-    """Pairs that agree on ``scope`` and may be within ``tolerance``; the caller verifies them.
-
-    Both sides come from :func:`store_texts`. Their other columns return prefixed ``left_`` and ``right_``,
-    beside the pair's budget ``edits``. A pair may be listed several times. Without ``right``, ``left`` is
-    paired with itself, and texts of different lengths are listed one way only: the longer on the left.
-    """
-    one_way = right is None
-    sides = [("left", left), ("right", left if one_way else right)]
-    (probe_side, probes), (index_side, index) = sorted(sides, key=lambda side: -side[1].rows)
-    spark = left.frame.sparkSession
-
-    def labelled(frame: DataFrame, side: str) -> DataFrame:
-        renamed = [name if name in scope else f"{side}_{name}" for name in frame.columns]
-        return frame.toDF(*renamed).withColumns({"_rest": F.col(f"{side}_text"), "_own": F.col(f"{side}_length")})
-
-    probe_rows = _probe_blocks(labelled(spread(probes.frame), probe_side), index, tolerance, scope, one_way)
-    index_rows = _index_blocks(labelled(index.frame, index_side), probes, tolerance, scope)
-
-    affordable = settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism
-    comparisons = probes.rows * index.rows
-    while comparisons > affordable:
-        crowded = store(_crowded_blocks(index_rows), pairs=F.sum(F.pow("texts", 2)))
-        if not crowded.rows:
-            break
-        index_rows = _cut_index(_with_cuts(index_rows, crowded))
-        probe_rows = _cut_probes(_with_cuts(probe_rows, crowded), tolerance)
-        comparisons = crowded.metrics["pairs"] * probes.rows / index.rows
-
-    working = ["_rest", "_own", "_size", "_copies"]
-    met = balanced_join(probe_rows.drop(*working), index_rows.drop(*working, "edits", *scope), ["_block"])
-    return met.where(_letters_allow(tolerance)).drop("_block", "left_letters", "right_letters")
-
-
-def _probe_blocks(
-    frame: DataFrame, index: Stored, tolerance: Tolerance, scope: Sequence[str], one_way: bool
+def close_pairs(
+    left: Stored, right: Stored | None, within: WithinEdits, scope: Sequence[str] = (), *, exact: bool = True
 ) -> DataFrame:
-    """Send each text to the block of every length that a partner can have."""
-    own, size = F.col("_own"), F.col("_size")
-    least, greatest = tolerance.partner_lengths(own, index.metrics["longest"])
-    return (
-        frame.withColumn("_size", F.explode(_span(least, own if one_way else greatest)))
-        .withColumn("edits", tolerance.edits(own, size))
-        .where(F.abs(own - size) <= F.col("edits"))
-        .withColumn("_block", F.xxhash64(*scope, size, "edits"))
-    )
-
+    """Each pair of rows that agree on ``scope`` and whose texts are ``within`` the edit budget.
 
-def _index_blocks(frame: DataFrame, probes: Stored, tolerance: Tolerance, scope: Sequence[str]) -> DataFrame:
-    """File each text under its length, once for every budget that it can have with a partner."""
-    own = F.col("_own")
-    least, greatest = tolerance.partner_lengths(own, probes.metrics["longest"])
-    fewest = F.greatest(tolerance.budget(own + least) - int(not tolerance.substitutions), F.lit(0))
-    budgets = frame.withColumn("edits", F.explode(_span(fewest, tolerance.budget(own + greatest))))
-    return budgets.withColumns({"_size": own, "_copies": F.lit(1.0), "_block": F.xxhash64(*scope, own, "edits")})
+    Both sides come from :func:`store_texts` and hold no row twice. The result has the scope, the other columns
+    but ``text`` prefixed ``left_`` and ``right_``, and ``distance``. Without ``right``, ``left`` is paired with
+    itself, and texts of different lengths are listed one way only, with the longer on the left.
 
-
-def _crowded_blocks(index_rows: DataFrame) -> DataFrame:
-    """The blocks worth cutting, with the ``_head`` and ``_tail`` that all their texts share.
-
-    Dropping equally many characters from the ends of two texts never adds an edit, so pieces are taken
-    only from the part that varies. A cut must leave pieces long enough to tell texts apart, and save more
-    comparisons than its extra rows cost.
+    With ``exact=False`` cuts are about half as costly, but may lose pairs that need both an insertion and a
+    deletion.
     """
-    edits = F.col("edits")
-    shortest_piece = F.greatest(F.log(4.0, _probes_per_text(edits)), F.lit(1))
-    room = F.col("_size") - F.ceil((edits + 1) * shortest_piece)
-    price = F.col("_copies") * _probes_per_text(edits) * settings.COMPARISONS_PER_ROW.of(index_rows.sparkSession)
-    forward, backward = F.col("_rest"), F.reverse("_rest")
-    return (
-        index_rows.where(room >= 0)
-        .groupBy("_block", room.alias("room"), price.alias("price"))
-        .agg(
-            F.count("*").alias("texts"),
-            F.array(F.min(forward), F.max(forward)).alias("heads"),
-            F.array(F.min(backward), F.max(backward)).alias("tails"),
-        )
-        .where(F.col("texts") > F.col("price"))
-        .withColumns({"_head": _shared_start(F.col("heads")), "_tail": _shared_start(F.col("tails"))})
-        .where(F.col("_head") + F.col("_tail") <= F.col("room"))
-        .select("_block", "_head", "_tail", "texts")
+    one_way, spark = right is None, left.frame.sparkSession
+    sides = sorted(zip(SIDES, (left, left if one_way else right)), key=lambda side: side[1].rows)
+    (probe_side, probes), (index_side, index) = sides
+    probe_rows = _probe_blocks(_members(probes, "left", scope), index.metrics["longest"], within, scope, one_way)
+    index_rows = _index_blocks(_members(index, "right", scope), probes.metrics["longest"], within, scope)
+    rows = index.rows + probes.rows + 4 * within.share * probes.metrics["characters"]
+
+    large, cuts = None, 0
+    if probes.rows * index.rows > settings.TASK_PAIRS.of(spark) or index.rows > settings.TASK_ROWS.of(spark):
+        while (large := _large_blocks(probe_rows, index_rows)).metrics["saved"] > _worth_a_pass(left):
+            probe_rows = _cut_probes(_with_pieces(probe_rows, large, "_edits"), within, exact)
+            index_rows = _take_piece(_with_pieces(index_rows, large, "_pieces - 1"), "_start")
+            rows, cuts = rows + large.metrics["added"], cuts + 1
+        rows += large.metrics["copies"]
+
+    columns = ["_block", "_text", "_left", "_right"]
+    members = with_slices(probe_rows.unionByName(index_rows, allowMissingColumns=True).select(*columns), large, ["_block"])
+    found = compare_in_tiles(members, ["_block"], task_count(spark, rows), within)
+    roles = {probe_side: ("_left", probes), index_side: ("_right", index)}
+    prefixed = [
+        f"{roles[side][0]}.`{name}` AS `{side}_{name}`"
+        for side in SIDES
+        for name in roles[side][1].frame.drop("text", *scope).columns
+    ]
+    same_scope = " AND ".join([*(f"_left.`{name}` = _right.`{name}`" for name in scope), "true"])
+    pairs = found.where(same_scope).selectExpr(*(f"_left.`{name}`" for name in scope), *prefixed, "distance")
+    return pairs.distinct() if cuts else pairs
+
+
+def _members(side: Stored, role: str, scope: Sequence[str]) -> DataFrame:
+    """``_rest`` is what cuts have left of the text, and ``_own`` its length."""
+    keep = [*scope, *map(F.expr, ("text AS _text", "text AS _rest", "length(text) AS _own", "1D AS _copies"))]
+    return as_member(side.spread(), role, keep, side.frame.drop("text").columns)
+
+
+def _partner_lengths(within: WithinEdits, longest: int) -> tuple[str, str]:
+    """The least and greatest length of a partner, among texts no longer than ``longest``."""
+    if within.share >= 1:
+        return "0", str(longest)
+    stretch = (1 + within.share) / (1 - within.share)
+    return f"int(ceil(_own / {stretch}D - {EPSILON}))", f"int(least(_own * {stretch}D + {EPSILON}, {longest}))"
+
+
+def _block_key(scope: Sequence[str]) -> str:
+    return f"xxhash64({''.join(f'`{name}`, ' for name in scope)}_size)"
+
+
+def _probe_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str], one_way: bool) -> DataFrame:
+    """Send each text to the block of every ``_size`` that a partner can have, with the ``_edits`` allowed there."""
+    least, greatest = _partner_lengths(within, longest)
+    greatest = "_own" if one_way else greatest
+    budget = f"int((_own + _size) * {within.share}D + {EPSILON})"
+    edits = budget if within.substitutions else f"{budget} - ({budget} + _own + _size) % 2"
+    sized = with_expressions(rows, _size=f"explode(if({least} <= {greatest}, sequence({least}, {greatest}), null))")
+    return with_expressions(sized, _edits=edits, _block=_block_key(scope)).where("abs(_own - _size) <= _edits")
+
+
+def _index_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str]) -> DataFrame:
+    """File each text under its length, with the most ``_edits`` that any partner is allowed."""
+    edits = f"int((_own + {_partner_lengths(within, longest)[1]}) * {within.share}D + {EPSILON})"
+    return with_expressions(with_expressions(rows, _size="_own", _edits=edits), _block=_block_key(scope))
+
+
+def _worth_a_pass(side: Stored) -> int:
+    """The comparisons that a cut must save to pay for planning it."""
+    spark = side.frame.sparkSession
+    return settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism * _TASKS_SAVED
+
+
+def _large_blocks(probe_rows: DataFrame, index_rows: DataFrame) -> Stored:
+    """Estimate the blocks that need several tiles, and mark those worth cutting by a non-null ``_pieces``.
+
+    Dropping equally many characters from the ends of two texts never adds an edit, so pieces are taken from
+    between the ``_head`` and ``_tail`` that the block's texts seem to share. A cut must leave pieces long
+    enough to tell texts apart, and save more comparisons than its extra rows cost. A poor estimate can make
+    the join slower, never wrong.
+    """
+    spark = index_rows.sparkSession
+    per_tile, row_price = settings.BLOCK_KEYS.of(spark), settings.COMPARISONS_PER_ROW.of(spark)
+    one_in = math.ceil(per_tile / _SAMPLED_PER_TILE)
+    probe_sample = probe_rows.where(f"pmod(hash(_left), {one_in}) = 0").select("_block")
+    both = index_rows.where(f"pmod(hash(_right), {one_in}) = 0").unionByName(probe_sample, allowMissingColumns=True)
+    measures = (
+        f"count_if(_rest IS NULL) * {one_in}D AS probes",
+        f"count(_rest) * {one_in}D AS texts",
+        *(f"max({name}) AS {name}" for name in ("_size", "_edits", "_copies")),
+        f"{_shared_start('min(_rest)', 'max(_rest)')} AS _head",
+        f"{_shared_start('min(reverse(_rest))', 'max(reverse(_rest))')} AS _tail",
+    )
+    blocks = both.groupBy("_block").agg(*map(F.expr, measures)).where(f"greatest(probes, texts) > {per_tile // 2}")
+    blocks = with_expressions(blocks, _fan_out="floor(pow(_edits, 2) / 2) + _edits + 1", core="_size - _head - _tail")
+    blocks = with_expressions(blocks, added="probes * _fan_out + texts * (_edits + 1)")
+    # Sketches tell texts apart by their varying part, so comparisons cost more where that is short.
+    blocks = with_expressions(blocks, saved=f"probes * texts * pow(_size / greatest(core, 1), 2) - added * _copies * {row_price}")
+    cuttable = "saved > 0 AND core >= (_edits + 1) * greatest(log(4, _fan_out), 1)"
+    plans = blocks.selectExpr(
+        "*",
+        "xxhash64(_block) AS _key_hash",
+        f"if({cuttable}, _edits + 1, null) AS _pieces",
+        f"bigint(probes / {per_tile}) + 1 AS {LEFT_SLICES}",
+        f"bigint(texts / {per_tile}) + 1 AS {RIGHT_SLICES}",
+    )
+    return store(
+        plans,
+        saved="coalesce(sum(if(_pieces IS NULL, 0, saved)), 0)",
+        added="coalesce(sum(if(_pieces IS NULL, 0, added)), 0)",
+        copies=f"coalesce(sum(probes * {RIGHT_SLICES} + texts * {LEFT_SLICES}), 0)",
     )
 
 
-def _with_cuts(rows: DataFrame, crowded: Stored) -> DataFrame:
-    """One row per piece for texts in crowded blocks; other texts keep one row, with a null ``_head``."""
-    head, tail, piece, pieces = F.col("_head"), F.col("_tail"), F.col("_piece"), F.col("edits") + 1
-    core = F.col("_size") - head - tail
-    start, end = ((core.cast("long") * number / pieces).cast("int") for number in (piece, piece + 1))
-    return (
-        rows.join(crowded.for_join().drop("texts"), "_block", "left")
-        .withColumn("_core", F.col("_rest").substr(head + 1, F.col("_own") - head - tail))
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.when(head.isNull(), 0).otherwise(pieces - 1))))
-        .withColumns({"_start": start, "_width": end - start})
-    )
+def _shared_start(least: str, greatest: str) -> str:
+    """Length of the common prefix of the least and greatest text, and so of all texts between."""
+    agreement = f"zip_with(split({least}, ''), split({greatest}, ''), (a, b) -> a = b)"
+    return f"int(array_position(array_append({agreement}, false), false)) - 1"
 
 
-def _cut_index(rows: DataFrame) -> DataFrame:
-    copies = F.col("_copies") * F.when(F.col("_head").isNull(), 1).otherwise(_probes_per_text(F.col("edits")))
-    return _take_piece(rows.withColumn("_copies", copies), F.col("_start"))
+def _with_pieces(rows: DataFrame, large: Stored, last_piece: str) -> DataFrame:
+    """One row per piece for texts in blocks to cut; other texts keep one row, with null ``_pieces``."""
+    planned = rows.join(large.for_join().select("_block", "_head", "_tail", "_pieces", "_fan_out"), "_block", "left")
+    cored = with_expressions(planned, _core="substr(_rest, _head + 1, _own - _head - _tail)")
+    numbered = with_expressions(cored, _piece=f"explode(sequence(0, if(_pieces IS NULL, 0, {last_piece})))")
+    start, end = (f"int(bigint(_size - _head - _tail) * ({piece}) DIV _pieces)" for piece in ("_piece", "_piece + 1"))
+    return with_expressions(numbered, _start=start, _width=f"{end} - {start}")
 
 
-def _cut_probes(rows: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _cut_probes(rows: DataFrame, within: WithinEdits, exact: bool) -> DataFrame:
     """Look for piece ``i`` wherever ``i`` edits before it, and the others after it, can have moved it."""
-    before, after, gap = F.col("_piece"), F.col("edits") - F.col("_piece"), F.col("_own") - F.col("_size")
-    first, last = F.greatest(-before, gap - after), F.least(before, gap + after)
-    shifts = F.sequence(first, last, F.lit(1 if tolerance.substitutions else 2))
-    moved = rows.withColumn("_shift", F.explode(F.when(F.col("_head").isNull(), F.lit([0])).otherwise(shifts)))
-    if not tolerance.detours:
-        moved = moved.where(F.col("_shift").between(F.least(gap, F.lit(0)), F.greatest(gap, F.lit(0))))
-    return _take_piece(moved, F.col("_start") + F.col("_shift")).drop("_shift")
+    gap, after = "(_own - _size)", "(_edits - _piece)"
+    shifts = f"sequence(greatest(-_piece, {gap} - {after}), least(_piece, {gap} + {after}), {2 - within.substitutions})"
+    moved = with_expressions(rows, _shift=f"explode(if(_pieces IS NULL, array(0), {shifts}))")
+    if not exact:
+        moved = moved.where(f"_shift BETWEEN least({gap}, 0) AND greatest({gap}, 0)")
+    return _take_piece(moved, "_start + _shift").drop("_shift")
 
 
-def _take_piece(rows: DataFrame, start: Column) -> DataFrame:
+def _take_piece(rows: DataFrame, start: str) -> DataFrame:
     """Move the piece at ``start`` out of the text and into the block key."""
-    core, width = F.col("_core"), F.col("_width")
-    removed = F.col("_head") + F.col("_tail") + width
     changes = {
-        "_block": F.xxhash64("_block", "_piece", core.substr(start + 1, width)),
-        "_rest": F.overlay(core, F.lit(""), start + 1, width),
-        "_own": F.col("_own") - removed,
-        "_size": F.col("_size") - removed,
+        "_block": f"xxhash64(_block, _piece, substr(_core, {start} + 1, _width))",
+        "_rest": f"overlay(_core, '', {start} + 1, _width)",
+        "_own": "_own - _head - _tail - _width",
+        "_size": "_size - _head - _tail - _width",
+        "_copies": "_copies * _fan_out",
     }
-    uncut = F.col("_head").isNull()
-    cut = rows.withColumns({name: F.when(uncut, F.col(name)).otherwise(value) for name, value in changes.items()})
-    return cut.drop("_head", "_tail", "_core", "_piece", "_start", "_width")
-
-
-def _probes_per_text(edits: Column) -> Column:
-    """The most rows that one cut makes of a probing text."""
-    return F.floor(F.pow(edits, 2) / 2) + edits + 1
-
-
-def _shared_start(extremes: Column) -> Column:
-    """Length of the common prefix of the least and greatest text, and so of all texts between."""
-    least, greatest = extremes[0], extremes[1]
-    differs = F.array_position(F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda a, b: a == b), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.length(least)).cast("int")
-
-
-def _span(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last))
-
-
-def _letter_bits(text: str) -> Column:
-    """A sketch of a text's characters in 32 classes: low bits for one occurrence, high bits for two."""
-
-    def add(bits: Column, character: Column) -> Column:
-        bit = F.call_function("shiftleft", F.length(character).cast("long"), F.ascii(character) % 32)
-        return bits.bitwiseOR(bit).bitwiseOR(F.shiftleft(bits.bitwiseAND(bit), 32))
-
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
-
-
-def _letters_allow(tolerance: Tolerance) -> Column:
-    """A test of a few instructions: each character that the other text lacks costs an edit."""
-    left, right = F.col("left_letters"), F.col("right_letters")
-    a, b = F.col("left_length"), F.col("right_length")
-    common = F.least(
-        a - F.bit_count(left.bitwiseAND(F.bitwise_not(right))),
-        b - F.bit_count(right.bitwiseAND(F.bitwise_not(left))),
-    )
-    needed = F.greatest(a, b) - common if tolerance.substitutions else a + b - 2 * common
-    return needed <= F.col("edits")
+    cut = with_expressions(rows, **{name: f"if(_pieces IS NULL, {name}, {value})" for name, value in changes.items()})
+    return cut.drop("_head", "_tail", "_pieces", "_fan_out", "_core", "_piece", "_start", "_width")

@@ -69,7 +69,7 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     The stride doubles from pass to pass as long as that does not inflate the link table, so chains take
     logarithmically many passes while hubs are never squared.
     """
-    deepest = F.coalesce(F.max("hops"), F.lit(0))
+    deepest = "coalesce(max(hops), 0)"
     reached = store(starts.distinct().withColumn("hops", F.lit(1)), deepest=deepest)
     strides = store(links.distinct())
     most_strides = 2 * strides.rows

@@ -56,7 +56,7 @@ def match_jointly(
     columns = checkpoint(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=_TABLES))
 
     for _ in range(max_passes):
-        tables = store(_table_scores(tables, _column_scores(columns, tables)), change=F.max("change"))
+        tables = store(_table_scores(tables, _column_scores(columns, tables)), change="max(change)")
         if (tables.metrics["change"] or 0) <= tolerance:
             break
     else:

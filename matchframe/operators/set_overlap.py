@@ -93,7 +93,7 @@ def _prepare(members: DataFrame, vocabulary: Stored, threshold: float) -> _Sets:
     standing = sets.where(F.col("id") == F.col("group_id")).drop("group_id")
     kept = balanced_join(weighed.where(useful), standing, ["id"])
     # A huge set is ranked in slices. That can only understate ranks, which lengthens its prefix.
-    slices = slice_count(F.col("useful"), settings.TASK_ROWS.of(members.sparkSession))
+    slices = F.expr(slice_count("useful", settings.TASK_ROWS.of(members.sparkSession)))
     rarest_first = Window.partitionBy("id", F.pmod(F.xxhash64("member"), slices)).orderBy("commonness", "member")
     ranked = kept.withColumn("remaining", F.col("useful") + 1 - F.row_number().over(rarest_first))
     prefixes = ranked.where(F.col("remaining") / F.col("size") >= threshold).drop("commonness")

@@ -26,6 +26,11 @@ def plain_columns(frame: DataFrame) -> list[Column]:
     return [column(field.name) for field in frame.schema if not isinstance(field.dataType, nested)]
 
 
+def with_expressions(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns given as SQL, which keeps long arithmetic legible and cheap to send to Spark."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
 def kept_positions(names: Sequence[str], exclude: Collection[str], keep: Collection[str] = ()) -> list[int]:
     """Positions of the names that survive ``exclude``; a name in ``keep`` always does."""
     return [position for position, name in enumerate(names) if name in keep or name not in exclude]
@@ -79,14 +84,16 @@ def cap_rows(frame: DataFrame, cap: int | None, order_by: Sequence[str | Column]
     return (frame.orderBy(*map(column, order_by)) if order_by else frame).limit(cap)
 
 
-def order_by_score(frame: DataFrame, score: str = "score", within: Sequence[str] = ()) -> DataFrame:
+def order_by_score(frame: DataFrame, score: str = "score", within: Sequence[str] = (), parts: int | None = None) -> DataFrame:
     """Sort by score, highest first and nulls last, then by the other columns from left to right.
 
     Scores take few values, so the further keys are what lets Spark cut a popular score into several
-    ranges. The last one does the same for a crowd of identical rows.
+    ranges. The last one does the same for a crowd of identical rows. ``parts`` fixes the number of ranges.
     """
     keys = [*map(column, within), column(score).desc_nulls_last(), *plain_columns(frame.drop(score, *within))]
-    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
+    rows, keys = frame.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"]
+    ordered = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if parts else rows.orderBy(*keys)
+    return ordered.drop("_origin")
 
 
 def top_rows(frame: DataFrame, n: int, score: str = "score") -> DataFrame:

@@ -15,8 +15,9 @@ from matchframe import settings
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import as_text, column
 from matchframe.functions.scorers import RATIO, TOKEN_SORT, score_texts, scoring_text
-from matchframe.operators.balance import balanced_join, expanding_join, member_pairs
-from matchframe.operators.blocking import Tolerance, candidate_pairs, store_texts
+from matchframe.operators.balance import balanced_join, expanding_join
+from matchframe.operators.blocking import close_pairs, store_texts
+from matchframe.operators.comparisons import WithinEdits
 from matchframe.operators.shape import (
     at_least,
     exclude_columns,
@@ -24,6 +25,7 @@ from matchframe.operators.shape import (
     prefix_columns,
     require_columns,
     top_rows,
+    with_expressions,
 )
 from matchframe.runtime import Stored, concurrently, store, store_all, task_count
 
@@ -59,47 +61,48 @@ def similar_keys(
     Each side has one row per ``scope`` and ``key``, as from :func:`distinct_keys`. The result has the scope,
     each side's other columns prefixed ``left_`` and ``right_``, ``distance`` and ``score``.
 
-    With ``exact=False`` the join probes about half as many blocks and may miss pairs whose spellings
+    With ``exact=False`` a very large join moves about half as many rows, but may miss pairs whose spellings
     differ by both an insertion and a deletion. It never reports a wrong pair.
     """
-    tolerance = Tolerance(max(100 - threshold, 0) / 200, detours=exact)
-    return _verified(candidate_pairs(*index_keys(left, right), tolerance, scope), F.lit(True), threshold, scope)
+    return _scored(close_pairs(*index_keys(left, right), _edit_budget(threshold), scope, exact=exact), threshold)
 
 
-def similar_keys_within(keys: DataFrame | Stored, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
-    """:func:`similar_keys` of one table with itself: each pair of different keys once, in either order."""
-    candidates = candidate_pairs(*index_keys(keys), None, Tolerance(max(100 - threshold, 0) / 200), scope)
-    once = (F.col("left_length") > F.col("right_length")) | (F.col("left_key") < F.col("right_key"))
-    return _verified(candidates, once, threshold, scope)
+def similar_keys_within(
+    keys: DataFrame | Stored, threshold: float, scope: Sequence[str] = (), *, unique: str = "key"
+) -> DataFrame:
+    """:func:`similar_keys` of one table with itself: each pair of rows once, in either order.
+
+    ``unique`` names the column that tells the rows of a scope apart.
+    """
+    pairs = close_pairs(*index_keys(keys), None, _edit_budget(threshold), scope)
+    once = f"left_{unique} < right_{unique} OR length(upper(left_key)) > length(upper(right_key))"
+    return _scored(pairs.where(once), threshold)
+
+
+def _edit_budget(threshold: float) -> WithinEdits:
+    """Upper-casing never shortens a key, so a budget on the upper-cased lengths is never too tight."""
+    return WithinEdits(max(100 - threshold, 0) / 200)
 
 
-def _verified(candidates: DataFrame, wanted: Column, threshold: float, scope: Sequence[str]) -> DataFrame:
-    """Measure candidates with a banded Levenshtein, which gives -1 once a pair is over its budget."""
-    banded = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), F.col("edits"))
-    close = candidates.withColumn("distance", F.when(wanted, banded).otherwise(-1)).where(F.col("distance") >= 0)
-    close = close.drop("edits", "left_text", "right_text", "left_length", "right_length")
-    pair = [*scope, "left_key", "right_key"]
-    once = close.groupBy(*pair).agg(*(F.first(name).alias(name) for name in close.columns if name not in pair))
-    return at_least(once.withColumn("score", edit_score("left_key", "right_key", "distance")), threshold)
+def _scored(pairs: DataFrame, threshold: float) -> DataFrame:
+    return at_least(pairs.withColumn("score", edit_score("left_key", "right_key", "distance")), threshold)
 
 
 def similar_wordings(left: DataFrame, right: DataFrame, threshold: int, scorer: str = TOKEN_SORT) -> DataFrame:
     """Every ``left_key`` and ``right_key`` whose ``ratio`` or ``token-sort`` ``score`` reaches ``threshold``.
 
-    Each side has one row per ``key``. Keys that differ only in what the scorer ignores are compared once.
+    Each side has one row per ``key``. Such a score is 100 less the percentage of characters that have to be
+    inserted or deleted, so it bounds the number of edits and blocking loses no pair.
     """
     if scorer not in (RATIO, TOKEN_SORT):
         raise ValueError(f"Only {RATIO!r} and {TOKEN_SORT!r} bound the number of edits, not {scorer!r}")
-    spellings = store_all(*(side.select("key", scoring_text("key", scorer).alias("text")) for side in (left, right)))
-    texts = concurrently(left.sparkSession, lambda side: store_texts(side.frame.select("text").distinct()), spellings)
+    sides = (side.select("key", scoring_text("key", scorer).alias("text")) for side in (left, right))
     # Half a point below the threshold can still be rounded up to it.
-    tolerance = Tolerance(max(100.5 - threshold, 0) / 100, substitutions=False)
-    candidates = candidate_pairs(*texts, tolerance).select("left_text", "right_text").distinct()
-    score = score_texts(F.col("left_text"), F.col("right_text"), scorer, threshold)
-    pairs = candidates.withColumn("score", score).dropna(subset="score")
-    pairs = balanced_join(spellings[1].frame.toDF("right_key", "right_text"), pairs, ["right_text"])
-    pairs = balanced_join(spellings[0].frame.toDF("left_key", "left_text"), pairs, ["left_text"])
-    return pairs.select("left_key", "right_key", "score")
+    within = WithinEdits(max(100.5 - threshold, 0) / 100, substitutions=False)
+    pairs = close_pairs(*concurrently(left.sparkSession, lambda side: store_texts(with_expressions(side, size="length(text)")), sides), within)
+    total = "(left_size + right_size)"
+    score = f"int(coalesce(rint(try_divide(100D * ({total} - distance), {total})), 100)) AS score"
+    return at_least(pairs.selectExpr("left_key", "right_key", score), threshold)
 
 
 def fuzzy_join(
@@ -121,9 +124,9 @@ def fuzzy_join(
     right, right_key = _prefixed_side(right, right_on, right_exclude, "right")
     pairs = store(
         similar_keys(distinct_keys(left, left_key), distinct_keys(right, right_key), threshold),
-        left_hits=F.sum("left_rows"),
-        right_hits=F.sum("right_rows"),
-        result_rows=F.sum(F.col("left_rows").cast("double") * F.col("right_rows")),
+        left_hits="sum(left_rows)",
+        right_hits="sum(right_rows)",
+        result_rows="sum(double(left_rows) * right_rows)",
     )
     left_hits, right_hits, result_rows = (value or 0 for value in pairs.metrics.values())
     sides = [(left.withColumn("left_key", left_key), "left_key"), (right.withColumn("right_key", right_key), "right_key")]
@@ -143,15 +146,12 @@ def _prefixed_side(frame: DataFrame, on: str, exclude: Collection[str], side: st
 
 def fuzzy_self_join(frame: DataFrame, id_column: str, on: str, threshold: float) -> DataFrame:
     """Each pair of different rows whose keys reach ``threshold``: ``left_id``, a higher ``right_id``, the
-    ``distance`` and the ``score``. Equal keys pair up too.
+    ``distance`` and the ``score``. Equal keys pair up too, unless they are empty.
     """
-    (keys,) = index_keys(distinct_keys(frame, on))
-    different = similar_keys_within(keys, threshold)
-    different = different.select("left_key", "right_key", "left_rows", "right_rows", "distance", "score")
-    repeated = keys.frame.where(F.col("rows") > 1)
-    equal = repeated.select("key", "key", "rows", "rows", F.lit(0), edit_score("key", "key", F.lit(0)))
-    members = frame.select(column(id_column).alias("id"), as_text(on).alias("key"))
-    return member_pairs(at_least(different.union(equal), threshold), members)
+    rows = frame.select(column(id_column).alias("id"), as_text(on).alias("key")).where("key != ''")
+    pairs = similar_keys_within(rows, threshold, unique="id")
+    ids = "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id"
+    return pairs.selectExpr(*ids, "distance", "score")
 
 
 def top_fuzzy_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -> DataFrame:

@@ -2,5 +2,5 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Thresholds and the like are keyword
 arguments with defaults. Reports that also write take ``output_dir``, by default a fresh scratch folder.
-The folder ``sql`` restates many of them in DuckDB's SQL, as the plain definition that tests hold them to.
+The ``*_sql`` modules restate most of them as brute-force DuckDB queries, which the tests hold them to.
 """

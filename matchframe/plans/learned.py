@@ -9,13 +9,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.functions.names import sorted_words, split_humps, words
-from matchframe.functions.scorers import RATIO, similarity
+from matchframe.functions.names import sorted_words
+from matchframe.functions.scorers import similarity
 from matchframe.learning import match_model
 from matchframe.learning.domain_model import predict_domains
-from matchframe.learning.glossary import learn_abbreviations, learn_meanings, rewrite_words
+from matchframe.learning.glossary import learn_abbreviations, spell_out
+from matchframe.learning.meanings import learn_meanings, search_by_meaning
 from matchframe.operators.balance import balanced_join
-from matchframe.operators.best_match import best_targets
 from matchframe.operators.numbering import with_places
 from matchframe.runtime import checkpoint, literal_rows, scratch_folder, spread, store
 from matchframe.sources.tables import read_table
@@ -77,12 +77,11 @@ def learned_abbreviations(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def abbreviation_aware_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link legacy and platform names that have the same words once the learned abbreviations are spelled out."""
-    glossary = learn_abbreviations(spread(read_table(spark, data_dir, "match_reviews")))
-    glossary = store(glossary.select("short_word", "long_word").toDF("word", "meaning"))
+    glossary = store(learn_abbreviations(spread(read_table(spark, data_dir, "match_reviews"))))
 
     def expanded(table: str, name: str) -> DataFrame:
         names = read_table(spark, data_dir, table).select(F.col(name).alias("name")).distinct()
-        return rewrite_words(names.withColumn("words", words("name")), glossary).toDF(name, "expanded")
+        return spell_out(names, glossary).toDF(name, "expanded")
 
     links = balanced_join(expanded("schema_extract", "col_name"), expanded("data_catalog", "hive_field"), ["expanded"])
     needs_glossary = sorted_words("col_name") != sorted_words("hive_field")
@@ -108,22 +107,15 @@ def learned_domain_labels(
 def learned_meaning_search(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The ``k`` catalog fields closest in meaning to each worklist name, however differently they are spelled.
 
-    Word meanings are learned from legacy comments and catalog descriptions. ``score`` compares the names in
-    those plain words, shown as ``meaning`` and ``field_meaning``; ``spelling_score`` compares them as written.
+    Word meanings are learned from legacy comments and catalog descriptions. ``score``, from 0 to 1, weighs the
+    ``shared_meanings``; ``spelling_score`` shows what the default scorer would have made of the pair.
     """
     extract, catalog = (read_table(spark, data_dir, name) for name in ("schema_extract", "data_catalog"))
-    rows = read_table(spark, data_dir, "unmatched_columns").select("row_no", "column_name")
+    rows = read_table(spark, data_dir, "unmatched_columns").select("row_no", F.col("column_name").alias("name"))
     documented = extract.select("col_name", "col_comment").union(catalog.select("hive_field", "description"))
     glossary = store(learn_meanings(documented.toDF("name", "prose")))
-
-    def in_plain_words(table: DataFrame, name: str, role: str) -> DataFrame:
-        names = table.select(F.col(name).alias("name")).distinct().withColumn("words", words(split_humps("name")))
-        return rewrite_words(names, glossary).toDF(name, role)
-
-    wanted = store(in_plain_words(rows, "column_name", "key"))
-    fields = in_plain_words(catalog, "hive_field", "target").withColumnRenamed("hive_field", "precedence")
-    closest = best_targets(wanted.frame.select("key").distinct(), fields, RATIO, k=k)
-    found = balanced_join(balanced_join(rows, wanted, ["column_name"]), closest, ["key"])
-    found = found.withColumnsRenamed({"key": "meaning", "precedence": "hive_field", "target": "field_meaning"})
+    fields = catalog.select(F.col("hive_field").alias("name")).distinct()
+    found = balanced_join(rows, search_by_meaning(rows.select("name").distinct(), fields, glossary, k), ["name"])
+    found = found.withColumnsRenamed({"name": "column_name", "found": "hive_field"})
     spelling = similarity("column_name", "hive_field").alias("spelling_score")
-    return found.select("row_no", "column_name", "meaning", "place", "hive_field", "field_meaning", "score", spelling)
+    return found.select("row_no", "column_name", "place", "hive_field", "shared_meanings", "score", spelling)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchframe.functions.edit import edit_distance, edit_score
 from matchframe.functions.names import normalised, sorted_words
 from matchframe.functions.scorers import PARTIAL, RATIO, SCORERS, TOKEN_SET, TOKEN_SORT, similarity
-from matchframe.runtime import literal_rows, scratch_folder, spread, store, task_count
-from matchframe.sources.csv_files import read_csv, with_file_order, write_csv
+from matchframe.runtime import literal_rows, scratch_folder, spread
+from matchframe.sources.csv_files import read_csv, with_file_order, write_ranked_csv
 from matchframe.sources.tables import read_table
 
 _NAMES = ("source_name", "target_name")
@@ -91,8 +91,6 @@ def scorer_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write all pairs by edit score to CSV files that keep one order between them, and read them back numbered."""
     output_dir = output_dir or scratch_folder(spark, "ranked-pairs")
-    scored = store(_reviews(spark, data_dir).select("review_id", *_NAMES, edit_score(*_NAMES).alias("score")))
-    order = [F.desc_nulls_last("score"), "review_id"]
-    files = max(task_count(spark, scored.rows), 2)
-    write_csv(scored.frame.repartitionByRange(files, *order).sortWithinPartitions(*order), output_dir, single_file=False)
-    return with_file_order(read_csv(spark, output_dir, scored.frame.schema))
+    scored = _reviews(spark, data_dir).select("review_id", *_NAMES, edit_score(*_NAMES).alias("score"))
+    write_ranked_csv(scored, output_dir, "score", single_file=False)
+    return with_file_order(read_csv(spark, output_dir, scored.schema))

@@ -13,15 +13,16 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchframe import settings
-from matchframe.functions.names import column
+from matchframe.functions.names import quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ROWS_WORTH_SPREADING = 50_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,16 +79,20 @@ class Stored:
         """The frame as the right side of a join: broadcast if small, shuffled if not."""
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
+    def spread(self) -> DataFrame:
+        """The frame, on all cores if it has enough rows to repay an extra stage."""
+        return spread(self.frame) if self.rows > _ROWS_WORTH_SPREADING else self.frame
 
-def store(frame: DataFrame | Stored, **metrics: Column) -> Stored:
-    """Checkpoint ``frame``, measuring its rows, its bytes and any further aggregates on the way."""
+
+def store(frame: DataFrame | Stored, **metrics: str) -> Stored:
+    """Checkpoint ``frame``, measuring its rows, its bytes and any further SQL aggregates on the way."""
     if isinstance(frame, Stored):
         return frame
     observation = Observation()
-    measures = {"_rows": F.count("*"), "_size": F.sum(_row_bytes(frame.schema)), **metrics}
-    written = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    measures = {"_rows": "count(*)", "_size": f"coalesce(sum({_row_bytes(frame.schema)}), 0)", **metrics}
+    written = checkpoint(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
     seen = dict(observation.get)
-    return Stored(written, seen.pop("_rows"), seen.pop("_size") or 0, seen)
+    return Stored(written, seen.pop("_rows"), seen.pop("_size"), seen)
 
 
 def store_all(*frames: DataFrame) -> list[Stored]:
@@ -95,15 +100,13 @@ def store_all(*frames: DataFrame) -> list[Stored]:
     return concurrently(frames[0].sparkSession, store, frames)
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(8 * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return size
+def _row_bytes(schema: T.StructType) -> str:
+    varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    names = (quoted(field.name) for field in schema if isinstance(field.dataType, varying))
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *(f"coalesce(octet_length(string({name})), 0)" for name in names)])
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: float) -> int:
     """How many tasks should share ``rows`` rows: one per core, and more once tasks get long."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / settings.TASK_ROWS.of(spark)))
 

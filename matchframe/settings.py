@@ -31,8 +31,11 @@ TASK_PAIRS = Setting("spark.matchframe.taskPairs", 16_000_000)
 # Keys per side of one scoring tile.
 TILE_KEYS = Setting("spark.matchframe.tileKeys", 2048)
 
+# Keys per side of one tile of a threshold join, where nearly all pairs are dismissed by a sketch.
+BLOCK_KEYS = Setting("spark.matchframe.blockKeys", 16_384)
+
 # Key comparisons that cost about as much as moving one row; decides when a block is worth cutting.
-COMPARISONS_PER_ROW = Setting("spark.matchframe.comparisonsPerRow", 16)
+COMPARISONS_PER_ROW = Setting("spark.matchframe.comparisonsPerRow", 2000)
 
 # Most graph edges that one task holds in memory.
 TASK_EDGES = Setting("spark.matchframe.taskEdges", 500_000)

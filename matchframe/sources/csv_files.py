@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from matchframe.operators.numbering import with_row_numbers
 from matchframe.operators.shape import order_by_score
+from matchframe.runtime import store, task_count
 
 _DIALECT = {"header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True}
@@ -67,9 +68,18 @@ def write_csv(frame: DataFrame, path: str, *, single_file: bool = True, folder_p
     rows.write.options(**_WRITING).save(path, format="csv", mode="overwrite", partitionBy=folder_per)
 
 
-def write_ranked_csv(frame: DataFrame, path: str, score: str, *, single_file: bool = True) -> None:
-    """:func:`write_csv` with the highest ``score`` first and null scores last."""
-    write_csv(order_by_score(frame, score), path, single_file=single_file)
+def write_ranked_csv(
+    frame: DataFrame, path: str, score: str, *, single_file: bool = True, folder_per: str | None = None
+) -> DataFrame:
+    """:func:`write_csv` with the highest ``score`` first and null scores last. Returns the rows, unordered.
+
+    A sort reads its input twice, to choose the ranges and to fill them, so the rows are checkpointed first.
+    """
+    rows = store(frame)
+    parts = max(task_count(frame.sparkSession, rows.rows), 2)
+    ranked = order_by_score(rows.frame, score, [folder_per] if folder_per else [], parts)
+    write_csv(ranked, path, single_file=single_file, folder_per=folder_per)
+    return rows.frame
 
 
 def snapshot_path(path: str, day: date) -> str:

@@ -86,15 +86,15 @@ class MergeTable:
         if str(step) in steps:
             return
         manifest, version = self._manifest(), f"{len(steps):010}"
-        bucket, touched = F.lit(0), [0]
+        bucket, touched = "0", [0]
         if self.key:
-            bucket = F.pmod(F.xxhash64(*self.key), F.lit(manifest["buckets"]))
-            measured = store(changes, touched=F.collect_set(bucket))
+            bucket = f"pmod(xxhash64({', '.join(self.key)}), {manifest['buckets']})"
+            measured = store(changes, touched=f"collect_set({bucket})")
             changes, touched = measured.frame, measured.metrics["touched"]
         folders = manifest["folders"]
         outdated = {name: folders.pop(name) for number in touched if (name := f"bucket={number}") in folders}
 
-        merged = combine(self._read(outdated), changes).withColumn("bucket", bucket)
+        merged = combine(self._read(outdated), changes).withColumn("bucket", F.expr(bucket))
         merged = merged.hint("rebalance", "bucket") if self.key else merged
         writer = merged.write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy="bucket")

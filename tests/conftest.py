@@ -11,9 +11,10 @@ from matchframe.runtime import build_session
 # Limits so low that a few hundred rows are treated as too large to broadcast or to hold in one task.
 TINY_LIMITS = {
     settings.BROADCAST_BYTES: 0,
-    settings.TASK_ROWS: 200,
-    settings.TASK_PAIRS: 100,
+    settings.TASK_ROWS: 400,
+    settings.TASK_PAIRS: 4,
     settings.TILE_KEYS: 48,
+    settings.BLOCK_KEYS: 12,
     settings.COMPARISONS_PER_ROW: 1,
     settings.TASK_EDGES: 12,
 }

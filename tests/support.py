@@ -1,10 +1,19 @@
 """Helpers for building awkward inputs and comparing results."""
 
 import csv
+import json
 import random
 from collections import Counter
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from matchframe.sources.tables import SCHEMAS
+
 # Made up for the tests: names with every kind of dirt that the operators must survive.
 ODD_NAMES = [
     None,
@@ -85,3 +94,32 @@ def write_csv_file(path, header, rows):
     with open(path, "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n").writerows([header, *rows])
     return str(path)
+
+
+def write_tables(folder, **tables):
+    """Store rows, given as tuples or as dicts of some columns, as the named migration tables."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(DataType.fromDDL(SCHEMAS[name]))
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def table_rows(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def assert_matches_sql(frame, sql, folder):
+    """The frame has the columns and rows that DuckDB finds over the folder's tables."""
+    with duckdb.connect() as database:
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        result = database.execute(sql)
+        assert frame.columns == [entry[0] for entry in result.description]
+        expected = result.fetchall()
+    assert expected
+    assert_rows(frame, expected)
+
+
+def skipped_report(folder):
+    return [json.loads(line) for path in Path(folder).glob("_skipped/*.json") for line in path.read_text().splitlines()]

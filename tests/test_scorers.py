@@ -1,13 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchframe import SCORERS, edit_distance, edit_score, similarity
-from matchframe.functions.batch_scores import pair_scores, shortlist
-from matchframe.functions.lcs import Texts, lcs_matrix, lcs_of_pairs
+from matchframe.functions.batch_scores import pair_scores, score_matrix
+from matchframe.functions.bit_parallel import Texts, lcs_matrix, lcs_of_pairs, levenshtein_of_pairs
 from matchframe.functions.names import normalised, safe_names, sorted_words
 from matchframe.functions.scorers import resolve_scorer
+from matchframe.operators.comparisons import BestOfRow, WithinEdits
 from matchframe.runtime import literal_rows
 from tests import brute_force
 from tests.support import ODD_NAMES, assert_rows
@@ -85,33 +87,52 @@ def test_safe_names_are_unique_ignoring_case():
     assert safe_names(headers, "L_") == ["L_a_b", "L_a_b_2", "L_a_b_3", "L_A_B_4", "L_a_b_2_2", "L__"]
 
 
+def every_pair(size):
+    return np.arange(size).repeat(size), np.tile(np.arange(size), size)
+
+
 @settings(deadline=None)
 @given(st.lists(any_text, min_size=1, max_size=6))
-def test_bit_parallel_lcs_equals_the_textbook_table(strings):
-    texts, every = Texts(strings), np.arange(len(strings))
-    expected = [[brute_force.lcs(a, b) for b in strings] for a in strings]
-    assert lcs_matrix(texts, every, every).tolist() == expected
-    assert lcs_of_pairs(texts, every.repeat(len(every)), np.tile(every, len(every))).tolist() == sum(expected, [])
+def test_bit_parallel_results_equal_the_textbook_tables(strings):
+    texts = Texts.of(pa.array(strings))
+    common = [brute_force.lcs(a, b) for a in strings for b in strings]
+    assert lcs_matrix(texts, texts).ravel().tolist() == lcs_of_pairs(texts, *every_pair(len(texts))).tolist() == common
+    distances = [brute_force.levenshtein(a, b) for a in strings for b in strings]
+    assert levenshtein_of_pairs(texts, *every_pair(len(texts))).tolist() == distances
 
 
 @settings(deadline=None, max_examples=300)
 @given(short_text, any_text, st.sampled_from(SCORERS), st.integers(0, 100))
 def test_scores_are_symmetric_and_exact_from_the_floor_up(a, b, scorer, floor):
-    texts = Texts([cleaned(a, scorer), cleaned(b, scorer)])
+    texts = Texts.of(pa.array([cleaned(a, scorer), cleaned(b, scorer)]))
     expected = brute_force.score(a, b, scorer)
+    assert score_matrix(texts, np.array([0]), np.array([1]), scorer) == expected
     for found in pair_scores(texts, np.array([0, 1]), np.array([1, 0]), scorer, floor):
         assert found == expected if expected >= floor else 0 <= found <= expected
 
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(short_text, min_size=2, max_size=12),
+    st.lists(short_text, min_size=3, max_size=12),
     st.sampled_from(SCORERS),
     st.sampled_from([1, 3, None]),
     st.sampled_from([0, 50, 80]),
 )
-def test_the_shortlist_keeps_every_winner(names, scorer, k, floor):
-    texts = Texts([cleaned(name, scorer) for name in names])
-    _, columns, scores = shortlist(texts, np.array([0]), np.arange(1, len(names)), scorer, k, floor)
-    found = sorted(((names[j], s) for j, s in zip(columns, scores) if s >= floor), key=lambda pair: -pair[1])
-    assert found[:k] == [pair for pair in brute_force.ranked(names[0], names[1:], scorer) if pair[1] >= floor][:k]
+def test_a_tile_keeps_exactly_the_winners(names, scorer, k, floor):
+    texts, comparison = Texts.of(pa.array([cleaned(name, scorer) for name in names])), BestOfRow(scorer, k, floor)
+    (screened,) = comparison.screen(texts, np.arange(2), np.arange(2, len(names)))
+    found = [(i, names[j], score) for i, j, score, _ in zip(*comparison.measure(texts, *screened))]
+    ranked = [(i, *pair) for i in range(2) for pair in brute_force.ranked(names[i], names[2:], scorer)[:k]]
+    assert found == [row for row in ranked if row[2] >= floor]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(any_text | st.text(max_size=50), min_size=1, max_size=6), st.sampled_from([0, 0.125, 0.25, 1]), st.booleans())
+def test_a_tile_keeps_exactly_the_close_pairs(strings, share, substitutions):
+    def distance(a, b):
+        return brute_force.levenshtein(a, b) if substitutions else len(a + b) - 2 * brute_force.lcs(a, b)
+
+    texts, comparison, every = Texts.of(pa.array(strings)), WithinEdits(share, substitutions), np.arange(len(strings))
+    (screened,) = comparison.screen(texts, every, every)
+    found = [(strings[i], strings[j], edits) for i, j, edits in zip(*comparison.measure(texts, *screened))]
+    assert found == [(a, b, distance(a, b)) for a in strings for b in strings if distance(a, b) <= share * len(a + b)]

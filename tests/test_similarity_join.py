@@ -4,14 +4,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe import all_pairs, fuzzy_join, settings
-from matchframe.operators.blocking import Tolerance, candidate_pairs
+from matchframe import all_pairs, fuzzy_join
+from matchframe.operators import blocking
 from matchframe.operators.similarity_join import (
     distinct_keys,
-    index_keys,
+    fuzzy_self_join,
     similar_keys,
     similar_keys_within,
     similar_wordings,
+    top_fuzzy_pairs,
 )
 from matchframe.runtime import literal_rows
 from tests import brute_force
@@ -72,15 +73,32 @@ def test_self_join_lists_each_pair_once_within_its_scope(spark, any_limits):
     assert_rows(found.select("db", F.least("left_key", "right_key"), F.greatest("left_key", "right_key")), expected)
 
 
-def test_a_long_shared_prefix_does_not_make_the_join_quadratic(spark):
-    names = [f"Customer#{number:09}" for number in range(20_000)] + ["Zebra#000000000001"]
-    (indexed,) = index_keys(keys(spark, names))
-    spark.conf.set(settings.TASK_PAIRS.key, 10_000)
-    try:
-        assert candidate_pairs(indexed, None, Tolerance(0.03)).count() < 200 * len(names)
-        assert similar_keys_within(indexed, 94).count() == 20_000 * (4 * 9 + 1) // 2
-    finally:
-        spark.conf.unset(settings.TASK_PAIRS.key)
+def test_a_long_shared_prefix_does_not_make_the_join_quadratic(spark, monkeypatch):
+    comparisons, compare_in_tiles = [], blocking.compare_in_tiles
+
+    def counting(members, *arguments):
+        sizes = members.groupBy("_block").agg((F.count("_left") * F.count("_right")).alias("pairs"))
+        comparisons.append(sizes.agg(F.sum("pairs")).first()[0])
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(blocking, "compare_in_tiles", counting)
+    customers = spark.range(50_000).withColumn("name", F.format_string("Customer#%09d", "id"))
+    assert fuzzy_self_join(customers, "id", "name", 94).count() == 50_000 * (4 * 9 + 4) // 2
+    assert comparisons[0] < 50_000**2 / 20
+
+
+def test_rows_with_equal_keys_pair_up_once(spark, any_limits):
+    names = ["Smith"] * 20 + ["smyth", "", "", None, None]
+    expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(names, 1), 2) if brute_force.reaches(a, b, 80)]
+    assert_rows(fuzzy_self_join(numbered(spark, names), "id", "name", 80).select("left_id", "right_id"), expected)
+
+
+@pytest.mark.parametrize("n", [3, 11, 100])
+def test_top_pairs_are_the_head_of_the_whole_join(spark, n):
+    left, right = LEFT + ["cust_seg_cd"] * 4 + ["CUST_SEG_DN"], RIGHT
+    pairs = [(brute_force.edit_score(a, b), i, j, a, b) for i, a in enumerate(left, 1) for j, b in enumerate(right, 1)]
+    expected = sorted((pair for pair in pairs if (pair[0] or 0) >= 50), key=lambda pair: -pair[0])[:n]
+    assert_rows(top_fuzzy_pairs(numbered(spark, left, "key"), numbered(spark, right, "key"), 50, n), expected)
 
 
 def test_the_quick_join_invents_nothing_and_misses_little(spark, tiny_limits):
@@ -134,7 +152,6 @@ def test_all_pairs(spark, any_limits):
     assert "NestedLoop" not in plan_of(paired) and "Cartesian" not in plan_of(paired)
 
 
-def test_the_edit_join_is_an_equi_join_that_stays_in_the_jvm(spark, any_limits):
+def test_crowded_blocks_are_cut_and_nothing_is_broadcast_or_crossed(spark, tiny_limits):
     plan = plan_of(similar_keys(keys(spark, crowd(1)), keys(spark, crowd(2)), 85))
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "Arrow"))
-    assert plan.index("bit_count") < plan.rindex("levenshtein")
+    assert "_piece" in plan and not any(step in plan for step in ("Cartesian", "NestedLoop", "Broadcast"))
