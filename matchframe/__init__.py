@@ -6,8 +6,9 @@ from pyspark import cloudpickle
 
 from matchframe.functions.edit import edit_distance, edit_score
 from matchframe.functions.scorers import SCORERS, similarity
-from matchframe.operators.best_match import best_match, top_terms
+from matchframe.operators.best_match import best_match
 from matchframe.operators.similarity_join import all_pairs, fuzzy_join
+from matchframe.operators.term_match import top_terms
 
 __all__ = [
     "SCORERS",

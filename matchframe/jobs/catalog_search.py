@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from matchframe.functions.scorers import RATIO, SCORERS
 from matchframe.jobs.support import Parameters, ParameterSource, report_skipped
 from matchframe.operators.balance import balanced_join
-from matchframe.operators.best_match import top_terms
 from matchframe.operators.shape import is_allowed
-from matchframe.runtime import checkpoint, store
+from matchframe.operators.term_match import top_terms
+from matchframe.runtime import store
 from matchframe.sources.csv_files import write_ranked_csv
 from matchframe.sources.metastore import Metastore, home, homes, real_columns
 
@@ -47,12 +47,12 @@ def run_catalog_search(
     terms, allowed = params["columns"] or [], (params.get("databases"), params.get("tables"))
     metastore = metastore or Metastore.from_session(spark, *allowed)
     tables = store(metastore.list_tables(*allowed))
-    described = balanced_join(metastore.described.drop("db_name", "table_name"), tables, ["table_id"])
-    columns = checkpoint(real_columns(described, *_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS))
+    lines = real_columns(metastore.described, "col_name", "data_type", "col_comment")
+    columns = balanced_join(lines, tables, ["table_id"]).select(*_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS)
 
     ranking = top_terms(columns, "colName", terms, scorer, keep_underscore=params.get("keepUnderscore", False))
-    ranking = write_ranked_csv(ranking.drop("table_id", "line_no"), output_path, "maxScore", single_file=params.single_file)
-    undescribed = balanced_join(tables.frame, columns.select("table_id").distinct(), ["table_id"], "left_anti")
+    ranking = write_ranked_csv(ranking, output_path, "maxScore", single_file=params.single_file)
+    undescribed = balanced_join(tables.frame, metastore.described.select("table_id").distinct(), ["table_id"], "left_anti")
     report_skipped(undescribed, output_path, "tables without a description")
     return ranking
 
@@ -89,7 +89,7 @@ def run_saved_searches(requests: DataFrame, metastore: Metastore, output_path: s
     scope = ["request_id", "scorer"]
     tables = allowed_tables(allowed_databases(requests, metastore), metastore).select("request_id", "table_id")
     tables = balanced_join(tables, requests.select(*scope), ["request_id"])
-    columns = checkpoint(balanced_join(real_columns(metastore.described, "col_name"), tables, ["table_id"]))
+    columns = balanced_join(real_columns(metastore.described, "col_name"), tables, ["table_id"])
     terms = requests.select(*scope, F.posexplode("terms").alias("position", "term"))
     ranking = top_terms(columns, "col_name", terms, F.col("scorer"), scope=scope).select(
         "request_id", "table_id", "line_no", F.col("col_name").alias("colName"), "maxScore", "matchCols"

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators.shape import union_all
-from matchframe.operators.similarity_join import similar_keys
-from matchframe.runtime import concurrently
+from matchframe.operators.balance import unseen
+from matchframe.operators.similarity_join import similar_keys, unmet_parts
 from matchframe.sources.output_tables import AppendTable
 
 
@@ -31,20 +30,13 @@ class StoredCrosswalk:
     def _unseen_names(self, extract: DataFrame, catalog: DataFrame) -> DataFrame:
         names = extract.select(F.lit(True), "col_name").union(catalog.select(F.lit(False), "hive_field"))
         distinct = names.toDF("is_legacy", "key").dropna().distinct()
-        return distinct.join(self._names.read(), ["is_legacy", "key"], "left_anti")
+        return unseen(distinct, self._names.read(), ["is_legacy", "key"])
 
     def _pair_up_pending_loads(self) -> None:
         for load in set(self._names.steps()) - set(self._pairs.steps()):
             self._pairs.append(load, lambda: self._new_pairs(int(load)))
 
     def _new_pairs(self, load: int) -> DataFrame:
-        names, is_legacy, is_new = self._names.read(), F.col("is_legacy"), F.col("first_load") == load
-        sides = [(is_legacy & is_new, ~is_legacy)]
-        if self._pairs.steps():
-            sides.append((is_legacy & ~is_new, ~is_legacy & is_new))
-
-        def join(conditions: tuple) -> DataFrame:
-            return similar_keys(*(names.where(side).select("key") for side in conditions), self._threshold)
-
-        pairs = union_all(concurrently(names.sparkSession, join, sides))
+        sides = unmet_parts(self._names.read(), F.col("is_legacy"), F.col("first_load") == load)
+        pairs = similar_keys(*(side.select("part", "key") for side in sides), self._threshold, ["part"])
         return pairs.select("left_key", "right_key", "score").toDF("col_name", "hive_field", "score")

@@ -8,10 +8,10 @@ vocabulary can grow with the catalog without ever being held on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.names import split_humps, words
+from matchframe.functions.names import normalised, split_humps
 from matchframe.operators.balance import balanced_join
 from matchframe.runtime import checkpoint
 
@@ -20,19 +20,18 @@ _DOUBT = 1.0
 _SHARPNESS = 3
 
 
-def _clues() -> Column:
-    def tagged(tag: str, found: Column) -> Column:
-        return F.transform(found, lambda word: F.concat(F.lit(tag), word))
-
-    table, field, prose = (words(split_humps(F.coalesce(name, F.lit("")))) for name in ("hive_table", "hive_field", "description"))
-    whole_table = F.array(F.coalesce("hive_table", F.lit("")))
-    parts = {"table=": whole_table, "lead:": F.slice(table, 1, 1), "table:": table, "field:": field, "text:": prose}
-    return F.explode(F.array_distinct(F.concat(*(tagged(tag, found) for tag, found in parts.items())))).alias("clue")
+def _clues(entries: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns with each ``clue``: a hash of a word, or of the whole table name, and where it stands."""
+    table, field = (normalised(split_humps(name)) for name in ("hive_table", "hive_field"))
+    places = F.array(F.translate(table, " ", "_"), F.substring_index(table, " ", 1), table, field, normalised("description"))
+    texts = entries.select(*keep, F.posexplode(places).alias("place", "text"))
+    mentions = texts.select("*", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where(F.col("word") != "")
+    return mentions.select(*keep, F.xxhash64("place", "word").alias("clue"))
 
 
 def learn_votes(labelled: DataFrame) -> DataFrame:
     """The ``vote`` of each ``clue`` for each ``domain_name``, in millionths."""
-    sightings = labelled.select("hive_table", "domain_name", _clues()).distinct().groupBy("clue", "domain_name").count()
+    sightings = _clues(labelled, "hive_table", "domain_name").distinct().groupBy("clue", "domain_name").count()
     sightings = checkpoint(sightings)
     totals = sightings.groupBy("clue").agg(F.sum("count").alias("total"))
     vote = (F.pow(F.col("count") / (F.col("total") + _DOUBT), _SHARPNESS) * 1e6).cast("long")
@@ -42,7 +41,7 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
 def predict_domains(labelled: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``predicted_domain`` of each distinct entry; the commonest label where no clue is known."""
     commonest = labelled.groupBy("domain_name").agg(F.count("*").alias("uses")).orderBy(F.desc("uses"), "domain_name").first()
-    ballots = balanced_join(entries.select("entry_id", _clues()), learn_votes(labelled), ["clue"]).drop("clue")
+    ballots = balanced_join(_clues(entries, "entry_id"), learn_votes(labelled), ["clue"]).drop("clue")
     fallback = entries.select("entry_id", F.lit(commonest and commonest.domain_name).cast("string"), F.lit(0))
     tallies = ballots.union(fallback).groupBy("entry_id", "domain_name").agg(F.sum("vote").alias("votes"))
     winner = F.min_by("domain_name", F.struct(-F.col("votes"), "domain_name"))

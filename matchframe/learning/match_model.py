@@ -7,8 +7,7 @@ off, and learns which of those are synonyms or mere decoration, and which types
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.names import folded, is_short_for, skeleton, split_humps, words
 from matchframe.functions.scorers import RATIO, TOKEN_SORT, similarity
+from matchframe.runtime import store
 
 _HASHED_FEATURES = 1 << 15
 _PENALTY = 4.0
@@ -66,22 +66,27 @@ def with_evidence(pairs: DataFrame) -> DataFrame:
     )
 
 
-def train(decided: DataFrame) -> PipelineModel:
+def train(decided: DataFrame) -> LogisticRegressionModel:
     """Fit the model to pairs with ``evidence`` and a non-null ``accepted``.
 
     One blank example of each verdict is added, so that with little or no history it answers near one half.
     """
     blanks = decided.sparkSession.range(0, 2, 1, 1).select(F.array().cast("array<string>"), "id")
     examples = decided.select("evidence", F.col("accepted").cast("long").alias("label")).union(blanks)
-    hashing = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    regression = LogisticRegression(regParam=_PENALTY / examples.count(), standardization=False, maxIter=40)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
+    distinct = store(examples.groupBy("evidence", "label").agg(F.count("*").alias("weight")), total="sum(weight)")
+    penalty = _PENALTY / distinct.metrics["total"]
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30)
+    return regression.fit(_with_features(distinct.frame))
 
 
-def predict(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+def _with_features(pairs: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="evidence", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(pairs)
+
+
+def predict(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     """Replace ``evidence`` by ``probability``, rounded so that the order of summing does not show."""
     probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
-    return model.transform(pairs).select(*pairs.drop("evidence").columns, probability)
+    return model.transform(_with_features(pairs)).select(*pairs.drop("evidence").columns, probability)
 
 
 def area_under_roc(scored: DataFrame) -> float:

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.names import normalised, skeleton
 from matchframe.functions.scorers import RATIO
-from matchframe.operators.balance import SIDES
-from matchframe.operators.best_match import best_targets
+from matchframe.operators.balance import SIDES, with_slices
+from matchframe.operators.comparisons import BestOfRow
 from matchframe.operators.numbering import with_row_numbers
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import similar_keys
+from matchframe.operators.tiles import compare_in_tiles
 from matchframe.runtime import Stored, concurrently, literal_rows, spread, store, task_count
 
+_ORDERINGS = 5
 # A key with at least this share of its side's rows is too weighty to leave to chance.
 _HEAVY_SHARE = 1 / 100
 
 
-def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int = 64) -> DataFrame:
+def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int = 48) -> DataFrame:
     """Give each distinct ``key`` a ``target`` that is very likely its best by ``ratio``, and the exact ``score``.
 
     This is the multi-pass sorted neighbourhood method (Hernández and Stolfo, SIGMOD 1995). Both sides are
@@ -33,15 +35,21 @@ def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int =
     scarcer = max(min(names.metrics["keys"], names.rows - names.metrics["keys"]), 1)
 
     order = ["ordering", "sort_key", "name", "is_key"]
-    listed = spread(names.frame).select("is_key", "name", F.posexplode(_sort_keys(F.col("text"))).alias(*order[:2]))
+    listed = spread(names.frame).select("*", F.posexplode(_sort_keys(F.col("text"))).alias(*order[:2]))
     lined_up = listed.repartitionByRange(task_count(keys.sparkSession, names.rows), *order).sortWithinPartitions(*order)
     stretch = F.floor((F.col("position") - 1) / math.ceil(neighbours * max(names.rows, 1) / scarcer))
     placed = with_row_numbers(lined_up.drop("sort_key"), "position").withColumn("stretch", stretch)
 
-    def side(is_key: bool, role: str) -> DataFrame:
-        return placed.where(F.col("is_key") == is_key).select("ordering", "stretch", F.col("name").alias(role))
-
-    found = best_targets(side(True, "key"), side(False, "target"), RATIO, scope=["ordering", "stretch"])
+    members = placed.select(
+        "ordering",
+        "stretch",
+        F.col("text").alias("_text"),
+        F.when(F.col("is_key"), F.struct("name")).alias("_left"),
+        F.when(~F.col("is_key"), F.struct("name")).alias("_right"),
+    )
+    group, tiled_rows = ["ordering", "stretch"], _ORDERINGS * names.rows
+    found = compare_in_tiles(with_slices(members, None, group), group, tiled_rows, BestOfRow(RATIO, 1, 0), ordered=True)
+    found = found.select("_left.name", "_right.name", "score").toDF("key", "target", "score")
     twins = names.frame.where(~F.col("is_key")).groupBy("text").agg(F.min("name").alias("target"), F.lit(100).alias("score"))
     equal = names.frame.where("is_key").join(twins.hint("merge"), "text", "left").withColumnRenamed("name", "key")
     offers = union_all(offer.select("key", "target", "score") for offer in (found, equal))

@@ -53,15 +53,21 @@ def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str],
     return tiled(left, "true").join(tiled(right.frame, "false").hint("merge"), [*on, TILE], how).drop(TILE)
 
 
-def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], result_rows: float) -> DataFrame:
-    """An inner :func:`balanced_join` that multiplies rows: tasks are sized by what they write, not read."""
+def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], added_rows: float) -> DataFrame:
+    """An inner :func:`balanced_join` that adds many rows: tasks are sized by what they write, not by what they read."""
     right = store(right)
-    if right.is_small:
+    if right.is_small and added_rows > settings.TASK_ROWS.of(left.sparkSession):
         matching = balanced_join(left, right, on, "left_semi")
-        left = matching.repartition(task_count(left.sparkSession, int(result_rows)))
+        left = matching.repartition(task_count(left.sparkSession, added_rows))
     return balanced_join(left, right, on)
 
 
+def unseen(arrived: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The arrived rows whose key is not in the history. For a small arrival the history is scanned, not shuffled."""
+    arrived = store(arrived)
+    return balanced_join(arrived.frame, balanced_join(history.select(*on), arrived, on, "left_semi"), on, "left_anti")
+
+
 def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of groups into pairs of their members, ``left_id`` below ``right_id``.
 
@@ -83,7 +89,7 @@ def slice_count(rows: str, per_slice: str | int) -> str:
 
 def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: str, right_slices: str) -> DataFrame:
     """The hashed keys that need several tiles. The slice counts are SQL over ``left_rows`` and ``right_rows``."""
-    both = left.selectExpr(_key_hash(on), "true AS is_left").union(right.selectExpr(_key_hash(on), "false"))
+    both = left.selectExpr(key_hash(on), "true AS is_left").union(right.selectExpr(key_hash(on), "false"))
     counts = both.groupBy("_key_hash").agg(
         F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
@@ -96,7 +102,7 @@ def with_slices(frame: DataFrame, heavy: Stored | None, on: Sequence[str]) -> Da
     if heavy is None or not heavy.rows:
         return frame.selectExpr("*", f"1L AS {LEFT_SLICES}", f"1L AS {RIGHT_SLICES}")
     grids = heavy.for_join().select("_key_hash", LEFT_SLICES, RIGHT_SLICES)
-    joined = frame.selectExpr("*", _key_hash(on)).join(grids, "_key_hash", "left")
+    joined = frame.selectExpr("*", key_hash(on)).join(grids, "_key_hash", "left")
     return joined.drop("_key_hash").fillna(1, [LEFT_SLICES, RIGHT_SLICES])
 
 
@@ -111,5 +117,6 @@ def tiles_of(is_left: str, salt: str) -> Column:
     return F.expr(f"if({height} * {width} = 1, array(0L), if({is_left}, sequence({grid_row}), sequence({grid_column})))")
 
 
-def _key_hash(on: Sequence[str]) -> str:
+def key_hash(on: Sequence[str]) -> str:
+    """SQL for the column by which :func:`heavy_keys` knows a key. A collision only splits a key needlessly."""
     return f"xxhash64({', '.join(map(quoted, on))}) AS _key_hash"

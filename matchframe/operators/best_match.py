@@ -1,30 +1,35 @@
 """Best-match joins: the most similar targets of each key, however weak they are.
 
-Without a threshold nothing can be ruled out by blocking, so the work is made cheap and even instead. Rows
-are reduced to distinct keys, the keys are dealt into tiles of bounded size, and each tile returns only its
-winners. Pairs are never rows in a shuffle, and neither side is broadcast or collected.
+Rows are reduced to distinct keys, the keys are dealt into tiles of bounded size, and each tile returns only its
+winners. Pairs are never rows in a shuffle, and neither side is broadcast or collected. Where both sides are
+large, a blocked join first settles the keys that have close targets. Only the others, for which no threshold
+can rule anything out, are compared with all targets of their scope.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchframe import settings
 from matchframe.functions.names import as_text, column
-from matchframe.functions.scorers import RATIO, SCORERS, resolve_scorer, score_texts, scoring_text
+from matchframe.functions.scorers import RATIO, SCORERS, TOKEN_SORT, resolve_scorer, scoring_text
 from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, balanced_join, heavy_keys, slice_count, with_slices
+from matchframe.operators.blocking import pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import BestOfRow
 from matchframe.operators.shape import require_columns
-from matchframe.operators.tiles import as_member, compare_in_tiles
-from matchframe.runtime import Stored, literal_rows, store, task_count
+from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
+from matchframe.runtime import Stored, checkpoint, concurrently, store
 
-# Beyond this many copies of one side, making the copies is itself work to share out.
-_MANY_COPIES = 256
+# The score from which a target counts as close, and the lowest for which blocking still saves work.
+_CLOSE_SCORE = 80
+_LOOSEST_BAR = 70
+# Tiles per core from which a blocked join beforehand repays its extra stages.
+_TILES_WORTH_BLOCKING = 12
 
 
 def best_targets(
@@ -47,48 +52,87 @@ def best_targets(
     every target that reaches ``floor`` is returned, without a place.
     """
     scope = list(scope)
-    if isinstance(scorer, Column):
-        comparison, chosen = {name: BestOfRow(name, k, floor) for name in SCORERS}, [scorer.alias("_comparison")]
-    else:
-        scorer = resolve_scorer(scorer)
-        comparison, chosen = BestOfRow(scorer, k, floor), []
+    scorer = scorer if isinstance(scorer, Column) else resolve_scorer(scorer)
     tie_breakers = [name for name in ("precedence", "target") if name in targets.columns]
 
     def side(frame: DataFrame, role: str, name: str, leading: Sequence[str]) -> DataFrame:
-        keep = [*scope, *chosen, scoring_text(name, scorer, keep_underscore).alias("_text")]
+        keep = [*scope, scoring_text(name, scorer, keep_underscore).alias("_text")]
         fields = [*leading, *(field for field in frame.columns if field not in (*scope, *leading))]
         return as_member(frame.dropna(subset=[*scope, name]), role, keep, fields)
 
     both = side(keys, "left", "key", []).unionByName(side(targets, "right", "target", tie_breakers), True)
-    sliced, copies, targets_are_split = _slice_scopes(store(both, keys="count(_left)", targets="count(_right)"), scope)
-    winners = compare_in_tiles(sliced, scope, task_count(keys.sparkSession, copies), comparison, ordered=True)
-    winners = winners.select(*scope, "_left.*", "_right.*", "score", "place")
-    if k is None:
-        return winners.drop("place")
-    if not targets_are_split:
-        return winners
-    ranking = Window.partitionBy(*scope, "key").orderBy(F.desc("score"), *tie_breakers)
-    return winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
-
-
-def _slice_scopes(members: Stored, scope: Sequence[str]) -> tuple[DataFrame, int, bool]:
-    """Add slice counts. Also tells how many rows the tiles hold, and if any scope's targets are split."""
+    search = _Search(scorer, k, floor, scope, tie_breakers)
+    return search.run(both) if k else search.run(both).drop("place")
+
+
+@dataclass(frozen=True)
+class _Search:
+    scorer: str | Column
+    k: int | None
+    floor: int
+    scope: list[str]
+    tie_breakers: list[str]
+
+    def run(self, both: DataFrame, may_block: bool = True) -> DataFrame:
+        members = store(both, keys="count(_left)", targets="count(_right)")
+        sliced, tiles = _slice_scopes(members, self.scope)
+        bar = max(self.floor, _CLOSE_SCORE) if self.k else self.floor
+        bounds_edits = isinstance(self.scorer, str) and self.scorer in (RATIO, TOKEN_SORT) and bar >= _LOOSEST_BAR
+        if may_block and bounds_edits and tiles.in_grids > _TILES_WORTH_BLOCKING * both.sparkSession.sparkContext.defaultParallelism:
+            return self._close_targets_first(members.frame, bar)
+
+        if isinstance(self.scorer, Column):
+            sliced = sliced.withColumn("_comparison", self.scorer)
+            comparison = {name: BestOfRow(name, self.k, self.floor) for name in SCORERS}
+        else:
+            comparison = BestOfRow(self.scorer, self.k, self.floor)
+        winners = compare_in_tiles(sliced, self.scope, tiles.rows, comparison, ordered=True)
+        winners = winners.select(*self.scope, "_left.*", "_right.*", "score", "place")
+        return self._ranked(winners) if tiles.split_targets else winners
+
+    def _close_targets_first(self, members: DataFrame, bar: int) -> DataFrame:
+        """A key with ``k`` targets that reach ``bar`` has no better ones among those that do not."""
+        keys, targets = (members.dropna(subset=name).select(*self.scope, "_text", name) for name in ("_left", "_right"))
+        texts = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
+        close = self._ranked(pairs_by_ratio(*texts, bar, self.scope).select(*self.scope, "left__left.*", "right__right.*", "score"))
+        if bar == self.floor:
+            return close
+        close, key = checkpoint(close), [*self.scope, "key"]
+        settled = store(close.where(F.col("place") == self.k).select(*key))
+        others = balanced_join(keys.withColumn("key", F.col("_left.key")), settled, key, "left_anti").drop("key")
+        distant = self.run(others.unionByName(targets, allowMissingColumns=True), may_block=False)
+        return distant.unionByName(balanced_join(close, settled, key, "left_semi"))
+
+    def _ranked(self, pairs: DataFrame) -> DataFrame:
+        if self.k is None:
+            return pairs
+        ranking = Window.partitionBy(*self.scope, "key").orderBy(F.desc("score"), *self.tie_breakers)
+        return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= self.k)
+
+
+class _Tiles(NamedTuple):
+    """The rows in all tiles, the tiles of scopes that are split both ways, and whether any targets are split."""
+
+    rows: int
+    in_grids: int
+    split_targets: bool
+
+
+def _slice_scopes(members: Stored, scope: Sequence[str]) -> tuple[DataFrame, _Tiles]:
     per_tile = settings.TILE_KEYS.of(members.frame.sparkSession)
     keys, targets = members.metrics["keys"], members.metrics["targets"]
-    if not scope or max(keys, targets) < per_tile:
-        height, width = keys // per_tile + 1, targets // per_tile + 1
-        copies, frame = keys * width + targets * height, members.frame
-        if max(height, width) > _MANY_COPIES:
-            frame = frame.repartition(task_count(frame.sparkSession, copies))
-        return frame.selectExpr("*", f"{height}L AS {LEFT_SLICES}", f"{width}L AS {RIGHT_SLICES}"), copies, width > 1
+    if not scope or max(keys, targets) <= per_tile:
+        sliced, rows = as_one_grid(members.frame, keys, targets, per_tile)
+        return sliced, _Tiles(rows, (keys // per_tile) * (targets // per_tile), targets > per_tile)
 
     sides = (members.frame.dropna(subset=name) for name in ("_left", "_right"))
     heavy = store(
         heavy_keys(*sides, scope, slice_count("left_rows", per_tile), slice_count("right_rows", per_tile)),
-        copies=f"coalesce(sum(left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}), 0)",
-        split=f"count_if({RIGHT_SLICES} > 1)",
+        rows=f"{members.rows} + coalesce(sum(left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}), 0)",
+        in_grids=f"coalesce(sum(({LEFT_SLICES} - 1) * ({RIGHT_SLICES} - 1)), 0)",
+        split_targets=f"count_if({RIGHT_SLICES} > 1) > 0",
     )
-    return with_slices(members.frame, heavy, scope), members.rows + heavy.metrics["copies"], heavy.metrics["split"] > 0
+    return with_slices(members.frame, heavy, scope), _Tiles(**heavy.metrics)
 
 
 def distinct_targets(frame: DataFrame, on: str | Column, precedence: str | Column | None = None) -> DataFrame:
@@ -119,52 +163,10 @@ def best_match(
     keys = source.select(as_text(source_on).alias("key")).distinct()
     targets = distinct_targets(target, target_on, precedence)
     winners = best_targets(keys, targets, resolve_scorer(scorer), keep_underscore=keep_underscore)
-    return _attach(source, source_on, winners, (), maxScore=F.col("score"), matchedCols=F.col("target"))
+    return attach_results(source, source_on, winners, (), maxScore=F.col("score"), matchedCols=F.col("target"))
 
 
-def top_terms(
-    frame: DataFrame,
-    on: str,
-    terms: Sequence[str | None] | DataFrame,
-    scorer: str | Column | None = RATIO,
-    *,
-    k: int = 5,
-    scope: Sequence[str] = (),
-    keep_underscore: bool = False,
-) -> DataFrame:
-    """Give every row its best score against the search terms (``maxScore``) and its ``k`` best terms.
-
-    ``matchCols`` is JSON text such as ``[["CUST_ID", 90], ["ORDER_ID", 35]]``, ties in the terms' order.
-    Null terms are skipped, and without terms both columns are null. For a separate list per ``scope``,
-    pass ``terms`` as a frame of the scope columns, ``position`` and ``term``.
-    """
-    require_columns(frame, [on], "searched table")
-    if not isinstance(terms, DataFrame):
-        terms = literal_rows(frame.sparkSession, enumerate(terms), "position int, term string")
-    as_json = F.udf(lambda term: json.dumps(term), T.StringType(), useArrow=True)
-    targets = terms.select(*scope, "position", "term", as_json("term")).toDF(*scope, "precedence", "target", "quoted")
-    keys = frame.select(*scope, as_text(on).alias("key")).distinct()
-    winners = best_targets(keys, targets, scorer, k=k, scope=scope, keep_underscore=keep_underscore)
-
-    entry = F.struct("place", F.concat(F.lit("["), "quoted", F.lit(", "), "score", F.lit("]")).alias("text"))
-    listed = F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ")
-    ranked = winners.groupBy(*scope, "key").agg(F.max("score").alias("score"), listed.alias("listed"))
-    return _attach(frame, on, ranked, scope, maxScore=F.col("score"), matchCols=F.concat(F.lit("["), "listed", F.lit("]")))
-
-
-def term_hits(frame: DataFrame, on: str, terms: Sequence[str], scorer: str | None, threshold: int) -> DataFrame:
-    """One row per input row and ``term`` whose ``score`` reaches ``threshold``.
-
-    For a handful of terms against texts that rarely repeat. Nothing is shuffled, so it works on streams too.
-    """
-    scorer = resolve_scorer(scorer)
-    distinct_terms = F.lit([term for term in dict.fromkeys(terms) if term is not None]).cast("array<string>")
-    texts = frame.where(column(on).isNotNull()).withColumn("_text", scoring_text(on, scorer))
-    score = score_texts(F.col("_text"), scoring_text("term", scorer), scorer, threshold)
-    return texts.withColumn("term", F.explode(distinct_terms)).withColumn("score", score).dropna(subset="score").drop("_text")
-
-
-def _attach(rows: DataFrame, on: str, results: DataFrame, scope: Sequence[str], **outputs: Column) -> DataFrame:
+def attach_results(rows: DataFrame, on: str, results: DataFrame, scope: Sequence[str], **outputs: Column) -> DataFrame:
     """Join per-key results back to the rows, replacing any earlier columns of the same names."""
     lookup = results.select(*scope, F.col("key").alias("_match_key"), *(v.alias(n) for n, v in outputs.items()))
     kept = rows.withColumn("_match_key", as_text(on)).drop(*outputs)

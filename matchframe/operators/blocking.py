@@ -1,6 +1,7 @@
 """Lossless blocking: bring together all texts that are within a few edits of each other, and few others.
 
-The larger side is filed in blocks by length, and the smaller side probes the blocks of its possible partners.
+A scope of modest size is simply compared in tiles. In a large one, the larger side is filed in blocks by length
+and the smaller side probes the blocks of its possible partners.
 A crowded block is cut by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2012): if a text is cut into
 ``k + 1`` pieces, any text within ``k`` edits holds one of them unchanged, near the same position. Removing
 that piece from both leaves remainders that are still within ``k`` edits, so a block that is still crowded is
@@ -12,26 +13,38 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, SIDES, with_slices
+from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, SIDES, heavy_keys, key_hash, slice_count, with_slices
 from matchframe.operators.comparisons import EPSILON, WithinEdits
 from matchframe.operators.shape import with_expressions
-from matchframe.operators.tiles import as_member, compare_in_tiles
-from matchframe.runtime import Stored, store, task_count
+from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
+from matchframe.runtime import Stored, store
 
 # Block sizes are judged from a hashed sample in which a full tile shows about this many texts.
 _SAMPLED_PER_TILE = 256
 # A further pass over the blocks must save each core this many tasks' worth of comparisons.
-_TASKS_SAVED = 16
+_TASKS_SAVED = 8
 
 
-def store_texts(frame: DataFrame) -> Stored:
-    """Checkpoint one side for :func:`close_pairs`. Its column ``text`` is what gets compared."""
-    return store(frame, longest="coalesce(max(length(text)), 0)", characters="coalesce(sum(length(text)), 0)")
+def store_texts(frame: DataFrame, text: Column) -> Stored:
+    """Checkpoint one side for :func:`close_pairs`, with the ``text`` to compare. Rows without one are left out."""
+    texts = frame.withColumn("text", text).dropna(subset="text")
+    return store(texts, longest="coalesce(max(length(text)), 0)", characters="coalesce(sum(length(text)), 0)")
+
+
+def pairs_by_ratio(left: Stored, right: Stored, threshold: int, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`close_pairs` for the texts whose ratio, given as ``score``, reaches ``threshold``.
+
+    The ratio is 100 less the percentage of characters to insert or delete, so it bounds the number of edits.
+    Half a point below the threshold can still be rounded up to it.
+    """
+    within = WithinEdits(max(100.5 - threshold, 0) / 100, substitutions=False)
+    return close_pairs(left, right, within, scope).where(F.col("score") >= threshold)
 
 
 def close_pairs(
@@ -40,30 +53,39 @@ def close_pairs(
     """Each pair of rows that agree on ``scope`` and whose texts are ``within`` the edit budget.
 
     Both sides come from :func:`store_texts` and hold no row twice. The result has the scope, the other columns
-    but ``text`` prefixed ``left_`` and ``right_``, and ``distance``. Without ``right``, ``left`` is paired with
+    but ``text`` prefixed ``left_`` and ``right_``, and the outputs of ``within``. Without ``right``, ``left`` is paired with
     itself, and texts of different lengths are listed one way only, with the longer on the left.
 
     With ``exact=False`` cuts are about half as costly, but may lose pairs that need both an insertion and a
     deletion.
     """
-    one_way, spark = right is None, left.frame.sparkSession
-    sides = sorted(zip(SIDES, (left, left if one_way else right)), key=lambda side: side[1].rows)
+    within, spark = replace(within, one_way=right is None), left.frame.sparkSession
+    sides = sorted(zip(SIDES, (left, right or left)), key=lambda side: side[1].rows)
     (probe_side, probes), (index_side, index) = sides
-    probe_rows = _probe_blocks(_members(probes, "left", scope), index.metrics["longest"], within, scope, one_way)
-    index_rows = _index_blocks(_members(index, "right", scope), probes.metrics["longest"], within, scope)
-    rows = index.rows + probes.rows + 4 * within.share * probes.metrics["characters"]
-
-    large, cuts = None, 0
-    if probes.rows * index.rows > settings.TASK_PAIRS.of(spark) or index.rows > settings.TASK_ROWS.of(spark):
-        while (large := _large_blocks(probe_rows, index_rows)).metrics["saved"] > _worth_a_pass(left):
-            probe_rows = _cut_probes(_with_pieces(probe_rows, large, "_edits"), within, exact)
-            index_rows = _take_piece(_with_pieces(index_rows, large, "_pieces - 1"), "_start")
-            rows, cuts = rows + large.metrics["added"], cuts + 1
-        rows += large.metrics["copies"]
-
-    columns = ["_block", "_text", "_left", "_right"]
-    members = with_slices(probe_rows.unionByName(index_rows, allowMissingColumns=True).select(*columns), large, ["_block"])
-    found = compare_in_tiles(members, ["_block"], task_count(spark, rows), within)
+    per_tile, cuts = settings.BLOCK_KEYS.of(spark), 0
+
+    if index.rows <= per_tile // 2 or not (scope or _is_large(spark, probes.rows, index.rows)):
+        both = _whole_scopes(_members(probes.frame, "left", scope), _members(index.frame, "right", scope), scope)
+        members, rows = as_one_grid(both, probes.rows, index.rows, per_tile / 3)
+    elif not scope:
+        both = _members(probes.spread(), "left", scope), _members(index.spread(), "right", scope)
+        members, rows, cuts = _in_blocks(*both, probes, index, within, scope, exact)
+    else:
+        both = _members(probes.frame, "left", scope), _members(index.frame, "right", scope)
+        heavy = _heavy_scopes(*both, scope)
+        rows = probes.rows + index.rows + heavy.metrics["copies"]
+        large = heavy.for_join().where("is_large")
+
+        def part(how: str) -> list[DataFrame]:
+            return [side.selectExpr("*", key_hash(scope)).join(large, "_key_hash", how) for side in both]
+
+        modest = _whole_scopes(*(part("left_anti") if heavy.metrics["large"] else both), scope)
+        members = with_slices(modest, heavy, scope)
+        if heavy.metrics["large"]:
+            blocked, blocked_rows, cuts = _in_blocks(*part("left_semi"), probes, index, within, scope, exact)
+            members, rows = members.unionByName(blocked, allowMissingColumns=True), rows + blocked_rows
+
+    found = compare_in_tiles(members.drop(*scope), ["_block"], rows, within)
     roles = {probe_side: ("_left", probes), index_side: ("_right", index)}
     prefixed = [
         f"{roles[side][0]}.`{name}` AS `{side}_{name}`"
@@ -71,14 +93,65 @@ def close_pairs(
         for name in roles[side][1].frame.drop("text", *scope).columns
     ]
     same_scope = " AND ".join([*(f"_left.`{name}` = _right.`{name}`" for name in scope), "true"])
-    pairs = found.where(same_scope).selectExpr(*(f"_left.`{name}`" for name in scope), *prefixed, "distance")
+    pairs = found.where(same_scope).selectExpr(*(f"_left.`{name}`" for name in scope), *prefixed, *within.outputs)
     return pairs.distinct() if cuts else pairs
 
 
-def _members(side: Stored, role: str, scope: Sequence[str]) -> DataFrame:
-    """``_rest`` is what cuts have left of the text, and ``_own`` its length."""
-    keep = [*scope, *map(F.expr, ("text AS _text", "text AS _rest", "length(text) AS _own", "1D AS _copies"))]
-    return as_member(side.spread(), role, keep, side.frame.drop("text").columns)
+def _members(frame: DataFrame, role: str, scope: Sequence[str]) -> DataFrame:
+    return as_member(frame, role, [*scope, F.expr("text AS _text")], [name for name in frame.columns if name != "text"])
+
+
+def _worth_a_pass(spark: SparkSession) -> int:
+    """The comparisons that blocking, or a further cut, must save to pay for planning it."""
+    return settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism * _TASKS_SAVED
+
+
+def _is_large(spark: SparkSession, fewer: int, more: int) -> bool:
+    return fewer > settings.COMPARISONS_PER_ROW.of(spark) and fewer * more > _worth_a_pass(spark)
+
+
+def _heavy_scopes(probe_rows: DataFrame, index_rows: DataFrame, scope: Sequence[str]) -> Stored:
+    """The scopes that need several tiles, flagged ``is_large`` by the rule of :func:`_is_large`."""
+    spark = index_rows.sparkSession
+    slices = (slice_count(f"{side}_rows", math.ceil(settings.BLOCK_KEYS.of(spark) / 3)) for side in SIDES)
+    is_large = f"""least(left_rows, right_rows) > {settings.COMPARISONS_PER_ROW.of(spark)}
+        AND double(left_rows) * right_rows > {_worth_a_pass(spark)}"""
+    return store(
+        with_expressions(heavy_keys(probe_rows, index_rows, scope, *slices), is_large=is_large),
+        large="count_if(is_large)",
+        copies=f"coalesce(sum(if(is_large, 0, left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES})), 0)",
+    )
+
+
+def _whole_scopes(probe_rows: DataFrame, index_rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each scope as one block."""
+    both = probe_rows.unionByName(index_rows, allowMissingColumns=True)
+    return both.select(*scope, F.expr(f"{_block_key(scope, '-1')} AS _block"), "_text", "_left", "_right")
+
+
+def _in_blocks(
+    probe_rows: DataFrame,
+    index_rows: DataFrame,
+    probes: Stored,
+    index: Stored,
+    within: WithinEdits,
+    scope: Sequence[str],
+    exact: bool,
+) -> tuple[DataFrame, float, int]:
+    """Block by length and cut while that pays. Gives the sliced members, a guess of their number, and the cuts made.
+
+    ``_rest`` is what cuts have left of a text and ``_own`` its length; ``_copies`` is how often they multiplied it.
+    """
+    uncut = {"_rest": "_text", "_own": "length(_text)", "_copies": "1D"}
+    probe_rows = _probe_blocks(with_expressions(probe_rows, **uncut), index.metrics["longest"], within, scope)
+    index_rows = _index_blocks(with_expressions(index_rows, **uncut), probes.metrics["longest"], within, scope)
+    rows, cuts = index.rows + probes.rows + 4 * within.share * probes.metrics["characters"], 0
+    while (large := _large_blocks(probe_rows, index_rows)).metrics["saved"] > _worth_a_pass(index_rows.sparkSession):
+        probe_rows = _cut_probes(_with_pieces(probe_rows, large, "_edits"), within, exact)
+        index_rows = _take_piece(_with_pieces(index_rows, large, "_pieces - 1"), "_start")
+        rows, cuts = rows + large.metrics["added"], cuts + 1
+    members = probe_rows.unionByName(index_rows, allowMissingColumns=True).select("_block", "_text", "_left", "_right")
+    return with_slices(members, large, ["_block"]), rows + large.metrics["copies"], cuts
 
 
 def _partner_lengths(within: WithinEdits, longest: int) -> tuple[str, str]:
@@ -89,14 +162,14 @@ def _partner_lengths(within: WithinEdits, longest: int) -> tuple[str, str]:
     return f"int(ceil(_own / {stretch}D - {EPSILON}))", f"int(least(_own * {stretch}D + {EPSILON}, {longest}))"
 
 
-def _block_key(scope: Sequence[str]) -> str:
-    return f"xxhash64({''.join(f'`{name}`, ' for name in scope)}_size)"
+def _block_key(scope: Sequence[str], size: str = "_size") -> str:
+    return f"xxhash64({''.join(f'`{name}`, ' for name in scope)}{size})"
 
 
-def _probe_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str], one_way: bool) -> DataFrame:
+def _probe_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str]) -> DataFrame:
     """Send each text to the block of every ``_size`` that a partner can have, with the ``_edits`` allowed there."""
     least, greatest = _partner_lengths(within, longest)
-    greatest = "_own" if one_way else greatest
+    greatest = "_own" if within.one_way else greatest
     budget = f"int((_own + _size) * {within.share}D + {EPSILON})"
     edits = budget if within.substitutions else f"{budget} - ({budget} + _own + _size) % 2"
     sized = with_expressions(rows, _size=f"explode(if({least} <= {greatest}, sequence({least}, {greatest}), null))")
@@ -109,12 +182,6 @@ def _index_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Seq
     return with_expressions(with_expressions(rows, _size="_own", _edits=edits), _block=_block_key(scope))
 
 
-def _worth_a_pass(side: Stored) -> int:
-    """The comparisons that a cut must save to pay for planning it."""
-    spark = side.frame.sparkSession
-    return settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism * _TASKS_SAVED
-
-
 def _large_blocks(probe_rows: DataFrame, index_rows: DataFrame) -> Stored:
     """Estimate the blocks that need several tiles, and mark those worth cutting by a non-null ``_pieces``.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from matchframe.functions.batch_scores import pair_scores, score_matrix
+from matchframe.functions.batch_scores import pair_scores, percent, score_matrix
 from matchframe.functions.bit_parallel import PAIRS_PER_STEP, Texts, lcs_matrix, lcs_of_pairs, levenshtein_of_pairs, portions, ranges
 from matchframe.operators.tiles import Pairs
 
@@ -30,16 +30,28 @@ def _set_bits(packed: np.ndarray) -> Pairs:
 class WithinEdits:
     """Keeps the pairs whose ``distance`` is at most ``share`` edits per character of their summed lengths.
 
-    Without ``substitutions``, only insertions and deletions are edits.
+    Without ``substitutions``, only insertions and deletions are edits, and the output is the ratio as ``score``.
+    With ``one_way``, pairs whose left text is the shorter are left out, which halves the work of a self-join.
     """
 
     share: float
     substitutions: bool = True
-    outputs = ("distance",)
+    one_way: bool = False
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return ("distance",) if self.substitutions else ("score",)
 
     def screen(self, texts: Texts, rows: np.ndarray, columns: np.ndarray) -> Iterator[Pairs]:
+        heights, widths = texts.lengths[rows], texts.lengths[columns]
+        for length in np.unique(widths):
+            needed = self._common_needed(heights, length)
+            if (fits := needed <= np.minimum(heights, length)).any():
+                yield from self._screen(texts, rows[fits], columns[widths == length], needed[fits, None])
+
+    @staticmethod
+    def _screen(texts: Texts, rows: np.ndarray, columns: np.ndarray, needed: np.ndarray) -> Iterator[Pairs]:
         """Every character that the other text lacks costs an edit, which two instructions per pair can tell."""
-        needed = self._common_needed(texts.lengths[rows, None], np.unique(texts.lengths[columns])).min(1, keepdims=True)
         ours, theirs = texts.letters[rows, None], texts.letters[columns]
         bits_needed = np.clip(np.bitwise_count(ours) - texts.lengths[rows, None] + needed, 0, 65).astype(np.uint8)
         step = PAIRS_PER_STEP // len(columns) + 1
@@ -61,7 +73,7 @@ class WithinEdits:
         a, b, total = a[possible], b[possible], (size_a + size_b)[possible]
         distance = levenshtein_of_pairs(texts, a, b) if self.substitutions else total - 2 * lcs_of_pairs(texts, a, b)
         close = distance <= self._budget(total)
-        return a[close], b[close], distance[close]
+        return a[close], b[close], (distance if self.substitutions else percent((total - distance) // 2, total))[close]
 
     def _budget(self, total: np.ndarray) -> np.ndarray:
         return (total * self.share + EPSILON).astype(np.int64)
@@ -69,7 +81,9 @@ class WithinEdits:
     def _common_needed(self, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         """The shortest LCS that two texts within the budget can have."""
         total = size_a + size_b
-        return np.maximum(size_a, size_b) - self._budget(total) if self.substitutions else (total - self._budget(total) + 1) // 2
+        budget = self._budget(total)
+        needed = np.maximum(size_a, size_b) - budget if self.substitutions else (total - budget + 1) // 2
+        return np.where(size_a < size_b, total, needed) if self.one_way else needed
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from matchframe import settings
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import as_text, column
-from matchframe.functions.scorers import RATIO, TOKEN_SORT, score_texts, scoring_text
+from matchframe.functions.scorers import RATIO, TOKEN_SORT, scoring_text
 from matchframe.operators.balance import balanced_join, expanding_join
-from matchframe.operators.blocking import close_pairs, store_texts
+from matchframe.operators.blocking import close_pairs, pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import WithinEdits
 from matchframe.operators.shape import (
     at_least,
@@ -25,9 +25,8 @@ from matchframe.operators.shape import (
     prefix_columns,
     require_columns,
     top_rows,
-    with_expressions,
 )
-from matchframe.runtime import Stored, concurrently, store, store_all, task_count
+from matchframe.runtime import Stored, concurrently, store, store_all
 
 DISTANCE_COLUMN = "LevenshteinDistance"
 
@@ -42,7 +41,7 @@ def index_keys(*sides: DataFrame | Stored) -> list[Stored]:
     """Checkpoint tables of distinct keys for edit joins. Call it yourself only to use a side again."""
 
     def index(keys: DataFrame | Stored) -> Stored:
-        return keys if isinstance(keys, Stored) else store_texts(keys.withColumn("text", F.upper("key")))
+        return keys if isinstance(keys, Stored) else store_texts(keys, F.upper("key"))
 
     first = sides[0].frame if isinstance(sides[0], Stored) else sides[0]
     return concurrently(first.sparkSession, index, sides)
@@ -58,8 +57,8 @@ def similar_keys(
 ) -> DataFrame:
     """Every left and right key of one scope whose edit score reaches ``threshold``.
 
-    Each side has one row per ``scope`` and ``key``, as from :func:`distinct_keys`. The result has the scope,
-    each side's other columns prefixed ``left_`` and ``right_``, ``distance`` and ``score``.
+    Each side has distinct rows with the ``scope`` and a ``key``, as from :func:`distinct_keys`. The result has the
+    scope, each side's other columns prefixed ``left_`` and ``right_``, ``distance`` and ``score``.
 
     With ``exact=False`` a very large join moves about half as many rows, but may miss pairs whose spellings
     differ by both an insertion and a deletion. It never reports a wrong pair.
@@ -79,6 +78,15 @@ def similar_keys_within(
     return _scored(pairs.where(once), threshold)
 
 
+def unmet_parts(rows: DataFrame, is_left: Column, is_new: Column) -> tuple[DataFrame, DataFrame]:
+    """The left and right rows of a growing join, with a scope column ``part`` that pairs only what has not met.
+
+    Part 0 holds the new left rows and all right rows, and part 1 the old left rows and the new right rows.
+    """
+    left = rows.where(is_left).withColumn("part", (~is_new).cast("int"))
+    return left, rows.where(~is_left).withColumn("part", F.explode(F.sequence(F.lit(0), is_new.cast("int"))))
+
+
 def _edit_budget(threshold: float) -> WithinEdits:
     """Upper-casing never shortens a key, so a budget on the upper-cased lengths is never too tight."""
     return WithinEdits(max(100 - threshold, 0) / 200)
@@ -91,18 +99,12 @@ def _scored(pairs: DataFrame, threshold: float) -> DataFrame:
 def similar_wordings(left: DataFrame, right: DataFrame, threshold: int, scorer: str = TOKEN_SORT) -> DataFrame:
     """Every ``left_key`` and ``right_key`` whose ``ratio`` or ``token-sort`` ``score`` reaches ``threshold``.
 
-    Each side has one row per ``key``. Such a score is 100 less the percentage of characters that have to be
-    inserted or deleted, so it bounds the number of edits and blocking loses no pair.
+    Each side has one row per ``key``.
     """
     if scorer not in (RATIO, TOKEN_SORT):
         raise ValueError(f"Only {RATIO!r} and {TOKEN_SORT!r} bound the number of edits, not {scorer!r}")
-    sides = (side.select("key", scoring_text("key", scorer).alias("text")) for side in (left, right))
-    # Half a point below the threshold can still be rounded up to it.
-    within = WithinEdits(max(100.5 - threshold, 0) / 100, substitutions=False)
-    pairs = close_pairs(*concurrently(left.sparkSession, lambda side: store_texts(with_expressions(side, size="length(text)")), sides), within)
-    total = "(left_size + right_size)"
-    score = f"int(coalesce(rint(try_divide(100D * ({total} - distance), {total})), 100)) AS score"
-    return at_least(pairs.selectExpr("left_key", "right_key", score), threshold)
+    texts = concurrently(left.sparkSession, lambda side: store_texts(side.select("key"), scoring_text("key", scorer)), (left, right))
+    return pairs_by_ratio(*texts, threshold)
 
 
 def fuzzy_join(
@@ -133,7 +135,7 @@ def fuzzy_join(
     (many, many_key), (few, few_key) = sides if left_hits >= right_hits else reversed(sides)
 
     few_matched = balanced_join(few, pairs, [few_key]).drop(few_key, "left_rows", "right_rows")
-    joined = expanding_join(many, few_matched, [many_key], result_rows)
+    joined = expanding_join(many, few_matched, [many_key], result_rows - max(left_hits, right_hits))
     return joined.select(*left.columns, *right.columns, F.col("distance").alias(DISTANCE_COLUMN), "score")
 
 

@@ -7,6 +7,7 @@ pairs that matter. This is a thousand times cheaper per pair than a join that yi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import Protocol
@@ -20,12 +21,17 @@ from pyspark.sql import types as T
 
 from matchframe.functions.bit_parallel import PAIRS_PER_STEP, Texts, offsets, portions, ranges
 from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, TILE, tiles_of
+from matchframe.runtime import task_count
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 # Tiles with fewer pairs than this are compared together, since setting up a matrix would cost more.
-_SMALL_TILE = 2048
+_SMALL_TILE = 4096
 _ROWS_AT_ONCE = 16_384
+# A row of a tile causes about as much work as this many rows of an ordinary join.
+_WORK_PER_ROW = 8
+# Beyond this many copies of one side, making the copies is itself work to share out.
+_MANY_COPIES = 256
 
 
 class Comparison(Protocol):
@@ -45,10 +51,19 @@ def as_member(frame: DataFrame, side: str, keep: Sequence[str | Column], fields:
     return frame.select(*keep, F.struct(*fields).alias(f"_{side}"))
 
 
+def as_one_grid(members: DataFrame, left_rows: int, right_rows: int, per_tile: float) -> tuple[DataFrame, int]:
+    """Add the slice counts of a single group whose size is known. Also tells how many rows its tiles will hold."""
+    height, width = (max(math.ceil(rows / per_tile), 1) for rows in (left_rows, right_rows))
+    tiled_rows = left_rows * width + right_rows * height
+    if max(height, width) > _MANY_COPIES:
+        members = members.repartition(task_count(members.sparkSession, tiled_rows))
+    return members.selectExpr("*", f"{height}L AS {LEFT_SLICES}", f"{width}L AS {RIGHT_SLICES}"), tiled_rows
+
+
 def compare_in_tiles(
     members: DataFrame,
     group: Sequence[str],
-    tasks: int,
+    tiled_rows: float,
     comparison: Comparison | dict[str, Comparison],
     *,
     ordered: bool = False,
@@ -57,11 +72,15 @@ def compare_in_tiles(
 
     ``members`` has the non-null ``group`` columns, its group's slice counts, a ``_text``, and one of the structs
     ``_left`` and ``_right``. Given several comparisons, each group names its own in a column ``_comparison``.
-    With ``ordered``, a tile's right members are compared in the order of their struct.
+    With ``ordered``, a tile's right members are compared in the order of their struct. ``tiled_rows`` is a
+    guess of the rows in all tiles together, by which the number of tasks is chosen.
     """
     tile = [*group, TILE]
     tiled = members.withColumn(TILE, F.explode(tiles_of("_left IS NOT NULL", "xxhash64(_left, _right)")))
-    tiled = tiled.drop(LEFT_SLICES, RIGHT_SLICES).repartition(tasks, *tile)
+    tiled = tiled.drop(LEFT_SLICES, RIGHT_SLICES)
+    tasks = task_count(members.sparkSession, tiled_rows * _WORK_PER_ROW)
+    # Dealing a group's tiles out in turn balances better than hashing them, when tiles are few and large.
+    tiled = tiled.repartitionById(tasks, F.pmod(F.hash(F.lit(0), *group) + F.col(TILE), tasks).cast("int"))
     comparisons = comparison if isinstance(comparison, dict) else {None: comparison}
     outputs = [T.StructField(name, T.IntegerType()) for name in next(iter(comparisons.values())).outputs]
     schema = T.StructType([*(members.schema[name] for name in (*group, "_left", "_right")), *outputs]).toNullable()

@@ -15,7 +15,7 @@ from matchframe.operators.assignment import greedy_matching, mutual_best
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import distinct_keys, index_keys, similar_keys, similar_wordings
-from matchframe.runtime import checkpoint, scratch_folder
+from matchframe.runtime import scratch_folder
 from matchframe.sources.tables import read_table
 
 _CROSSWALK_NAMES = {
@@ -117,13 +117,11 @@ def two_key_fuzzy_join(
     entries = read_table(spark, data_dir, "data_catalog").select("entry_id", "hive_table", "hive_field")
     tables = similar_keys(distinct_keys(extract, "table_name"), distinct_keys(entries, "hive_table"), table_threshold)
     tables = tables.select("left_key", "right_key", "score").toDF("table_name", "hive_table", "table_score")
-    offered = checkpoint(balanced_join(entries, tables, ["hive_table"]).distinct())
+    offered = balanced_join(entries, tables, ["hive_table"]).select("table_name", *entries.columns, "table_score").distinct()
 
-    scope = ["table_name"]
-    keys = distinct_keys(extract, "col_name", scope), distinct_keys(offered, "hive_field", scope)
-    columns = similar_keys(*keys, column_threshold, scope).select(*scope, "left_key", "right_key", "score")
-    linked = balanced_join(offered, columns.toDF(*scope, "col_name", "hive_field", "column_score"), [*scope, "hive_field"])
-    return linked.select(*scope, "col_name", *entries.columns, "table_score", "column_score")
+    columns = extract.select("table_name", F.col("col_name").alias("key")).dropna().distinct()
+    linked = similar_keys(columns, offered.withColumnRenamed("hive_field", "key"), column_threshold, ["table_name"])
+    return linked.drop("distance").toDF("table_name", "col_name", *entries.columns, "table_score", "column_score")
 
 
 def incremental_fuzzy_join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def _score_newer_reviews(spark: SparkSession, data_dir: str, held_out_from: str,
     reviews = checkpoint(match_model.with_evidence(spread(reviews)))
     is_newer = F.col("reviewed_at") >= F.lit(held_out_from).cast("timestamp_ntz")
     match_model.train(reviews.where(~is_newer).dropna(subset="accepted")).write().overwrite().save(f"{output_dir}/model")
-    return checkpoint(match_model.predict(PipelineModel.load(f"{output_dir}/model"), reviews.where(is_newer)))
+    return checkpoint(match_model.predict(LogisticRegressionModel.load(f"{output_dir}/model"), reviews.where(is_newer)))
 
 
 def learned_match_classifier(

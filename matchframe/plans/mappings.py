@@ -14,7 +14,7 @@ from matchframe.operators.graph import reachable
 from matchframe.runtime import checkpoint, scratch_folder, store
 from matchframe.sources.csv_files import read_snapshots, write_csv
 from matchframe.sources.mapping_history import MAPPING_KEY, cleaned, latest_snapshot
-from matchframe.sources.metastore import real_columns
+from matchframe.sources.metastore import column_lines
 from matchframe.sources.tables import read_table
 
 
@@ -133,7 +133,7 @@ def mapping_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each target of the newest mapping list exists, and the table's nearest column if only it does."""
     mapped = latest_snapshot(_history(spark, data_dir)).select("eap_table", F.col("eap_column").alias("key"))
     mapped = checkpoint(mapped.dropna().distinct())
-    columns = real_columns(read_table(spark, data_dir, "described_rows"), "table_name", "col_name")
+    columns = column_lines(read_table(spark, data_dir, "described_rows"))
     columns = columns.select(*map(folded_or_null, ("table_name", "col_name"))).toDF("eap_table", "key").dropna()
     columns = balanced_join(columns, mapped.select("eap_table").distinct(), ["eap_table"], "left_semi")
     columns = store(columns.distinct().withColumn("exists", F.lit(True)))

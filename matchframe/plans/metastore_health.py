@@ -10,7 +10,7 @@ from matchframe.operators.balance import balanced_join
 from matchframe.operators.set_overlap import equal_sets, similar_sets
 from matchframe.operators.similarity_join import similar_keys_within
 from matchframe.runtime import scratch_folder
-from matchframe.sources.metastore import inventory, real_columns
+from matchframe.sources.metastore import column_lines, inventory, real_columns
 from matchframe.sources.tables import read_table
 
 
@@ -18,8 +18,12 @@ def _columns(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return real_columns(read_table(spark, data_dir, "described_rows"), *names)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return column_lines(read_table(spark, data_dir, "described_rows"))
+
+
 def _name_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _columns(spark, data_dir, "col_name").select("table_id", F.lower("col_name")).toDF("id", "member").distinct()
+    return _lines(spark, data_dir).select("table_id", F.lower("col_name")).toDF("id", "member").distinct()
 
 
 def column_inventory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def column_inventory(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 def spelling_variants(spark: SparkSession, data_dir: str, *, threshold: float = 85) -> DataFrame:
     """Pairs of column names spelled almost alike within one database: typos and inconsistent naming."""
-    names = _columns(spark, data_dir, "db_name", "col_name").select("db_name", F.col("col_name").alias("key")).distinct()
+    names = _lines(spark, data_dir).select("db_name", F.col("col_name").alias("key")).distinct()
     pair = ("left_key", "right_key")
     return similar_keys_within(names, threshold, ["db_name"]).select(
         "db_name", F.least(*pair).alias("name_a"), F.greatest(*pair).alias("name_b"), "distance", "score"
@@ -75,7 +79,7 @@ def catalog_documentation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     catalog = read_table(spark, data_dir, "data_catalog")
     entries = cleaned(catalog, ["hive_db", "hive_table", "hive_field"], "entry_id", "hive_type")
-    columns = cleaned(_columns(spark, data_dir, *place, "data_type"), place, "table_id", "line_no", "data_type")
+    columns = cleaned(_lines(spark, data_dir), place, "table_id", "line_no", "data_type")
     columns = balanced_join(columns, entries.select(*table).distinct(), table, "left_semi")
     first_line = F.when(F.col("table_id").isNotNull(), F.struct("table_id", "line_no"))
     catalog_type, metastore_type = folded(F.max_by("hive_type", "entry_id")), folded(F.min_by("data_type", first_line))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matchframe.functions.scorers import PARTIAL, RATIO, TOKEN_SORT
 from matchframe.jobs.catalog_search import allowed_databases, allowed_tables, run_catalog_search, run_saved_searches
 from matchframe.operators.balance import balanced_join
-from matchframe.operators.best_match import best_targets, term_hits
-from matchframe.runtime import checkpoint, scratch_folder, spread
-from matchframe.sources.metastore import Metastore, real_columns
+from matchframe.operators.best_match import best_targets
+from matchframe.operators.term_match import term_hits
+from matchframe.runtime import scratch_folder, spread
+from matchframe.sources.metastore import Metastore, column_lines
 from matchframe.sources.tables import read_table
 
 # The legacy column names and business phrases that are looked for unless others are given.
@@ -49,10 +50,11 @@ def term_hits_by_database(spark: SparkSession, data_dir: str, *, threshold: int
     """Per database and saved search term, how many columns and tables resemble the term."""
     terms = read_table(spark, data_dir, "search_requests").select(F.explode("terms").alias("target")).distinct()
     described = read_table(spark, data_dir, "described_rows")
-    columns = real_columns(described, "db_name", "col_name").withColumnRenamed("col_name", "key")
+    columns = column_lines(described).select("db_name", "table_id", "line_no", F.col("col_name").alias("key"))
     hits = best_targets(columns.select("key").distinct(), terms, RATIO, k=None, floor=threshold)
     return (
         balanced_join(columns, hits, ["key"])
+        .distinct()
         .groupBy("db_name", F.col("target").alias("term"))
         .agg(
             F.count("*").alias("n_columns"),

@@ -14,7 +14,7 @@ from matchframe.operators.joint_matching import match_jointly
 from matchframe.operators.set_overlap import best_overlap
 from matchframe.runtime import store
 from matchframe.sources.mapping_history import cleaned
-from matchframe.sources.metastore import real_columns
+from matchframe.sources.metastore import column_lines
 from matchframe.sources.tables import read_table
 
 _PAIR = ["edw_table", "eap_table"]
@@ -54,7 +54,7 @@ def table_match_by_columns(spark: SparkSession, data_dir: str, *, threshold: flo
     """Each legacy table's platform counterpart by shared column names, whatever the tables are called."""
     extract = read_table(spark, data_dir, "schema_extract").dropna(subset=["db_name", "table_name"])
     legacy = extract.select(F.struct("db_name", "table_name"), folded_or_null("col_name"))
-    columns = real_columns(read_table(spark, data_dir, "described_rows"), "col_name")
+    columns = column_lines(read_table(spark, data_dir, "described_rows"))
     platform = columns.select("table_id", folded_or_null("col_name"))
     best = best_overlap(*(side.toDF("id", "member").dropna().distinct() for side in (legacy, platform)), threshold)
     return best.select("left_id.*", F.col("right_id").alias("table_id"), F.col("shared").cast("int"), "overlap")

@@ -12,7 +12,7 @@ from matchframe.operators.best_match import best_match, best_targets, distinct_t
 from matchframe.operators.shape import cap_rows
 from matchframe.operators.similarity_join import all_pairs, distinct_keys, fuzzy_join, similar_keys, top_fuzzy_pairs
 from matchframe.runtime import checkpoint, literal_rows, scratch_folder
-from matchframe.sources.metastore import real_columns
+from matchframe.sources.metastore import column_lines
 from matchframe.sources.tables import read_table
 
 _NOTE_COLUMNS = ("duplicate_tables_found", "internal_verification", "confirmation_received")
@@ -101,7 +101,7 @@ def resumable_match_backfill(spark: SparkSession, data_dir: str, *, output_dir:
 def top_candidates(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Each worklist row's ``k`` most similar metastore column names, and how many tables use each."""
     rows = _worklist(spark, data_dir).toDF("row_no", "key")
-    uses = real_columns(read_table(spark, data_dir, "described_rows"), "col_name").drop("line_no").distinct()
+    uses = column_lines(read_table(spark, data_dir, "described_rows")).select("table_id", "col_name").distinct()
     names = uses.groupBy(F.col("col_name").alias("target")).agg(F.count("*").alias("n_tables"))
     ranked = balanced_join(rows, best_targets(rows.select("key").distinct(), names, TOKEN_SORT, k=k), ["key"])
     return ranked.select("row_no", "place", F.col("target").alias("col_name"), "score", "n_tables")

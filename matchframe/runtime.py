@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +25,7 @@ from matchframe.functions.names import quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _ROWS_WORTH_SPREADING = 50_000
+_FOLDER_LOCK = threading.Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,13 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="matchframe-"))
-    return context.getCheckpointDir()
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    with _FOLDER_LOCK:
+        current = context.getCheckpointDir()
+        if named and (current is None or urlparse(named).path.strip("./") not in current):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="matchframe-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system Spark itself writes to."""
+"""Listings and small marker files on whatever file system Spark itself writes to."""
 
 from __future__ import annotations
 

@@ -105,12 +105,17 @@ def _with_sections(described: DataFrame) -> DataFrame:
     return lines.withColumn("is_column", F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))).drop("_end")
 
 
-def real_columns(described: DataFrame, *columns: str) -> DataFrame:
-    """``table_id``, ``line_no`` and ``columns`` of the lines that describe a column, repeated lines once.
+def column_lines(described: DataFrame) -> DataFrame:
+    """The lines that describe a column: no headings, table properties or second listing of partition columns.
 
-    Headings, table properties and the second listing of partition columns are left out.
+    Repeated lines stay, which saves a shuffle wherever they make no difference.
     """
-    return _with_sections(described).where("is_column").select("table_id", "line_no", *columns).distinct()
+    return _with_sections(described).where("is_column").drop("is_column")
+
+
+def real_columns(described: DataFrame, *columns: str) -> DataFrame:
+    """``table_id``, ``line_no`` and ``columns`` of the :func:`column_lines`, each line once."""
+    return column_lines(described).select("table_id", "line_no", *columns).distinct()
 
 
 def inventory(described: DataFrame) -> DataFrame:

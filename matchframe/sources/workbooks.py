@@ -6,6 +6,7 @@ column expressions, so differently shaped workbooks share one pass.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,7 @@ OK, UNREADABLE, MISSING_SHEET, MISSING_HEADERS = "ok", "unreadable", "missing_sh
 _SHEET_COLUMNS = "status string, data_rows bigint, letters array<string>, headers array<string>"
 _ROW_COLUMNS = "sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 8192
+_FILES_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -48,9 +50,11 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     uri = F.regexp_replace("file_path", "^file:/+", "file:/").alias("file_path")
     filled = files.select("_metadata.file_path", "content").select(uri, "content")
     # Spark lists empty files but gives them no row, and they have to be reported like any other bad upload.
-    listed = literal_rows(spark, zip(files.inputFiles()), "file_path string").select(uri)
+    paths = files.inputFiles()
+    listed = literal_rows(spark, zip(paths), "file_path string").select(uri)
     empty = listed.join(filled.select("file_path").hint("merge"), "file_path", "left_anti")
-    return filled.union(empty.withColumn("content", F.lit(b"")))
+    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
+    return filled.coalesce(tasks).union(empty.withColumn("content", F.lit(b"")))
 
 
 def decode_sheets(workbooks: DataFrame, layouts: Mapping[int, Layout], *, headers_only: bool = False) -> DataFrame:
@@ -109,14 +113,15 @@ class _DecodedSheets:
             yield pa.record_batch([*repeated, pa.array(numbers, pa.int32()), pa.array(cells, texts)], names)
 
 
-def _by_layout(layouts: Mapping[int, Layout], value_of: Callable[[Layout], object], data_type: str) -> Column:
-    cases = (F.when(F.col("layout") == number, F.lit(value_of(layout))) for number, layout in layouts.items())
-    return F.coalesce(*(case.cast(data_type) for case in cases))
+def _by_layout(layouts: Mapping[int, Layout], texts_of: Callable[[Layout], list[str | None]]) -> Column:
+    """Each row's list of texts, looked up by its layout in a constant map."""
+    lists = json.dumps({number: texts_of(layout) for number, layout in layouts.items()})
+    return F.from_json(F.lit(lists), "map<string, array<string>>")[F.col("layout").cast("string")]
 
 
 def expected_headers(layouts: Mapping[int, Layout]) -> Column:
     """The headers that each row's layout lists, in code-point order."""
-    return _by_layout(layouts, lambda layout: sorted(set(layout.headers.values())), "array<string>")
+    return _by_layout(layouts, lambda layout: sorted(set(layout.headers.values())))
 
 
 def cell_under(header: str | Column) -> Column:
@@ -135,8 +140,9 @@ def conformed_rows(
 ) -> DataFrame:
     """The data rows of all good sheets under common ``columns``, which are null where a layout has none."""
     rows = sheets.where((F.col("status") == OK) & (F.col("sheet_row") > 1))
-    sources = {name: cell_under(_by_layout(layouts, lambda at: at.headers.get(name), "string")) for name in columns}
-    sources |= {tag_column: _by_layout(layouts, lambda at: at.tag, "string"), **{name: name for name in keep}}
+    tag_and_headers = _by_layout(layouts, lambda layout: [layout.tag, *map(layout.headers.get, columns)])
+    sources = {name: cell_under(tag_and_headers[position]) for position, name in enumerate(columns, 1)}
+    sources |= {tag_column: tag_and_headers[0], **{name: name for name in keep}}
     texts = [T.StructField(name, T.StringType()) for name in (tag_column, *columns)]
     return conform(rows, T.StructType([*(rows.schema[name] for name in keep), *texts]), sources)
 

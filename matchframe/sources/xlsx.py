@@ -7,6 +7,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from xml.etree import ElementTree
@@ -24,6 +25,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_STREAMED_FROM_BYTES = 1 << 19
 # The built-in number formats of Office Open XML that show a date.
 _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 
@@ -77,7 +79,7 @@ def read_rows(content: bytes, sheet: str, columns: set[int] | None) -> Rows:
             if sheet not in sheets:
                 raise MissingSheet(sheet)
             link = {_local(name): value for name, value in sheets[sheet].items()}["id"]
-            return _sheet_rows(archive.open(parts[link]), _Lookups.of(archive, book, parts), columns)
+            return _sheet_rows(_row_elements(archive, parts[link]), _Lookups.of(archive, book, parts), columns)
     except _DAMAGE as error:
         raise UnreadableWorkbook(repr(error)) from error
 
@@ -129,12 +131,17 @@ class _Lookups:
             return serial
 
 
-def _sheet_rows(stream: io.BufferedIOBase, lookups: _Lookups, columns: set[int] | None) -> Rows:
+def _row_elements(archive: zipfile.ZipFile, part: str) -> Iterable[ElementTree.Element]:
+    """A short sheet is parsed in one go, which is quicker; a long one is streamed."""
+    if archive.getinfo(part).file_size < _STREAMED_FROM_BYTES:
+        return ElementTree.fromstring(archive.read(part)).iterfind("{*}sheetData/*")
+    return (element for _, element in ElementTree.iterparse(archive.open(part)) if element.tag.endswith("}row"))
+
+
+def _sheet_rows(elements: Iterable[ElementTree.Element], lookups: _Lookups, columns: set[int] | None) -> Rows:
     rows: Rows = {}
     row_number = 0
-    for _, element in ElementTree.iterparse(stream):
-        if not element.tag.endswith("}row"):
-            continue
+    for element in elements:
         namespace, row_number = element.tag.removesuffix("row"), int(element.get("r", row_number + 1))
         number = 0
         for cell in element.findall(namespace + "c"):
@@ -157,8 +164,8 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _joined_runs(string: ElementTree.Element) -> str:
     """A plain or rich string without its phonetic hints; ``_x000D_`` stands for a control character."""
-    runs = (run for child in string if not child.tag.endswith("}rPh") for run in child.iter())
-    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
+    tag = string.tag[:-2] + "t"
+    text = "".join([run.text or "" for child in string if not child.tag.endswith("}rPh") for run in child.iter(tag)])
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text) if "_x00" in text else text
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import folded_or_null
 from matchframe.functions.scorers import TOKEN_SORT
-from matchframe.operators.balance import balanced_join
-from matchframe.operators.best_match import best_targets, distinct_targets, term_hits
-from matchframe.operators.shape import first_per_group, union_all
-from matchframe.operators.similarity_join import distinct_keys, fuzzy_join, similar_keys
-from matchframe.runtime import checkpoint, concurrently
+from matchframe.operators.balance import balanced_join, unseen
+from matchframe.operators.best_match import best_targets, distinct_targets
+from matchframe.operators.shape import first_per_group
+from matchframe.operators.similarity_join import index_keys, similar_keys, unmet_parts
+from matchframe.operators.term_match import term_hits
 from matchframe.sources.output_tables import AppendTable, MergeTable
 from matchframe.streaming.feeds import StreamJob, start
 
@@ -21,14 +21,15 @@ from matchframe.streaming.feeds import StreamJob, start
 def start_fuzzy_join(
     lines: DataFrame, worklist: DataFrame, output_dir: str, *, threshold: float = 70, every: str | None = None
 ) -> StreamJob:
-    """Append each arriving extract line's matches in the worklist to the table ``matches``."""
+    """Append each arriving extract line's matches in the worklist, as it is at the start, to ``matches``."""
     schema = "line_id bigint, row_no bigint, col_name string, column_name string, distance int, score double, batch bigint"
     matches = AppendTable(lines.sparkSession, f"{output_dir}/matches", schema)
 
+    (rows,) = index_keys(worklist.select("row_no", F.col("column_name").alias("key")))
+
     def join(batch: DataFrame) -> DataFrame:
-        rows = worklist.select("row_no", "column_name")
-        joined = fuzzy_join(batch, rows, "col_name", "column_name", threshold)
-        return joined.toDF(*batch.columns, *rows.columns, "distance", "score")
+        joined = similar_keys(batch.toDF("line_id", "key"), rows, threshold)
+        return joined.toDF("line_id", "col_name", "row_no", "column_name", "distance", "score")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         matches.append(batch_id, lambda: join(batch))
@@ -100,15 +101,13 @@ def start_two_feed_match(
     )
 
     def new_pairs(batch_id: int) -> DataFrame:
-        rows, is_line, is_new = seen.read(), F.col("is_line"), F.col("batch") == batch_id
-        sides = [(is_line & is_new, ~is_line)]
+        rows, is_new = seen.read(), F.col("batch") == batch_id
         if batch_id > 0:
             rows = balanced_join(rows, rows.where(is_new).select("table_name").distinct(), ["table_name"], "left_semi")
-            sides.append((is_line & ~is_new, ~is_line & is_new))
-        return union_all(concurrently(spark, lambda side: _pair_up(*map(rows.where, side), threshold, days_apart), sides))
+        return _pair_up(*unmet_parts(rows, F.col("is_line"), is_new), threshold, days_apart)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, lambda: checkpoint(batch.distinct()).join(seen.read(), ["is_line", "id"], "left_anti"))
+        seen.append(batch_id, lambda: unseen(batch.distinct(), seen.read(), ["is_line", "id"]))
         pairs.append(batch_id, lambda: new_pairs(batch_id))
 
     writer = both.toDF("is_line", "id", "table_name", "name", "at").dropna().writeStream.foreachBatch(process)
@@ -116,18 +115,12 @@ def start_two_feed_match(
 
 
 def _pair_up(lines: DataFrame, entries: DataFrame, threshold: float, days_apart: int) -> DataFrame:
-    """Match names within each table, then let rows meet only in the same or an adjacent period of time."""
-    scope = ["table_name"]
-    names = similar_keys(distinct_keys(lines, "name", scope), distinct_keys(entries, "name", scope), threshold, scope)
-    names = names.select(*scope, "left_key", "right_key", "score").toDF(*scope, "col_name", "hive_field", "score")
-    lines = lines.select(*scope, "id", "name", "at").toDF(*scope, "line_id", "col_name", "extracted_at")
-    entries = entries.select(*scope, "id", "name", "at").toDF(*scope, "entry_id", "hive_field", "updated_at")
-
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / max(days_apart, 1))
-
-    nearby = F.explode(F.sequence(period("updated_at") - 1, period("updated_at") + 1))
-    offers = balanced_join(entries, names, [*scope, "hive_field"]).withColumn("period", nearby)
-    met = balanced_join(lines.withColumn("period", period("extracted_at")), offers, [*scope, "col_name", "period"])
-    close = F.abs(F.col("updated_at") - F.col("extracted_at")) <= F.make_dt_interval(F.lit(days_apart))
-    return met.where(close).select("line_id", "entry_id", "col_name", "hive_field", "score")
+    """Names are compared only within one table, and within the same or an adjacent period of time."""
+    period = F.floor(F.unix_date(F.col("at").cast("date")) / max(days_apart, 1))
+    kept = ["table_name", "part", "id", F.col("name").alias("key"), "at"]
+    lines = lines.select(*kept, period.alias("period"))
+    entries = entries.select(*kept, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    similar = similar_keys(lines, entries, threshold, ["table_name", "part", "period"])
+    timely = similar.where(F.abs(F.col("left_at") - F.col("right_at")) <= F.make_dt_interval(F.lit(days_apart)))
+    pairs = timely.select("left_id", "right_id", "left_key", "right_key", "score")
+    return pairs.toDF("line_id", "entry_id", "col_name", "hive_field", "score")

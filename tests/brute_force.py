@@ -53,18 +53,18 @@ def words(name, keep_underscore=False):
     return [word for word in normalise(name or "", keep_underscore).split(" ") if word]
 
 
-def _ratio(a, b):
+def plain_ratio(a, b):
     return Fraction(200 * lcs(a, b), len(a) + len(b)) if a or b else 100
 
 
 def _best_window(needle, haystack):
     starts = range(1 - len(needle), len(haystack))
-    return max(_ratio(needle, haystack[max(start, 0) : start + len(needle)]) for start in starts)
+    return max(plain_ratio(needle, haystack[max(start, 0) : start + len(needle)]) for start in starts)
 
 
 def _partial(a, b):
     if not a or not b:
-        return _ratio(a, b)
+        return plain_ratio(a, b)
     return max(_best_window(x, y) for x, y in ((a, b), (b, a)) if len(x) <= len(y))
 
 
@@ -73,7 +73,7 @@ def _token_set(a, b):
         return 0
     shared = sorted(a & b)
     both, x, y = " ".join(shared), " ".join(shared + sorted(a - b)), " ".join(shared + sorted(b - a))
-    return max(_ratio(both, x), _ratio(both, y), _ratio(x, y))
+    return max(plain_ratio(both, x), plain_ratio(both, y), plain_ratio(x, y))
 
 
 @cache
@@ -83,8 +83,8 @@ def score(a, b, scorer="ratio", keep_underscore=False):
     if scorer == "token-set":
         return round(_token_set(set(words(a, keep_underscore)), set(words(b, keep_underscore))))
     if scorer == "token-sort":
-        return round(_ratio(*(" ".join(sorted(words(name, keep_underscore))) for name in (a, b))))
-    measure = _partial if scorer == "partial" else _ratio
+        return round(plain_ratio(*(" ".join(sorted(words(name, keep_underscore))) for name in (a, b))))
+    measure = _partial if scorer == "partial" else plain_ratio
     return round(measure(normalise(a, keep_underscore), normalise(b, keep_underscore)))
 
 

@@ -134,5 +134,6 @@ def test_a_tile_keeps_exactly_the_close_pairs(strings, share, substitutions):
 
     texts, comparison, every = Texts.of(pa.array(strings)), WithinEdits(share, substitutions), np.arange(len(strings))
     (screened,) = comparison.screen(texts, every, every)
-    found = [(strings[i], strings[j], edits) for i, j, edits in zip(*comparison.measure(texts, *screened))]
-    assert found == [(a, b, distance(a, b)) for a in strings for b in strings if distance(a, b) <= share * len(a + b)]
+    found = [(strings[i], strings[j], output) for i, j, output in zip(*comparison.measure(texts, *screened))]
+    output = distance if substitutions else lambda a, b: round(brute_force.plain_ratio(a, b))
+    assert found == [(a, b, output(a, b)) for a in strings for b in strings if distance(a, b) <= share * len(a + b)]
