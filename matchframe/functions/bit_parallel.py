@@ -50,7 +50,9 @@ class Texts:
 
     @cached_property
     def backwards(self) -> Texts:
-        return Texts(self.symbols[::-1].copy(), len(self.symbols) - self.starts - self.lengths, self.lengths, self.alphabet)
+        """Every string reversed."""
+        starts = len(self.symbols) - self.starts - self.lengths
+        return Texts(self.symbols[::-1].copy(), starts, self.lengths, self.alphabet)
 
     @cached_property
     def letter_counts(self) -> np.ndarray:
@@ -148,7 +150,8 @@ def _lanes(texts: Texts, patterns: np.ndarray, others: Texts) -> Iterator[tuple[
     """Group pairs to advance together: their positions, a word of ones for each, and their matches step by step."""
     for word, chosen in _by_word_type(texts.lengths[patterns]):
         is_used = np.bincount(patterns[chosen]) > 0
-        masks, first_mask = _position_masks(texts.take(np.flatnonzero(is_used)), word), offsets(is_used) * texts.alphabet
+        masks = _position_masks(texts.take(np.flatnonzero(is_used)), word)
+        first_mask = offsets(is_used) * texts.alphabet
         for pairs in portions(chosen[_longest_first(others.lengths[chosen])], 4, PAIRS_PER_STEP):
             own = first_mask[patterns[pairs]]
             matches = (masks.take(own[: len(symbols)] + symbols) for symbols in _symbol_steps(others.take(pairs)))
@@ -187,5 +190,6 @@ def _position_masks(texts: Texts, word: type) -> np.ndarray:
     """For each string and symbol, a word whose bits mark where the symbol occurs."""
     owners, positions = ranges(texts.lengths)
     masks = np.zeros(len(texts) * texts.alphabet, word)
-    np.add.at(masks, owners * texts.alphabet + texts.symbols[texts.starts[owners] + positions], 1 << positions.astype(word))
+    symbols = texts.symbols[texts.starts[owners] + positions]
+    np.add.at(masks, owners * texts.alphabet + symbols, 1 << positions.astype(word))
     return masks.reshape(len(texts), texts.alphabet)

@@ -14,7 +14,7 @@ from matchframe.operators.shape import is_allowed
 from matchframe.operators.term_match import top_terms
 from matchframe.runtime import store
 from matchframe.sources.csv_files import write_ranked_csv
-from matchframe.sources.metastore import Metastore, home, homes, real_columns
+from matchframe.sources.metastore import Metastore, column_lines, home, homes, real_columns
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,13 @@ def run_catalog_search(
     terms, allowed = params["columns"] or [], (params.get("databases"), params.get("tables"))
     metastore = metastore or Metastore.from_session(spark, *allowed)
     tables = store(metastore.list_tables(*allowed))
-    lines = real_columns(metastore.described, "col_name", "data_type", "col_comment")
-    columns = balanced_join(lines, tables, ["table_id"]).select(*_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS)
+    lines = balanced_join(column_lines(metastore.described).drop("db_name", "table_name"), tables, ["table_id"])
+    columns = lines.distinct().select(*_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS)
 
     ranking = top_terms(columns, "colName", terms, scorer, keep_underscore=params.get("keepUnderscore", False))
     ranking = write_ranked_csv(ranking, output_path, "maxScore", single_file=params.single_file)
-    undescribed = balanced_join(tables.frame, metastore.described.select("table_id").distinct(), ["table_id"], "left_anti")
+    described = metastore.described.select("table_id").distinct()
+    undescribed = balanced_join(tables.frame, described, ["table_id"], "left_anti")
     report_skipped(undescribed, output_path, "tables without a description")
     return ranking
 

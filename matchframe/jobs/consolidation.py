@@ -75,7 +75,8 @@ def open_columns(mapping: DataFrame) -> DataFrame:
 def propose_targets(columns: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
     """Give each open column the catalog entry spelled most like it, if any reaches the edit score ``threshold``."""
     entries = catalog.select(F.col("hive_field").alias("key"), "entry_id", "hive_table").dropna(subset="key")
-    pairs = similar_keys(distinct_keys(columns, "edw_column"), first_per_group(entries, ["key"], ["entry_id"]), threshold)
+    first_entries = first_per_group(entries, ["key"], ["entry_id"])
+    pairs = similar_keys(distinct_keys(columns, "edw_column"), first_entries, threshold)
     proposal = ["edw_column", "entry_id", "hive_table", "hive_field", "score"]
     pairs = pairs.select("left_key", "right_entry_id", "right_hive_table", "right_key", "score").toDF(*proposal)
     best = first_per_group(pairs, ["edw_column"], [-F.col("score"), "entry_id"])

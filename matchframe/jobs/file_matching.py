@@ -10,6 +10,7 @@ from matchframe.operators.shape import cap_rows, exclude_columns, require_column
 from matchframe.operators.similarity_join import fuzzy_join
 from matchframe.runtime import checkpoint, concurrently
 from matchframe.sources.csv_files import file_position, read_csv, write_ranked_csv
+from matchframe.sources.files import require_outside
 
 _POSITION = "_file_position"
 
@@ -26,6 +27,7 @@ def run_fuzzy_join(spark: SparkSession, parameters: ParameterSource) -> DataFram
 
     def read_side(side: str) -> DataFrame:
         on, cap = params[f"{side}FileMatchCol"], params.get(f"{side}FileRowReadLimit")
+        require_outside(spark, params[f"{side}FilePath"], output_path)
         rows = read_input(spark, params, params[f"{side}FilePath"], on, cap, params.get(f"{side}FileTypes"))
         return checkpoint(exclude_columns(rows, [_POSITION, *(params.get(f"{side}FileExcludeCols") or ())], keep=[on]))
 
@@ -46,6 +48,7 @@ def run_schema_match(spark: SparkSession, parameters: ParameterSource) -> DataFr
 
     def read_side(side: str) -> DataFrame:
         on, cap = params[f"{side}SchemaMatchCol"], params.get(f"{side}SchemaRowLimit")
+        require_outside(spark, params[f"{side}SchemaFilePath"], output_path)
         return read_input(spark, params, params[f"{side}SchemaFilePath"], on, cap, params.get(f"{side}SchemaTypes"))
 
     source, target = read_side("source"), read_side("target")

@@ -9,14 +9,17 @@ from matchframe.operators.balance import unseen
 from matchframe.operators.similarity_join import similar_keys, unmet_parts
 from matchframe.sources.output_tables import AppendTable
 
+_NAMES = "is_legacy boolean, key string, first_load int"
+_PAIRS = "col_name string, hive_field string, score double, first_load int"
+
 
 class StoredCrosswalk:
     """All pairs of a legacy and a platform name that reach an edit score, with the load that brought each."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         self._threshold = threshold
-        self._names = AppendTable(spark, f"{path}/names", "is_legacy boolean, key string, first_load int")
-        self._pairs = AppendTable(spark, f"{path}/pairs", "col_name string, hive_field string, score double, first_load int")
+        self._names = AppendTable(spark, f"{path}/names", _NAMES)
+        self._pairs = AppendTable(spark, f"{path}/pairs", _PAIRS)
 
     def read(self) -> DataFrame:
         return self._pairs.read()

@@ -17,16 +17,18 @@ from matchframe.runtime import checkpoint
 
 # Imagined further sightings that speak for no domain, which keep a clue seen once from being certain.
 _DOUBT = 1.0
+# The power of a domain's share among a clue's sightings that makes its vote.
 _SHARPNESS = 3
 
 
 def _clues(entries: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns with each ``clue``: a hash of a word, or of the whole table name, and where it stands."""
     table, field = (normalised(split_humps(name)) for name in ("hive_table", "hive_field"))
-    places = F.array(F.translate(table, " ", "_"), F.substring_index(table, " ", 1), table, field, normalised("description"))
+    whole_table, first_word = F.translate(table, " ", "_"), F.substring_index(table, " ", 1)
+    places = F.array(whole_table, first_word, table, field, normalised("description"))
     texts = entries.select(*keep, F.posexplode(places).alias("place", "text"))
-    mentions = texts.select("*", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where(F.col("word") != "")
-    return mentions.select(*keep, F.xxhash64("place", "word").alias("clue"))
+    mentions = texts.select("*", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    return mentions.where("word != ''").select(*keep, F.xxhash64("place", "word").alias("clue"))
 
 
 def learn_votes(labelled: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
 
 def predict_domains(labelled: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``predicted_domain`` of each distinct entry; the commonest label where no clue is known."""
-    commonest = labelled.groupBy("domain_name").agg(F.count("*").alias("uses")).orderBy(F.desc("uses"), "domain_name").first()
+    commonest = labelled.groupBy("domain_name").count().orderBy(F.desc("count"), "domain_name").first()
     ballots = balanced_join(_clues(entries, "entry_id"), learn_votes(labelled), ["clue"]).drop("clue")
     fallback = entries.select("entry_id", F.lit(commonest and commonest.domain_name).cast("string"), F.lit(0))
     tallies = ballots.union(fallback).groupBy("entry_id", "domain_name").agg(F.sum("vote").alias("votes"))

@@ -18,69 +18,55 @@ from matchframe.functions.names import folded, is_short_for, skeleton, split_hum
 from matchframe.functions.scorers import RATIO, TOKEN_SORT, similarity
 from matchframe.runtime import store
 
+# Hashing fixes the model's size, whatever the vocabulary.
 _HASHED_FEATURES = 1 << 15
+# The weight of the L2 penalty, counted in examples, so that it fades as history grows.
 _PENALTY = 4.0
 
 
 def with_evidence(pairs: DataFrame) -> DataFrame:
-    """Add ``evidence``: short statements about a pair's names and types, which are the model's features."""
-    source, target, ours, theirs = map(F.col, ("_source", "_target", "_ours", "_theirs"))
-
-    def alike(a: Column, b: Column) -> Column:
-        return is_short_for(a, b) | is_short_for(b, a)
-
-    def leftover(own: Column, other: Column) -> Column:
-        rivals = F.array_except(other, own)
-        return F.filter(F.array_except(own, other), lambda word: ~F.exists(rivals, lambda rival: alike(word, rival)))
-
-    def fact(label: str, *values: Column) -> Column:
-        return F.concat_ws("|", F.lit(label), *(F.coalesce(value.cast("string"), F.lit("")) for value in values))
-
-    def ladder(label: str, score: str) -> Column:
-        return F.slice(F.lit([f"{label}>={level}" for level in range(0, 101, 10)]), 1, F.floor(F.col(score) / 10).cast("int") + 1)
-
-    types = [folded(f"{end}_type") for end in ("source", "target")]
-    evidence = F.concat(
-        F.array(
-            fact("left over", *(F.least(F.size(side), F.lit(3)) for side in (ours, theirs))),
-            fact("exchanged", ours, theirs),
-            fact("last left over", *(F.array_contains(rest, F.try_element_at(own, F.lit(-1))) for rest, own in ((ours, source), (theirs, target))), F.size(theirs) > 0),
-            fact("types", *types),
-            fact("type families", *(F.regexp_extract(name, "^[a-z]*", 0) for name in types)),
-        ),
-        F.transform(ours, lambda word: fact("only in source", word)),
-        F.transform(theirs, lambda word: fact("only in target", word)),
-        ladder("names", "_whole"),
-        ladder("leftovers", "_rest"),
-    )
-    split = {f"_{end}": words(split_humps(F.coalesce(f"{end}_name", F.lit("")))) for end in ("source", "target")}
+    """Add ``evidence``: short statements about a pair's two names and types, which are the model's features."""
+    source, target = F.col("_source_words"), F.col("_target_words")
+    source_rest, target_rest = F.col("_source_rest"), F.col("_target_rest")
+    split = {f"_{end}_words": words(split_humps(F.coalesce(f"{end}_name", F.lit("")))) for end in ("source", "target")}
     scores = {
-        "_whole": similarity(*(skeleton(F.array_join(side, " ")) for side in (source, target)), TOKEN_SORT),
-        "_rest": similarity(*(F.array_join(side, "") for side in (ours, theirs)), RATIO),
+        "_name_score": similarity(skeleton(F.array_join(source, " ")), skeleton(F.array_join(target, " ")), TOKEN_SORT),
+        "_rest_score": similarity(F.array_join(source_rest, ""), F.array_join(target_rest, ""), RATIO),
     }
+    types = folded("source_type"), folded("target_type")
+    facts = [
+        _fact("left over", F.least(F.size(source_rest), F.lit(3)), F.least(F.size(target_rest), F.lit(3))),
+        _fact("exchanged", source_rest, target_rest),
+        _fact("last word", _ends_in(source, source_rest), _ends_in(target, target_rest), F.size(target_rest) > 0),
+        _fact("types", *types),
+        _fact("type families", *(F.regexp_extract(name, "^[a-z]*", 0) for name in types)),
+    ]
+    evidence = F.concat(
+        F.array(*facts),
+        F.transform(source_rest, lambda word: _fact("only in source", word)),
+        F.transform(target_rest, lambda word: _fact("only in target", word)),
+        *map(_levels_reached, scores),
+    )
     return (
         pairs.withColumns(split)
-        .withColumns({"_ours": leftover(source, target), "_theirs": leftover(target, source)})
+        .withColumns({"_source_rest": _unexplained(source, target), "_target_rest": _unexplained(target, source)})
         .withColumns(scores)
         .select(*pairs.columns, evidence.alias("evidence"))
     )
 
 
-def train(decided: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to pairs with ``evidence`` and a non-null ``accepted``.
+def train(decided: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit the model to pairs with ``evidence`` and a non-null ``accepted``, save it, and return it reloaded.
 
     One blank example of each verdict is added, so that with little or no history it answers near one half.
     """
-    blanks = decided.sparkSession.range(0, 2, 1, 1).select(F.array().cast("array<string>"), "id")
+    blanks = decided.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<string>"), "id")
     examples = decided.select("evidence", F.col("accepted").cast("long").alias("label")).union(blanks)
     distinct = store(examples.groupBy("evidence", "label").agg(F.count("*").alias("weight")), total="sum(weight)")
     penalty = _PENALTY / distinct.metrics["total"]
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30)
-    return regression.fit(_with_features(distinct.frame))
-
-
-def _with_features(pairs: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="evidence", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(pairs)
+    regression.fit(_with_features(distinct.frame)).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def predict(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
@@ -93,3 +79,32 @@ def area_under_roc(scored: DataFrame) -> float:
     """How well ``probability`` separates the accepted pairs from the rejected ones: 0.5 is chance, 1 perfect."""
     decided = scored.dropna(subset="accepted").select("probability", F.col("accepted").cast("double").alias("label"))
     return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(decided)
+
+
+def _unexplained(own: Column, other: Column) -> Column:
+    """The words that the other name has neither as they are, nor abbreviated, nor spelled out."""
+    rivals = F.array_except(other, own)
+
+    def is_explained(word: Column) -> Column:
+        return F.exists(rivals, lambda rival: is_short_for(word, rival) | is_short_for(rival, word))
+
+    return F.filter(F.array_except(own, other), lambda word: ~is_explained(word))
+
+
+def _ends_in(name: Column, some_words: Column) -> Column:
+    return F.array_contains(some_words, F.try_element_at(name, F.lit(-1)))
+
+
+def _fact(label: str, *values: Column) -> Column:
+    return F.concat_ws("|", F.lit(label), *(F.coalesce(value.cast("string"), F.lit("")) for value in values))
+
+
+def _levels_reached(score: str) -> Column:
+    """One fact per ten points, which lets a linear model bend with the score."""
+    levels = F.lit([f"{score}>={level}" for level in range(0, 101, 10)])
+    return F.slice(levels, 1, (F.col(score) / 10).cast("int") + 1)
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.transform(pairs)

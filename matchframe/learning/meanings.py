@@ -10,7 +10,7 @@ from matchframe.functions.scorers import RATIO
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets
 from matchframe.operators.shape import first_per_group
-from matchframe.runtime import Stored, spread, store, store_all
+from matchframe.runtime import Stored, side_by_side, spread, store, store_all
 
 # How much likelier a prose word must be beside a name word than elsewhere to count as its meaning.
 _LIFT = 2
@@ -24,19 +24,23 @@ def learn_meanings(documented: DataFrame, min_support: int = 2) -> DataFrame:
     The meaning is the prose word that accompanies the name word most of the time and is rarest otherwise.
     So abbreviations and synonyms end at the same meaning without resembling it, or each other.
     """
-    distinct = spread(documented.dropna()).select(*(F.array_distinct(words(text)) for text in (split_humps("name"), "prose")))
-    texts = store(distinct.toDF("words", "meanings").distinct())
-    mentions = texts.spread().select(F.explode("words").alias("word"), "meanings")
-    together = mentions.select("word", F.explode("meanings").alias("meaning")).groupBy("word", "meaning").count()
+    word_sets = spread(documented.dropna()).select(
+        F.array_distinct(words(split_humps("name"))).alias("words"), F.array_distinct(words("prose")).alias("meanings")
+    )
+    texts = store(word_sets.distinct())
+    each_word, each_meaning = F.explode("words").alias("word"), F.explode("meanings").alias("meaning")
+    meetings = texts.spread().select(each_word, "meanings").select("word", each_meaning)
     together, word_uses, meaning_uses = store_all(
-        together.where(F.col("count") >= min_support),
-        mentions.groupBy("word").agg(F.count("*").alias("word_uses")),
-        texts.frame.select(F.explode("meanings").alias("meaning")).groupBy("meaning").agg(F.count("*").alias("uses")),
+        meetings.groupBy("word", "meaning").count().where(F.col("count") >= min_support),
+        texts.frame.select(each_word).groupBy("word").agg(F.count("*").alias("word_uses")),
+        texts.frame.select(each_meaning).groupBy("meaning").agg(F.count("*").alias("meaning_uses")),
     )
-    share, rarity = F.col("count") / F.col("word_uses"), texts.rows / F.col("uses")
-    usual = balanced_join(balanced_join(together.frame, word_uses, ["word"]).where(share > 0.5), meaning_uses, ["meaning"])
+
+    share, rarity = F.col("count") / F.col("word_uses"), texts.rows / F.col("meaning_uses")
+    usual = balanced_join(together.frame, word_uses, ["word"]).where(share > 0.5)
+    telling = balanced_join(usual, meaning_uses, ["meaning"]).where(share * rarity >= _LIFT)
     preference = [~is_short_for(F.col("word"), F.col("meaning")), -share * F.log(rarity), "meaning"]
-    return first_per_group(usual.where(share * rarity >= _LIFT), ["word"], preference).select("word", "meaning")
+    return first_per_group(telling, ["word"], preference).select("word", "meaning")
 
 
 def search_by_meaning(wanted: DataFrame, offered: DataFrame, glossary: Stored, k: int) -> DataFrame:
@@ -45,27 +49,41 @@ def search_by_meaning(wanted: DataFrame, offered: DataFrame, glossary: Stored, k
     ``score`` is the cosine of the two sets of meanings, rare ones weighing more, and ``shared_meanings`` lists
     what they have in common. Names meet through an equi-join on their meanings.
     """
-    wanted, offered = (names.select("name", F.explode(words(split_humps("name"))).alias("word")) for names in (wanted, offered))
-    known = best_targets(wanted.select("word").distinct().toDF("key"), glossary.frame.toDF("target", "meaning"), RATIO, floor=_TYPO_SCORE)
-    wanted = _meanings(wanted, known.select(F.col("key").alias("word"), "meaning"))
-    offered = store(_meanings(offered, glossary))
-    uses = store(offered.frame.groupBy("meaning").agg(F.count("*").alias("uses")))
-
-    def unit_weights(meanings: DataFrame) -> DataFrame:
-        weight = F.log1p(offered.rows / F.coalesce("uses", F.lit(1)))
+    ours, theirs = side_by_side(
+        wanted.sparkSession,
+        lambda: store(_meanings(wanted, _allowing_typos(glossary, wanted))),
+        lambda: store(_meanings(offered, glossary)),
+    )
+    uses = store(theirs.frame.groupBy("meaning").agg(F.count("*").alias("uses")))
+
+    def unit_weights(meanings: Stored) -> DataFrame:
+        weight = F.log1p(theirs.rows / F.coalesce("uses", F.lit(1)))
         unit = F.try_divide(weight, F.sqrt(F.sum(weight * weight).over(Window.partitionBy("name"))))
-        return balanced_join(meanings, uses, ["meaning"], "left").select("name", "meaning", unit.alias("weight"))
+        return balanced_join(meanings.frame, uses, ["meaning"], "left").select("name", "meaning", unit.alias("weight"))
 
-    met = balanced_join(unit_weights(offered.frame).toDF("found", "meaning", "found_weight"), unit_weights(wanted), ["meaning"])
+    met = balanced_join(unit_weights(theirs).toDF("found", "meaning", "found_weight"), unit_weights(ours), ["meaning"])
     scored = met.groupBy("name", "found").agg(F.round(F.sum(F.col("weight") * F.col("found_weight")), 6).alias("score"))
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "found"))
-    best = store(scored.withColumn("place", place).where(F.col("place") <= k))
-    theirs = balanced_join(offered.frame.toDF("found", "meaning"), best, ["found"])
-    shared = balanced_join(theirs, wanted, ["name", "meaning"], "left_semi").groupBy("name", "place", "found", "score")
-    return shared.agg(F.array_join(F.sort_array(F.collect_list("meaning")), " ").alias("shared_meanings"))
+    best = scored.withColumn("place", place).where(F.col("place") <= k)
+
+    found_meanings = balanced_join(theirs.frame.toDF("found", "meaning"), best, ["found"])
+    shared = balanced_join(found_meanings, ours, ["name", "meaning"], "left_semi")
+    listed = F.array_join(F.sort_array(F.collect_list("meaning")), " ")
+    return shared.groupBy("name", "place", "found", "score").agg(listed.alias("shared_meanings"))
 
 
-def _meanings(mentions: DataFrame, glossary: DataFrame | Stored) -> DataFrame:
-    """A word that the glossary lacks means itself."""
-    looked_up = balanced_join(mentions, glossary, ["word"], "left")
+def _mentions(names: DataFrame) -> DataFrame:
+    return names.select("name", F.explode(words(split_humps("name"))).alias("word"))
+
+
+def _meanings(names: DataFrame, glossary: DataFrame | Stored) -> DataFrame:
+    """Each ``name`` with each ``meaning`` of its words. A word that the glossary lacks means itself."""
+    looked_up = balanced_join(_mentions(names), glossary, ["word"], "left")
     return looked_up.select("name", F.coalesce("meaning", "word").alias("meaning")).distinct()
+
+
+def _allowing_typos(glossary: Stored, names: DataFrame) -> DataFrame:
+    """A glossary for the words of hand-typed names, each taking the meaning of the closest known word."""
+    typed = _mentions(names).select(F.col("word").alias("key")).distinct()
+    closest = best_targets(typed, glossary.frame.toDF("target", "meaning"), RATIO, floor=_TYPO_SCORE)
+    return closest.select(F.col("key").alias("word"), "meaning")

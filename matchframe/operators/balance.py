@@ -19,6 +19,8 @@ from matchframe.runtime import Stored, store, task_count
 
 SIDES = ("left", "right")
 LEFT_SLICES, RIGHT_SLICES, TILE = "_left_slices", "_right_slices", "_tile"
+# SQL for the rows in all tiles of a heavy key.
+TILED_ROWS = f"left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}"
 
 
 def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,25 +32,13 @@ def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str],
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     right = store(right)
-    if right.is_small:
-        return left.join(right.for_join(), list(on), how)
-
-    spark = left.sparkSession
-    most_rows, most_pairs = settings.TASK_ROWS.of(spark), settings.TASK_PAIRS.of(spark)
-
-    def slices(own: str, other: str) -> str:
-        return slice_count(own, f"least(greatest({most_pairs} / greatest({other}, 1), sqrt({most_pairs})), {most_rows})")
-
-    # Only in an inner join can a left row be sent to several tiles without changing the result.
-    right_slices = slices("right_rows", "left_rows") if how == "inner" else "1L"
-    heavy = store(heavy_keys(left, right.frame, on, slices("left_rows", "right_rows"), right_slices))
-    if not heavy.rows:
+    heavy = None if right.is_small else _heavy_join_keys(left, right.frame, on, how)
+    if heavy is None or not heavy.rows:
         return left.join(right.for_join(), list(on), how)
 
     def tiled(frame: DataFrame, is_left: str) -> DataFrame:
-        salted = frame.withColumn("_salt", F.xxhash64(*plain_columns(frame), F.spark_partition_id()))
-        tiles = with_slices(salted, heavy, on).withColumn(TILE, F.explode(tiles_of(is_left, "_salt")))
-        return tiles.drop("_salt", LEFT_SLICES, RIGHT_SLICES)
+        sliced = with_slices(frame.withColumn("_salt", row_salt(frame)), heavy, on)
+        return sliced.withColumn(TILE, F.explode(tiles_of(is_left, "_salt"))).drop("_salt", LEFT_SLICES, RIGHT_SLICES)
 
     return tiled(left, "true").join(tiled(right.frame, "false").hint("merge"), [*on, TILE], how).drop(TILE)
 
@@ -64,22 +54,14 @@ def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str]
 
 def unseen(arrived: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The arrived rows whose key is not in the history. For a small arrival the history is scanned, not shuffled."""
-    arrived = store(arrived)
-    return balanced_join(arrived.frame, balanced_join(history.select(*on), arrived, on, "left_semi"), on, "left_anti")
-
+    stored = store(arrived)
+    repeats = balanced_join(history.select(*on), stored, on, "left_semi")
+    return balanced_join(stored.frame, repeats, on, "left_anti")
 
-def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn pairs of groups into pairs of their members, ``left_id`` below ``right_id``.
 
-    ``members`` has the columns ``id`` and ``key``. ``group_pairs`` has ``left_key`` and ``right_key``, which
-    may be equal, the groups' sizes ``left_rows`` and ``right_rows``, and other columns to carry along.
-    """
-    pairs = store(group_pairs, result_rows="sum(double(left_rows) * right_rows)")
-    one, other = (members.select(F.col("id").alias(f"_{side}"), F.col("key").alias(f"{side}_key")) for side in SIDES)
-    met = expanding_join(one, balanced_join(other, pairs, ["right_key"]), ["left_key"], pairs.metrics["result_rows"] or 0)
-    once = met.where((F.col("left_key") != F.col("right_key")) | (F.col("_left") < F.col("_right")))
-    carried = group_pairs.drop("left_key", "right_key", "left_rows", "right_rows").columns
-    return once.select(F.least("_left", "_right").alias("left_id"), F.greatest("_left", "_right").alias("right_id"), *carried)
+def row_salt(frame: DataFrame) -> Column:
+    """A number that scatters rows, even identical ones, yet comes out the same when a lost task is run again."""
+    return F.xxhash64(*plain_columns(frame), F.spark_partition_id())
 
 
 def slice_count(rows: str, per_slice: str | int) -> str:
@@ -87,6 +69,11 @@ def slice_count(rows: str, per_slice: str | int) -> str:
     return f"greatest(ceil({rows} / {per_slice}), 1)"
 
 
+def key_hash(on: Sequence[str]) -> str:
+    """SQL for the column by which :func:`heavy_keys` knows a key. A collision only splits a key needlessly."""
+    return f"xxhash64({', '.join(map(quoted, on))}) AS _key_hash"
+
+
 def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: str, right_slices: str) -> DataFrame:
     """The hashed keys that need several tiles. The slice counts are SQL over ``left_rows`` and ``right_rows``."""
     both = left.selectExpr(key_hash(on), "true AS is_left").union(right.selectExpr(key_hash(on), "false"))
@@ -111,12 +98,21 @@ def tiles_of(is_left: str, salt: str) -> Column:
 
     Both arguments are SQL. ``salt`` must come out the same when a lost task is run again, so it may not be random.
     """
-    height, width = LEFT_SLICES, RIGHT_SLICES
-    start = f"pmod({salt}, {height}) * {width}"
-    grid_row, grid_column = f"{start}, {start} + {width} - 1", f"pmod({salt}, {width}), {height} * {width} - 1, {width}"
-    return F.expr(f"if({height} * {width} = 1, array(0L), if({is_left}, sequence({grid_row}), sequence({grid_column})))")
+    width, tiles = RIGHT_SLICES, f"{LEFT_SLICES} * {RIGHT_SLICES}"
+    row_start = f"pmod({salt}, {LEFT_SLICES}) * {width}"
+    grid_row = f"sequence({row_start}, {row_start} + {width} - 1)"
+    grid_column = f"sequence(pmod({salt}, {width}), {tiles} - 1, {width})"
+    return F.expr(f"CASE WHEN {tiles} = 1 THEN array(0L) WHEN {is_left} THEN {grid_row} ELSE {grid_column} END")
 
 
-def key_hash(on: Sequence[str]) -> str:
-    """SQL for the column by which :func:`heavy_keys` knows a key. A collision only splits a key needlessly."""
-    return f"xxhash64({', '.join(map(quoted, on))}) AS _key_hash"
+def _heavy_join_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Stored:
+    """Slice keys so that no tile reads too many rows or writes too many pairs."""
+    most_rows, most_pairs = settings.TASK_ROWS.of(left.sparkSession), settings.TASK_PAIRS.of(left.sparkSession)
+
+    def slices(own: str, other: str) -> str:
+        within_pairs = f"greatest({most_pairs} / greatest({other}, 1), sqrt({most_pairs}))"
+        return slice_count(own, f"least({within_pairs}, {most_rows})")
+
+    # Only in an inner join can a left row be sent to several tiles without changing the result.
+    right_slices = slices("right_rows", "left_rows") if how == "inner" else "1L"
+    return store(heavy_keys(left, right, on, slices("left_rows", "right_rows"), right_slices))

@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 from matchframe import settings
 from matchframe.functions.names import as_text, column
 from matchframe.functions.scorers import RATIO, SCORERS, TOKEN_SORT, resolve_scorer, scoring_text
-from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, balanced_join, heavy_keys, slice_count, with_slices
-from matchframe.operators.blocking import pairs_by_ratio, store_texts
+from matchframe.operators.balance import (
+    LEFT_SLICES,
+    RIGHT_SLICES,
+    TILED_ROWS,
+    balanced_join,
+    heavy_keys,
+    slice_count,
+    with_slices,
+)
+from matchframe.operators.close_pairs import pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import BestOfRow
 from matchframe.operators.shape import require_columns
 from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
@@ -32,10 +40,33 @@ _LOOSEST_BAR = 70
 _TILES_WORTH_BLOCKING = 12
 
 
+def best_match(
+    source: DataFrame,
+    target: DataFrame,
+    source_on: str,
+    target_on: str,
+    scorer: str | None = RATIO,
+    *,
+    precedence: str | Column | None = None,
+    keep_underscore: bool = False,
+) -> DataFrame:
+    """Give every source row the most similar target value (``matchedCols``) and its score (``maxScore``).
+
+    There is no threshold and a target may win many times. Ties go to the target row with the lowest
+    ``precedence``, then to the smallest value. Both columns are null for a null key or without targets.
+    """
+    require_columns(source, [source_on], "source input")
+    require_columns(target, [target_on], "target input")
+    keys = source.select(as_text(source_on).alias("key")).distinct()
+    targets = distinct_targets(target, target_on, precedence)
+    winners = best_targets(keys, targets, scorer, keep_underscore=keep_underscore)
+    return attach_results(source, source_on, winners, (), maxScore=F.col("score"), matchedCols=F.col("target"))
+
+
 def best_targets(
     keys: DataFrame,
     targets: DataFrame,
-    scorer: str | Column = RATIO,
+    scorer: str | Column | None = RATIO,
     *,
     k: int | None = 1,
     floor: int = 0,
@@ -44,25 +75,51 @@ def best_targets(
 ) -> DataFrame:
     """For each key, the ``k`` most similar targets of its scope that score at least ``floor``.
 
-    ``keys`` has one row per ``scope`` and ``key``, and ``targets`` has the scope and a ``target``. Rows with
-    a null in any of these are skipped. Equal scores go to the lowest ``precedence``, if the targets have
-    that column, and then to the smallest target. ``scorer`` is a name, or one of the scope columns.
+    ``keys`` has one row per ``scope`` and ``key``, and ``targets`` has distinct rows with the scope and a
+    ``target``. Rows with a null in any of these are skipped. Equal scores go to the lowest ``precedence``, if
+    the targets have that column, and then to the smallest target. ``scorer`` is a name, or a scope column.
 
     The result has all columns of both inputs, ``score``, and ``place`` counting from 1. With ``k=None``
     every target that reaches ``floor`` is returned, without a place.
     """
-    scope = list(scope)
     scorer = scorer if isinstance(scorer, Column) else resolve_scorer(scorer)
     tie_breakers = [name for name in ("precedence", "target") if name in targets.columns]
 
-    def side(frame: DataFrame, role: str, name: str, leading: Sequence[str]) -> DataFrame:
-        keep = [*scope, scoring_text(name, scorer, keep_underscore).alias("_text")]
+    def members(frame: DataFrame, side: str, name: str, leading: Sequence[str]) -> DataFrame:
+        text = scoring_text(name, scorer, keep_underscore).alias("_text")
         fields = [*leading, *(field for field in frame.columns if field not in (*scope, *leading))]
-        return as_member(frame.dropna(subset=[*scope, name]), role, keep, fields)
+        return as_member(frame.dropna(subset=[*scope, name]), side, [*scope, text], fields)
 
-    both = side(keys, "left", "key", []).unionByName(side(targets, "right", "target", tie_breakers), True)
-    search = _Search(scorer, k, floor, scope, tie_breakers)
-    return search.run(both) if k else search.run(both).drop("place")
+    left, right = members(keys, "left", "key", []), members(targets, "right", "target", tie_breakers)
+    search = _Search(scorer, k, floor, list(scope), tie_breakers)
+    winners = search.run(left.unionByName(right, allowMissingColumns=True))
+    return winners.drop("place") if k is None else winners
+
+
+def distinct_targets(frame: DataFrame, on: str | Column, precedence: str | Column | None = None) -> DataFrame:
+    """Each non-null ``target`` once, with the lowest ``precedence`` of its rows if one is given."""
+    named = as_text(on).alias("target")
+    if precedence is None:
+        return frame.select(named).dropna().distinct()
+    return frame.groupBy(named).agg(F.min(column(precedence)).alias("precedence")).dropna(subset="target")
+
+
+def attach_results(rows: DataFrame, on: str, results: DataFrame, scope: Sequence[str], **outputs: Column) -> DataFrame:
+    """Join results per ``scope`` and ``key`` back to the rows, replacing any earlier columns of the same names."""
+    named = (value.alias(name) for name, value in outputs.items())
+    lookup = results.select(*scope, F.col("key").alias("_match_key"), *named)
+    kept = rows.withColumn("_match_key", as_text(on)).drop(*outputs)
+    joined = balanced_join(kept, lookup, [*scope, "_match_key"], "left")
+    return joined.select(*map(column, kept.columns), *outputs).drop("_match_key")
+
+
+class _Tiling(NamedTuple):
+    """Sliced members, the rows in all tiles, the tiles of scopes split both ways, and if any targets are split."""
+
+    members: DataFrame
+    rows: int
+    grid_tiles: int
+    splits_targets: bool
 
 
 @dataclass(frozen=True)
@@ -75,28 +132,33 @@ class _Search:
 
     def run(self, both: DataFrame, may_block: bool = True) -> DataFrame:
         members = store(both, keys="count(_left)", targets="count(_right)")
-        sliced, tiles = _slice_scopes(members, self.scope)
-        bar = max(self.floor, _CLOSE_SCORE) if self.k else self.floor
+        tiling = self._tiling(members)
+        bar = self.floor if self.k is None else max(self.floor, _CLOSE_SCORE)
         bounds_edits = isinstance(self.scorer, str) and self.scorer in (RATIO, TOKEN_SORT) and bar >= _LOOSEST_BAR
-        if may_block and bounds_edits and tiles.in_grids > _TILES_WORTH_BLOCKING * both.sparkSession.sparkContext.defaultParallelism:
+        is_large = tiling.grid_tiles > _TILES_WORTH_BLOCKING * both.sparkSession.sparkContext.defaultParallelism
+        if may_block and bounds_edits and is_large:
             return self._close_targets_first(members.frame, bar)
+        return self._all_targets(tiling)
 
+    def _all_targets(self, tiling: _Tiling) -> DataFrame:
         if isinstance(self.scorer, Column):
-            sliced = sliced.withColumn("_comparison", self.scorer)
+            members = tiling.members.withColumn("_comparison", self.scorer)
             comparison = {name: BestOfRow(name, self.k, self.floor) for name in SCORERS}
         else:
-            comparison = BestOfRow(self.scorer, self.k, self.floor)
-        winners = compare_in_tiles(sliced, self.scope, tiles.rows, comparison, ordered=True)
+            members, comparison = tiling.members, BestOfRow(self.scorer, self.k, self.floor)
+        winners = compare_in_tiles(members, self.scope, tiling.rows, comparison, ordered=True)
         winners = winners.select(*self.scope, "_left.*", "_right.*", "score", "place")
-        return self._ranked(winners) if tiles.split_targets else winners
+        return self._ranked(winners) if tiling.splits_targets else winners
 
     def _close_targets_first(self, members: DataFrame, bar: int) -> DataFrame:
         """A key with ``k`` targets that reach ``bar`` has no better ones among those that do not."""
         keys, targets = (members.dropna(subset=name).select(*self.scope, "_text", name) for name in ("_left", "_right"))
         texts = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
-        close = self._ranked(pairs_by_ratio(*texts, bar, self.scope).select(*self.scope, "left__left.*", "right__right.*", "score"))
+        pairs = pairs_by_ratio(*texts, bar, self.scope)
+        close = self._ranked(pairs.select(*self.scope, "left__left.*", "right__right.*", "score"))
         if bar == self.floor:
             return close
+
         close, key = checkpoint(close), [*self.scope, "key"]
         settled = store(close.where(F.col("place") == self.k).select(*key))
         others = balanced_join(keys.withColumn("key", F.col("_left.key")), settled, key, "left_anti").drop("key")
@@ -104,71 +166,24 @@ class _Search:
         return distant.unionByName(balanced_join(close, settled, key, "left_semi"))
 
     def _ranked(self, pairs: DataFrame) -> DataFrame:
+        """Spark cuts each key to its ``k`` best before the shuffle."""
         if self.k is None:
             return pairs
         ranking = Window.partitionBy(*self.scope, "key").orderBy(F.desc("score"), *self.tie_breakers)
         return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= self.k)
 
-
-class _Tiles(NamedTuple):
-    """The rows in all tiles, the tiles of scopes that are split both ways, and whether any targets are split."""
-
-    rows: int
-    in_grids: int
-    split_targets: bool
-
-
-def _slice_scopes(members: Stored, scope: Sequence[str]) -> tuple[DataFrame, _Tiles]:
-    per_tile = settings.TILE_KEYS.of(members.frame.sparkSession)
-    keys, targets = members.metrics["keys"], members.metrics["targets"]
-    if not scope or max(keys, targets) <= per_tile:
-        sliced, rows = as_one_grid(members.frame, keys, targets, per_tile)
-        return sliced, _Tiles(rows, (keys // per_tile) * (targets // per_tile), targets > per_tile)
-
-    sides = (members.frame.dropna(subset=name) for name in ("_left", "_right"))
-    heavy = store(
-        heavy_keys(*sides, scope, slice_count("left_rows", per_tile), slice_count("right_rows", per_tile)),
-        rows=f"{members.rows} + coalesce(sum(left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}), 0)",
-        in_grids=f"coalesce(sum(({LEFT_SLICES} - 1) * ({RIGHT_SLICES} - 1)), 0)",
-        split_targets=f"count_if({RIGHT_SLICES} > 1) > 0",
-    )
-    return with_slices(members.frame, heavy, scope), _Tiles(**heavy.metrics)
-
-
-def distinct_targets(frame: DataFrame, on: str | Column, precedence: str | Column | None = None) -> DataFrame:
-    """Each non-null ``target`` once, with the lowest ``precedence`` of its rows if one is given."""
-    named = as_text(on).alias("target")
-    if precedence is None:
-        return frame.select(named).dropna().distinct()
-    return frame.groupBy(named).agg(F.min(column(precedence)).alias("precedence")).dropna(subset="target")
-
-
-def best_match(
-    source: DataFrame,
-    target: DataFrame,
-    source_on: str,
-    target_on: str,
-    scorer: str | None = RATIO,
-    *,
-    precedence: str | Column | None = None,
-    keep_underscore: bool = False,
-) -> DataFrame:
-    """Give every source row the most similar target value (``matchedCols``) and its score (``maxScore``).
-
-    There is no threshold and a target may win many times. Ties go to the target row with the lowest
-    ``precedence``, then to the smallest value. Both columns are null for a null key or without targets.
-    """
-    require_columns(source, [source_on], "source input")
-    require_columns(target, [target_on], "target input")
-    keys = source.select(as_text(source_on).alias("key")).distinct()
-    targets = distinct_targets(target, target_on, precedence)
-    winners = best_targets(keys, targets, resolve_scorer(scorer), keep_underscore=keep_underscore)
-    return attach_results(source, source_on, winners, (), maxScore=F.col("score"), matchedCols=F.col("target"))
-
-
-def attach_results(rows: DataFrame, on: str, results: DataFrame, scope: Sequence[str], **outputs: Column) -> DataFrame:
-    """Join per-key results back to the rows, replacing any earlier columns of the same names."""
-    lookup = results.select(*scope, F.col("key").alias("_match_key"), *(v.alias(n) for n, v in outputs.items()))
-    kept = rows.withColumn("_match_key", as_text(on)).drop(*outputs)
-    joined = balanced_join(kept, lookup, [*scope, "_match_key"], "left")
-    return joined.select(*map(column, kept.columns), *outputs).drop("_match_key")
+    def _tiling(self, members: Stored) -> _Tiling:
+        per_tile = settings.TILE_KEYS.of(members.frame.sparkSession)
+        keys, targets = members.metrics["keys"], members.metrics["targets"]
+        if not self.scope or max(keys, targets) <= per_tile:
+            sliced, rows = as_one_grid(members.frame, keys, targets, per_tile)
+            return _Tiling(sliced, rows, (keys // per_tile) * (targets // per_tile), targets > per_tile)
+
+        sides = (members.frame.dropna(subset=name) for name in ("_left", "_right"))
+        heavy = store(
+            heavy_keys(*sides, self.scope, slice_count("left_rows", per_tile), slice_count("right_rows", per_tile)),
+            rows=f"{members.rows} + coalesce(sum({TILED_ROWS}), 0)",
+            grid_tiles=f"coalesce(sum(({LEFT_SLICES} - 1) * ({RIGHT_SLICES} - 1)), 0)",
+            splits_targets=f"count_if({RIGHT_SLICES} > 1) > 0",
+        )
+        return _Tiling(with_slices(members.frame, heavy, self.scope), **heavy.metrics)

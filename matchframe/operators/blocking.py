@@ -1,261 +1,208 @@
 """Lossless blocking: bring together all texts that are within a few edits of each other, and few others.
 
-A scope of modest size is simply compared in tiles. In a large one, the larger side is filed in blocks by length
-and the smaller side probes the blocks of its possible partners.
-A crowded block is cut by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2012): if a text is cut into
-``k + 1`` pieces, any text within ``k`` edits holds one of them unchanged, near the same position. Removing
-that piece from both leaves remainders that are still within ``k`` edits, so a block that is still crowded is
-cut again on the remainders. Popular words and long shared prefixes therefore end in small blocks, without a
-cap on candidates and without losing a pair. The blocks are then compared in tiles.
+The larger side, the *index*, is filed in blocks by length. The smaller side *probes* the blocks of its possible
+partners. A crowded block is cut by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2012): if a text is
+cut into ``k + 1`` pieces, any text within ``k`` edits holds one of them unchanged, near the same position.
+Removing that piece from both leaves remainders that are still within ``k`` edits, so a block that is still
+crowded is cut again on the remainders. Popular words and long shared prefixes therefore end in small blocks,
+without a cap on candidates and without losing a pair.
+
+Rows carry these working columns:
+
+``_block``   the hashed name of the row's block
+``_rest``    what cuts have left of the row's text, and ``_own`` its length
+``_size``    the length of ``_rest`` among the block's index texts
+``_edits``   the most edits between the row and a partner in this block
+``_copies``  by how much the cuts so far can have multiplied the block's probes
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, SIDES, heavy_keys, key_hash, slice_count, with_slices
+from matchframe.functions.names import quoted
+from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, TILED_ROWS, key_hash, slice_count, with_slices
 from matchframe.operators.comparisons import EPSILON, WithinEdits
 from matchframe.operators.shape import with_expressions
-from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
 from matchframe.runtime import Stored, store
 
 # Block sizes are judged from a hashed sample in which a full tile shows about this many texts.
 _SAMPLED_PER_TILE = 256
-# A further pass over the blocks must save each core this many tasks' worth of comparisons.
+# A pass over the blocks must save each core this many tasks' worth of comparisons.
 _TASKS_SAVED = 8
 
 
-def store_texts(frame: DataFrame, text: Column) -> Stored:
-    """Checkpoint one side for :func:`close_pairs`, with the ``text`` to compare. Rows without one are left out."""
-    texts = frame.withColumn("text", text).dropna(subset="text")
-    return store(texts, longest="coalesce(max(length(text)), 0)", characters="coalesce(sum(length(text)), 0)")
+class Blocks(NamedTuple):
+    """Members ready for tiling, a guess of the rows in all tiles, and whether a pair can be in several blocks."""
 
+    members: DataFrame
+    rows: float
+    overlap: bool = False
 
-def pairs_by_ratio(left: Stored, right: Stored, threshold: int, scope: Sequence[str] = ()) -> DataFrame:
-    """:func:`close_pairs` for the texts whose ratio, given as ``score``, reaches ``threshold``.
 
-    The ratio is 100 less the percentage of characters to insert or delete, so it bounds the number of edits.
-    Half a point below the threshold can still be rounded up to it.
-    """
-    within = WithinEdits(max(100.5 - threshold, 0) / 100, substitutions=False)
-    return close_pairs(left, right, within, scope).where(F.col("score") >= threshold)
-
-
-def close_pairs(
-    left: Stored, right: Stored | None, within: WithinEdits, scope: Sequence[str] = (), *, exact: bool = True
-) -> DataFrame:
-    """Each pair of rows that agree on ``scope`` and whose texts are ``within`` the edit budget.
-
-    Both sides come from :func:`store_texts` and hold no row twice. The result has the scope, the other columns
-    but ``text`` prefixed ``left_`` and ``right_``, and the outputs of ``within``. Without ``right``, ``left`` is paired with
-    itself, and texts of different lengths are listed one way only, with the longer on the left.
-
-    With ``exact=False`` cuts are about half as costly, but may lose pairs that need both an insertion and a
-    deletion.
-    """
-    within, spark = replace(within, one_way=right is None), left.frame.sparkSession
-    sides = sorted(zip(SIDES, (left, right or left)), key=lambda side: side[1].rows)
-    (probe_side, probes), (index_side, index) = sides
-    per_tile, cuts = settings.BLOCK_KEYS.of(spark), 0
-
-    if index.rows <= per_tile // 2 or not (scope or _is_large(spark, probes.rows, index.rows)):
-        both = _whole_scopes(_members(probes.frame, "left", scope), _members(index.frame, "right", scope), scope)
-        members, rows = as_one_grid(both, probes.rows, index.rows, per_tile / 3)
-    elif not scope:
-        both = _members(probes.spread(), "left", scope), _members(index.spread(), "right", scope)
-        members, rows, cuts = _in_blocks(*both, probes, index, within, scope, exact)
-    else:
-        both = _members(probes.frame, "left", scope), _members(index.frame, "right", scope)
-        heavy = _heavy_scopes(*both, scope)
-        rows = probes.rows + index.rows + heavy.metrics["copies"]
-        large = heavy.for_join().where("is_large")
-
-        def part(how: str) -> list[DataFrame]:
-            return [side.selectExpr("*", key_hash(scope)).join(large, "_key_hash", how) for side in both]
-
-        modest = _whole_scopes(*(part("left_anti") if heavy.metrics["large"] else both), scope)
-        members = with_slices(modest, heavy, scope)
-        if heavy.metrics["large"]:
-            blocked, blocked_rows, cuts = _in_blocks(*part("left_semi"), probes, index, within, scope, exact)
-            members, rows = members.unionByName(blocked, allowMissingColumns=True), rows + blocked_rows
-
-    found = compare_in_tiles(members.drop(*scope), ["_block"], rows, within)
-    roles = {probe_side: ("_left", probes), index_side: ("_right", index)}
-    prefixed = [
-        f"{roles[side][0]}.`{name}` AS `{side}_{name}`"
-        for side in SIDES
-        for name in roles[side][1].frame.drop("text", *scope).columns
-    ]
-    same_scope = " AND ".join([*(f"_left.`{name}` = _right.`{name}`" for name in scope), "true"])
-    pairs = found.where(same_scope).selectExpr(*(f"_left.`{name}`" for name in scope), *prefixed, *within.outputs)
-    return pairs.distinct() if cuts else pairs
-
-
-def _members(frame: DataFrame, role: str, scope: Sequence[str]) -> DataFrame:
-    return as_member(frame, role, [*scope, F.expr("text AS _text")], [name for name in frame.columns if name != "text"])
-
-
-def _worth_a_pass(spark: SparkSession) -> int:
+def comparisons_worth_a_pass(spark: SparkSession) -> int:
     """The comparisons that blocking, or a further cut, must save to pay for planning it."""
     return settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism * _TASKS_SAVED
 
 
-def _is_large(spark: SparkSession, fewer: int, more: int) -> bool:
-    return fewer > settings.COMPARISONS_PER_ROW.of(spark) and fewer * more > _worth_a_pass(spark)
+def block_key(scope: Sequence[str], size: str) -> str:
+    """SQL for the name of a scope's block of one text length."""
+    return f"xxhash64({', '.join([*map(quoted, scope), size])})"
 
 
-def _heavy_scopes(probe_rows: DataFrame, index_rows: DataFrame, scope: Sequence[str]) -> Stored:
-    """The scopes that need several tiles, flagged ``is_large`` by the rule of :func:`_is_large`."""
-    spark = index_rows.sparkSession
-    slices = (slice_count(f"{side}_rows", math.ceil(settings.BLOCK_KEYS.of(spark) / 3)) for side in SIDES)
-    is_large = f"""least(left_rows, right_rows) > {settings.COMPARISONS_PER_ROW.of(spark)}
-        AND double(left_rows) * right_rows > {_worth_a_pass(spark)}"""
-    return store(
-        with_expressions(heavy_keys(probe_rows, index_rows, scope, *slices), is_large=is_large),
-        large="count_if(is_large)",
-        copies=f"coalesce(sum(if(is_large, 0, left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES})), 0)",
-    )
-
-
-def _whole_scopes(probe_rows: DataFrame, index_rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each scope as one block."""
-    both = probe_rows.unionByName(index_rows, allowMissingColumns=True)
-    return both.select(*scope, F.expr(f"{_block_key(scope, '-1')} AS _block"), "_text", "_left", "_right")
+@dataclass(frozen=True)
+class Blocker:
+    """Blocks the rows of two measured sides.
 
-
-def _in_blocks(
-    probe_rows: DataFrame,
-    index_rows: DataFrame,
-    probes: Stored,
-    index: Stored,
-    within: WithinEdits,
-    scope: Sequence[str],
-    exact: bool,
-) -> tuple[DataFrame, float, int]:
-    """Block by length and cut while that pays. Gives the sliced members, a guess of their number, and the cuts made.
-
-    ``_rest`` is what cuts have left of a text and ``_own`` its length; ``_copies`` is how often they multiplied it.
+    Without ``exact``, cuts make about half as many rows, but may lose pairs that need both an insertion and a
+    deletion.
     """
-    uncut = {"_rest": "_text", "_own": "length(_text)", "_copies": "1D"}
-    probe_rows = _probe_blocks(with_expressions(probe_rows, **uncut), index.metrics["longest"], within, scope)
-    index_rows = _index_blocks(with_expressions(index_rows, **uncut), probes.metrics["longest"], within, scope)
-    rows, cuts = index.rows + probes.rows + 4 * within.share * probes.metrics["characters"], 0
-    while (large := _large_blocks(probe_rows, index_rows)).metrics["saved"] > _worth_a_pass(index_rows.sparkSession):
-        probe_rows = _cut_probes(_with_pieces(probe_rows, large, "_edits"), within, exact)
-        index_rows = _take_piece(_with_pieces(index_rows, large, "_pieces - 1"), "_start")
-        rows, cuts = rows + large.metrics["added"], cuts + 1
-    members = probe_rows.unionByName(index_rows, allowMissingColumns=True).select("_block", "_text", "_left", "_right")
-    return with_slices(members, large, ["_block"]), rows + large.metrics["copies"], cuts
 
+    probes: Stored
+    index: Stored
+    within: WithinEdits
+    scope: list[str]
+    exact: bool = True
+
+    def split(self, probe_rows: DataFrame, index_rows: DataFrame) -> Blocks:
+        """Block members of the two sides by length, then cut crowded blocks for as long as that pays."""
+        uncut = {"_rest": "_text", "_own": "length(_text)", "_copies": "1D"}
+        probe_rows = self._probe_by_length(with_expressions(probe_rows, **uncut))
+        index_rows = self._file_by_length(with_expressions(index_rows, **uncut))
+        further_lengths = 4 * self.within.share * self.probes.metrics["characters"]
+        rows, overlap = self.index.rows + self.probes.rows + further_lengths, False
+
+        large = _large_blocks(probe_rows, index_rows)
+        while large.metrics["saved"] > comparisons_worth_a_pass(index_rows.sparkSession):
+            probe_rows, index_rows = self._cut_probes(probe_rows, large), _cut_index(index_rows, large)
+            rows, overlap = rows + large.metrics["added"], True
+            large = _large_blocks(probe_rows, index_rows)
+
+        both = probe_rows.unionByName(index_rows, allowMissingColumns=True)
+        members = with_slices(both.select("_block", "_text", "_left", "_right"), large, ["_block"])
+        return Blocks(members, rows + large.metrics["tiled_rows"], overlap)
+
+    def _probe_by_length(self, rows: DataFrame) -> DataFrame:
+        least, greatest = self._partner_lengths(self.index)
+        greatest = "_own" if self.within.one_way else greatest
+        rows = with_expressions(rows, _size=f"explode(if({least} <= {greatest}, sequence({least}, {greatest}), null))")
+        edits = self._budget("_own + _size")
+        if not self.within.substitutions:
+            # Insertions and deletions come to an even number exactly if the lengths do.
+            edits = f"{edits} - ({edits} + _own + _size) % 2"
+        rows = with_expressions(rows, _edits=edits, _block=block_key(self.scope, "_size"))
+        return rows.where("abs(_own - _size) <= _edits")
+
+    def _file_by_length(self, rows: DataFrame) -> DataFrame:
+        _, greatest = self._partner_lengths(self.probes)
+        edits = self._budget(f"_own + {greatest}")
+        return with_expressions(rows, _size="_own", _edits=edits, _block=block_key(self.scope, "_own"))
+
+    def _budget(self, total_length: str) -> str:
+        return f"int(({total_length}) * {self.within.share}D + {EPSILON})"
+
+    def _partner_lengths(self, other: Stored) -> tuple[str, str]:
+        """SQL for the least and greatest length that a partner on the other side can have."""
+        longest, share = other.metrics["longest"], self.within.share
+        if share >= 1:
+            return "0", str(longest)
+        stretch = f"{(1 + share) / (1 - share)}D"
+        return f"int(ceil(_own / {stretch} - {EPSILON}))", f"int(least(_own * {stretch} + {EPSILON}, {longest}))"
+
+    def _cut_probes(self, rows: DataFrame, large: Stored) -> DataFrame:
+        """Look for piece ``i`` wherever ``i`` edits before it, and the others after it, can have moved it."""
+        gap, after = "(_own - _size)", "(_edits - _piece)"
+        step = 1 if self.within.substitutions else 2
+        shifts = f"sequence(greatest(-_piece, {gap} - {after}), least(_piece, {gap} + {after}), {step})"
+        pieces = _with_pieces(rows, large, last_piece="_edits")
+        moved = with_expressions(pieces, _shift=f"explode(if(_pieces IS NULL, array(0), {shifts}))")
+        if not self.exact:
+            moved = moved.where(f"_shift BETWEEN least({gap}, 0) AND greatest({gap}, 0)")
+        return _take_piece(moved, start="_start + _shift").drop("_shift")
+
+
+def _cut_index(rows: DataFrame, large: Stored) -> DataFrame:
+    return _take_piece(_with_pieces(rows, large, last_piece="_pieces - 1"), start="_start")
 
-def _partner_lengths(within: WithinEdits, longest: int) -> tuple[str, str]:
-    """The least and greatest length of a partner, among texts no longer than ``longest``."""
-    if within.share >= 1:
-        return "0", str(longest)
-    stretch = (1 + within.share) / (1 - within.share)
-    return f"int(ceil(_own / {stretch}D - {EPSILON}))", f"int(least(_own * {stretch}D + {EPSILON}, {longest}))"
 
-
-def _block_key(scope: Sequence[str], size: str = "_size") -> str:
-    return f"xxhash64({''.join(f'`{name}`, ' for name in scope)}{size})"
-
-
-def _probe_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str]) -> DataFrame:
-    """Send each text to the block of every ``_size`` that a partner can have, with the ``_edits`` allowed there."""
-    least, greatest = _partner_lengths(within, longest)
-    greatest = "_own" if within.one_way else greatest
-    budget = f"int((_own + _size) * {within.share}D + {EPSILON})"
-    edits = budget if within.substitutions else f"{budget} - ({budget} + _own + _size) % 2"
-    sized = with_expressions(rows, _size=f"explode(if({least} <= {greatest}, sequence({least}, {greatest}), null))")
-    return with_expressions(sized, _edits=edits, _block=_block_key(scope)).where("abs(_own - _size) <= _edits")
+def _with_pieces(rows: DataFrame, large: Stored, last_piece: str) -> DataFrame:
+    """One row per piece for texts in blocks to cut; other texts keep one row, with null ``_pieces``."""
+    cuts = large.for_join().select("_block", "_head", "_tail", "_pieces", "_fan_out")
+    rows = with_expressions(rows.join(cuts, "_block", "left"), _core="substr(_rest, _head + 1, _own - _head - _tail)")
+    rows = with_expressions(rows, _piece=f"explode(sequence(0, if(_pieces IS NULL, 0, {last_piece})))")
+    start, end = (f"int(bigint(_size - _head - _tail) * ({piece}) DIV _pieces)" for piece in ("_piece", "_piece + 1"))
+    return with_expressions(rows, _start=start, _width=f"{end} - {start}")
 
 
-def _index_blocks(rows: DataFrame, longest: int, within: WithinEdits, scope: Sequence[str]) -> DataFrame:
-    """File each text under its length, with the most ``_edits`` that any partner is allowed."""
-    edits = f"int((_own + {_partner_lengths(within, longest)[1]}) * {within.share}D + {EPSILON})"
-    return with_expressions(with_expressions(rows, _size="_own", _edits=edits), _block=_block_key(scope))
+def _take_piece(rows: DataFrame, start: str) -> DataFrame:
+    """Move the piece at ``start`` out of the text and into the block's name."""
+    changes = {
+        "_block": f"xxhash64(_block, _piece, substr(_core, {start} + 1, _width))",
+        "_rest": f"overlay(_core, '', {start} + 1, _width)",
+        "_own": "_own - _head - _tail - _width",
+        "_size": "_size - _head - _tail - _width",
+        "_copies": "_copies * _fan_out",
+    }
+    cut = with_expressions(rows, **{name: f"if(_pieces IS NULL, {name}, {value})" for name, value in changes.items()})
+    return cut.drop("_head", "_tail", "_pieces", "_fan_out", "_core", "_piece", "_start", "_width")
 
 
 def _large_blocks(probe_rows: DataFrame, index_rows: DataFrame) -> Stored:
-    """Estimate the blocks that need several tiles, and mark those worth cutting by a non-null ``_pieces``.
+    """The blocks that may need several tiles. Those worth cutting have a non-null number of ``_pieces``.
 
-    Dropping equally many characters from the ends of two texts never adds an edit, so pieces are taken from
-    between the ``_head`` and ``_tail`` that the block's texts seem to share. A cut must leave pieces long
-    enough to tell texts apart, and save more comparisons than its extra rows cost. A poor estimate can make
-    the join slower, never wrong.
+    A cut must leave pieces long enough to tell texts apart, and save more comparisons than its extra rows
+    cost. Comparisons count for more where little of the texts varies, since sketches then dismiss few pairs.
     """
     spark = index_rows.sparkSession
     per_tile, row_price = settings.BLOCK_KEYS.of(spark), settings.COMPARISONS_PER_ROW.of(spark)
-    one_in = math.ceil(per_tile / _SAMPLED_PER_TILE)
-    probe_sample = probe_rows.where(f"pmod(hash(_left), {one_in}) = 0").select("_block")
-    both = index_rows.where(f"pmod(hash(_right), {one_in}) = 0").unionByName(probe_sample, allowMissingColumns=True)
-    measures = (
-        f"count_if(_rest IS NULL) * {one_in}D AS probes",
-        f"count(_rest) * {one_in}D AS texts",
-        *(f"max({name}) AS {name}" for name in ("_size", "_edits", "_copies")),
-        f"{_shared_start('min(_rest)', 'max(_rest)')} AS _head",
-        f"{_shared_start('min(reverse(_rest))', 'max(reverse(_rest))')} AS _tail",
-    )
-    blocks = both.groupBy("_block").agg(*map(F.expr, measures)).where(f"greatest(probes, texts) > {per_tile // 2}")
-    blocks = with_expressions(blocks, _fan_out="floor(pow(_edits, 2) / 2) + _edits + 1", core="_size - _head - _tail")
-    blocks = with_expressions(blocks, added="probes * _fan_out + texts * (_edits + 1)")
-    # Sketches tell texts apart by their varying part, so comparisons cost more where that is short.
-    blocks = with_expressions(blocks, saved=f"probes * texts * pow(_size / greatest(core, 1), 2) - added * _copies * {row_price}")
-    cuttable = "saved > 0 AND core >= (_edits + 1) * greatest(log(4, _fan_out), 1)"
-    plans = blocks.selectExpr(
-        "*",
-        "xxhash64(_block) AS _key_hash",
-        f"if({cuttable}, _edits + 1, null) AS _pieces",
-        f"bigint(probes / {per_tile}) + 1 AS {LEFT_SLICES}",
-        f"bigint(texts / {per_tile}) + 1 AS {RIGHT_SLICES}",
-    )
+    blocks = _estimate_blocks(probe_rows, index_rows, one_in=math.ceil(per_tile / _SAMPLED_PER_TILE))
+    blocks = blocks.where(f"greatest(left_rows, right_rows) > {per_tile // 2}")
+    steps = {
+        "_fan_out": "floor(pow(_edits, 2) / 2) + _edits + 1",
+        "varying": "_size - _head - _tail",
+        "added": "left_rows * _fan_out + right_rows * (_edits + 1)",
+        "saved": f"left_rows * right_rows * pow(_size / greatest(varying, 1), 2) - added * _copies * {row_price}",
+        "_pieces": "if(saved > 0 AND varying >= (_edits + 1) * greatest(log(4, _fan_out), 1), _edits + 1, null)",
+        LEFT_SLICES: slice_count("left_rows", per_tile),
+        RIGHT_SLICES: slice_count("right_rows", per_tile),
+    }
+    for name, sql in steps.items():
+        blocks = blocks.selectExpr("*", f"{sql} AS {name}")
     return store(
-        plans,
+        blocks.selectExpr("*", key_hash(["_block"])),
         saved="coalesce(sum(if(_pieces IS NULL, 0, saved)), 0)",
         added="coalesce(sum(if(_pieces IS NULL, 0, added)), 0)",
-        copies=f"coalesce(sum(probes * {RIGHT_SLICES} + texts * {LEFT_SLICES}), 0)",
+        tiled_rows=f"coalesce(sum({TILED_ROWS}), 0)",
     )
 
 
-def _shared_start(least: str, greatest: str) -> str:
-    """Length of the common prefix of the least and greatest text, and so of all texts between."""
-    agreement = f"zip_with(split({least}, ''), split({greatest}, ''), (a, b) -> a = b)"
-    return f"int(array_position(array_append({agreement}, false), false)) - 1"
+def _estimate_blocks(probe_rows: DataFrame, index_rows: DataFrame, one_in: int) -> DataFrame:
+    """Each block's probes (``left_rows``), index texts (``right_rows``) and shared ``_head`` and ``_tail``.
 
-
-def _with_pieces(rows: DataFrame, large: Stored, last_piece: str) -> DataFrame:
-    """One row per piece for texts in blocks to cut; other texts keep one row, with null ``_pieces``."""
-    planned = rows.join(large.for_join().select("_block", "_head", "_tail", "_pieces", "_fan_out"), "_block", "left")
-    cored = with_expressions(planned, _core="substr(_rest, _head + 1, _own - _head - _tail)")
-    numbered = with_expressions(cored, _piece=f"explode(sequence(0, if(_pieces IS NULL, 0, {last_piece})))")
-    start, end = (f"int(bigint(_size - _head - _tail) * ({piece}) DIV _pieces)" for piece in ("_piece", "_piece + 1"))
-    return with_expressions(numbered, _start=start, _width=f"{end} - {start}")
-
-
-def _cut_probes(rows: DataFrame, within: WithinEdits, exact: bool) -> DataFrame:
-    """Look for piece ``i`` wherever ``i`` edits before it, and the others after it, can have moved it."""
-    gap, after = "(_own - _size)", "(_edits - _piece)"
-    shifts = f"sequence(greatest(-_piece, {gap} - {after}), least(_piece, {gap} + {after}), {2 - within.substitutions})"
-    moved = with_expressions(rows, _shift=f"explode(if(_pieces IS NULL, array(0), {shifts}))")
-    if not exact:
-        moved = moved.where(f"_shift BETWEEN least({gap}, 0) AND greatest({gap}, 0)")
-    return _take_piece(moved, "_start + _shift").drop("_shift")
+    Dropping equally many characters from the ends of two texts never adds an edit, whether they are shared or
+    not. So a poor estimate can make the join slower, but never wrong.
+    """
+    probe_sample = probe_rows.where(f"pmod(hash(_left), {one_in}) = 0").select("_block")
+    index_sample = index_rows.where(f"pmod(hash(_right), {one_in}) = 0")
+    measures = (
+        f"count_if(_rest IS NULL) * {one_in}D AS left_rows",
+        f"count(_rest) * {one_in}D AS right_rows",
+        f"{_shared_start('_rest')} AS _head",
+        f"{_shared_start('reverse(_rest)')} AS _tail",
+        *(f"max({name}) AS {name}" for name in ("_size", "_edits", "_copies")),
+    )
+    both = index_sample.unionByName(probe_sample, allowMissingColumns=True)
+    return both.groupBy("_block").agg(*map(F.expr, measures))
 
 
-def _take_piece(rows: DataFrame, start: str) -> DataFrame:
-    """Move the piece at ``start`` out of the text and into the block key."""
-    changes = {
-        "_block": f"xxhash64(_block, _piece, substr(_core, {start} + 1, _width))",
-        "_rest": f"overlay(_core, '', {start} + 1, _width)",
-        "_own": "_own - _head - _tail - _width",
-        "_size": "_size - _head - _tail - _width",
-        "_copies": "_copies * _fan_out",
-    }
-    cut = with_expressions(rows, **{name: f"if(_pieces IS NULL, {name}, {value})" for name, value in changes.items()})
-    return cut.drop("_head", "_tail", "_pieces", "_fan_out", "_core", "_piece", "_start", "_width")
+def _shared_start(text: str) -> str:
+    """SQL for the length of the prefix that the least and greatest text share, and so all texts between."""
+    agreement = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a = b)"
+    return f"int(array_position(array_append({agreement}, false), false)) - 1"

@@ -8,7 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from matchframe.functions.batch_scores import pair_scores, percent, score_matrix
-from matchframe.functions.bit_parallel import PAIRS_PER_STEP, Texts, lcs_matrix, lcs_of_pairs, levenshtein_of_pairs, portions, ranges
+from matchframe.functions.bit_parallel import (
+    PAIRS_PER_STEP,
+    Texts,
+    lcs_matrix,
+    lcs_of_pairs,
+    levenshtein_of_pairs,
+    portions,
+    ranges,
+)
 from matchframe.operators.tiles import Pairs
 
 # Keeps floating-point error from taking an edit off a budget that is a whole number.

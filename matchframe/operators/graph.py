@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.operators.balance import balanced_join
-from matchframe.runtime import Stored, concurrently, store
+from matchframe.runtime import Stored, side_by_side, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,12 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
     a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("leader")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
 def _label_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hook each root under the lowest root that it touches, and shorten the paths, until nothing changes."""
     if not (parts := list(batches)):
         return
     edges = pd.concat(parts)
@@ -78,8 +81,9 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         further = balanced_join(reached.frame.where(F.col("hops") > horizon - stride), strides, ["node"])
         further = further.select("source", F.col("next_node").alias("node"), (F.col("hops") + stride).alias("hops"))
         nearest = reached.frame.unionByName(further).groupBy("source", "node").agg(F.min("hops").alias("hops"))
-        steps = (lambda: store(nearest, deepest=deepest), lambda: _doubled(strides, most_strides))
-        reached, longer = concurrently(starts.sparkSession, lambda step: step(), steps)
+        reached, longer = side_by_side(
+            starts.sparkSession, partial(store, nearest, deepest=deepest), partial(_doubled, strides, most_strides)
+        )
         horizon += stride
         if longer is not None:
             strides, stride = longer, 2 * stride

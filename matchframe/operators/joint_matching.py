@@ -19,7 +19,7 @@ from matchframe.operators.best_match import best_targets
 from matchframe.operators.set_overlap import best_overlap
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import distinct_keys, similar_keys
-from matchframe.runtime import Stored, checkpoint, concurrently, store, store_all
+from matchframe.runtime import Stored, checkpoint, side_by_side, store, store_all
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +62,17 @@ def match_jointly(
     else:
         log.warning("Scores still moved by %.4f after %d passes", tables.metrics["change"], max_passes)
 
-    best = first_per_group(_column_scores(columns, tables), ["left_table", "key"], [-F.col("column_score"), "right_table", "target"])
-    spellings = right.groupBy("table", "wording").agg(F.min("name")).toDF("right_table", "target", "right_name")
-    best = best.join(spellings.hint("merge"), ["right_table", "target"])
-    named = balanced_join(left.select("table", "name", "wording").toDF("left_table", "left_name", "key"), best, ["left_table", "key"])
+    preference = [-F.col("column_score"), "right_table", "target"]
+    best = first_per_group(_column_scores(columns, tables), ["left_table", "key"], preference)
+    right_names = right.groupBy("table", "wording").agg(F.min("name")).toDF("right_table", "target", "right_name")
+    left_names = left.select("table", "wording", "name").toDF("left_table", "key", "left_name")
+    named = balanced_join(left_names, best.join(right_names, ["right_table", "target"]), ["left_table", "key"])
     return named.select("left_table", "left_name", "right_table", "right_name", "table_score", "column_score")
 
 
 def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float, overlap_threshold: float) -> DataFrame:
+    """The table pairs worth weighing, with the wider one's ``width`` and their names' score to start from."""
+
     def summary(columns: DataFrame, side: str) -> DataFrame:
         widths = columns.groupBy("table").agg(F.count_distinct("wording").alias("width"))
         return widths.select("table", "width", skeleton("table")).toDF(f"{side}_table", f"{side}_width", f"{side}_key")
@@ -77,14 +80,15 @@ def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float,
     ours, theirs = store_all(summary(left, "left"), summary(right, "right"))
 
     def by_name() -> DataFrame:
-        pairs = similar_keys(distinct_keys(ours.frame, "left_key"), distinct_keys(theirs.frame, "right_key"), name_threshold)
+        keys = distinct_keys(ours.frame, "left_key"), distinct_keys(theirs.frame, "right_key")
+        pairs = similar_keys(*keys, name_threshold)
         return balanced_join(balanced_join(ours.frame, pairs, ["left_key"]), theirs, ["right_key"]).select(*_TABLES)
 
     def by_columns() -> DataFrame:
         sets = (side.select("table", "wording").toDF("id", "member").distinct() for side in (left, right))
         return best_overlap(*sets, overlap_threshold).select("left_id", "right_id").toDF(*_TABLES)
 
-    pairs = union_all(concurrently(left.sparkSession, lambda find: find(), (by_name, by_columns))).distinct()
+    pairs = union_all(side_by_side(left.sparkSession, by_name, by_columns)).distinct()
     sized = balanced_join(balanced_join(pairs, ours, ["left_table"]), theirs, ["right_table"])
     name_score = similarity("left_key", "right_key") / 100
     width = F.greatest("left_width", "right_width").alias("width")
@@ -92,6 +96,7 @@ def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float,
 
 
 def _column_scores(columns: DataFrame, tables: Stored) -> DataFrame:
+    """The ``belief`` in a table pair is its score, lowered by the ratio to its strongest rival's."""
     contested = tables.frame
     for table in _TABLES:
         strongest = tables.frame.groupBy(table).agg(F.max("table_score").alias(f"best_of_{table}"))
@@ -107,6 +112,7 @@ def _column_scores(columns: DataFrame, tables: Stored) -> DataFrame:
 
 
 def _table_scores(tables: Stored, columns: DataFrame) -> DataFrame:
+    """New scores and their ``change``. Sums are decimal so that their order cannot tip a tie."""
     best = columns.groupBy(*_TABLES, "key").agg(F.max("column_score").alias("score"))
     evidence = best.groupBy(*_TABLES).agg(F.sum(F.col("score").cast("decimal(7, 6)")).cast("double").alias("matched"))
     score = _blend(F.col("name_score"), F.coalesce("matched", F.lit(0)) / F.col("width"), _TABLE_NAME_WEIGHT)

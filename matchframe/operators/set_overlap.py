@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.operators.balance import balanced_join, member_pairs, slice_count
+from matchframe.operators.balance import balanced_join, expanding_join, slice_count
 from matchframe.operators.shape import first_per_group
 from matchframe.runtime import Stored, checkpoint, concurrently, spread, store, store_all
 
@@ -34,9 +34,17 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     sets = _prepare(members, store(members.groupBy("member").agg(F.count("*").alias("commonness"))), threshold)
     different = _overlaps(sets, sets, threshold, F.col("left_id") < F.col("right_id")).drop("shared")
     repeated = sets.groups.where((F.col("id") == F.col("group_id")) & (F.col("group_size") > 1))
-    pairs = different.union(repeated.select("id", "id", "group_size", "group_size", F.lit(1.0)))
-    pairs = pairs.toDF("left_key", "right_key", "left_rows", "right_rows", "overlap")
-    return member_pairs(pairs, sets.groups.withColumnRenamed("group_id", "key"))
+    equal = repeated.select("id", "id", "group_size", "group_size", F.lit(1.0))
+    return _pairs_of_sets(different.union(equal), sets.groups.select("id", "group_id"))
+
+
+def _pairs_of_sets(group_pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Spell out pairs of groups, which may be one group twice, as pairs of their sets with the lower id first."""
+    pairs = store(group_pairs, added="coalesce(sum(double(left_group_size) * right_group_size - 1), 0)")
+    partners = balanced_join(groups.toDF("b", "right_id"), pairs, ["right_id"])
+    met = expanding_join(groups.toDF("a", "left_id"), partners, ["left_id"], pairs.metrics["added"])
+    once = met.where("left_id != right_id OR a < b")
+    return once.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "overlap")
 
 
 def best_overlap(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -58,7 +66,7 @@ def best_overlap(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
 @dataclass(frozen=True)
 class _Sets:
-    """Each set's group, and the useful members and prefix of the one set that stands for each group."""
+    """Each set's group and members, and the rarest members of the one set that stands for each group."""
 
     groups: DataFrame
     members: DataFrame
@@ -88,7 +96,8 @@ def _prepare(members: DataFrame, vocabulary: Stored, threshold: float) -> _Sets:
         for word, name in enumerate(_SKETCH_WORDS)
     ]
     counts = [F.count("*").alias("size"), F.count_if(useful).alias("useful")]
-    sets = checkpoint(_grouped(weighed.groupBy("id").agg(*counts, _fingerprint(F.when(useful, F.col("member"))), *sketch)))
+    summaries = weighed.groupBy("id").agg(*counts, _fingerprint(F.when(useful, F.col("member"))), *sketch)
+    sets = checkpoint(_grouped(summaries))
 
     standing = sets.where(F.col("id") == F.col("group_id")).drop("group_id")
     kept = balanced_join(weighed.where(useful), standing, ["id"])
@@ -97,10 +106,12 @@ def _prepare(members: DataFrame, vocabulary: Stored, threshold: float) -> _Sets:
     rarest_first = Window.partitionBy("id", F.pmod(F.xxhash64("member"), slices)).orderBy("commonness", "member")
     ranked = kept.withColumn("remaining", F.col("useful") + 1 - F.row_number().over(rarest_first))
     prefixes = ranked.where(F.col("remaining") / F.col("size") >= threshold).drop("commonness")
-    return _Sets(sets.select("id", "group_id", "group_size"), kept.select("id", "member"), checkpoint(prefixes))
+    return _Sets(sets.select("id", "group_id", "group_size"), members, checkpoint(prefixes))
 
 
 def _overlaps(left: _Sets, right: _Sets, threshold: float, wanted: Column) -> DataFrame:
+    """Let groups meet on their prefixes, dismiss most pairs by positions and sketches, and count for the rest."""
+
     def labelled(frame: DataFrame, side: str) -> DataFrame:
         return frame.toDF(*(name if name == "member" else f"{side}_{name}" for name in frame.columns))
 
@@ -116,6 +127,6 @@ def _overlaps(left: _Sets, right: _Sets, threshold: float, wanted: Column) -> Da
     promising = overlap(F.least(at_most("left", "right"), at_most("right", "left"))) >= threshold
     candidates = met.where(wanted & promising).select(*pair).distinct()
     offered = balanced_join(labelled(left.members, "left"), candidates, ["left_id"])
-    common = balanced_join(offered, labelled(right.members, "right"), ["right_id", "member"], "left_semi")
+    common = balanced_join(labelled(right.members, "right"), offered, ["right_id", "member"])
     counted = common.groupBy(*pair).agg(F.count("*").alias("shared")).withColumn("overlap", overlap(F.col("shared")))
     return counted.where(F.col("overlap") >= threshold).drop("left_size", "right_size")

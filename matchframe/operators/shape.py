@@ -84,7 +84,9 @@ def cap_rows(frame: DataFrame, cap: int | None, order_by: Sequence[str | Column]
     return (frame.orderBy(*map(column, order_by)) if order_by else frame).limit(cap)
 
 
-def order_by_score(frame: DataFrame, score: str = "score", within: Sequence[str] = (), parts: int | None = None) -> DataFrame:
+def order_by_score(
+    frame: DataFrame, score: str = "score", within: Sequence[str] = (), parts: int | None = None
+) -> DataFrame:
     """Sort by score, highest first and nulls last, then by the other columns from left to right.
 
     Scores take few values, so the further keys are what lets Spark cut a popular score into several
@@ -109,4 +111,4 @@ def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[str
     others = [name for name in frame.columns if name not in group]
     rank = F.struct(*(column(key).alias(f"_{position}") for position, key in enumerate(order)))
     first = frame.groupBy(*map(column, group)).agg(F.min_by(F.struct(*map(column, others)), rank).alias("_first"))
-    return first.select(*(column(name) if name in group else F.col("_first")[name].alias(name) for name in frame.columns))
+    return first.select(*map(column, group), "_first.*").select(*map(column, frame.columns))

@@ -1,7 +1,7 @@
 """Threshold joins on spelling: every pair of keys, or of rows, that is similar enough.
 
 Rows are first reduced to distinct keys, so a key that fills a third of a table is compared once. Keys meet
-through :mod:`matchframe.operators.blocking`, and rows rejoin only the pairs that matched.
+through :mod:`matchframe.operators.close_pairs`, and rows rejoin only the pairs that matched.
 """
 
 from __future__ import annotations
@@ -15,17 +15,10 @@ from matchframe import settings
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import as_text, column
 from matchframe.functions.scorers import RATIO, TOKEN_SORT, scoring_text
-from matchframe.operators.balance import balanced_join, expanding_join
-from matchframe.operators.blocking import close_pairs, pairs_by_ratio, store_texts
+from matchframe.operators.balance import balanced_join, expanding_join, row_salt
+from matchframe.operators.close_pairs import close_pairs, pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import WithinEdits
-from matchframe.operators.shape import (
-    at_least,
-    exclude_columns,
-    plain_columns,
-    prefix_columns,
-    require_columns,
-    top_rows,
-)
+from matchframe.operators.shape import at_least, exclude_columns, prefix_columns, require_columns, top_rows
 from matchframe.runtime import Stored, concurrently, store, store_all
 
 DISTANCE_COLUMN = "LevenshteinDistance"
@@ -103,7 +96,8 @@ def similar_wordings(left: DataFrame, right: DataFrame, threshold: int, scorer:
     """
     if scorer not in (RATIO, TOKEN_SORT):
         raise ValueError(f"Only {RATIO!r} and {TOKEN_SORT!r} bound the number of edits, not {scorer!r}")
-    texts = concurrently(left.sparkSession, lambda side: store_texts(side.select("key"), scoring_text("key", scorer)), (left, right))
+    text = scoring_text("key", scorer)
+    texts = concurrently(left.sparkSession, lambda side: store_texts(side.select("key"), text), (left, right))
     return pairs_by_ratio(*texts, threshold)
 
 
@@ -126,20 +120,22 @@ def fuzzy_join(
     right, right_key = _prefixed_side(right, right_on, right_exclude, "right")
     pairs = store(
         similar_keys(distinct_keys(left, left_key), distinct_keys(right, right_key), threshold),
-        left_hits="sum(left_rows)",
-        right_hits="sum(right_rows)",
-        result_rows="sum(double(left_rows) * right_rows)",
+        left_hits="coalesce(sum(left_rows), 0)",
+        right_hits="coalesce(sum(right_rows), 0)",
+        result_rows="coalesce(sum(double(left_rows) * right_rows), 0)",
     )
-    left_hits, right_hits, result_rows = (value or 0 for value in pairs.metrics.values())
-    sides = [(left.withColumn("left_key", left_key), "left_key"), (right.withColumn("right_key", right_key), "right_key")]
-    (many, many_key), (few, few_key) = sides if left_hits >= right_hits else reversed(sides)
+    left_hits, right_hits = pairs.metrics["left_hits"], pairs.metrics["right_hits"]
+    keyed = {"left_key": left.withColumn("left_key", left_key), "right_key": right.withColumn("right_key", right_key)}
 
-    few_matched = balanced_join(few, pairs, [few_key]).drop(few_key, "left_rows", "right_rows")
-    joined = expanding_join(many, few_matched, [many_key], result_rows - max(left_hits, right_hits))
+    # The side with fewer matches joins the pairs first, so that the other often meets a broadcast.
+    many, few = ("left_key", "right_key") if left_hits >= right_hits else ("right_key", "left_key")
+    partners = balanced_join(keyed[few], pairs, [few]).drop(few, "left_rows", "right_rows")
+    joined = expanding_join(keyed[many], partners, [many], pairs.metrics["result_rows"] - max(left_hits, right_hits))
     return joined.select(*left.columns, *right.columns, F.col("distance").alias(DISTANCE_COLUMN), "score")
 
 
 def _prefixed_side(frame: DataFrame, on: str, exclude: Collection[str], side: str) -> tuple[DataFrame, Column]:
+    """One input under its output names, and its key as text."""
     require_columns(frame, [on], f"{side} input")
     kept = exclude_columns(frame, exclude, keep=[on])
     prefixed = prefix_columns(kept, f"{side[0].upper()}_")
@@ -147,8 +143,9 @@ def _prefixed_side(frame: DataFrame, on: str, exclude: Collection[str], side: st
 
 
 def fuzzy_self_join(frame: DataFrame, id_column: str, on: str, threshold: float) -> DataFrame:
-    """Each pair of different rows whose keys reach ``threshold``: ``left_id``, a higher ``right_id``, the
-    ``distance`` and the ``score``. Equal keys pair up too, unless they are empty.
+    """Each pair of different rows whose keys reach ``threshold``, once. Equal keys pair up unless they are empty.
+
+    The result has ``left_id``, a higher ``right_id``, ``distance`` and ``score``.
     """
     rows = frame.select(column(id_column).alias("id"), as_text(on).alias("key")).where("key != ''")
     pairs = similar_keys_within(rows, threshold, unique="id")
@@ -163,7 +160,7 @@ def top_fuzzy_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int)
     Only the best ``n`` pairs of keys, and the first ``n`` rows of those keys, are ever paired up.
     """
     order = ["score", "left_id", "right_id", "left_key", "right_key"]
-    keys = index_keys(*(side.dropna(subset="key").groupBy("key").agg(F.min("id").alias("id")) for side in (left, right)))
+    keys = index_keys(*(side.groupBy("key").agg(F.min("id").alias("id")) for side in (left, right)))
     for bar in [*(stricter for stricter in (100, 85) if stricter > threshold), threshold]:
         best = store(top_rows(similar_keys(*keys, bar).select(*order), n).drop("left_id", "right_id"))
         if best.rows == n:
@@ -191,6 +188,6 @@ def all_pairs(
     right = prefix_columns(exclude_columns(right, right_exclude), "R_")
     few, many = sorted(store_all(left, right), key=lambda side: side.rows)
     slices = few.rows // settings.TILE_KEYS.of(left.sparkSession) + 1
-    dealt = few.frame.withColumn("_slice", F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns(few.frame)), slices))
+    dealt = few.frame.withColumn("_slice", F.pmod(row_salt(few.frame), slices))
     asking = many.frame.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("long"))))
     return expanding_join(asking, dealt, ["_slice"], few.rows * many.rows).select(*left.columns, *right.columns)

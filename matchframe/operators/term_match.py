@@ -54,19 +54,22 @@ def top_terms(
     most = settings.TILE_KEYS.of(frame.sparkSession)
     if len(few := prepared.toDF("list_name", "position", "term", "text", "scorer").take(most + 1)) <= most:
         ranked = _rank_in_place(scoring_text(on, scorer, keep_underscore), list_name, few, k)
-        return frame.withColumn("_ranked", ranked).drop("maxScore", "matchCols").select("*", "_ranked.*").drop("_ranked")
+        rows = frame.withColumn("_ranked", ranked).drop("maxScore", "matchCols")
+        return rows.select("*", "_ranked.*").drop("_ranked")
 
     as_json = F.udf(lambda term: json.dumps(term), T.StringType(), useArrow=True)
     targets = terms.select(*scope, "position", "term", as_json("term")).toDF(*scope, "precedence", "target", "quoted")
     keys = frame.select(*scope, as_text(on).alias("key")).distinct()
     winners = best_targets(keys, targets, scorer, k=k, scope=scope, keep_underscore=keep_underscore)
-    entries = F.sort_array(F.collect_list(F.struct("place", F.format_string("[%s, %d]", "quoted", "score").alias("text"))))
+    entry = F.format_string("[%s, %d]", "quoted", "score").alias("text")
+    entries = F.sort_array(F.collect_list(F.struct("place", entry)))
     ranked = winners.groupBy(*scope, "key").agg(F.max("score").alias("score"), entries["text"].alias("entries"))
     listed = F.concat(F.lit("["), F.array_join("entries", ", "), F.lit("]"))
     return attach_results(frame, on, ranked, scope, maxScore=F.col("score"), matchCols=listed)
 
 
 def _rank_in_place(text: Column, list_name: Column, terms: list[Row], k: int) -> Column:
+    """A struct of both outputs. Within a batch, each distinct text is scored once per list of terms."""
     lists = defaultdict(list)
     for term in sorted(terms):
         lists[term.list_name].append((term.text, f"[{json.dumps(term.term)}, ", term.scorer))
@@ -100,4 +103,5 @@ def term_hits(frame: DataFrame, on: str, terms: Sequence[str], scorer: str | Non
     distinct_terms = F.lit([term for term in dict.fromkeys(terms) if term is not None]).cast("array<string>")
     texts = frame.where(column(on).isNotNull()).withColumn("_text", scoring_text(on, scorer))
     score = score_texts(F.col("_text"), scoring_text("term", scorer), scorer, threshold)
-    return texts.withColumn("term", F.explode(distinct_terms)).withColumn("score", score).dropna(subset="score").drop("_text")
+    scored = texts.withColumn("term", F.explode(distinct_terms)).withColumn("score", score)
+    return scored.dropna(subset="score").drop("_text")

@@ -2,7 +2,7 @@
 
 Spark deals the members of a large group into a grid of tiles (see :mod:`matchframe.operators.balance`),
 shuffles the tiles to tasks and sorts them. A task compares a tile's texts as arrays and returns only the
-pairs that matter. This is a thousand times cheaper per pair than a join that yields a row for each.
+pairs that matter. That is far cheaper than a join that yields a row for each pair.
 """
 
 from __future__ import annotations
@@ -127,10 +127,12 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: list[str]) -> Iterator
 def _candidates(
     texts: Texts, tile_of: np.ndarray, left: np.ndarray, right: np.ndarray, comparison: Comparison
 ) -> Iterator[Pairs]:
+    """The screened pairs of each large tile, then all pairs of the small ones."""
     heights, widths = (np.bincount(tile_of[side], minlength=tile_of[-1] + 1) for side in (left, right))
     first_left, first_right, is_large = offsets(heights), offsets(widths), heights * widths >= _SMALL_TILE
     for tile in np.flatnonzero(is_large):
-        yield from comparison.screen(texts, left[first_left[tile] :][: heights[tile]], right[first_right[tile] :][: widths[tile]])
+        rows, columns = left[first_left[tile] :][: heights[tile]], right[first_right[tile] :][: widths[tile]]
+        yield from comparison.screen(texts, rows, columns)
     in_small = left[~is_large[tile_of[left]]]
     for rows in portions(in_small, widths[tile_of[in_small]], PAIRS_PER_STEP):
         row, nth = ranges(widths[tile_of[rows]])

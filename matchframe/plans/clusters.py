@@ -49,5 +49,6 @@ def confirmed_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         groups.frame.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size")),
         inside.groupBy(F.col("source").alias("component")).agg(F.count("*").alias("contradictions")),
     )
-    members = balanced_join(balanced_join(groups.frame, summaries, ["component"]), contradictions, ["component"], "left")
+    members = balanced_join(groups.frame, summaries, ["component"])
+    members = balanced_join(members, contradictions, ["component"], "left")
     return members.drop("component").withColumnRenamed("node", "name").fillna({"contradictions": 0})

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import normalised, sorted_words
 from matchframe.jobs.stored_crosswalk import StoredCrosswalk
-from matchframe.operators.approximate import estimate_join_sizes, near_best_targets
 from matchframe.operators.assignment import greedy_matching, mutual_best
 from matchframe.operators.balance import balanced_join
+from matchframe.operators.join_size import estimate_join_sizes
+from matchframe.operators.near_best import near_best_targets
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import distinct_keys, index_keys, similar_keys, similar_wordings
 from matchframe.runtime import scratch_folder
@@ -48,7 +49,8 @@ def approx_fuzzy_join(spark: SparkSession, data_dir: str, *, threshold: float =
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A near-best platform name for every legacy name, at a cost that grows linearly with both systems."""
     legacy, platform = system_names(spark, data_dir)
-    return near_best_targets(legacy, platform.withColumnRenamed("key", "target")).toDF("col_name", "matchedCols", "maxScore")
+    matches = near_best_targets(legacy, platform.withColumnRenamed("key", "target"))
+    return matches.toDF("col_name", "matchedCols", "maxScore")
 
 
 def approx_join_size(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = (50, 70, 85)) -> DataFrame:
@@ -117,10 +119,11 @@ def two_key_fuzzy_join(
     entries = read_table(spark, data_dir, "data_catalog").select("entry_id", "hive_table", "hive_field")
     tables = similar_keys(distinct_keys(extract, "table_name"), distinct_keys(entries, "hive_table"), table_threshold)
     tables = tables.select("left_key", "right_key", "score").toDF("table_name", "hive_table", "table_score")
-    offered = balanced_join(entries, tables, ["hive_table"]).select("table_name", *entries.columns, "table_score").distinct()
+    offered = balanced_join(entries, tables, ["hive_table"]).select("table_name", *entries.columns, "table_score")
+    offered = offered.distinct().withColumnRenamed("hive_field", "key")
 
     columns = extract.select("table_name", F.col("col_name").alias("key")).dropna().distinct()
-    linked = similar_keys(columns, offered.withColumnRenamed("hive_field", "key"), column_threshold, ["table_name"])
+    linked = similar_keys(columns, offered, column_threshold, ["table_name"])
     return linked.drop("distance").toDF("table_name", "col_name", *entries.columns, "table_score", "column_score")
 
 

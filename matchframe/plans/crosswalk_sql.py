@@ -42,7 +42,8 @@ TWO_KEY_FUZZY_JOIN = f"""
         WHERE table_score >= 80)
     SELECT DISTINCT table_name, col_name, entry_id, hive_table, hive_field, table_score,
            {sql.edit_score("col_name", "hive_field")} AS column_score
-    FROM schema_extract JOIN partners USING (table_name) JOIN data_catalog USING (hive_table) WHERE column_score >= 70"""
+    FROM schema_extract JOIN partners USING (table_name) JOIN data_catalog USING (hive_table)
+    WHERE column_score >= 70"""
 
 INCREMENTAL_FUZZY_JOIN = f"""
     SELECT col_name, hive_field, score,

@@ -23,11 +23,16 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation compares all versions.
     """
     lines = read_table(spark, data_dir, "schema_extract").dropna(subset=[*_VERSION, "col_name"])
-    roles = F.posexplode(F.array("following", F.when(F.col("has_earlier"), F.col("extracted_at")))).alias("is_new", "at")
+    own_version = F.when(F.col("has_earlier"), F.col("extracted_at"))
+    roles = F.posexplode(F.array("following", own_version)).alias("is_new", "at")
     states = balanced_join(lines, _version_order(lines), _VERSION).select("*", roles).dropna(subset="at")
     old_line, new_line = (F.when(F.col("is_new") == role, F.col("line_id")) for role in (0, 1))
     old_type, new_type = F.min_by("data_type", old_line), F.min_by("data_type", new_line)
-    kind = F.when(F.count(old_line) == 0, "added").when(F.count(new_line) == 0, "dropped").when(old_type != new_type, "retyped")
+    kind = (
+        F.when(F.count(old_line) == 0, "added")
+        .when(F.count(new_line) == 0, "dropped")
+        .when(old_type != new_type, "retyped")
+    )
     return (
         states.groupBy(*_TABLE, F.col("at").alias("extracted_at"), folded("col_name").alias("col_name"))
         .agg(kind.alias("change_kind"), old_type.alias("old_type"), new_type.alias("new_type"))
@@ -44,7 +49,8 @@ def _version_order(lines: DataFrame) -> DataFrame:
     in_day = Window.partitionBy(*_TABLE, "day").orderBy("extracted_at")
     in_table = Window.partitionBy(*_TABLE).orderBy("day")
     days = versions.groupBy(*_TABLE, "day").agg(F.min("extracted_at").alias("opening"))
-    days = days.withColumns({"next_opening": F.lead("opening").over(in_table), "first": F.first("opening").over(in_table)})
+    days = days.withColumn("next_opening", F.lead("opening").over(in_table))
+    days = days.withColumn("first", F.first("opening").over(in_table))
     ordered = versions.withColumn("later_that_day", F.lead("extracted_at").over(in_day))
     return ordered.join(days.hint("merge"), [*_TABLE, "day"]).select(
         *_VERSION,

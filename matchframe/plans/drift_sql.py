@@ -13,7 +13,8 @@ SCHEMA_DRIFT = f"""
         SELECT steps.*, col_name, data_type AS old_type
         FROM steps JOIN listed USING (db_name, table_name) WHERE listed.extracted_at = earlier_at
     ), later AS (
-        SELECT steps.*, col_name, data_type AS new_type FROM steps JOIN listed USING (db_name, table_name, extracted_at))
+        SELECT steps.*, col_name, data_type AS new_type
+        FROM steps JOIN listed USING (db_name, table_name, extracted_at))
     SELECT db_name, table_name, extracted_at, col_name,
            CASE WHEN earlier.col_name IS NULL THEN 'added' WHEN later.col_name IS NULL THEN 'dropped'
                 WHEN old_type <> new_type THEN 'retyped' END AS change_kind, old_type, new_type
@@ -25,4 +26,5 @@ RENAME_DETECTION = f"""
            {sql.ratio("gone.form", "come.form")} AS score
     FROM changes AS gone JOIN changes AS come USING (db_name, table_name, extracted_at)
     WHERE gone.change_kind = 'dropped' AND come.change_kind = 'added' AND score >= 70
-    QUALIFY row_number() OVER (PARTITION BY db_name, table_name, extracted_at, old_name ORDER BY score DESC, new_name) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY db_name, table_name, extracted_at, old_name ORDER BY score DESC, new_name) = 1"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +35,8 @@ def _score_newer_reviews(spark: SparkSession, data_dir: str, held_out_from: str,
     reviews = read_table(spark, data_dir, "match_reviews").drop("reviewer")
     reviews = checkpoint(match_model.with_evidence(spread(reviews)))
     is_newer = F.col("reviewed_at") >= F.lit(held_out_from).cast("timestamp_ntz")
-    match_model.train(reviews.where(~is_newer).dropna(subset="accepted")).write().overwrite().save(f"{output_dir}/model")
-    return checkpoint(match_model.predict(LogisticRegressionModel.load(f"{output_dir}/model"), reviews.where(is_newer)))
+    model = match_model.train(reviews.where(~is_newer).dropna(subset="accepted"), f"{output_dir}/model")
+    return checkpoint(match_model.predict(model, reviews.where(is_newer)))
 
 
 def learned_match_classifier(
@@ -57,10 +56,11 @@ def learned_candidate_ranking(
     output_dir = output_dir or scratch_folder(spark, "candidate-ranking")
     scored = _score_newer_reviews(spark, data_dir, held_out_from, output_dir)
     doubt = 1 - F.avg(F.col("probability").cast("decimal(7, 6)"))
-    candidates = scored.groupBy("source_name", "target_name").agg(doubt.alias("doubt"), F.count_if("accepted").alias("yes"))
-    ranked = with_places(candidates.dropna(), ["source_name"], ["doubt", "target_name"], "place")
+    pairs = scored.groupBy("source_name", "target_name")
+    candidates = pairs.agg(doubt.alias("doubt"), F.count_if("accepted").alias("acceptances")).dropna()
+    ranked = with_places(candidates, ["source_name"], ["doubt", "target_name"], "place")
 
-    first_right = F.min(F.when(F.col("yes") > 0, F.col("place"))).alias("first_right")
+    first_right = F.min(F.when(F.col("acceptances") > 0, F.col("place"))).alias("first_right")
     contests = ranked.groupBy("source_name").agg(first_right, F.max("place").alias("size")).where(F.col("size") > 1)
     names, share = contests.agg(F.count("first_right"), F.avg((F.col("first_right") == 1).cast("int"))).first()
     _report_quality(spark, output_dir, contested_names=names, right_first=share)
@@ -98,8 +98,9 @@ def learned_domain_labels(
     teaches = is_older & F.col("domain_name").isNotNull()
     predicted = checkpoint(predict_domains(entries.where(teaches), entries.where(~teaches)))
 
-    held_out = predicted.join(entries.where(~teaches).select("entry_id", "domain_name").dropna().hint("merge"), "entry_id")
-    count, accuracy = held_out.agg(F.count("*"), F.avg((F.col("predicted_domain") == F.col("domain_name")).cast("int"))).first()
+    labels = entries.where(~teaches).select("entry_id", "domain_name").dropna()
+    is_right = (F.col("predicted_domain") == F.col("domain_name")).cast("int")
+    count, accuracy = predicted.join(labels.hint("merge"), "entry_id").agg(F.count("*"), F.avg(is_right)).first()
     _report_quality(spark, output_dir or scratch_folder(spark, "domains"), labelled_entries=count, accuracy=accuracy)
     return predicted
 

@@ -7,7 +7,8 @@ LEARNED_ABBREVIATIONS = rf"""
         SELECT DISTINCT a, b, unnest(a) AS short_word, unnest(b) AS long_word
         FROM (SELECT {sql.words("source_name")} AS a, {sql.words("target_name")} AS b FROM match_reviews WHERE accepted)
         WHERE len(a) = len(b))
-    SELECT short_word, long_word, count(*) AS support, support / sum(support) OVER (PARTITION BY short_word) AS confidence
+    SELECT short_word, long_word, count(*) AS support,
+           support / sum(support) OVER (PARTITION BY short_word) AS confidence
     FROM aligned
     WHERE short_word <> long_word AND regexp_full_match(long_word, regexp_replace(short_word, '(.)', '\1.*', 'g'))
     GROUP BY short_word, long_word

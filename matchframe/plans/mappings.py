@@ -30,8 +30,9 @@ def _target() -> Column:
 def _with_neighbouring_dates(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``previous_date`` and ``next_date`` among all snapshots. The window sees one row per date."""
     by_date = Window.orderBy("snapshot_date")
-    neighbours = {"previous_date": F.lag("snapshot_date").over(by_date), "next_date": F.lead("snapshot_date").over(by_date)}
-    return balanced_join(rows, history.select("snapshot_date").distinct().withColumns(neighbours), ["snapshot_date"])
+    dates = history.select("snapshot_date").distinct()
+    dates = dates.withColumn("previous_date", F.lag("snapshot_date").over(by_date))
+    return balanced_join(rows, dates.withColumn("next_date", F.lead("snapshot_date").over(by_date)), ["snapshot_date"])
 
 
 def mapping_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def mapping_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     domain = F.coalesce(folded_or_null("domain_name"), F.lit("unknown"))
     rows = _history(spark, data_dir).distinct().withColumns({"domain_name": domain, "status": folded("mapping_status")})
     levels = ["snapshot_date", "area", "domain_name"]
+    grain = F.when(F.grouping("area") == 1, "all").when(F.grouping("domain_name") == 1, "area").otherwise("domain")
     counted = rows.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
-        F.when(F.grouping("area") == 1, "all").when(F.grouping("domain_name") == 1, "area").otherwise("domain").alias("grain"),
+        grain.alias("grain"),
         F.count("*").alias("n_rows"),
         F.count_if(F.col("status").isin("mapped", "verified")).alias("n_done"),
         F.count_if(F.col("status") == "blocked").alias("n_blocked"),
@@ -116,7 +118,8 @@ def unmapped_columns_worklist(spark: SparkSession, data_dir: str, *, output_dir:
     """
     column = ["table_name", "column_name"]
     extract = read_table(spark, data_dir, "schema_extract")
-    legacy = checkpoint(extract.select(*map(folded_or_null, ("table_name", "col_name"))).toDF(*column).dropna().distinct())
+    names = extract.select(folded_or_null("table_name"), folded_or_null("col_name"))
+    legacy = checkpoint(names.toDF(*column).dropna().distinct())
     listed = latest_snapshot(_history(spark, data_dir)).groupBy("edw_table", "edw_column").agg(F.count(_target()))
     namesakes = legacy.groupBy("column_name").agg((F.count("*") - 1).alias("duplicate_tables"))
 
@@ -142,7 +145,8 @@ def mapping_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     absent = checked.where(F.col("exists").isNull()).drop("exists")
     nearest = best_targets(absent, columns.frame.drop("exists").toDF("eap_table", "target"), RATIO, scope=["eap_table"])
     verdict = F.when(F.col("exists"), "ok").when(F.col("target").isNotNull(), "no_column").otherwise("no_table")
-    report = balanced_join(checked, nearest, ["eap_table", "key"], "left").select("eap_table", "key", verdict, "target", "score")
+    report = balanced_join(checked, nearest, ["eap_table", "key"], "left")
+    report = report.select("eap_table", "key", verdict, "target", "score")
     return report.toDF("eap_table", "eap_column", "verdict", "suggestion", "score")
 
 
@@ -155,5 +159,6 @@ def column_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = latest_snapshot(_history(spark, data_dir)).select(*map(place, ("edw", "eap", "eap_consumption")))
     rows = rows.toDF("source", "node", "next_node")
-    reached = reachable(rows.drop("next_node").dropna(), rows.drop("source").dropna()).select("source.*", "node.*", "hops")
-    return reached.toDF("edw_table", "edw_column", "reached_table", "reached_column", "hops")
+    reached = reachable(rows.drop("next_node").dropna(), rows.drop("source").dropna())
+    flat = reached.select("source.*", "node.*", "hops")
+    return flat.toDF("edw_table", "edw_column", "reached_table", "reached_column", "hops")

@@ -8,10 +8,12 @@ _EVERY_MAPPING_AND_DATE = f"""
     CROSS JOIN (SELECT DISTINCT snapshot_date FROM mapping_history)
     LEFT JOIN {_KEYED} USING (area, edw_table, edw_column, snapshot_date)"""
 _BY_DATE = "(PARTITION BY area, edw_table, edw_column ORDER BY snapshot_date)"
+_NEWEST_TARGET = "snapshot_date DESC, eap_table, eap_column"
 
 MAPPING_PROGRESS = f"""
     SELECT snapshot_date, CASE grouping(area, subject) WHEN 0 THEN 'domain' WHEN 1 THEN 'area' ELSE 'all' END AS grain,
-           area, subject AS domain_name, count(*) AS n_rows, count(*) FILTER (status IN ('mapped', 'verified')) AS n_done,
+           area, subject AS domain_name, count(*) AS n_rows,
+           count(*) FILTER (status IN ('mapped', 'verified')) AS n_done,
            count(*) FILTER (status = 'blocked') AS n_blocked, n_done / n_rows AS done_share
     FROM (SELECT DISTINCT *, {sql.fold("mapping_status")} AS status,
                  coalesce({sql.fold_or_null("domain_name")}, 'unknown') AS subject FROM mapping_history)
@@ -31,7 +33,8 @@ MAPPING_SNAPSHOT_DIFF = f"""
            CASE WHEN old_targets IS NULL THEN 'added' WHEN new_targets IS NULL THEN 'removed'
                 ELSE 'retargeted' END AS change_kind, old_targets, new_targets
     FROM (SELECT *, lag(new_targets) OVER {_BY_DATE} AS old_targets FROM states)
-    WHERE old_targets IS DISTINCT FROM new_targets AND snapshot_date > (SELECT min(snapshot_date) FROM mapping_history)"""
+    WHERE old_targets IS DISTINCT FROM new_targets
+      AND snapshot_date > (SELECT min(snapshot_date) FROM mapping_history)"""
 
 MAPPING_STATUS_HISTORY = f"""
     WITH states AS (
@@ -39,13 +42,14 @@ MAPPING_STATUS_HISTORY = f"""
         FROM {_EVERY_MAPPING_AND_DATE} GROUP BY ALL
     ), turns AS (
         FROM states QUALIFY lag((is_present, status)) OVER {_BY_DATE} IS DISTINCT FROM (is_present, status))
-    SELECT area, edw_table, edw_column, snapshot_date AS valid_from, lead(snapshot_date) OVER {_BY_DATE} AS valid_to, status
+    SELECT area, edw_table, edw_column, snapshot_date AS valid_from,
+           lead(snapshot_date) OVER {_BY_DATE} AS valid_to, status
     FROM turns QUALIFY is_present"""
 
 MAPPING_MASTER_UPSERT = f"""
     SELECT area, edw_table, edw_column,
-           first(eap_table ORDER BY snapshot_date DESC, eap_table, eap_column) FILTER (target IS NOT NULL) AS eap_table,
-           first(eap_column ORDER BY snapshot_date DESC, eap_table, eap_column) FILTER (target IS NOT NULL) AS eap_column,
+           first(eap_table ORDER BY {_NEWEST_TARGET}) FILTER (target IS NOT NULL) AS eap_table,
+           first(eap_column ORDER BY {_NEWEST_TARGET}) FILTER (target IS NOT NULL) AS eap_column,
            min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, bool_or(is_latest) AS is_active
     FROM {_KEYED} GROUP BY ALL"""
 
@@ -85,5 +89,6 @@ COLUMN_LINEAGE_CLOSURE = f"""
         SELECT paths.edw_table, paths.edw_column, next_table, next_column, visited || [[next_table, next_column]]
         FROM paths JOIN links USING (eap_table, eap_column)
         WHERE next_table || next_column IS NOT NULL AND NOT list_contains(visited, [next_table, next_column]))
-    SELECT edw_table, edw_column, eap_table AS reached_table, eap_column AS reached_column, min(len(visited))::INT AS hops
+    SELECT edw_table, edw_column, eap_table AS reached_table, eap_column AS reached_column,
+           min(len(visited))::INT AS hops
     FROM paths GROUP BY ALL"""

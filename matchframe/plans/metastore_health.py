@@ -46,7 +46,7 @@ def spelling_variants(spark: SparkSession, data_dir: str, *, threshold: float =
 def duplicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables with exactly the same column names as another, grouped under the lowest table id."""
     copies = equal_sets(_name_sets(spark, data_dir)).where(F.col("group_size") > 1)
-    return copies.select(F.col("id").alias("table_id"), "group_id", "group_size", F.col("size").cast("int").alias("n_columns"))
+    return copies.selectExpr("id AS table_id", "group_id", "group_size", "int(size) AS n_columns")
 
 
 def approx_similar_tables(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
@@ -75,7 +75,7 @@ def catalog_documentation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     table, place = ["db_name", "table_name"], ["db_name", "table_name", "col_name"]
 
     def cleaned(rows: DataFrame, names: list[str], *others: str) -> DataFrame:
-        return rows.select(*(folded_or_null(name).alias(new) for name, new in zip(names, place)), *others).dropna(subset=place)
+        return rows.select(*map(folded_or_null, names), *others).toDF(*place, *others).dropna(subset=place)
 
     catalog = read_table(spark, data_dir, "data_catalog")
     entries = cleaned(catalog, ["hive_db", "hive_table", "hive_field"], "entry_id", "hive_type")
@@ -89,14 +89,14 @@ def catalog_documentation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(catalog_type != metastore_type, "type_differs")
         .otherwise("ok")
     )
-    both = entries.unionByName(columns, allowMissingColumns=True).groupBy(*place)
-    return both.agg(catalog_type.alias("catalog_type"), metastore_type.alias("metastore_type"), verdict.alias("verdict"))
+    findings = catalog_type.alias("catalog_type"), metastore_type.alias("metastore_type"), verdict.alias("verdict")
+    return entries.unionByName(columns, allowMissingColumns=True).groupBy(*place).agg(*findings)
 
 
 def approx_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database, the number of columns and sketches of their names' variety and length.
 
-    The sketches have a fixed size and merge across tasks; their errors are under one percent.
+    The sketches have a fixed size and merge across tasks; their errors are about one percent.
     """
     lengths = F.percentile_approx(F.length("col_name"), [0.5, 0.95], 10_000)
     return (

@@ -2,7 +2,8 @@
 
 from matchframe.plans import sql_parts as sql
 
-_SIGNATURES = f"(SELECT table_id, list_sort(list(DISTINCT lower(col_name))) AS members FROM {sql.REAL_COLUMNS} GROUP BY 1)"
+_SIGNATURES = f"""(
+    SELECT table_id, list_sort(list(DISTINCT lower(col_name))) AS members FROM {sql.REAL_COLUMNS} GROUP BY table_id)"""
 
 COLUMN_INVENTORY = f"""
     WITH followers AS (
@@ -19,7 +20,8 @@ COLUMN_INVENTORY = f"""
         SELECT table_id, first(data_type ORDER BY line_no) AS table_owner FROM followers
         WHERE heading = '# Detailed Table Information' AND col_name = 'Owner' GROUP BY table_id)
     SELECT found.*, coalesce(is_listed, false) AS is_partition, table_owner
-    FROM {sql.REAL_COLUMNS} AS found LEFT JOIN partitioning USING (table_id, col_name) LEFT JOIN owners USING (table_id)"""
+    FROM {sql.REAL_COLUMNS} AS found
+    LEFT JOIN partitioning USING (table_id, col_name) LEFT JOIN owners USING (table_id)"""
 
 SPELLING_VARIANTS = f"""
     WITH spellings AS (SELECT DISTINCT db_name, col_name FROM {sql.REAL_COLUMNS})

@@ -70,7 +70,9 @@ def scorer_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = {"edit": F.floor(edit_score(*_NAMES)), **{name: similarity(*_NAMES, name) for name in SCORERS}}
     decided = _reviews(spark, data_dir).dropna(subset=["accepted", *_NAMES]).withColumns(scores)
-    histogram = decided.unpivot("accepted", list(scores), "scorer", "score").groupBy("scorer", "score", "accepted").count()
+    by_scorer = decided.unpivot("accepted", list(scores), "scorer", "score")
+    histogram = by_scorer.groupBy("scorer", "score", "accepted").count()
+    # An empty bar per scorer keeps its rows in the report even without any verdict.
     histogram = histogram.union(literal_rows(spark, [(name, 0, True, 0) for name in scores], histogram.schema.toDDL()))
 
     proposed, accepted = F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)), F.col("accepted")

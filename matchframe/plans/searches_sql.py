@@ -6,10 +6,12 @@ CATALOG_SEARCH_JOB = f"""
     WITH scores AS (
         SELECT col_name, term, place, {sql.ratio("a", "b")} AS score
         FROM (SELECT DISTINCT col_name, {sql.sorted_words("col_name")} AS a FROM described_rows),
-             (SELECT *, {sql.sorted_words("term")} AS b FROM (VALUES (1, 'OTHR_DEST_TX'), (2, 'CUST_SEG_DN')) t(place, term))
+             (SELECT *, {sql.sorted_words("term")} AS b
+              FROM (VALUES (1, 'OTHR_DEST_TX'), (2, 'CUST_SEG_DN')) t(place, term))
     ), ranked AS (
         SELECT col_name, max(score) AS maxScore,
-               '[' || string_agg('["' || term || '", ' || score || ']', ', ' ORDER BY score DESC, place) || ']' AS matchCols
+               '[' || string_agg('["' || term || '", ' || score || ']', ', ' ORDER BY score DESC, place)
+                   || ']' AS matchCols
         FROM scores GROUP BY col_name)
     SELECT col_name AS colName, data_type AS dataType, col_comment AS comment, listed.db_name AS database,
            listed.table_name AS tableName, is_temporary AS isTemporary, maxScore, matchCols

@@ -70,7 +70,8 @@ def token_set_scores(pairs: str) -> str:
     shared = "list_sort(list_intersect(a, b))"
 
     def with_rest(own: str, other: str) -> str:
-        return joined(f"{shared} || list_sort(list_distinct(list_filter({own}, lambda w: NOT list_contains({other}, w))))")
+        rest = f"list_filter({own}, lambda w: NOT list_contains({other}, w))"
+        return joined(f"{shared} || list_sort(list_distinct({rest}))")
 
     return f"""
         SELECT *, CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN len(a) = 0 OR len(b) = 0 THEN 0
@@ -86,8 +87,11 @@ def name_pairs(threshold: int) -> str:
         FROM {LEGACY_NAMES}, {PLATFORM_NAMES} WHERE score >= {threshold})"""
 
 
-LEGACY_NAMES = "(SELECT col_name, count(*) AS legacy_rows FROM schema_extract WHERE col_name IS NOT NULL GROUP BY 1)"
-PLATFORM_NAMES = "(SELECT hive_field, count(*) AS catalog_rows FROM data_catalog WHERE hive_field IS NOT NULL GROUP BY 1)"
+LEGACY_NAMES = """(
+    SELECT col_name, count(*) AS legacy_rows FROM schema_extract WHERE col_name IS NOT NULL GROUP BY col_name)"""
+
+PLATFORM_NAMES = """(
+    SELECT hive_field, count(*) AS catalog_rows FROM data_catalog WHERE hive_field IS NOT NULL GROUP BY hive_field)"""
 
 REAL_COLUMNS = """(
     SELECT DISTINCT * FROM described_rows AS line WHERE NOT EXISTS (

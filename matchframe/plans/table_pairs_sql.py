@@ -19,6 +19,7 @@ TABLE_MATCH_BY_COLUMNS = f"""
            shared / nullif(len(list_distinct(x || y)), 0) AS overlap
     FROM (SELECT db_name, table_name, list_distinct(list({sql.fold_or_null("col_name")})) AS x
           FROM schema_extract WHERE db_name || table_name IS NOT NULL GROUP BY ALL),
-         (SELECT table_id, list_distinct(list({sql.fold_or_null("col_name")})) AS y FROM {sql.REAL_COLUMNS} GROUP BY ALL)
+         (SELECT table_id, list_distinct(list({sql.fold_or_null("col_name")})) AS y
+          FROM {sql.REAL_COLUMNS} GROUP BY ALL)
     WHERE overlap >= 0.25
     QUALIFY row_number() OVER (PARTITION BY db_name, table_name ORDER BY overlap DESC, table_id) = 1"""

@@ -13,7 +13,13 @@ from matchframe.runtime import checkpoint, scratch_folder, spread
 from matchframe.sources.csv_files import write_csv
 from matchframe.sources.mapping_layouts import MAPPING_LAYOUTS
 from matchframe.sources.tables import read_table
-from matchframe.sources.workbooks import MISSING_HEADERS, decode_sheets, expected_headers, rejected_workbooks, sheet_cells
+from matchframe.sources.workbooks import (
+    MISSING_HEADERS,
+    decode_sheets,
+    expected_headers,
+    rejected_workbooks,
+    sheet_cells,
+)
 
 
 def _sheets(spark: SparkSession, data_dir: str, *carried: str, headers_only: bool = False) -> DataFrame:

@@ -11,7 +11,8 @@ def best_matches(source: str, on: str, targets: str, form: Callable[[str], str])
         {source} LEFT JOIN (
             SELECT {on}, {sql.ratio("a", "b")} AS maxScore, target AS matchedCols, precedence
             FROM (SELECT DISTINCT {on}, {form(on)} AS a FROM {source}),
-                 (SELECT *, {form("target")} AS b FROM ({targets}) AS t(precedence, target) WHERE target IS NOT NULL)
+                 (SELECT target, {form("target")} AS b, min(place) AS precedence
+                  FROM ({targets}) AS t(place, target) WHERE target IS NOT NULL GROUP BY target)
             QUALIFY row_number() OVER (PARTITION BY {on} ORDER BY maxScore DESC, precedence) = 1) USING ({on})"""
 
 

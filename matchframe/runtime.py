@@ -132,6 +132,11 @@ def concurrently(
         return [task.result() for task in running]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for steps that have nothing in common."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Job parameters or catalog metadata as a frame, built without starting Python workers."""
     fields = T.DataType.fromDDL(schema)

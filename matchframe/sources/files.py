@@ -13,6 +13,16 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def require_outside(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Fail if replacing the output folder would take the input with it."""
+    input_uri, output_uri = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (_locate(spark, input_path), _locate(spark, output_path))
+    )
+    if input_uri.startswith(output_uri):
+        raise ValueError(f"The output folder {output_path} would replace the input {input_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folder's entries, hidden ones aside; none if it does not exist."""
     system, location = _locate(spark, folder)

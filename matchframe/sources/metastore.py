@@ -40,14 +40,17 @@ class Metastore:
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
     @classmethod
-    def from_session(cls, spark: SparkSession, databases: Collection[str] = (), tables: Collection[str] = ()) -> Metastore:
+    def from_session(
+        cls, spark: SparkSession, databases: Collection[str] = (), tables: Collection[str] = ()
+    ) -> Metastore:
         """Ask the session's catalog, about the listed names only; an empty list means all.
 
         No table data is read and the current database stays as it is. Temporary views are listed once,
         under the empty database name. Whatever cannot be listed or described is logged and skipped.
         """
         names = [row[0] for row in spark.sql("SHOW DATABASES").collect() if not databases or row[0] in databases]
-        listings = concurrently(spark, lambda name: _ask(spark, f"SHOW TABLES IN {quoted(name)}"), names, _CALLS_AT_ONCE)
+        commands = (f"SHOW TABLES IN {quoted(name)}" for name in names)
+        listings = concurrently(spark, lambda command: _ask(spark, command), commands, _CALLS_AT_ONCE)
         found = sorted({tuple(row) for listing in listings for row in listing if not tables or row.tableName in tables})
         listed = [(table_id, *table) for table_id, table in enumerate(found, 1)]
 

@@ -113,4 +113,6 @@ class MergeTable:
 
     def _read(self, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self.path}/{version}/{name}" for name, version in folders.items()]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else literal_rows(self.spark, [], self.schema)
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -95,7 +95,8 @@ class _DecodedSheets:
         try:
             rows = xlsx.read_rows(content, sheet, columns)
         except (xlsx.UnreadableWorkbook, xlsx.MissingSheet) as problem:
-            self.sheets.append((MISSING_SHEET if isinstance(problem, xlsx.MissingSheet) else UNREADABLE, None, None, None))
+            status = MISSING_SHEET if isinstance(problem, xlsx.MissingSheet) else UNREADABLE
+            self.sheets.append((status, None, None, None))
             return
         used = sorted(set().union(*rows.values()))
         headers = rows.pop(1, {})
@@ -152,7 +153,8 @@ def rejected_workbooks(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:
     lacking = F.concat(F.lit("row 1 lacks "), F.to_json("missing"))
     reason = F.when(F.col("status") == UNREADABLE, "not a valid xlsx file")
     reason = reason.when(F.col("status") == MISSING_SHEET, "the layout's sheet is absent").otherwise(lacking)
-    return sheets.where((F.col("sheet_row") == 1) & (F.col("status") != OK)).select(*keep, "status", reason.alias("reason"))
+    rejected = sheets.where((F.col("sheet_row") == 1) & (F.col("status") != OK))
+    return rejected.select(*keep, "status", reason.alias("reason"))
 
 
 def read_sheet(

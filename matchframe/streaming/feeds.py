@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchframe.sources.output_tables import AppendTable
 from matchframe.sources.tables import SCHEMAS
 
 
@@ -17,6 +18,11 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
+def batch_table(spark: SparkSession, path: str, columns: str) -> AppendTable:
+    """A table with one partition per micro-batch, so that a replayed batch adds nothing twice."""
+    return AppendTable(spark, path, f"{columns}, batch bigint")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A running query, and a way to read its output at any time."""

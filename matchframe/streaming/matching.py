@@ -14,17 +14,20 @@ from matchframe.operators.best_match import best_targets, distinct_targets
 from matchframe.operators.shape import first_per_group
 from matchframe.operators.similarity_join import index_keys, similar_keys, unmet_parts
 from matchframe.operators.term_match import term_hits
-from matchframe.sources.output_tables import AppendTable, MergeTable
-from matchframe.streaming.feeds import StreamJob, start
+from matchframe.sources.output_tables import MergeTable
+from matchframe.streaming.feeds import StreamJob, batch_table, start
+
+_MATCHES = "line_id bigint, row_no bigint, col_name string, column_name string, distance int, score double"
+_BEST = "row_no bigint, entry_id bigint, hive_field string, score int"
+_SEEN = "is_line boolean, id bigint, table_name string, name string, at timestamp_ntz"
+_PAIRS = "line_id bigint, entry_id bigint, col_name string, hive_field string, score double"
 
 
 def start_fuzzy_join(
     lines: DataFrame, worklist: DataFrame, output_dir: str, *, threshold: float = 70, every: str | None = None
 ) -> StreamJob:
     """Append each arriving extract line's matches in the worklist, as it is at the start, to ``matches``."""
-    schema = "line_id bigint, row_no bigint, col_name string, column_name string, distance int, score double, batch bigint"
-    matches = AppendTable(lines.sparkSession, f"{output_dir}/matches", schema)
-
+    matches = batch_table(lines.sparkSession, f"{output_dir}/matches", _MATCHES)
     (rows,) = index_keys(worklist.select("row_no", F.col("column_name").alias("key")))
 
     def join(batch: DataFrame) -> DataFrame:
@@ -42,8 +45,7 @@ def start_best_match(
     entries: DataFrame, worklist: DataFrame, output_dir: str, *, scorer: str = TOKEN_SORT, every: str | None = None
 ) -> StreamJob:
     """Keep each worklist row's best catalog entry so far in the table ``best``; ties go to the lowest entry id."""
-    schema = "row_no bigint, entry_id bigint, hive_field string, score int"
-    best = MergeTable(entries.sparkSession, f"{output_dir}/best", schema)
+    best = MergeTable(entries.sparkSession, f"{output_dir}/best", _BEST)
     rows = worklist.select("row_no", F.col("column_name").alias("key"))
 
     def keep_better(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def start_best_match(
         offers = balanced_join(rows, winners, ["key"]).drop("key", "place")
         best.merge(batch_id, offers.withColumnsRenamed({"precedence": "entry_id", "target": "hive_field"}), keep_better)
 
-    return start(entries.select("entry_id", "hive_field").writeStream.foreachBatch(process), output_dir, every, best.read)
+    writer = entries.select("entry_id", "hive_field").writeStream.foreachBatch(process)
+    return start(writer, output_dir, every, best.read)
 
 
 def start_term_alerts(
@@ -92,10 +95,8 @@ def start_two_feed_match(
     for good, and compare all lines of a busy table with all its entries in one task. Instead the feeds are
     kept in the table ``seen``, and each batch is matched against it by the blocked similarity join.
     """
-    spark = lines.sparkSession
-    seen_schema = "is_line boolean, id bigint, table_name string, name string, at timestamp_ntz, batch bigint"
-    pair_schema = "line_id bigint, entry_id bigint, col_name string, hive_field string, score double, batch bigint"
-    seen, pairs = AppendTable(spark, f"{output_dir}/seen", seen_schema), AppendTable(spark, f"{output_dir}/pairs", pair_schema)
+    seen = batch_table(lines.sparkSession, f"{output_dir}/seen", _SEEN)
+    pairs = batch_table(lines.sparkSession, f"{output_dir}/pairs", _PAIRS)
     both = lines.select(F.lit(True), "line_id", folded_or_null("table_name"), "col_name", "extracted_at").union(
         entries.select(F.lit(False), "entry_id", folded_or_null("hive_table"), "hive_field", "updated_at")
     )

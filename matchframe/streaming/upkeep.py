@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from matchframe.functions.names import sorted_words
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.shape import first_per_group
-from matchframe.runtime import checkpoint, concurrently, spread, store
+from matchframe.runtime import checkpoint, side_by_side, spread, store
 from matchframe.sources.mapping_layouts import AREA_COLUMN, MAPPING_COLUMNS, MAPPING_LAYOUTS
-from matchframe.sources.output_tables import AppendTable, MergeTable
+from matchframe.sources.output_tables import MergeTable
 from matchframe.sources.workbooks import OK, conformed_rows, decode_sheets, rejected_workbooks
-from matchframe.streaming.feeds import StreamJob, start
+from matchframe.streaming.feeds import StreamJob, batch_table, start
 
 
 def _newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -35,23 +35,25 @@ def start_current_schema(
     needed = [*table, "col_name", "extracted_at"]
     kept = lines.select(*table, "col_name", "col_position", "data_type", "extracted_at", "line_id")
     columns = MergeTable(spark, f"{output_dir}/columns", kept.schema.toDDL(), table, buckets)
-    quarantine = AppendTable(spark, f"{output_dir}/quarantine", f"{lines.schema.toDDL()}, batch bigint")
+    quarantine = batch_table(spark, f"{output_dir}/quarantine", lines.schema.toDDL())
 
     def current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return first_per_group(_newest(stored.unionByName(arrived), table, ["extracted_at"]), needed, ["line_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         incomplete = batch.where(F.greatest(*(F.col(name).isNull() for name in needed)))
-        steps = (
+        side_by_side(
+            spark,
             lambda: quarantine.append(batch_id, lambda: incomplete),
             lambda: columns.merge(batch_id, batch.dropna(subset=needed).select(*kept.columns), current),
         )
-        concurrently(spark, lambda step: step(), steps)
 
     return start(lines.writeStream.foreachBatch(process), output_dir, every, lambda: columns.read().drop("line_id"))
 
 
-def start_daily_match_rate(lines: DataFrame, catalog: DataFrame, output_dir: str, *, every: str | None = None) -> StreamJob:
+def start_daily_match_rate(
+    lines: DataFrame, catalog: DataFrame, output_dir: str, *, every: str | None = None
+) -> StreamJob:
     """Keep in ``days``, per extract day, how many lines came, came over a day late, and have a catalog twin.
 
     A twin is a field with the same words in any order, by the catalog as it is when the job starts.
@@ -88,8 +90,8 @@ def start_workbook_intake(
     texts = ", ".join(f"{name} string" for name in (AREA_COLUMN, *MAPPING_COLUMNS))
     schema = f"file_path string, sheet_row int, workbook_id bigint, modified_at timestamp_ntz, {texts}"
     mapping = MergeTable(spark, f"{output_dir}/mapping", schema, ("file_path",), buckets)
-    rejections = "workbook_id bigint, file_path string, status string, reason string, batch bigint"
-    quarantine = AppendTable(spark, f"{output_dir}/quarantine", rejections)
+    rejections = "workbook_id bigint, file_path string, status string, reason string"
+    quarantine = batch_table(spark, f"{output_dir}/quarantine", rejections)
 
     def current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return _newest(stored.unionByName(arrived), ["file_path"], ["modified_at", "workbook_id"]).distinct()
@@ -98,11 +100,11 @@ def start_workbook_intake(
         sheets = checkpoint(decode_sheets(spread(batch), MAPPING_LAYOUTS))
         rows = conformed_rows(sheets, MAPPING_LAYOUTS, AREA_COLUMN, MAPPING_COLUMNS, keep=upload)
         tops = sheets.where((F.col("status") == OK) & (F.col("sheet_row") == 1)).select(*upload)
-        steps = (
+        side_by_side(
+            spark,
             lambda: quarantine.append(batch_id, lambda: rejected_workbooks(sheets, ["workbook_id", "file_path"])),
             lambda: mapping.merge(batch_id, rows.unionByName(tops, allowMissingColumns=True), current),
         )
-        concurrently(spark, lambda step: step(), steps)
 
     def read() -> DataFrame:
         return mapping.read().where(F.col("sheet_row") > 1).drop("modified_at")

@@ -11,7 +11,8 @@ from tests.support import ODD_NAMES, assert_rows, part_files, table_rows, write_
 
 
 def deliver(folder, *contents):
-    return write_tables(folder, csv_files=[(n, f"in/list {n}.csv", datetime(2024, 1, 1), c) for n, c in enumerate(contents)])
+    files = [(n, f"in/list {n}.csv", datetime(2024, 1, 1), content) for n, content in enumerate(contents)]
+    return write_tables(folder, csv_files=files)
 
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
@@ -29,6 +30,13 @@ def test_types_are_inferred_unless_text_is_asked_for(spark, tmp_path):
     assert_rows(read_csv(spark, path, infer_types=False), [("007", "1.50")])
 
 
+def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes('\ufeffColumn Name,Notes\r\n"a ""b""",c\r\n'.encode())
+    rows = read_csv(spark, str(tmp_path / "export.csv"))
+    assert rows.columns == ["Column Name", "Notes"]
+    assert_rows(rows, [('a "b"', "c")])
+
+
 def test_a_snapshot_replaces_only_its_own_date(spark, tmp_path):
     path, first, second = str(tmp_path / "my map.csv"), date(2022, 1, 13), date(2022, 12, 1)
     for day, value in [(first, "old"), (second, "kept"), (first, "new")]:
@@ -39,9 +47,10 @@ def test_a_snapshot_replaces_only_its_own_date(spark, tmp_path):
 
 def test_records_are_split_as_pythons_reader_splits_them(spark, sample_root):
     rng, contents = random.Random(1), [row["content"] for row in table_rows(sample_root / "sf0.01", "csv_files")]
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "$", "𠮷"]
     for _ in range(60):
         text = io.StringIO()
-        fields = ("".join(rng.choices(["a", " ", ",", '"', "\n", "\r\n", "\\", "$", "𠮷"], k=rng.randrange(4))) for _ in range(99))
+        fields = ("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(99))
         writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]))
         writer.writerows([next(fields) for _ in range(rng.randrange(4))] for _ in range(6))
         contents.append(text.getvalue())

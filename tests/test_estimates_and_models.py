@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.operators.approximate import estimate_join_sizes
 from matchframe.operators.best_match import best_targets
+from matchframe.operators.join_size import estimate_join_sizes
 from matchframe.operators.similarity_join import similar_keys
 from matchframe.plans import crosswalk, learned, metastore_health, table_pairs
 from tests import brute_force
@@ -48,13 +48,15 @@ def test_join_sizes_are_estimated_from_a_growing_sample(spark, data):
 
 def test_name_profiles_stay_within_their_error(spark, tmp_path):
     names = {"large": [f"{'C' * (n % 40)}{n % 20_000}" for n in range(30_000)], "": ["id", "ID", "𠮷_nm"]}
-    lines = [(number, line, db, "t", name, "int") for number, db in enumerate(names) for line, name in enumerate(names[db], 1)]
-    profiles = metastore_health.approx_name_profile(spark, write_tables(tmp_path, described_rows=lines + lines[:9])).collect()
+    lines = [(len(db), line, db, "t", name, "int") for db in names for line, name in enumerate(names[db], 1)]
+    data = write_tables(tmp_path, described_rows=lines + lines[:9])
+    profiles = metastore_health.approx_name_profile(spark, data).collect()
     assert len(profiles) == 2
     for db, columns, distinct, *quantiles in profiles:
         lengths = pd.Series(map(len, names[db]))
         assert columns == len(lengths) and distinct == pytest.approx(len(set(map(str.lower, names[db]))), rel=0.03)
-        assert all((lengths < v).mean() <= q + 0.01 and (lengths <= v).mean() >= q - 0.01 for q, v in zip((0.5, 0.95), quantiles))
+        for share, length in zip((0.5, 0.95), quantiles):
+            assert (lengths < length).mean() - 0.01 <= share <= (lengths <= length).mean() + 0.01
 
 
 def test_the_classifier_separates_later_verdicts_without_seeing_them(spark, data, tmp_path):
@@ -89,38 +91,55 @@ def test_the_right_candidate_usually_comes_first(spark, data):
 
 def test_domains_are_predicted_for_everything_not_trained_on(spark, data, tmp_path):
     entries = table_rows(data, "data_catalog")
-    labels = {row["entry_id"]: row["domain_name"] for row in entries if not row["domain_name"] or (row["updated_at"] or CUT) >= CUT}
+    untaught = (row for row in entries if not row["domain_name"] or (row["updated_at"] or CUT) >= CUT)
+    labels = {row["entry_id"]: row["domain_name"] for row in untaught}
     predicted = learned.learned_domain_labels(spark, data, output_dir=str(tmp_path)).collect()
     assert sorted(entry for entry, domain in predicted if domain) == sorted(labels)
     hits = [domain == labels[entry] for entry, domain in predicted if labels[entry]]
-    assert reported_quality(tmp_path)["accuracy"] == pytest.approx(sum(hits) / len(hits)) and sum(hits) >= 0.45 * len(hits)
+    assert reported_quality(tmp_path)["accuracy"] == pytest.approx(sum(hits) / len(hits))
+    assert sum(hits) >= 0.45 * len(hits)
     unlabelled = write_tables(tmp_path, data_catalog=[(1,), (1,)])
     assert_rows(learned.learned_domain_labels(spark, unlabelled), [(1, None)])
 
 
 def test_meaning_search_sees_through_synonyms_and_typos(spark, tmp_path):
-    comments = {"CUST_NM": "Customer name", "CUST_AGE": "Customer age", "ORDR_ID": "Order identifier", "LOT_ID": "Lot identifier"}
-    fields = {"client_city": "Customer city", "client_tier": "Customer tier", "shop_key": "Shop identifier", "cast_idx": None}
-    fields |= {"item_key": "Item identifier", "clientKey": None, None: "Nothing"}
+    comments = [
+        ("CUST_NM", "Customer name"),
+        ("CUST_AGE", "Customer age"),
+        ("ORDR_ID", "Order identifier"),
+        ("LOT_ID", "Lot identifier"),
+    ]
+    descriptions = [
+        ("client_city", "Customer city"),
+        ("client_tier", "Customer tier"),
+        ("shop_key", "Shop identifier"),
+        ("item_key", "Item identifier"),
+        ("clientKey", None),
+        ("cast_idx", None),
+        (None, "Nothing"),
+    ]
     data = write_tables(
         tmp_path,
-        schema_extract=[{"line_id": n, "col_name": name, "col_comment": comments[name]} for n, name in enumerate(comments)],
-        data_catalog=[{"entry_id": n, "hive_field": name, "description": fields[name]} for n, name in enumerate(fields)],
+        schema_extract=[{"col_name": name, "col_comment": text} for name, text in comments],
+        data_catalog=[{"hive_field": name, "description": text} for name, text in descriptions],
         unmatched_columns=[(1, "t", "CUST_ID"), (2, "t", "Custt Id"), (3, "t", None), (4, "t", "###")],
     )
-    best = learned.learned_meaning_search(spark, data).where("place = 1").select("row_no", "hive_field", "shared_meanings", "score")
-    assert_rows(best, [(row, "clientKey", "customer identifier", 1.0) for row in (1, 2)])
+    best = learned.learned_meaning_search(spark, data).where("place = 1")
+    expected = [(row, "clientKey", "customer identifier", 1.0) for row in (1, 2)]
+    assert_rows(best.select("row_no", "hive_field", "shared_meanings", "score"), expected)
 
 
 def test_joint_matching_recovers_the_mappings_that_people_made(spark, data):
     def places(table, *names):
         return [tuple(brute_force.fold(row[name]) for name in names) for row in table_rows(data, table)]
 
-    legacy, platform = set(places("schema_extract", "table_name", "col_name")), set(places("data_catalog", "hive_table", "hive_field"))
+    legacy = set(places("schema_extract", "table_name", "col_name"))
+    platform = set(places("data_catalog", "hive_table", "hive_field"))
     mapped = places("mapping_history", "edw_table_name", "edw_column_name", "eap_table_name", "eap_column_name")
     known = {row for row in mapped if row[:2] in legacy and row[2:] in platform}
     matches = table_pairs.joint_table_column_matching(spark, data).collect()
-    assert max(Counter(row[:2] for row in matches).values()) == 1 and all(0 <= min(row[4:]) <= max(row[4:]) <= 1 for row in matches)
+    assert max(Counter(row[:2] for row in matches).values()) == 1
+    assert all(0 <= min(row[4:]) <= max(row[4:]) <= 1 for row in matches)
     judged = {row[:2] for row in known}
     found = {place for row in matches if (place := tuple(map(brute_force.fold, row[:4])))[:2] in judged}
     assert len(found & known) >= 0.93 * len(found) and len(found & known) >= 0.85 * len(judged)

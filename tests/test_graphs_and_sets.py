@@ -15,10 +15,9 @@ from tests.support import assert_rows
 def test_components_of_a_chain_a_star_and_strays(spark, any_limits):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(40)] + [("hub", f"spoke{n}") for n in range(20)]
     edges += [("self", "self"), ("", "𠮷"), ("𠮷", "")]
-    groups = {}
-    for node, component in connected_components(literal_rows(spark, [*edges, (None, "hub")], "a string, b string")).collect():
-        groups.setdefault(component, []).append(node)
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, set(map(frozenset, brute_force.components(edges).values()))))
+    labelled = connected_components(literal_rows(spark, [*edges, (None, "hub")], "a string, b string")).collect()
+    found = [(node, {other for other, label in labelled if label == component}) for node, component in labelled]
+    assert sorted(found) == sorted(brute_force.components(edges).items())
 
 
 def test_empty_graphs(spark):
@@ -44,8 +43,12 @@ def test_reachable_nodes_get_their_fewest_hops(spark, links):
             expected += [(source, node, hops) for node in frontier]
             seen, hops = seen | frontier, hops + 1
             frontier = {b for a, b in links if a in frontier} - seen
-    first_hops = literal_rows(spark, [(source, n) for source in starts for n in starts[source]], "source string, node int")
-    assert_rows(reachable(first_hops, literal_rows(spark, links, "node int, next_node int")), expected)
+    first_hops = [(source, node) for source in starts for node in starts[source]]
+    found = reachable(
+        literal_rows(spark, first_hops, "source string, node int"),
+        literal_rows(spark, links, "node int, next_node int"),
+    )
+    assert_rows(found, expected)
 
 
 def test_greedy_matching_equals_the_sequential_walk(spark, any_limits):
@@ -56,7 +59,8 @@ def test_greedy_matching_equals_the_sequential_walk(spark, any_limits):
     for left, right, score in sorted(pairs, key=lambda pair: (-pair[2], pair)):
         if all(left != a and right != b for a, b, _ in expected):
             expected.append((left, right, score))
-    assert_rows(greedy_matching(literal_rows(spark, pairs, "left_key string, right_key string, score double")), expected)
+    found = greedy_matching(literal_rows(spark, pairs, "left_key string, right_key string, score double"))
+    assert_rows(found, expected)
 
 
 def test_optimal_matching_reaches_the_highest_total(spark, any_limits):
@@ -68,16 +72,17 @@ def test_optimal_matching_reaches_the_highest_total(spark, any_limits):
     }
 
     @cache
-    def highest(scope, left=0, used=""):
+    def highest(scope, left=0, used=frozenset()):
         if left == 7:
             return 0
         free = [right for right in "0123456" if right not in used and (scope, str(left), right) in scores]
-        taken = [scores[scope, str(left), right] + highest(scope, left + 1, "".join(sorted(used + right))) for right in free]
+        taken = [scores[scope, str(left), right] + highest(scope, left + 1, used | {right}) for right in free]
         return max([highest(scope, left + 1, used), *taken])
 
-    pairs = literal_rows(spark, [(*pair, s) for pair, s in scores.items()], "g int, left_key string, right_key string, score int")
-    chosen = optimal_matching(pairs, ["g"]).collect()
-    assert len({(row.g, row.left_key) for row in chosen}) == len({(row.g, row.right_key) for row in chosen}) == len(chosen)
+    pairs = [(*pair, score) for pair, score in scores.items()]
+    frame = literal_rows(spark, pairs, "g int, left_key string, right_key string, score int")
+    chosen = optimal_matching(frame, ["g"]).collect()
+    assert all(len({(row.g, row[key]) for row in chosen}) == len(chosen) for key in ("left_key", "right_key"))
     assert [sum(scores[row[:3]] for row in chosen if row.g == g) for g in range(60)] == [highest(g) for g in range(60)]
 
 
@@ -85,11 +90,12 @@ def random_sets(seed):
     """Sets that mostly share one member, with copies, one-member sets and members of their own."""
     rng = random.Random(seed)
     sets = [{"load_ts", *map(str, rng.sample(range(12), rng.randrange(9)))} for _ in range(30)]
-    return dict(enumerate(sets + sets[:4] * 2 + [{"0", "load_ts", f"own{seed}{n}"} for n in range(5)] + [{f"only{seed}"}]))
+    nearly_equal = [{"0", "load_ts", f"own{seed}{n}"} for n in range(5)]
+    return dict(enumerate(sets + sets[:4] * 2 + nearly_equal + [{f"only{seed}"}]))
 
 
 def members(spark, sets):
-    return literal_rows(spark, [(number, member) for number in sets for member in sets[number]], "id int, member string")
+    return literal_rows(spark, [(n, member) for n in sets for member in sets[n]], "id int, member string")
 
 
 def overlap(a, b):
@@ -107,4 +113,5 @@ def test_best_overlap_counts_common_members_like_any_other(spark, any_limits):
     left, right = random_sets(2), random_sets(3)
     best = [(a, max(right, key=lambda b: overlap(left[a], right[b]))) for a in left]
     expected = [(a, b, len(left[a] & right[b]), overlap(left[a], right[b])) for a, b in best]
-    assert_rows(best_overlap(members(spark, left), members(spark, right), 0.25), [row for row in expected if row[3] >= 0.25])
+    found = best_overlap(members(spark, left), members(spark, right), 0.25)
+    assert_rows(found, [row for row in expected if row[3] >= 0.25])

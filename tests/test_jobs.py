@@ -1,9 +1,11 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from matchframe import SCORERS
 from matchframe.__main__ import main
 from matchframe.jobs import backfill, stored_crosswalk
 from matchframe.jobs.catalog_search import run_catalog_search
@@ -29,7 +31,8 @@ LEFT, RIGHT = ([name or None for name in column_names(seed, 30)] for seed in (1,
 
 @pytest.fixture
 def files(tmp_path):
-    left = write_csv_file(tmp_path / "my extract.csv", ["no", "col_name"], [(f"{n:03}", name) for n, name in enumerate(LEFT)])
+    lines = [(f"{n:03}", name) for n, name in enumerate(LEFT)]
+    left = write_csv_file(tmp_path / "my extract.csv", ["no", "col_name"], lines)
     return left, write_csv_file(tmp_path / "list.csv", ["Column Name", "Notes"], [(name, "x") for name in RIGHT])
 
 
@@ -64,7 +67,9 @@ def test_the_fuzzy_join_job_writes_one_ranked_file_and_a_rerun_replaces_it(spark
     assert len(part_files(tmp_path / "joined")) > 1
 
 
-def test_mistakes_in_the_parameters_are_named(spark, join_params):
+def test_mistakes_in_the_parameters_are_named(spark, join_params, tmp_path):
+    with pytest.raises(ValueError, match="would replace the input"):
+        run_fuzzy_join(spark, {**join_params, "joinedFilePath": f"file:{tmp_path}/"})
     with pytest.raises(ValueError, match="list.csv has no column 'column name'"):
         run_fuzzy_join(spark, {**join_params, "rightFileMatchCol": "column name"})
     with pytest.raises(ValueError, match="'matchedFilePath' is missing"):
@@ -144,7 +149,8 @@ def test_saved_searches_each_follow_their_own_lists_and_scorer(spark, tmp_path,
     for (request, _, _, wanted, scorer), covered in searched.items():
         for line, name in lines[1:3]:
             best = brute_force.ranked(name, wanted or [], scorer)[:5]
-            expected += [(request, n, line, name, *((best[0][1], json.dumps(best)) if best else (None, None))) for n in covered]
+            outcome = (best[0][1], json.dumps(best)) if best else (None, None)
+            expected += [(request, n, line, name, *outcome) for n in covered]
     assert_rows(searches.saved_searches_job(spark, data, output_dir=f"{data}/out"), expected)
     scores = [int(row["maxScore"]) for row in csv_records(f"{data}/out/request_id=1")]
     assert len(scores) == 6 and scores == sorted(scores, reverse=True)
@@ -158,7 +164,7 @@ def test_scorer_agreement_counts_the_majority(spark, tmp_path):
         unmatched_columns=[(n, "t", name) for n, name in enumerate(names)],
         data_catalog=[(n, "d", "t", field) for n, field in enumerate(fields)] * 2,
     )
-    picks = [[brute_force.best(name, fields, s)[0] for s in ("ratio", "partial", "token-sort", "token-set")] for name in names]
+    picks = [[brute_force.best(name, fields, scorer)[0] for scorer in SCORERS] for name in names]
     expected = [(n, *four, None if four[0] is None else max(map(four.count, four))) for n, four in enumerate(picks)]
     assert_rows(worklist.scorer_agreement(spark, data), expected)
 
@@ -166,17 +172,18 @@ def test_scorer_agreement_counts_the_majority(spark, tmp_path):
 def test_a_backfill_redoes_only_the_unfinished_month(spark, tmp_path, monkeypatch):
     moments = [datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 2, 1), datetime(2025, 1, 1)]
     lines = [{"line_id": n, "col_name": name, "landed_at": moments[n % 3]} for n, name in enumerate(LEFT)]
-    data = write_tables(tmp_path, schema_extract=lines, unmatched_columns=[(n, "t", name) for n, name in enumerate(RIGHT)])
-    write_marker, matched = output_tables.write_marker, []
+    listed = [(n, "t", name) for n, name in enumerate(RIGHT)]
+    data = write_tables(tmp_path, schema_extract=lines, unmatched_columns=listed)
+    write_marker = output_tables.write_marker
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(output_tables, "write_marker", lambda *at: 1 / 0 if at[2] == "2024-02" else write_marker(*at))
         worklist.resumable_match_backfill(spark, data, output_dir=f"{data}/out")
 
-    best_match = backfill.best_match
-    monkeypatch.setattr(backfill, "best_match", lambda *given, **named: matched.append(1) or best_match(*given, **named))
-    expected = [(n, f"{moments[n % 3]:%Y-%m}", name, *brute_force.best(name, RIGHT)[::-1]) for n, name in enumerate(LEFT)]
+    monkeypatch.setattr(backfill, "best_match", Mock(wraps=backfill.best_match))
+    months = ["2024-01", "2024-02", "2025-01"]
+    expected = [(n, months[n % 3], name, *brute_force.best(name, RIGHT)[::-1]) for n, name in enumerate(LEFT)]
     assert_rows(worklist.resumable_match_backfill(spark, data, output_dir=f"{data}/out"), expected)
-    assert len(matched) == 1
+    backfill.best_match.assert_called_once()
 
 
 def test_loads_of_the_crosswalk_can_be_stopped_and_repeated(spark, sample_root, tmp_path, monkeypatch):
@@ -195,7 +202,8 @@ def snapshot_row(day, column, target):
 
 
 def test_a_stopped_merge_leaves_the_last_master_readable(spark, tmp_path, monkeypatch):
-    rows = [snapshot_row(1, "a", "x"), snapshot_row(1, "b", "y"), snapshot_row(2, "A ", " "), snapshot_row(2, "c", None)]
+    rows = [snapshot_row(1, "a", "x"), snapshot_row(1, "b", "y")]
+    rows += [snapshot_row(2, "A ", " "), snapshot_row(2, "c", None)]
     data = write_tables(tmp_path, mapping_history=rows)
     history, master = read_table(spark, data, "mapping_history"), MappingMaster(spark, f"{data}/master")
     master.merge_history(history.where("snapshot_date = '2024-01-01'"))

@@ -127,13 +127,17 @@ def test_a_tile_keeps_exactly_the_winners(names, scorer, k, floor):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(any_text | st.text(max_size=50), min_size=1, max_size=6), st.sampled_from([0, 0.125, 0.25, 1]), st.booleans())
+@given(
+    st.lists(any_text | st.text(max_size=50), min_size=1, max_size=6),
+    st.sampled_from([0, 0.125, 0.25, 1]),
+    st.booleans(),
+)
 def test_a_tile_keeps_exactly_the_close_pairs(strings, share, substitutions):
     def distance(a, b):
         return brute_force.levenshtein(a, b) if substitutions else len(a + b) - 2 * brute_force.lcs(a, b)
 
     texts, comparison, every = Texts.of(pa.array(strings)), WithinEdits(share, substitutions), np.arange(len(strings))
-    (screened,) = comparison.screen(texts, every, every)
-    found = [(strings[i], strings[j], output) for i, j, output in zip(*comparison.measure(texts, *screened))]
+    kept = [pair for part in comparison.screen(texts, every, every) for pair in zip(*comparison.measure(texts, *part))]
+    found = [(strings[i], strings[j], output) for i, j, output in sorted(kept)]
     output = distance if substitutions else lambda a, b: round(brute_force.plain_ratio(a, b))
     assert found == [(a, b, output(a, b)) for a in strings for b in strings if distance(a, b) <= share * len(a + b)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe import all_pairs, fuzzy_join
-from matchframe.operators import blocking
+from matchframe.operators import close_pairs
 from matchframe.operators.similarity_join import (
     distinct_keys,
     fuzzy_self_join,
@@ -60,7 +60,8 @@ def test_no_pair_is_lost_at_any_threshold(spark, tiny_limits, threshold):
     left = {*column_names(1, 40), *crowd(1), "aaaaabbbbbbb"}
     right = {*column_names(2, 40), *crowd(2), "aaaaabccccccc"}
     found = similar_keys(keys(spark, left), keys(spark, right), threshold)
-    expected = [(a, b, brute_force.edit_score(a, b)) for a in left for b in right if brute_force.reaches(a, b, threshold)]
+    pairs = [(a, b) for a in left for b in right if brute_force.reaches(a, b, threshold)]
+    expected = [(a, b, brute_force.edit_score(a, b)) for a, b in pairs]
     assert_rows(found.select("left_key", "right_key", "score"), expected)
 
 
@@ -74,14 +75,14 @@ def test_self_join_lists_each_pair_once_within_its_scope(spark, any_limits):
 
 
 def test_a_long_shared_prefix_does_not_make_the_join_quadratic(spark, monkeypatch):
-    comparisons, compare_in_tiles = [], blocking.compare_in_tiles
+    comparisons, compare_in_tiles = [], close_pairs.compare_in_tiles
 
     def counting(members, *arguments):
         sizes = members.groupBy("_block").agg((F.count("_left") * F.count("_right")).alias("pairs"))
         comparisons.append(sizes.agg(F.sum("pairs")).first()[0])
         return compare_in_tiles(members, *arguments)
 
-    monkeypatch.setattr(blocking, "compare_in_tiles", counting)
+    monkeypatch.setattr(close_pairs, "compare_in_tiles", counting)
     customers = spark.range(50_000).withColumn("name", F.format_string("Customer#%09d", "id"))
     assert fuzzy_self_join(customers, "id", "name", 94).count() == 50_000 * (4 * 9 + 4) // 2
     assert comparisons[0] < 50_000**2 / 20

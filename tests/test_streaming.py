@@ -77,9 +77,11 @@ def test_the_current_schema_follows_extract_time_not_arrival(spark, tmp_path):
         [line(7, "t", "a", 3), line(8, "t", "b", None)],
         [line(5, "t", "a", 3), line(9, "t", "A", 3), line(10, "t", "stale", 1)],
     ]
-    result = run_in_deliveries(spark, tmp_path, as_deliveries(tmp_path, "schema_extract", batches), upkeep.start_current_schema)
-    assert_rows(result.select("table_name", "col_name", "col_position"), [("t", "a", 5), ("t", "A", 9), ("quiet", "x", 3)])
-    assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("line_id"), [(4,), (8,)])
+    deliveries = as_deliveries(tmp_path, "schema_extract", batches)
+    result = run_in_deliveries(spark, tmp_path, deliveries, upkeep.start_current_schema)
+    expected = [("t", "a", 5), ("t", "A", 9), ("quiet", "x", 3)]
+    assert_rows(result.select("table_name", "col_name", "col_position"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_id"), [(4,), (8,)])
 
 
 def test_only_a_newer_good_upload_replaces_a_files_rows(spark, tmp_path):
@@ -95,4 +97,4 @@ def test_only_a_newer_good_upload_replaces_a_files_rows(spark, tmp_path):
     result = run_in_deliveries(spark, tmp_path, deliveries, upkeep.start_workbook_intake)
     expected = [("a", 2, 4, "SIQP", "new"), ("a", 3, 4, "SIQP", "new"), ("b", 2, 3, "SIQP", "kept")]
     assert_rows(result.select("file_path", "sheet_row", "workbook_id", "Area", "Domain"), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("workbook_id", "status"), [(5, "unreadable")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("workbook_id", "status"), [(5, "unreadable")])

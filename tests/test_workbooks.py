@@ -13,7 +13,7 @@ from tests.workbook_builder import mapping_workbook, raw_workbook, text_workbook
 
 
 def upload(folder, *workbooks, **tables):
-    rows = [(n, f"team/{n}.xlsx", layout, datetime(2024, 1, 1), content) for n, (layout, content) in enumerate(workbooks)]
+    rows = [(n, f"team/{n}.xlsx", layout, datetime(2024, 1, 1), book) for n, (layout, book) in enumerate(workbooks)]
     return write_tables(folder, mapping_workbooks=rows, **tables)
 
 
@@ -34,7 +34,9 @@ def test_every_kind_of_cell_becomes_text():
     }
     strings = "<si><r><t>Ver</t></r><r><t>ified</t></r><rPh><t>hint</t></rPh></si><si><t> a_x000D_\nb</t></si>"
     styles = """
-        <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode='[Red]0" days"'/></numFmts>
+        <numFmts>
+            <numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode='[Red]0" days"'/>
+        </numFmts>
         <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
     rows = f'<row>{"".join(cells)}</row><row r="5"/><row r="9"><c r="AB9"><v>1</v></c></row>'
     first_row = {number: text for number, text in enumerate(cells.values(), 1) if text}
@@ -74,9 +76,10 @@ def test_validation_cell_scan_and_header_repair(spark, tmp_path):
         (1, raw_workbook("Mapping", "<row><c><v>1</v></c></row><row>")),
         (1, mapping_workbook(2, [])),
     )
-    expected = [(0, "ok", [], 9000), (1, "missing_headers", ["Comments", "EAP Table "], 1), (5, "missing_sheet", None, None)]
+    expected = [(0, "ok", [], 9000), (1, "missing_headers", ["Comments", "EAP Table "], 1)]
+    expected += [(n, "unreadable", None, None) for n in (2, 3, 4)] + [(5, "missing_sheet", None, None)]
     checked = uploads.workbook_validation(spark, data, output_dir=f"{data}/report")
-    assert_rows(checked, expected + [(n, "unreadable", None, None) for n in (2, 3, 4)])
+    assert_rows(checked, expected)
     assert sorted(row["file_path"] for row in csv_records(f"{data}/report")) == [f"team/{n}.xlsx" for n in range(1, 6)]
 
     cells = [(0, row, "H", "Domain", "Sales") for row in range(2, 18_002, 2)] + [(1, 2, "A", None, "c")]
@@ -110,7 +113,7 @@ def test_reconciliation_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
         return {"EDWTableName": " T", "EDWColumnName": column, "EAPColumnName": target}
 
     rows = [row("CUST_ID "), row("cust_id", "  "), row("DONE"), row("done", "x"), row("ZZZ"), row(" ")]
-    catalog = [(3, "d", "later", "CUST_ID"), (2, "d", "", "cust_id"), (2, "d", "", "cust_id"), (1, "d", "t", "cust_ids")]
+    catalog = [(3, "d", "later", "CUST_ID"), (2, "d", "", "cust_id"), (1, "d", "t", "cust_ids")] * 2
     data = upload(tmp_path, (1, mapping_workbook(1, rows)), data_catalog=catalog)
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(consolidation, "propose_targets", lambda *arguments: 1 / 0)

@@ -8,12 +8,13 @@ from matchframe.sources.mapping_layouts import MAPPING_LAYOUTS
 from matchframe.sources.xlsx import column_letters, columns_in
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _links(*targets):
-    entries = "".join(f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    entries = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    return f"<Relationships {PACKAGE}>{''.join(entries)}</Relationships>"
 
 
 def raw_workbook(sheet, rows_xml, strings_xml="", styles_xml="", settings_xml=""):
@@ -23,7 +24,10 @@ def raw_workbook(sheet, rows_xml, strings_xml="", styles_xml="", settings_xml=""
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{settings_xml}{sheets}</workbook>',
         "xl/_rels/workbook.xml.rels": _links(
-            ("worksheet", "/xl/data.xml"), ("worksheet", "notes.xml"), ("sharedStrings", "sst.xml"), ("styles", "styles.xml")
+            ("worksheet", "/xl/data.xml"),
+            ("worksheet", "notes.xml"),
+            ("sharedStrings", "sst.xml"),
+            ("styles", "styles.xml"),
         ),
         "xl/data.xml": f"<worksheet {MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
         "xl/notes.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
@@ -41,9 +45,11 @@ def text_workbook(sheet, rows):
     """A workbook of rows that map column letters to texts."""
 
     def cells(number, row):
-        return "".join(f'<c r="{at}{number}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for at, text in row.items())
+        for letters, text in row.items():
+            yield f'<c r="{letters}{number}" t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
-    return raw_workbook(sheet, "".join(f'<row r="{n}">{cells(n, row)}</row>' for n, row in enumerate(rows, 1)))
+    elements = (f'<row r="{number}">{"".join(cells(number, row))}</row>' for number, row in enumerate(rows, 1))
+    return raw_workbook(sheet, "".join(elements))
 
 
 def mapping_workbook(layout_number, records, **edited_headers):
