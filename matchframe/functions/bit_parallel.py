@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 # The narrowest word that holds a text of each length. Longer texts use Python's unbounded integers.
 _WORD_BITS = (16, 32, 64)
 _WORD_TYPES = (np.uint16, np.uint32, np.uint64, object)
+WIDEST_WORD = _WORD_BITS[-1]
 # Pairs advanced together: few enough to stay in the processor's cache.
 PAIRS_PER_STEP = 1 << 16
 
@@ -55,16 +56,17 @@ class Texts:
         return Texts(self.symbols[::-1].copy(), starts, self.lengths, self.alphabet)
 
     @cached_property
-    def letter_counts(self) -> np.ndarray:
-        """How many characters each string has in each of 32 classes."""
-        owners, positions = ranges(self.lengths)
-        classes = owners << 5 | self.symbols[self.starts[owners] + positions] & 31
-        return np.bincount(classes, minlength=32 * len(self)).reshape(-1, 32).astype(np.int32)
+    def ranks(self) -> np.ndarray:
+        """Numbers that order and tie as the strings do."""
+        return np.asarray(pc.rank(self.strings, tiebreaker="dense"))
 
     @cached_property
     def letters(self) -> np.ndarray:
-        """A 64-bit sketch of each string: for each class of characters, whether it has one, and whether two."""
-        return np.packbits(np.hstack([self.letter_counts > 0, self.letter_counts > 1])).view(np.uint64)
+        """A 64-bit sketch of each string: for 32 classes of characters, whether it has one, and whether two."""
+        owners, positions = ranges(self.lengths)
+        classes = owners << 5 | self.symbols[self.starts[owners] + positions] & 31
+        counts = np.bincount(classes, minlength=32 * len(self)).reshape(-1, 32)
+        return np.packbits(np.hstack([counts > 0, counts > 1])).view(np.uint64)
 
 
 def offsets(counts: np.ndarray) -> np.ndarray:
@@ -125,7 +127,7 @@ def lcs_matrix(rows: Texts, columns: Texts) -> np.ndarray:
     parts, order = [], []
     for word, chosen in _by_word_type(columns.lengths):
         patterns = columns.take(chosen)
-        if word is object and rows.lengths.min() <= _WORD_BITS[-1]:
+        if word is object and rows.lengths.min() <= WIDEST_WORD:
             common = lcs_matrix(patterns, rows).T
         else:
             masks = _position_masks(patterns, word).T.copy()

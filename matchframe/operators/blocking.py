@@ -76,8 +76,7 @@ class Blocker:
         uncut = {"_rest": "_text", "_own": "length(_text)", "_copies": "1D"}
         probe_rows = self._probe_by_length(with_expressions(probe_rows, **uncut))
         index_rows = self._file_by_length(with_expressions(index_rows, **uncut))
-        further_lengths = 4 * self.within.share * self.probes.metrics["characters"]
-        rows, overlap = self.index.rows + self.probes.rows + further_lengths, False
+        rows, overlap = self.index.rows + self.probes.rows, False
 
         large = _large_blocks(probe_rows, index_rows)
         while large.metrics["saved"] > comparisons_worth_a_pass(index_rows.sparkSession):

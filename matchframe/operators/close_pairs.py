@@ -26,7 +26,7 @@ from matchframe.runtime import Stored, store
 def store_texts(frame: DataFrame, text: Column) -> Stored:
     """Checkpoint one side for :func:`close_pairs`, with the ``text`` to compare. Rows without one are left out."""
     texts = frame.withColumn("text", text).dropna(subset="text")
-    return store(texts, longest="coalesce(max(length(text)), 0)", characters="coalesce(sum(length(text)), 0)")
+    return store(texts, longest="coalesce(max(length(text)), 0)")
 
 
 def close_pairs(
@@ -36,7 +36,7 @@ def close_pairs(
 
     Both sides come from :func:`store_texts` and hold no row twice. The result has the scope, each side's other
     columns but ``text`` prefixed ``left_`` and ``right_``, and the outputs of ``within``. Without ``right``,
-    ``left`` is paired with itself, and texts of different lengths are listed with the longer on the left only.
+    ``left`` is paired with itself, and rows with different texts are listed in one order only.
     For ``exact``, see :class:`matchframe.operators.blocking.Blocker`.
     """
     within = replace(within, one_way=right is None)
@@ -79,8 +79,8 @@ def _arrange(blocker: Blocker) -> Blocks:
         return Blocks(*as_one_grid(_whole(sides, scope), probes.rows, index.rows, _keys_per_tile(spark)))
 
     heavy = _heavy_scopes(sides, scope)
-    rows = probes.rows + index.rows + heavy.metrics["tiled_rows"]
     if not heavy.metrics["large"]:
+        rows = probes.rows + index.rows + heavy.metrics["tiled_rows"]
         return Blocks(with_slices(_whole(sides, scope), heavy, scope), rows)
 
     large = heavy.for_join().where("is_large")
@@ -90,7 +90,7 @@ def _arrange(blocker: Blocker) -> Blocks:
     )
     blocked = blocker.split(*in_large)
     modest = with_slices(_whole(in_modest, scope), heavy, scope).drop(*scope)
-    return Blocks(modest.unionByName(blocked.members), rows + blocked.rows, blocked.overlap)
+    return Blocks(modest.unionByName(blocked.members), heavy.metrics["tiled_rows"] + blocked.rows, blocked.overlap)
 
 
 def _members(probes: DataFrame, index: DataFrame, scope: Sequence[str]) -> list[DataFrame]:

@@ -10,6 +10,7 @@ import numpy as np
 from matchframe.functions.batch_scores import pair_scores, percent, score_matrix
 from matchframe.functions.bit_parallel import (
     PAIRS_PER_STEP,
+    WIDEST_WORD,
     Texts,
     lcs_matrix,
     lcs_of_pairs,
@@ -23,15 +24,8 @@ from matchframe.operators.tiles import Pairs
 EPSILON = 1e-6
 
 _CELLS_AT_ONCE = 1 << 20
-# Where many pairs get past the sketches, an LCS matrix is cheaper than measuring them one by one.
-_DENSE_BYTES = 2048
-
-
-def _set_bits(packed: np.ndarray) -> Pairs:
-    """Row and column of each set bit of a matrix packed by rows. Empty bytes are skipped whole."""
-    filled = np.flatnonzero(packed != 0)
-    bits = np.flatnonzero(np.unpackbits(packed.take(filled)).view(bool))
-    return np.divmod(filled[bits >> 3] << 3 | bits & 7, 8 * packed.shape[1])
+# Up to this many bytes of surviving pairs, measuring them one by one is cheaper than setting up a matrix.
+_FEW_BYTES, _FEW_LONG_BYTES = 2048, 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +33,7 @@ class WithinEdits:
     """Keeps the pairs whose ``distance`` is at most ``share`` edits per character of their summed lengths.
 
     Without ``substitutions``, only insertions and deletions are edits, and the output is the ratio as ``score``.
-    With ``one_way``, pairs whose left text is the shorter are left out, which halves the work of a self-join.
+    With ``one_way``, two different texts are paired in one order only, which halves the work of a self-join.
     """
 
     share: float
@@ -51,43 +45,34 @@ class WithinEdits:
         return ("distance",) if self.substitutions else ("score",)
 
     def screen(self, texts: Texts, rows: np.ndarray, columns: np.ndarray) -> Iterator[Pairs]:
-        heights, widths = texts.lengths[rows], texts.lengths[columns]
-        for length in np.unique(widths):
-            needed = self._common_needed(heights, length)
-            if (fits := needed <= np.minimum(heights, length)).any():
-                yield from self._screen(texts, rows[fits], columns[widths == length], needed[fits, None])
-
-    @staticmethod
-    def _screen(texts: Texts, rows: np.ndarray, columns: np.ndarray, needed: np.ndarray) -> Iterator[Pairs]:
-        """Every character that the other text lacks costs an edit, which two instructions per pair can tell."""
-        ours, theirs = texts.letters[rows, None], texts.letters[columns]
-        bits_needed = np.clip(np.bitwise_count(ours) - texts.lengths[rows, None] + needed, 0, 65).astype(np.uint8)
-        step = PAIRS_PER_STEP // len(columns) + 1
-        for part in portions(np.arange(len(rows)), len(columns), _CELLS_AT_ONCE):
-            steps = (part[start : start + step] for start in range(0, len(part), step))
-            possible = np.vstack([np.packbits(np.bitwise_count(ours[i] & theirs) >= bits_needed[i], 1) for i in steps])
-            if np.count_nonzero(possible) > max(possible.size // 2, _DENSE_BYTES):
-                possible = np.packbits(lcs_matrix(texts.take(rows[part]), texts.take(columns)) >= needed[part], 1)
-            row, column = _set_bits(possible)
-            yield rows[part][row], columns[column]
+        row_lengths, column_lengths = texts.lengths[rows], texts.lengths[columns]
+        for length in np.unique(column_lengths):
+            needed, partners = self._common_needed(row_lengths, length), columns[column_lengths == length]
+            fitting = np.flatnonzero(needed <= np.minimum(row_lengths, length))
+            for part in portions(fitting, len(partners), _CELLS_AT_ONCE):
+                row, column = _set_bits(_may_have_in_common(texts, rows[part], partners, needed[part, None]))
+                yield rows[part][row], partners[column]
 
     def measure(self, texts: Texts, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         ours, theirs, size_a, size_b = texts.letters[a], texts.letters[b], texts.lengths[a], texts.lengths[b]
         most_common = np.minimum(size_a - np.bitwise_count(ours & ~theirs), size_b - np.bitwise_count(theirs & ~ours))
-        # Long texts fill their sketches, so their characters are counted in full.
-        long = np.flatnonzero(most_common > 32)
-        most_common[long] = np.minimum(texts.letter_counts[a[long]], texts.letter_counts[b[long]]).sum(1)
         possible = most_common >= self._common_needed(size_a, size_b)
+        if self.one_way:
+            possible &= (size_a > size_b) | (texts.ranks[a] <= texts.ranks[b])
         a, b, total = a[possible], b[possible], (size_a + size_b)[possible]
-        distance = levenshtein_of_pairs(texts, a, b) if self.substitutions else total - 2 * lcs_of_pairs(texts, a, b)
+        if self.substitutions:
+            output = distance = levenshtein_of_pairs(texts, a, b)
+        else:
+            common = lcs_of_pairs(texts, a, b)
+            output, distance = percent(common, total), total - 2 * common
         close = distance <= self._budget(total)
-        return a[close], b[close], (distance if self.substitutions else percent((total - distance) // 2, total))[close]
+        return a[close], b[close], output[close]
 
     def _budget(self, total: np.ndarray) -> np.ndarray:
         return (total * self.share + EPSILON).astype(np.int64)
 
     def _common_needed(self, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        """The shortest LCS that two texts within the budget can have."""
+        """The shortest LCS that two texts within the budget can have; out of reach if the pair is the wrong way."""
         total = size_a + size_b
         budget = self._budget(total)
         needed = np.maximum(size_a, size_b) - budget if self.substitutions else (total - budget + 1) // 2
@@ -123,3 +108,30 @@ class BestOfRow:
         if self.k is not None:
             order, place = order[place <= self.k], place[place <= self.k]
         return a[order], b[order], score[order], place
+
+
+def _may_have_in_common(texts: Texts, rows: np.ndarray, columns: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """As bits packed by rows, the pairs whose LCS may reach each row's ``needed``. The columns are equally long.
+
+    A character that the other text lacks cannot be common, which the sketches tell in two instructions per pair.
+    Where they let many pairs through, the LCS itself decides. Long texts are first cut by equally many
+    characters to fit a machine word, which shortens their LCS by no more than that.
+    """
+    ours, theirs = texts.letters[rows, None], texts.letters[columns]
+    bits_needed = np.clip(np.bitwise_count(ours) - texts.lengths[rows, None] + needed, 0, 65).astype(np.uint8)
+    height = PAIRS_PER_STEP // len(columns) + 1
+    strips = (slice(start, start + height) for start in range(0, len(rows), height))
+    possible = np.vstack([np.packbits(np.bitwise_count(ours[at] & theirs) >= bits_needed[at], 1) for at in strips])
+
+    surplus = max(texts.lengths[columns[0]] - WIDEST_WORD, 0)
+    if np.count_nonzero(possible) <= max(possible.size / 2, _FEW_LONG_BYTES if surplus else _FEW_BYTES):
+        return possible
+    shortened = (texts.take(side, 0, np.maximum(texts.lengths[side] - surplus, 0)) for side in (rows, columns))
+    return np.packbits(lcs_matrix(*shortened) >= needed - surplus, 1)
+
+
+def _set_bits(packed: np.ndarray) -> Pairs:
+    """Row and column of each set bit of a matrix packed by rows. Empty bytes are skipped whole."""
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed.take(filled)).view(bool))
+    return np.divmod(filled[bits >> 3] << 3 | bits & 7, 8 * packed.shape[1])

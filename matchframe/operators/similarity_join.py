@@ -67,7 +67,7 @@ def similar_keys_within(
     ``unique`` names the column that tells the rows of a scope apart.
     """
     pairs = close_pairs(*index_keys(keys), None, _edit_budget(threshold), scope)
-    once = f"left_{unique} < right_{unique} OR length(upper(left_key)) > length(upper(right_key))"
+    once = f"left_{unique} < right_{unique} OR upper(left_key) != upper(right_key)"
     return _scored(pairs.where(once), threshold)
 
 

@@ -29,7 +29,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 _SMALL_TILE = 4096
 _ROWS_AT_ONCE = 16_384
 # A row of a tile causes about as much work as this many rows of an ordinary join.
-_WORK_PER_ROW = 8
+_WORK_PER_ROW = 4
 # Beyond this many copies of one side, making the copies is itself work to share out.
 _MANY_COPIES = 256
 

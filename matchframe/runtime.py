@@ -32,10 +32,11 @@ Result = TypeVar("Result")
 
 
 def build_session(app_name: str, conf: Mapping[str, Any] | None = None) -> SparkSession:
-    """Start or join a session that cleans up its checkpoints; ``conf`` adds or overrides settings."""
+    """Start or join a session that suits jobs of many stages and checkpoints; ``conf`` adds or overrides settings."""
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})}).getOrCreate()
 

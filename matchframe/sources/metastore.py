@@ -22,6 +22,7 @@ from matchframe.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
+_VIEW_HOME = "session"
 _CALLS_AT_ONCE = 8
 _TABLES_PER_CHECKPOINT = 5000
 
@@ -77,9 +78,11 @@ class Metastore:
 
     def list_tables(self, databases: Collection[str] = (), tables: Collection[str] = ()) -> DataFrame:
         """The allowed tables of the allowed databases. Temporary views are visible from every database."""
-        allowed = self.list_databases(databases).select(F.explode(homes()).alias("home")).distinct()
+        allowed = self.list_databases(databases).select(F.explode(homes()).alias("home"))
+        if not databases:
+            allowed = allowed.union(literal_rows(allowed.sparkSession, [(_VIEW_HOME,)], "home string"))
         named = keep_listed(self.tables, "table_name", tables).withColumn("home", home())
-        return balanced_join(named, allowed, ["home"], "left_semi").drop("home")
+        return balanced_join(named, allowed.distinct(), ["home"], "left_semi").drop("home")
 
 
 def _ask(spark: SparkSession, command: str) -> list[Row]:
@@ -92,12 +95,12 @@ def _ask(spark: SparkSession, command: str) -> list[Row]:
 
 def home() -> Column:
     """A table's join key to :func:`homes`: its database, or the one home of all temporary views."""
-    return F.when(F.col("is_temporary"), "session").otherwise(F.concat(F.lit("database "), "db_name"))
+    return F.when(F.col("is_temporary"), _VIEW_HOME).otherwise(F.concat(F.lit("database "), "db_name"))
 
 
 def homes() -> Column:
     """The homes whose tables can be seen from a database."""
-    return F.array(F.lit("session"), F.concat(F.lit("database "), "db_name"))
+    return F.array(F.lit(_VIEW_HOME), F.concat(F.lit("database "), "db_name"))
 
 
 def _with_sections(described: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ OK, UNREADABLE, MISSING_SHEET, MISSING_HEADERS = "ok", "unreadable", "missing_sh
 _SHEET_COLUMNS = "status string, data_rows bigint, letters array<string>, headers array<string>"
 _ROW_COLUMNS = "sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 8192
-_FILES_PER_TASK = 500
+_SCAN_PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,11 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     uri = F.regexp_replace("file_path", "^file:/+", "file:/").alias("file_path")
     filled = files.select("_metadata.file_path", "content").select(uri, "content")
     # Spark lists empty files but gives them no row, and they have to be reported like any other bad upload.
-    paths = files.inputFiles()
-    listed = literal_rows(spark, zip(paths), "file_path string").select(uri)
+    listed = literal_rows(spark, zip(files.inputFiles()), "file_path string").select(uri)
     empty = listed.join(filled.select("file_path").hint("merge"), "file_path", "left_anti")
-    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _FILES_PER_TASK)
-    return filled.coalesce(tasks).union(empty.withColumn("content", F.lit(b"")))
+    # Spark packs the largest files into the same tasks. Decoding costs far more than dealing them out anew.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SCAN_PARTS_PER_TASK)
+    return filled.union(empty.withColumn("content", F.lit(b""))).repartition(tasks, "file_path")
 
 
 def decode_sheets(workbooks: DataFrame, layouts: Mapping[int, Layout], *, headers_only: bool = False) -> DataFrame:

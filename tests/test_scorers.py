@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from matchframe.functions.scorers import resolve_scorer
 from matchframe.operators.comparisons import BestOfRow, WithinEdits
 from matchframe.runtime import literal_rows
 from tests import brute_force
-from tests.support import ODD_NAMES, assert_rows
+from tests.support import ODD_NAMES, assert_rows, misspell
 
 # Two names, then their ratio, partial, token-sort and token-set scores.
 KNOWN_SCORES = [
@@ -126,6 +128,17 @@ def test_a_tile_keeps_exactly_the_winners(names, scorer, k, floor):
     assert found == [row for row in ranked if row[2] >= floor]
 
 
+@pytest.mark.parametrize("share", [0.05, 0.25])
+def test_a_tile_of_long_texts_keeps_the_pairs_that_differ_anywhere(share):
+    rng = random.Random(1)
+    stems = ["".join(rng.choices("abcde_", k=length)) for length in (50, 66, 70, 70)]
+    strings = [misspell(stem, rng, rng.randrange(9)) for stem in stems for _ in range(10)]
+    texts, comparison, every = Texts.of(pa.array(strings)), WithinEdits(share), np.arange(len(strings))
+    kept = [pair for part in comparison.screen(texts, every, every) for pair in zip(*comparison.measure(texts, *part))]
+    pairs = [(i, j, brute_force.levenshtein(strings[i], strings[j])) for i in every for j in every]
+    assert sorted(kept) == [(i, j, edits) for i, j, edits in pairs if edits <= share * len(strings[i] + strings[j])]
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(any_text | st.text(max_size=50), min_size=1, max_size=6),
