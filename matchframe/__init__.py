@@ -6,19 +6,40 @@ from pyspark import cloudpickle
 
 from matchframe.functions.edit import edit_distance, edit_score
 from matchframe.functions.scorers import SCORERS, similarity
+from matchframe.jobs.catalog_search import run_catalog_search
+from matchframe.jobs.consolidation import WorkbookSource, run_consolidation
+from matchframe.jobs.file_matching import run_fuzzy_join, run_schema_match
 from matchframe.operators.best_match import best_match
-from matchframe.operators.similarity_join import all_pairs, fuzzy_join
+from matchframe.operators.shape import order_by_score, top_rows
+from matchframe.operators.similarity_join import all_pairs, fuzzy_join, fuzzy_self_join
 from matchframe.operators.term_match import top_terms
+from matchframe.sources.csv_files import read_csv, write_csv, write_snapshot
+from matchframe.sources.metastore import Metastore
+from matchframe.sources.workbooks import Layout, read_sheet
 
 __all__ = [
     "SCORERS",
+    "Layout",
+    "Metastore",
+    "WorkbookSource",
     "all_pairs",
     "best_match",
     "edit_distance",
     "edit_score",
     "fuzzy_join",
+    "fuzzy_self_join",
+    "order_by_score",
+    "read_csv",
+    "read_sheet",
+    "run_catalog_search",
+    "run_consolidation",
+    "run_fuzzy_join",
+    "run_schema_match",
     "similarity",
+    "top_rows",
     "top_terms",
+    "write_csv",
+    "write_snapshot",
 ]
 
 # The few helpers that run inside tasks travel with the task, so executors need no copy of this package.

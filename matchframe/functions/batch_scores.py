@@ -63,6 +63,7 @@ def percent(common: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _partial(texts: Texts, a: np.ndarray, b: np.ndarray, floor: int) -> np.ndarray:
+    """Equally long texts are tried both ways. An empty text fits only another empty one."""
     shorter, longer = shorter_and_longer(texts, a, b)
     scores = _best_window(texts, shorter, longer, floor)
     level = texts.lengths[shorter] == texts.lengths[longer]
@@ -126,6 +127,7 @@ def _words(texts: Texts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _pairs_sharing_a_word(texts: Texts, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word has a bit for every column that holds it; a row ORs the bits of its words."""
     counts, ids, _ = _words(texts, np.concatenate([rows, columns]))
     in_rows = counts[: len(rows)].sum()
     holds = np.zeros((ids.max() + 1, len(columns)), bool)
@@ -135,22 +137,27 @@ def _pairs_sharing_a_word(texts: Texts, rows: np.ndarray, columns: np.ndarray) -
 
 
 def _token_set(texts: Texts, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Both sides start with the shared words, so only the leftover words need an LCS."""
+    """Both sides are read as the shared words followed by their own, so only their own words need an LCS."""
+    own_words, sides = _without_shared_words(texts, a, b), np.split(np.arange(2 * len(a)), 2)
+    size_a, size_b, own_a = texts.lengths[a], texts.lengths[b], own_words.lengths[: len(a)]
+    smaller, shared = np.minimum(size_a, size_b), np.maximum(size_a - own_a - (own_a > 0), 0)
+    common = np.minimum(shared + (shared > 0) + lcs_of_pairs(own_words, *sides), smaller)
+    return np.maximum(percent(common, size_a + size_b), percent(shared, shared + smaller)) * (smaller > 0)
+
+
+def _without_shared_words(texts: Texts, a: np.ndarray, b: np.ndarray) -> Texts:
+    """Each string of ``a``, then each of ``b``, less the words that the other string of its pair has."""
     distinct, slots = np.unique(np.concatenate([a, b]), return_inverse=True)
     counts, ids, spans = _words(texts, distinct)
     word_starts = offsets(spans) + np.repeat(texts.starts[distinct] - offsets(texts.lengths[distinct] + 1), counts)
-    end, nth = ranges(counts[slots])
-    word = offsets(counts)[slots][end] + nth
-    _, mention, mentions = np.unique(end % len(a) * len(ids) + ids[word], return_inverse=True, return_counts=True)
-    end, word = end[mentions[mention] == 1], word[mentions[mention] == 1]
+
+    # Neither string repeats a word, so a word is shared exactly if its pair mentions it twice.
+    owner, nth = ranges(counts[slots])
+    word, pair = offsets(counts)[slots][owner] + nth, owner % len(a)
+    _, mention, mentions = np.unique(pair * len(ids) + ids[word], return_inverse=True, return_counts=True)
+    is_own = mentions[mention] == 1
+    owner, word = owner[is_own], word[is_own]
 
     kept, position = ranges(spans[word])
-    sizes = np.bincount(end, spans[word], 2 * len(a)).astype(np.int64)
-    symbols = texts.symbols[word_starts[word][kept] + position]
-    leftovers = Texts(symbols, offsets(sizes), np.maximum(sizes - 1, 0), texts.alphabet)
-    common = lcs_of_pairs(leftovers, *np.split(np.arange(2 * len(a)), 2))
-
-    size_a, size_b = texts.lengths[a], texts.lengths[b]
-    smaller, shared = np.minimum(size_a, size_b), np.maximum(size_a - sizes[: len(a)], 0)
-    whole = percent(np.minimum(shared + (shared > 0) + common, smaller), size_a + size_b)
-    return np.maximum(whole, percent(shared, shared + smaller)) * (smaller > 0)
+    sizes = np.bincount(owner, spans[word], len(slots)).astype(np.int64)
+    return Texts(texts.symbols[word_starts[word][kept] + position], offsets(sizes), (sizes - 1).clip(0), texts.alphabet)

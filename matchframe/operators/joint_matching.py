@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import skeleton, sorted_words, split_humps
@@ -49,14 +49,14 @@ def match_jointly(
     """
     worded = (side.withColumn("wording", sorted_words(skeleton(split_humps("name")))) for side in (left, right))
     left, right = (side.frame for side in store_all(*(side.where(F.col("wording") != "") for side in worded)))
-    tables = store(_candidate_tables(left, right, table_threshold, overlap_threshold))
+    tables = store(_with_belief(_candidate_tables(left, right, table_threshold, overlap_threshold)))
     keys = balanced_join(left.select("table", "wording").toDF("left_table", "key"), tables, ["left_table"])
     targets = balanced_join(right.select("table", "wording").toDF("right_table", "target"), tables, ["right_table"])
     sides = (side.select(*_TABLES, name).distinct() for side, name in zip((keys, targets), _NAMES))
     columns = checkpoint(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=_TABLES))
 
     for _ in range(max_passes):
-        tables = store(_table_scores(tables, _column_scores(columns, tables)), change="max(change)")
+        tables = store(_with_belief(_table_scores(tables, _column_scores(columns, tables))), change="max(change)")
         if (tables.metrics["change"] or 0) <= tolerance:
             break
     else:
@@ -95,15 +95,15 @@ def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float,
     return sized.select(*_TABLES, width, name_score.alias("name_score")).withColumn("table_score", F.col("name_score"))
 
 
-def _column_scores(columns: DataFrame, tables: Stored) -> DataFrame:
+def _with_belief(tables: DataFrame) -> DataFrame:
     """The ``belief`` in a table pair is its score, lowered by the ratio to its strongest rival's."""
-    contested = tables.frame
-    for table in _TABLES:
-        strongest = tables.frame.groupBy(table).agg(F.max("table_score").alias(f"best_of_{table}"))
-        contested = contested.join(strongest, table)
-    strongest_rival = F.greatest(*(f"best_of_{table}" for table in _TABLES))
-    belief = F.coalesce(F.try_divide(F.pow("table_score", 2), strongest_rival), F.lit(0.0))
-    believed = balanced_join(columns, contested.select(*_TABLES, "table_score", belief.alias("belief")), _TABLES)
+    strongest = F.greatest(*(F.max("table_score").over(Window.partitionBy(table)) for table in _TABLES))
+    return tables.withColumn("belief", F.coalesce(F.try_divide(F.pow("table_score", 2), strongest), F.lit(0.0)))
+
+
+def _column_scores(columns: DataFrame, tables: Stored) -> DataFrame:
+    """A pair of names has a ``precedent``: the highest belief of any table pair in which it occurs."""
+    believed = balanced_join(columns, tables, _TABLES)
     precedents = believed.groupBy(*_NAMES).agg(F.max("belief").alias("precedent"), F.count("*").alias("meetings"))
     informed = balanced_join(believed, precedents.where(F.col("meetings") > 1), _NAMES, "left")
     context = (F.col("belief") + F.coalesce("precedent", "belief")) / 2

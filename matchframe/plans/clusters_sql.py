@@ -14,9 +14,11 @@ NAME_CLUSTERS = f"""
         WHERE name IS NOT NULL GROUP BY name
     ), links AS MATERIALIZED (
         SELECT a.name AS fellow, b.name AS further FROM counted AS a, counted AS b
-        WHERE {sql.edit_score("a.name", "b.name")} >= 85
+        WHERE a.name < b.name AND {sql.edit_score("a.name", "b.name")} >= 85
+    ), both_ways AS (
+        FROM links UNION SELECT further, fellow FROM links
     ), reached AS (
-        SELECT name, name AS fellow FROM counted UNION SELECT name, further FROM reached JOIN links USING (fellow))
+        SELECT name, name AS fellow FROM counted UNION SELECT name, further FROM reached JOIN both_ways USING (fellow))
     SELECT reached.name, first(fellow ORDER BY uses DESC, fellow) AS standard_name, count(*) AS cluster_size
     FROM reached JOIN counted ON counted.name = fellow GROUP BY reached.name"""
 

@@ -116,11 +116,12 @@ def start_two_feed_match(
 
 
 def _pair_up(lines: DataFrame, entries: DataFrame, threshold: float, days_apart: int) -> DataFrame:
-    """Names are compared only within one table, and within the same or an adjacent period of time."""
-    period = F.floor(F.unix_date(F.col("at").cast("date")) / max(days_apart, 1))
+    """Names are compared within one table and period. An entry visits the two periods that its reach can touch."""
+    day = F.unix_date(F.col("at").cast("date"))
+    own, first, last = (F.floor((day + shift) / (2 * days_apart + 1)) for shift in (0, -days_apart, days_apart))
     kept = ["table_name", "part", "id", F.col("name").alias("key"), "at"]
-    lines = lines.select(*kept, period.alias("period"))
-    entries = entries.select(*kept, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    lines = lines.select(*kept, own.alias("period"))
+    entries = entries.select(*kept, F.explode(F.sequence(first, last)).alias("period"))
     similar = similar_keys(lines, entries, threshold, ["table_name", "part", "period"])
     timely = similar.where(F.abs(F.col("left_at") - F.col("right_at")) <= F.make_dt_interval(F.lit(days_apart)))
     pairs = timely.select("left_id", "right_id", "left_key", "right_key", "score")
