@@ -37,7 +37,9 @@ class Texts:
         """Lay the strings end to end, each followed by a space."""
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar(" ", strings.type))
         code_points = np.frombuffer(f"{joined[0].as_py()} ".encode("utf-32-le"), np.uint32)
-        symbol_of = np.cumsum(np.bincount(code_points) > 0)
+        occurs = np.zeros(code_points.max() + 1, bool)
+        occurs[code_points] = True
+        symbol_of = np.cumsum(occurs, dtype=np.min_scalar_type(occurs.sum()))
         lengths = np.asarray(pc.utf8_length(strings), np.int64)
         return cls(symbol_of[code_points], offsets(lengths + 1), lengths, int(symbol_of[-1]) + 1, strings)
 

@@ -45,6 +45,11 @@ def words(name: str | Column, keep_underscore: bool = False) -> Column:
     return F.array_remove(F.split(normalised(name, keep_underscore), " "), "")
 
 
+def has_words(name: str | Column) -> Column:
+    """Whether the name holds any letter or number."""
+    return as_text(name).rlike(r"[\p{L}\p{N}]")
+
+
 def sorted_words(name: str | Column, keep_underscore: bool = False) -> Column:
     """The words in code-point order, repeats kept, joined by single spaces."""
     return F.array_join(F.sort_array(words(name, keep_underscore)), " ")

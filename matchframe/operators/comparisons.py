@@ -12,6 +12,7 @@ from matchframe.functions.bit_parallel import (
     PAIRS_PER_STEP,
     WIDEST_WORD,
     Texts,
+    lcs_against,
     lcs_matrix,
     lcs_of_pairs,
     levenshtein_of_pairs,
@@ -25,7 +26,7 @@ EPSILON = 1e-6
 
 _CELLS_AT_ONCE = 1 << 20
 # Up to this many bytes of surviving pairs, measuring them one by one is cheaper than setting up a matrix.
-_FEW_BYTES, _FEW_LONG_BYTES = 2048, 8
+_FEW_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,12 @@ class WithinEdits:
     def measure(self, texts: Texts, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         ours, theirs, size_a, size_b = texts.letters[a], texts.letters[b], texts.lengths[a], texts.lengths[b]
         most_common = np.minimum(size_a - np.bitwise_count(ours & ~theirs), size_b - np.bitwise_count(theirs & ~ours))
+        # Long texts fill their sketches and are costly to measure, so their beginnings give the bound instead.
+        surplus = np.minimum(size_a, size_b) - WIDEST_WORD
+        long = np.flatnonzero(surplus > 0)
+        cut_a, cut_b = (_shortened(texts, side[long], surplus[long]) for side in (a, b))
+        most_common[long] = lcs_against(cut_a, np.arange(len(long)), cut_b) + surplus[long]
+
         possible = most_common >= self._common_needed(size_a, size_b)
         if self.one_way:
             possible &= (size_a > size_b) | (texts.ranks[a] <= texts.ranks[b])
@@ -114,8 +121,7 @@ def _may_have_in_common(texts: Texts, rows: np.ndarray, columns: np.ndarray, nee
     """As bits packed by rows, the pairs whose LCS may reach each row's ``needed``. The columns are equally long.
 
     A character that the other text lacks cannot be common, which the sketches tell in two instructions per pair.
-    Where they let many pairs through, the LCS itself decides. Long texts are first cut by equally many
-    characters to fit a machine word, which shortens their LCS by no more than that.
+    Where they let many pairs through, the LCS itself decides.
     """
     ours, theirs = texts.letters[rows, None], texts.letters[columns]
     bits_needed = np.clip(np.bitwise_count(ours) - texts.lengths[rows, None] + needed, 0, 65).astype(np.uint8)
@@ -123,11 +129,16 @@ def _may_have_in_common(texts: Texts, rows: np.ndarray, columns: np.ndarray, nee
     strips = (slice(start, start + height) for start in range(0, len(rows), height))
     possible = np.vstack([np.packbits(np.bitwise_count(ours[at] & theirs) >= bits_needed[at], 1) for at in strips])
 
-    surplus = max(texts.lengths[columns[0]] - WIDEST_WORD, 0)
-    if np.count_nonzero(possible) <= max(possible.size / 2, _FEW_LONG_BYTES if surplus else _FEW_BYTES):
+    if np.count_nonzero(possible) <= max(possible.size / 2, _FEW_BYTES):
         return possible
-    shortened = (texts.take(side, 0, np.maximum(texts.lengths[side] - surplus, 0)) for side in (rows, columns))
-    return np.packbits(lcs_matrix(*shortened) >= needed - surplus, 1)
+    surplus = max(texts.lengths[columns[0]] - WIDEST_WORD, 0)
+    common = lcs_matrix(_shortened(texts, rows, surplus), _shortened(texts, columns, surplus))
+    return np.packbits(common >= needed - surplus, 1)
+
+
+def _shortened(texts: Texts, chosen: np.ndarray, surplus: np.ndarray | int) -> Texts:
+    """Taking ``surplus`` characters off two texts shortens their LCS by no more than that, which bounds it."""
+    return texts.take(chosen, 0, np.maximum(texts.lengths[chosen] - surplus, 0))
 
 
 def _set_bits(packed: np.ndarray) -> Pairs:

@@ -48,7 +48,7 @@ def match_jointly(
     ``right_table``, ``right_name``, and ``table_score`` and ``column_score`` between 0 and 1.
     """
     worded = (side.withColumn("wording", sorted_words(skeleton(split_humps("name")))) for side in (left, right))
-    left, right = (side.frame for side in store_all(*(side.where(F.col("wording") != "") for side in worded)))
+    left, right = (side.frame.where("wording != ''") for side in store_all(*worded))
     tables = store(_with_belief(_candidate_tables(left, right, table_threshold, overlap_threshold)))
     keys = balanced_join(left.select("table", "wording").toDF("left_table", "key"), tables, ["left_table"])
     targets = balanced_join(right.select("table", "wording").toDF("right_table", "target"), tables, ["right_table"])

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchframe import settings
 from matchframe.functions.batch_scores import score_matrix
 from matchframe.functions.bit_parallel import Texts
 from matchframe.functions.names import as_text, column
@@ -26,6 +25,9 @@ from matchframe.operators.best_match import attach_results, best_targets
 from matchframe.operators.shape import require_columns
 from matchframe.runtime import literal_rows
 
+# The most terms, of all lists together, that are sent along with the tasks.
+_SHORT_LIST = 256
+
 
 def top_terms(
     frame: DataFrame,
@@ -51,8 +53,8 @@ def top_terms(
 
     list_name = F.to_json(F.struct(*scope)) if scope else F.lit("")
     prepared = terms.select(list_name, "position", "term", scoring_text("term", scorer, keep_underscore), F.lit(scorer))
-    most = settings.TILE_KEYS.of(frame.sparkSession)
-    if len(few := prepared.toDF("list_name", "position", "term", "text", "scorer").take(most + 1)) <= most:
+    few = prepared.toDF("list_name", "position", "term", "text", "scorer").take(_SHORT_LIST + 1)
+    if len(few) <= _SHORT_LIST:
         ranked = _rank_in_place(scoring_text(on, scorer, keep_underscore), list_name, few, k)
         rows = frame.withColumn("_ranked", ranked).drop("maxScore", "matchCols")
         return rows.select("*", "_ranked.*").drop("_ranked")

@@ -56,10 +56,15 @@ def as_one_grid(members: DataFrame, left_rows: int, right_rows: int, per_tile: f
     height, width = (max(math.ceil(rows / per_tile), 1) for rows in (left_rows, right_rows))
     tiled_rows = left_rows * width + right_rows * height
     if max(height, width) > _MANY_COPIES:
-        members = members.repartition(task_count(members.sparkSession, tiled_rows))
+        left = _before_copying(members.where("_left IS NOT NULL"), left_rows, width)
+        members = left.union(_before_copying(members.where("_right IS NOT NULL"), right_rows, height))
     return members.selectExpr("*", f"{height}L AS {LEFT_SLICES}", f"{width}L AS {RIGHT_SLICES}"), tiled_rows
 
 
+def _before_copying(side: DataFrame, rows: int, copies: int) -> DataFrame:
+    return side.repartition(task_count(side.sparkSession, rows * copies)) if copies > _MANY_COPIES else side
+
+
 def compare_in_tiles(
     members: DataFrame,
     group: Sequence[str],

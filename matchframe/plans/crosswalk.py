@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.edit import edit_score
-from matchframe.functions.names import normalised, sorted_words
+from matchframe.functions.names import has_words, sorted_words
 from matchframe.jobs.stored_crosswalk import StoredCrosswalk
 from matchframe.operators.assignment import greedy_matching, mutual_best
 from matchframe.operators.balance import balanced_join
@@ -60,7 +60,7 @@ def approx_join_size(spark: SparkSession, data_dir: str, *, thresholds: Sequence
 
 def word_order_fuzzy_join(spark: SparkSession, data_dir: str, *, threshold: int = 90) -> DataFrame:
     """Every pair of names with nearly the same words, whatever their order and punctuation."""
-    worded = (names.where(normalised("key") != "") for names in system_names(spark, data_dir))
+    worded = (names.where(has_words("key")) for names in system_names(spark, data_dir))
     return similar_wordings(*worded, threshold).withColumnsRenamed(_CROSSWALK_NAMES)
 
 

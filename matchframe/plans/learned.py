@@ -16,7 +16,8 @@ from matchframe.learning.glossary import learn_abbreviations, spell_out
 from matchframe.learning.meanings import learn_meanings, search_by_meaning
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.numbering import with_places
-from matchframe.runtime import checkpoint, literal_rows, scratch_folder, spread, store
+from matchframe.plans.crosswalk import system_names
+from matchframe.runtime import checkpoint, literal_rows, scratch_folder, spread, store, store_all
 from matchframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,7 @@ def _report_quality(spark: SparkSession, output_dir: str, **figures: float | Non
 
 def _score_newer_reviews(spark: SparkSession, data_dir: str, held_out_from: str, output_dir: str) -> DataFrame:
     """Train on the older verdicts, save the model, and score the newer pairs with the reloaded one."""
-    reviews = read_table(spark, data_dir, "match_reviews").drop("reviewer")
-    reviews = checkpoint(match_model.with_evidence(spread(reviews)))
+    reviews = checkpoint(match_model.with_evidence(spread(read_table(spark, data_dir, "match_reviews"))))
     is_newer = F.col("reviewed_at") >= F.lit(held_out_from).cast("timestamp_ntz")
     model = match_model.train(reviews.where(~is_newer).dropna(subset="accepted"), f"{output_dir}/model")
     return checkpoint(match_model.predict(model, reviews.where(is_newer)))
@@ -77,13 +77,15 @@ def learned_abbreviations(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def abbreviation_aware_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link legacy and platform names that have the same words once the learned abbreviations are spelled out."""
-    glossary = store(learn_abbreviations(spread(read_table(spark, data_dir, "match_reviews"))))
-
-    def expanded(table: str, name: str) -> DataFrame:
-        names = read_table(spark, data_dir, table).select(F.col(name).alias("name")).distinct()
-        return spell_out(names, glossary).toDF(name, "expanded")
-
-    links = balanced_join(expanded("schema_extract", "col_name"), expanded("data_catalog", "hive_field"), ["expanded"])
+    glossary, legacy, platform = store_all(
+        learn_abbreviations(spread(read_table(spark, data_dir, "match_reviews"))),
+        *(names.select(F.col("key").alias("name")) for names in system_names(spark, data_dir)),
+    )
+    links = balanced_join(
+        spell_out(legacy.spread(), glossary).toDF("col_name", "expanded"),
+        spell_out(platform.spread(), glossary).toDF("hive_field", "expanded"),
+        ["expanded"],
+    )
     needs_glossary = sorted_words("col_name") != sorted_words("hive_field")
     return links.select("col_name", "hive_field", "expanded", needs_glossary.alias("needs_glossary"))
 
@@ -115,7 +117,7 @@ def learned_meaning_search(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     rows = read_table(spark, data_dir, "unmatched_columns").select("row_no", F.col("column_name").alias("name"))
     documented = extract.select("col_name", "col_comment").union(catalog.select("hive_field", "description"))
     glossary = store(learn_meanings(documented.toDF("name", "prose")))
-    fields = catalog.select(F.col("hive_field").alias("name")).distinct()
+    fields = store(catalog.select(F.col("hive_field").alias("name")).distinct()).spread()
     found = balanced_join(rows, search_by_meaning(rows.select("name").distinct(), fields, glossary, k), ["name"])
     found = found.withColumnsRenamed({"name": "column_name", "found": "hive_field"})
     spelling = similarity("column_name", "hive_field").alias("spelling_score")

@@ -23,6 +23,12 @@ def require_outside(spark: SparkSession, input_path: str, output_path: str) -> N
         raise ValueError(f"The output folder {output_path} would replace the input {input_path}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folder's entries, hidden ones aside; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchframe.runtime import literal_rows, store
-from matchframe.sources.files import list_names, read_marker, write_marker
+from matchframe.sources.files import exists, list_names, read_marker, write_marker
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,12 @@ class Progress:
     path: str
 
     def finished(self) -> list[str]:
+        """The names of the finished steps."""
         return list_names(self.spark, f"{self.path}/_finished")
 
     def once(self, step: object, action: Callable[[], None]) -> None:
         """Run ``action`` unless ``step`` is finished, and then record that it is."""
-        if str(step) not in self.finished():
+        if not exists(self.spark, f"{self.path}/_finished/{step}"):
             action()
             write_marker(self.spark, f"{self.path}/_finished", str(step))
 
@@ -43,6 +45,7 @@ class AppendTable:
     schema: str
 
     def steps(self) -> list[str]:
+        """The steps whose partitions are complete."""
         return Progress(self.spark, self.path).finished()
 
     def append(self, step: object, rows: Callable[[], DataFrame]) -> None:
@@ -50,14 +53,14 @@ class AppendTable:
         Progress(self.spark, self.path).once(step, lambda: rows().write.parquet(self._folder(step), mode="overwrite"))
 
     def read(self) -> DataFrame:
+        """The rows of all finished steps."""
         folders = [self._folder(step) for step in self.steps()]
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, step: object) -> str:
-        step_column = self.schema.rsplit(",", 1)[-1].split()[0]
-        return f"{self.path}/{step_column}={step}"
+        return f"{self.path}/{T.DataType.fromDDL(self.schema).names[-1]}={step}"
 
 
 @dataclass(frozen=True)
@@ -75,17 +78,19 @@ class MergeTable:
     buckets: int | None = None
 
     def steps(self) -> list[str]:
-        return [name.split("-", 1)[1] for name in self._commits()]
+        """The steps merged so far, in their order."""
+        return [name.split("-", 1)[1] for name in list_names(self.spark, f"{self.path}/_versions")]
 
     def read(self) -> DataFrame:
-        return self._read(self._manifest()["folders"])
+        """The rows as of the last finished step."""
+        return self._read(self._manifest(self.steps())["folders"])
 
     def merge(self, step: object, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched rows by ``combine(stored rows, changes)``, unless ``step`` was merged before."""
         steps = self.steps()
         if str(step) in steps:
             return
-        manifest, version = self._manifest(), f"{len(steps):010}"
+        manifest, version = self._manifest(steps), f"{len(steps):010}"
         bucket, touched = "0", [0]
         if self.key:
             bucket = f"pmod(xxhash64({', '.join(self.key)}), {manifest['buckets']})"
@@ -102,13 +107,10 @@ class MergeTable:
         folders.update({name: version for name in written if name.startswith("bucket=")})
         write_marker(self.spark, f"{self.path}/_versions", f"{version}-{step}", json.dumps(manifest))
 
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_versions")
-
-    def _manifest(self) -> dict:
+    def _manifest(self, steps: list[str]) -> dict:
         """The number of buckets, and for each bucket's folder the version that last wrote it."""
-        if commits := self._commits():
-            return json.loads(read_marker(self.spark, f"{self.path}/_versions", commits[-1]))
+        if steps:
+            return json.loads(read_marker(self.spark, f"{self.path}/_versions", f"{len(steps) - 1:010}-{steps[-1]}"))
         return {"buckets": self.buckets or self.spark.sparkContext.defaultParallelism, "folders": {}}
 
     def _read(self, folders: dict[str, str]) -> DataFrame:

@@ -26,6 +26,12 @@ _DAMAGE = (
     ValueError,
 )
 _STREAMED_FROM_BYTES = 1 << 19
+# Where nearly all writers put these parts, including those that forget to link them.
+_USUAL_PARTS = {
+    "officeDocument": "xl/workbook.xml",
+    "sharedStrings": "xl/sharedStrings.xml",
+    "styles": "xl/styles.xml",
+}
 # The built-in number formats of Office Open XML that show a date.
 _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 
@@ -73,8 +79,9 @@ def read_rows(content: bytes, sheet: str, columns: set[int] | None) -> Rows:
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            book_part = _linked_parts(archive, "")["officeDocument"]
-            book, parts = ElementTree.fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
+            usual = {kind: path for kind, path in _USUAL_PARTS.items() if path in archive.namelist()}
+            book_part = usual.get("officeDocument") or _linked_parts(archive, "")["officeDocument"]
+            book, parts = ElementTree.fromstring(archive.read(book_part)), usual | _linked_parts(archive, book_part)
             sheets = {entry.get("name"): entry for entry in book.iterfind("{*}sheets/{*}sheet")}
             if sheet not in sheets:
                 raise MissingSheet(sheet)

@@ -22,6 +22,12 @@ def test_every_row_gets_the_first_best_target(spark, any_limits, scorer):
     assert_rows(matched, [(i, name, *brute_force.best(name, targets, scorer)[::-1]) for i, name in enumerate(sources)])
 
 
+def test_a_few_targets_are_copied_to_very_many_tiles(spark, tiny_limits):
+    keys = spark.range(15_000).selectExpr("concat(if(id % 2 = 0, 'even_', 'odd_'), id) AS key")
+    winners = best_targets(keys, literal_rows(spark, [("even",), ("odd",)], "target string"))
+    assert_rows(winners.where("startswith(key, target)").groupBy("target").count(), [("even", 7500), ("odd", 7500)])
+
+
 def test_ties_go_to_precedence_even_over_an_identical_name(spark):
     source, targets = numbered(spark, ["cust_id"]), numbered(spark, ["old_cust_id", "cust_id"])
     assert best_match(source, targets, "name", "name", "partial", precedence="id").first().matchedCols == "old_cust_id"
@@ -35,7 +41,7 @@ def test_without_targets_or_terms_rows_stay_with_null_results(spark):
     assert_rows(best_match(numbered(spark, []), source, "name", "name"), [])
 
 
-def test_matching_again_replaces_the_earlier_result(spark):
+def test_matching_again_replaces_the_earlier_result(spark, any_limits):
     source = spark.sql("SELECT 123 AS `a.b`, 1 AS maxScore, 'old' AS matchedCols")
     assert_rows(best_match(source, numbered(spark, ["123"]), "a.b", "name"), [(123, 100, "123")])
 
@@ -79,8 +85,9 @@ def test_top_terms_keeps_five_in_list_order(spark):
     assert_rows(top_terms(numbered(spark, ["cust_seg"]), "name", terms), [(0, "cust_seg", 100, listed)])
 
 
-def test_top_terms_escapes_odd_terms_and_keeps_repeats(spark, any_limits):
-    names, terms = [name for name in column_names(3, 40) if name is not None], column_names(4, 30) * 2
+@pytest.mark.parametrize("repeats", [2, 6], ids=["short list", "long list"])
+def test_top_terms_escapes_odd_terms_and_keeps_repeats(spark, repeats):
+    names, terms = [name for name in column_names(3, 40) if name is not None], column_names(4, 30) * repeats
     ranked = [brute_force.ranked(name, terms, "token-sort")[:5] for name in names]
     expected = [(i, name, best[0][1], json.dumps(best)) for i, (name, best) in enumerate(zip(names, ranked))]
     assert_rows(top_terms(numbered(spark, names), "name", terms, "token-sort"), expected)

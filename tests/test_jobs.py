@@ -128,7 +128,9 @@ def test_the_sessions_own_catalog_is_searched_without_changing_it(spark, tmp_pat
     assert "DESCRIBE TABLE `lab`.`gone` failed" in caplog.text and session.catalog.currentDatabase() == "void"
 
 
-def test_saved_searches_each_follow_their_own_lists_and_scorer(spark, tmp_path, caplog):
+@pytest.mark.parametrize("short_list", [256, 0], ids=["scored in place", "scored in tiles"])
+def test_saved_searches_each_follow_their_own_lists_and_scorer(spark, tmp_path, caplog, monkeypatch, short_list):
+    monkeypatch.setattr("matchframe.operators.term_match._SHORT_LIST", short_list)
     terms = ["Cust Id", None, "CUST_ID", "CUST_ID", "straße", "id", "x"]
     tables = [(1, "a", "t", False), (2, "b", "u", False), (3, "", "t", True), (4, "unknown", "t", False)]
     lines = [(1, "cust_id"), (1, "cust_id"), (2, "STRASSE"), (3, ""), (4, "Owner")]
