@@ -46,7 +46,10 @@ def read_csv(
     keep Spark from splitting a file; pass ``{"multiLine": False}`` for huge files that have none.
     """
     typing = {"inferSchema": infer_types} if schema is None else {"enforceSchema": False}
-    return spark.read.options(**{**_READING, **typing, **(options or {})}).csv(path, schema=schema)
+    chosen = {**_READING, **typing, **(options or {})}
+    # Left to itself, Spark gives this role to the NUL character and drops it from quoted values.
+    chosen.setdefault("charToEscapeQuoteEscaping", chosen["escape"])
+    return spark.read.options(**chosen).csv(path, schema=schema)
 
 
 def file_position() -> Column:

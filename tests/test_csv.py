@@ -16,7 +16,7 @@ def deliver(folder, *contents):
 
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
-    texts = [*ODD_NAMES, "a\r\nb", "a\rb", "#x", '"', "\\", '\\"', "null"]
+    texts = [*ODD_NAMES, "a\r\nb", "a\rb", "#x", '"', "\\", '\\"', "null", "a,\0b"]
     rows = [(text, datetime(2024, 1, 2, 3, 4, 5, 678901), 1 / 3) for text in texts]
     frame = literal_rows(spark, rows, "`a, b` string, at timestamp_ntz, score double")
     write_csv(frame, str(tmp_path / "with space"))
@@ -37,6 +37,11 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path):
     assert_rows(rows, [('a "b"', "c")])
 
 
+def test_another_dialect_can_be_asked_for(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a;b\n"say \\"hi\\"";"x\\\\"\n')
+    assert_rows(read_csv(spark, str(tmp_path / "in.csv"), options={"sep": ";", "escape": "\\"}), [('say "hi"', "x\\")])
+
+
 def test_a_snapshot_replaces_only_its_own_date(spark, tmp_path):
     path, first, second = str(tmp_path / "my map.csv"), date(2022, 1, 13), date(2022, 12, 1)
     for day, value in [(first, "old"), (second, "kept"), (first, "new")]:
