@@ -43,6 +43,11 @@ def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str],
     return tiled(left, "true").join(tiled(right.frame, "false").hint("merge"), [*on, TILE], how).drop(TILE)
 
 
+def measured_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`balanced_join` for keys that cannot be heavy: ``left`` is read only once, whatever the sizes."""
+    return left.join(store(right).for_join(), list(on), how)
+
+
 def expanding_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], added_rows: float) -> DataFrame:
     """An inner :func:`balanced_join` that adds many rows: tasks are sized by what they write, not by what they read."""
     right = store(right)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,51 +18,65 @@ from matchframe.runtime import Stored, side_by_side, store
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of a two-column table of undirected links a ``component``: one of its nodes.
 
-    Every pass merges the nodes that pick the same leader among themselves and their neighbours, by a hash
-    that changes from pass to pass (Łącki et al., "Connected components at scale via local contractions",
-    2018). This shrinks even a long chain by a constant share. Once the measured remainder fits in one
-    task, it is finished there.
+    Every pass deals the links to tasks by either end. A task finds the components of a bounded piece of the
+    graph and names each after its node of lowest hash. A node that gets several names links them, and these
+    links are the next, smaller graph. As the hash changes from pass to pass, even a long chain shrinks by a
+    constant share (Łącki et al., "Connected components at scale via local contractions", 2018). Passes go on
+    until no link is left.
     """
-    most_edges = settings.TASK_EDGES.of(links.sparkSession)
-    edges = store(links.toDF("a", "b").dropna())
-    merges: list[Stored] = []
-    while edges.rows > most_edges:
-        leaders = store(_leaders(edges.frame, seed=len(merges)))
-        merges.append(leaders)
-        merged = edges.frame
-        for end in ("a", "b"):
-            merged = balanced_join(merged.withColumnRenamed(end, "node"), leaders, ["node"])
-            merged = merged.drop("node").withColumnRenamed("leader", end)
-        merged = merged.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-        edges = store(merged.toDF("a", "b").distinct())
-
-    labels = edges.frame.coalesce(1).mapInPandas(_label_nodes, edges.frame.toDF("node", "component").schema)
-    for leaders in reversed(merges):
-        labelled = balanced_join(leaders.frame, labels.toDF("leader", "component"), ["leader"], "left")
+    edges, merges = links.toDF("a", "b").dropna(), []
+    while not merges or merges[-1].metrics["links"]:
+        merges.append(store(_contract(edges, seed=len(merges)), links="coalesce(sum(size(rivals)), 0)"))
+        edges = merges[-1].frame.select(F.col("leader").alias("a"), F.explode("rivals").alias("b")).distinct()
+
+    labels = merges.pop().frame.select("node", F.col("leader").alias("component"))
+    for merged in reversed(merges):
+        labelled = balanced_join(merged.frame.drop("rivals"), labels.toDF("leader", "component"), ["leader"], "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("leader")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
-
-
-def _label_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the ``leader`` of lowest hash among the roots that pieces give it, and the ``rivals``."""
+    piece_edges = settings.TASK_EDGES.of(edges.sparkSession)
+    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    # Rebalancing splits a hub over tasks. Sorting makes a task that is run again cut the same pieces.
+    dealt = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+    drawn = dealt.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in "ab"))
+    roots = drawn.mapInArrow(
+        lambda batches: map(_roots, _pieces(batches, piece_edges)), both_ways.toDF("node", "root").schema
+    )
+    named = roots.groupBy("node").agg(
+        F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("leader"), F.collect_set("root").alias("roots")
+    )
+    return named.select("node", "leader", F.array_remove("roots", F.col("leader")).alias("rivals"))
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while len(held) >= rows:
+            yield held.slice(0, rows)
+            held = held.slice(rows)
+    if held:
+        yield held
+
+
+def _roots(edges: pa.Table) -> pa.RecordBatch:
     """Hook each root under the lowest root that it touches, and shorten the paths, until nothing changes."""
-    if not (parts := list(batches)):
-        return
-    edges = pd.concat(parts)
-    ends, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks])
+    by_draw = np.argsort(np.concatenate([edges["a_draw"], edges["b_draw"]]))
+    nodes = ends.take(by_draw).dictionary_encode()
+    numbers = np.empty(len(ends), np.int64)
+    numbers[by_draw] = nodes.indices
+    a, b = np.split(numbers, 2)
+    root = np.arange(len(nodes.dictionary))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -69,6 +69,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: far smaller for many rows, and later reads skip unused columns."""
+    folder = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A checkpointed frame together with what was measured while it was written."""
