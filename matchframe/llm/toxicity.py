@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchframe.llm.batches import owners, slices
@@ -21,12 +21,15 @@ from matchframe.llm.corpus import drawn_texts, lowest_draws, text_draw
 from matchframe.llm.label_model import UNKNOWN, LabelModel, SparseRows, fit_label_model, fit_logistic, sigmoid
 from matchframe.llm.voters import LEXICONS, PATTERNS, Terms, Voters
 from matchframe.operators.balance import balanced_join
-from matchframe.runtime import checkpoint, store
+from matchframe.runtime import checkpoint
 
 # The table of all distinct ballots is fitted in one place; this bounds it whatever the corpus.
 MAX_VOTERS = 20
-# A telling term is in so many toxic texts at least, makes a text so likely toxic, and has this log likelihood ratio.
-_MIN_TOXIC_TEXTS, _MIN_PRECISION, _MIN_EVIDENCE = 2.5, 0.6, 6.0
+# A telling term needs so many toxic texts, this share of its mentions in them, and this log likelihood ratio.
+_MIN_TOXIC_TEXTS, _MIN_PRECISION, _MIN_EVIDENCE = 2.5, 0.6, 9.0
+# Further mentions in one text are no further evidence.
+_MENTIONS_PER_TEXT = 3
+_TALLIES = ["mentions", "toxic_mentions", "sampled_toxic_mentions", "sampled_toxic_texts"]
 # A term's weight in a text is full once it makes up this share of the words.
 _FULL_DENSITY = 0.01
 _TERM_PENALTY, _BIAS_PENALTY = 0.05, 0.001
@@ -115,26 +118,31 @@ def _weak_labels(docs: DataFrame, known: DataFrame, voters: Voters, sample_texts
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms whose texts are toxic far more often than chance explains, the most telling first."""
-    sums = [F.sum(name).alias(name) for name in ("texts", "toxic", "sampled_toxic")]
-    schema = "term string, texts double, toxic double, sampled_toxic double"
-    terms = store(sample.mapInArrow(_count_terms, schema).groupBy("term").agg(*sums), base="sum(toxic) / sum(texts)")
-    base, precision = min(max(terms.metrics["base"] or 0, 1e-9), 1 - 1e-9), F.col("toxic") / F.col("texts")
-    per_toxic_text = F.log(precision / base) + (1 / precision - 1) * F.log((1 + 1e-12 - precision) / (1 - base))
-    telling = terms.frame.where((F.col("sampled_toxic") >= _MIN_TOXIC_TEXTS) & (precision >= max(_MIN_PRECISION, base)))
-    telling = telling.select("term", F.when(precision > 0, F.col("sampled_toxic") * per_toxic_text).alias("evidence"))
-    ranked = telling.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.round("evidence", 6).desc(), "term")
+    """The terms that are mentioned in toxic texts far more often than chance explains, the most telling first."""
+    counted = sample.mapInArrow(_count_terms, ", ".join(["term string", *(f"{name} double" for name in _TALLIES)]))
+    counted = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    precision, everything = F.col("toxic_mentions") / F.col("mentions"), Observation()
+    counted = counted.observe(everything, F.expr("sum(toxic_mentions) / sum(mentions) AS base"))
+    is_frequent = F.col("sampled_toxic_texts") >= _MIN_TOXIC_TEXTS
+    terms = checkpoint(counted.where(is_frequent & (precision >= _MIN_PRECISION)))
+
+    base = min(max(everything.get["base"] or 0, 1e-9), 1 - 1e-9)
+    per_mention = F.log(precision / base) + (1 / precision - 1) * F.log((1 + 1e-9 - precision) / (1 - base))
+    terms = terms.where(precision > base).withColumn("evidence", F.col("sampled_toxic_mentions") * per_mention)
+    ranked = terms.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.round("evidence", 6).desc(), "term")
     return [row.term for row in ranked.limit(limit).collect()]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        terms, target, importance = Terms(part["text"]), np.asarray(part["target"]), np.asarray(part["importance"])
+        terms = Terms(part["text"])
         distinct = terms.distinct()
-        text, term, _ = terms.counts(distinct)
-        sums = (np.bincount(term, share[text], len(distinct)) for share in (importance, importance * target, target))
-        columns = [distinct, *(total.astype(float) for total in sums)]
-        yield pa.record_batch(columns, ["term", "texts", "toxic", "sampled_toxic"])
+        text, term, count = terms.counts(distinct)
+        target, importance = (np.asarray(part[name])[text] for name in ("target", "importance"))
+        mentions = np.minimum(count, _MENTIONS_PER_TEXT)
+        shares = (mentions * importance, mentions * importance * target, mentions * target, target)
+        sums = (np.bincount(term, share, len(distinct)).astype(float) for share in shares)
+        yield pa.record_batch([distinct, *sums], ["term", *_TALLIES])
 
 
 def _features(texts: pa.Array, vocabulary: Sequence[str]) -> SparseRows:

@@ -1,6 +1,6 @@
 """Cheap, noisy rules that each vote that a text is toxic or abstain, and the terms that rules and classifier read.
 
-A *term* is a lower-cased word, or the stem of a longer word, written with a star as in ``idio*``.
+A *term* is a lower-cased word, or the first three to seven letters of a longer word and a star, as in ``idiot*``.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from matchframe.llm.batches import Words, lower_letters, owners
 
 # Common abusive English words, by theme.
 LEXICONS = {
-    "stupidity": "cretin* dimwit* dumb dumbass fool fools idiot* imbecile ignorant moron* stupid".split(),
-    "contempt": "clown* coward freak loser* pathetic useless worthless".split(),
-    "disgust": "disgusting filth* garbage parasite repulsive scum scumbag trash vermin vile".split(),
-    "profanity": "asshole bastard bitch* bullshit fuck fuck* shit shit* wanker".split(),
+    "stupidity": "cretin dimwit dumb dumbass fool fools idiot idiot* ignorant imbecile moron moron* stupid".split(),
+    "contempt": "clown clowns coward freak loser losers pathetic useless worthless".split(),
+    "disgust": "disgusting filth filthy garbage parasite repulsive scum scumbag trash vermin vile".split(),
+    "profanity": "asshole bastard bitch bitch* bullshit fuck fuck* shit shit* wanker".split(),
 }
 
 # RE2 patterns for the shapes that English abuse takes.
@@ -30,7 +30,7 @@ PATTERNS = {
     "masked_swearing": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
 }
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(3, 8)
 # Punctuation beyond ASCII that may cling to a word.
 _PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 
@@ -43,22 +43,21 @@ class Terms:
         self.lengths, self._text = words.counts, owners(words.counts)[0]
         self._word, distinct = words.encoded()
         distinct = pc.utf8_trim(distinct, _PUNCTUATION)
-        self._forms = [distinct]
+        self._forms, letters = [distinct], pc.utf8_length(distinct)
         for length in _STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "*", "")
-            self._forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(distinct), length), stems, None))
+            self._forms.append(pc.if_else(pc.greater(letters, length), stems, None))
 
     def distinct(self) -> pa.Array:
         return pa.concat_arrays(self._forms).drop_null().unique()
 
     def counts(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text and term of ``vocabulary`` that occurs in it, by their positions, and how often it does."""
-        pairs = []
-        for forms in self._forms:
-            term = np.asarray(pc.index_in(forms, vocabulary).fill_null(-1))[self._word]
-            found = np.flatnonzero(term >= 0)
-            pairs.append(self._text[found] << 32 | term[found])
-        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        known = pc.index_in(pa.concat_arrays(self._forms), vocabulary).fill_null(-1)
+        known = np.asarray(known).reshape(len(self._forms), len(self._forms[0]))
+        found = np.flatnonzero((known >= 0).any(axis=0)[self._word])
+        terms = known[:, self._word[found]]
+        distinct, counts = np.unique((self._text[found] << 32 | terms)[terms >= 0], return_counts=True)
         return distinct >> 32, distinct & 0xFFFFFFFF, counts
 
 
