@@ -8,6 +8,9 @@ import numpy as np
 
 UNKNOWN = -1
 _PSEUDO_COUNT = 0.25
+# What an unlabelled row weighs beside hand labels (Nigam et al., 2000). At full weight, the hidden label would come to
+# stand for whatever explains the votes best, such as the language.
+_UNLABELLED_WEIGHT = 0.05
 _MAX_ITERATIONS = 10_000
 
 
@@ -41,6 +44,8 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -
     Rows whose label is :data:`UNKNOWN` start as likelier to be 1 the more voters fire. Which voters depend on each
     other is chosen from these first beliefs, so that all later steps improve one and the same model.
     """
+    if (labels != UNKNOWN).any():
+        counts = counts * np.where(labels == UNKNOWN, _UNLABELLED_WEIGHT, 1)
     beliefs = np.where(labels == UNKNOWN, 1 - 0.5 ** votes.sum(axis=1), labels)
     parents = _dependence_forest(_pair_counts(votes, beliefs, counts))
     voters = np.arange(len(parents))

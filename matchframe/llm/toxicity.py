@@ -25,13 +25,15 @@ from matchframe.runtime import checkpoint
 
 # The table of all distinct ballots is fitted in one place; this bounds it whatever the corpus.
 MAX_VOTERS = 20
-# A telling term needs so many toxic texts, this share of its mentions in them, and this log likelihood ratio.
-_MIN_TOXIC_TEXTS, _MIN_PRECISION, _MIN_EVIDENCE = 2.5, 0.6, 9.0
+# A telling term needs so many toxic texts and this log likelihood ratio.
+_MIN_TOXIC_TEXTS, _MIN_EVIDENCE = 2.5, 9.0
+# The share of its mentions that must be toxic for a term to vote, and for the classifier to weigh it.
+_VOTER_PRECISION, _FEATURE_PRECISION = 0.8, 0.6
 # Further mentions in one text are no further evidence.
 _MENTIONS_PER_TEXT = 3
 _TALLIES = ["mentions", "toxic_mentions", "sampled_toxic_mentions", "sampled_toxic_texts"]
-# A term's weight in a text is full once it makes up this share of the words.
-_FULL_DENSITY = 0.01
+# Added to a text's length, so that one word in a very short text is not taken for a torrent.
+_LENGTH_SMOOTHING = 50
 _TERM_PENALTY, _BIAS_PENALTY = 0.05, 0.001
 
 
@@ -58,22 +60,24 @@ def train_toxicity_model(
 
     Hand labels anchor the label model, and their most telling terms fill the voter seats that ``lexicons`` and
     ``patterns`` leave free, which is how other languages get voters. Votes are counted over all documents. Terms are
-    chosen, up to ``max_terms``, and the classifier is fitted on at most ``sample_texts`` distinct whole texts per
-    class. Null labels are ignored, and of conflicting ones toxic wins.
+    chosen, up to ``max_terms`` for the voters and as many for the classifier, and the classifier is fitted on at most
+    ``sample_texts`` distinct whole texts per class. Copies count once, null labels are ignored, and of conflicting ones
+    toxic wins. A model that has seen no document scores every text 0.5.
     """
     if (free_seats := MAX_VOTERS - len(lexicons) - len(patterns)) < 0:
         raise ValueError(f"There may be at most {MAX_VOTERS} voters")
     docs = docs.select("doc_id", "text")
     known = _labelled_draws(docs, labels)
     taught = drawn_texts(docs, lowest_draws(known, "label", sample_texts))
-    mined = _telling_terms(taught.selectExpr("text", "double(label) AS target", "1D AS importance"), max_terms)
+    taught = taught.selectExpr("text", "double(label) AS target", "1D AS importance")
+    mined = _telling_terms(taught, _VOTER_PRECISION, max_terms)
     learned = {f"learned_{seat}": mined[seat::free_seats] for seat in range(min(free_seats, len(mined)))}
     voters = Voters({**lexicons, **learned}, patterns)
 
     label_model, chosen = _weak_labels(docs, known, voters, sample_texts)
     sample = checkpoint(drawn_texts(docs, chosen))
-    given = (term for lexicon in lexicons.values() for term in lexicon)
-    vocabulary = sorted({*given, *_telling_terms(sample, max_terms)})
+    voting = (term for lexicon in voters.lexicons.values() for term in lexicon)
+    vocabulary = sorted({*voting, *_telling_terms(sample, _FEATURE_PRECISION, max_terms)})
     return ToxicityModel(voters, label_model, vocabulary, _fit_classifier(sample, vocabulary))
 
 
@@ -117,14 +121,14 @@ def _weak_labels(docs: DataFrame, known: DataFrame, voters: Voters, sample_texts
     return model, lowest_draws(weak.drop("ballot", "label"), "leaning", sample_texts).drop("leaning")
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame, min_precision: float, limit: int) -> list[str]:
     """The terms that are mentioned in toxic texts far more often than chance explains, the most telling first."""
     counted = sample.mapInArrow(_count_terms, ", ".join(["term string", *(f"{name} double" for name in _TALLIES)]))
     counted = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TALLIES))
     precision, everything = F.col("toxic_mentions") / F.col("mentions"), Observation()
     counted = counted.observe(everything, F.expr("sum(toxic_mentions) / sum(mentions) AS base"))
     is_frequent = F.col("sampled_toxic_texts") >= _MIN_TOXIC_TEXTS
-    terms = checkpoint(counted.where(is_frequent & (precision >= _MIN_PRECISION)))
+    terms = checkpoint(counted.where(is_frequent & (precision >= min_precision)))
 
     base = min(max(everything.get["base"] or 0, 1e-9), 1 - 1e-9)
     per_mention = F.log(precision / base) + (1 / precision - 1) * F.log((1 + 1e-9 - precision) / (1 - base))
@@ -146,10 +150,10 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(texts: pa.Array, vocabulary: Sequence[str]) -> SparseRows:
-    """A row per text, in order: how dense each term is in it, and a 1 for the bias."""
+    """A row per text, in order: the logarithm of each term's mentions per hundred words, and a 1 for the bias."""
     terms, everyone = Terms(texts), np.arange(len(texts))
     text, term, count = terms.counts(pa.array(vocabulary, pa.string()))
-    density = np.sqrt(np.minimum(count / terms.lengths[text] / _FULL_DENSITY, 1))
+    density = np.log1p(100 * count / (terms.lengths[text] + _LENGTH_SMOOTHING))
     ends = np.searchsorted(text, everyone, "right")
     entries = (np.insert(text, ends, everyone), np.insert(term, ends, len(vocabulary)), np.insert(density, ends, 1))
     return SparseRows((len(texts), len(vocabulary) + 1), *entries)
