@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Callable
 
@@ -17,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as one literal, where ``lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def all_matches(text: Column, pattern: str = WORD) -> Column:
     """The matches of ``pattern`` from left to right; none in a null text."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import column
-from matchframe.llm.expressions import all_matches, let
-from matchframe.operators.balance import balanced_join, measured_join
+from matchframe.llm.expressions import all_matches, constant, let
+from matchframe.operators.balance import balanced_join
 from matchframe.operators.shape import union_all
-from matchframe.runtime import literal_rows, store
+from matchframe.runtime import checkpoint, store
 
 BITS = 64
 _MAX_WEIGHT = 32
@@ -67,28 +67,31 @@ def hamming_neighbours(fingerprints: DataFrame, radius: int = 3, *, max_bucket:
     """
     if radius < 0 or max_bucket < 2 ** (radius + _KEY_BLOCKS):
         raise ValueError(f"radius may not be negative, and max_bucket must be at least 2 ** (radius + {_KEY_BLOCKS})")
-    spark, found = fingerprints.sparkSession, []
-    members = store(fingerprints.toDF("fingerprint").dropna().distinct()).frame.withColumn("parent", F.lit(0))
-    parents = {0: (0, [])}
+    members = checkpoint(fingerprints.toDF("fingerprint").dropna().distinct()).withColumn("parent", F.lit(0))
+    parents, found = {0: (0, [])}, []
     while parents:
-        tables = [(parent, *table) for parent, layout in parents.items() for table in _finer_tables(*layout, radius)]
-        rows = [(number, *table) for number, table in enumerate(tables)]
-        layouts = literal_rows(spark, rows, "table int, parent int, mask long, passed_over array<long>")
-        entries = measured_join(members, layouts.drop("passed_over"), ["parent"])
+        tables, children = [], {}
+        for parent, layout in parents.items():
+            for mask, passed_over in _finer_tables(*layout, radius):
+                children.setdefault(parent, []).append({"table": len(tables), "mask": mask})
+                tables.append((mask, passed_over))
+        own_tables = constant(children, "map<string,array<struct<table:int,mask:long>>>")[F.expr("string(parent)")]
+        entries = members.select("fingerprint", F.inline(own_tables))
         entries = entries.selectExpr("table", "fingerprint & mask AS key", "fingerprint")
         sizes = entries.groupBy("table", "key").count().where("count > 1")
         shared = store(sizes, crowded=f"collect_set(if(count > {max_bucket}, table, NULL))")
         entries = balanced_join(entries, shared, ["table", "key"])
 
         buckets = entries.where(F.col("count") <= max_bucket).groupBy("table", "key")
-        buckets = measured_join(buckets.agg(F.collect_list("fingerprint").alias("bucket")), layouts, ["table"])
+        blocks = constant([passed_over for _, passed_over in tables], "array<array<long>>")[F.col("table")]
+        buckets = buckets.agg(F.collect_list("fingerprint").alias("bucket")).withColumn("passed_over", blocks)
         # A pair that shares several keys is reported by the one table that passes over no block they share.
         reports = "forall(passed_over, bits -> (own ^ other) & bits != 0)"
         is_near = f"bit_count(own ^ other) BETWEEN 1 AND {radius} AND {reports}"
         compared = f"transform(bucket, own -> struct(own AS fingerprint, filter(bucket, other -> {is_near}) AS near))"
         found.append(buckets.selectExpr(f"inline({compared})").where("size(near) > 0"))
         members = entries.where(F.col("count") > max_bucket).selectExpr("fingerprint", "table AS parent")
-        parents = {number: tables[number][1:] for number in shared.metrics["crowded"]}
+        parents = {number: tables[number] for number in shared.metrics["crowded"]}
     neighbours = F.sort_array(F.flatten(F.collect_list("near"))).alias("neighbours")
     return union_all(found).groupBy("fingerprint").agg(neighbours)
 
