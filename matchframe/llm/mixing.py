@@ -111,14 +111,14 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 
 def _histograms(placed: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per source: its weight, its size and its ``cells``, longest documents first, with the words per slot."""
+    """One row per source: its weight, its size and its ``cells`` by traits, longest first, with the words per slot."""
     slots = placed.toDF("cell", "slot", "size").groupBy("cell", "slot").agg(F.sum("size").alias("words"))
     cells = slots.groupBy("cell").agg(
         F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("slots")
     )
     sources = cells.groupBy("cell.source").agg(
         F.sum("words").alias("source_size"),
-        F.sort_array(F.collect_list(F.struct("cell.band", "cell.traits", "words", "slots")), asc=False).alias("cells"),
+        F.sort_array(F.collect_list(F.struct("cell.traits", "cell.band", "words", "slots")), asc=False).alias("cells"),
     )
     weighed = weights.groupBy(F.col("source").cast("string").alias("name")).agg(F.max("weight").alias("weight"))
     joined = sources.join(weighed, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
