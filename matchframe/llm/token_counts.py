@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -17,12 +19,16 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.llm.batches import SPACE, as_texts, framed_bytes
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.runtime import literal_rows, store
 from matchframe.sources.files import list_names, read_marker, write_marker
 
 # How byte-level BPE vocabularies cut a text into pieces before merging.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# That pattern overflows its matcher's stack on a huge run of white space, unless the run ends the text.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100,}")
+_SAFE_LENGTH = 100_000
 _GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
@@ -52,7 +58,7 @@ class Tokenizer:
         if self.file_name.endswith(".tiktoken"):
             ranks = {base64.b64decode(line[0]): int(line[1]) for line in map(bytes.split, self.content.splitlines())}
             encoding = tiktoken.Encoding(self.file_name, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-            return lambda text: len(encoding.encode_ordinary(text))
+            return lambda text: sum(len(encoding.encode_ordinary(part)) for part in _safe_parts(text))
         if self.file_name.endswith(".json"):
             tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
             tokenizer.no_truncation()
@@ -65,17 +71,40 @@ class Tokenizer:
         raise ValueError(f"{self.file_name} is not a .tiktoken, .json or .model vocabulary")
 
 
+def _safe_parts(text: str) -> list[str]:
+    """Cut a long text before the last character of each long blank. A piece ends there anyway, so no count changes."""
+    blanks = _LONG_BLANK.finditer(text) if len(text) > _SAFE_LENGTH else ()
+    cuts = [blank.end() - 1 for blank in blanks if blank.end() < len(text)]
+    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``n_tokens`` and the version of the ``tokenizer``. A null text has no tokens."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens_in = tokenizer.counter()
-        for texts in batches:
-            yield pa.array([tokens_in(text.as_py() or "") for text in texts], pa.int64())
+        count_batch = _count_by_word if tokenizer.file_name.endswith(".tiktoken") else _count_each
+        return (pa.array(count_batch(texts, tokens_in)) for texts in batches)
 
     return docs.withColumns({"tokenizer": F.lit(tokenizer.version), "n_tokens": F.arrow_udf(count, "long")("text")})
 
 
+def _count_each(texts: pa.Array, tokens_in: Callable[[str], int]) -> np.ndarray:
+    return np.fromiter((tokens_in(text.as_py() or "") for text in texts), np.int64)
+
+
+def _count_by_word(texts: pa.Array, tokens_in: Callable[[str], int]) -> np.ndarray:
+    """A piece always ends at a space that follows a visible ASCII character, so each distinct word is counted once."""
+    data, bounds = framed_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] <= ord("~"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = as_texts(data, cuts).dictionary_encode()
+    tokens_before = np.append(0, np.cumsum(_count_each(words.dictionary, tokens_in)[np.asarray(words.indices)]))
+    return np.diff(tokens_before[np.searchsorted(cuts, bounds)])
+
+
 @dataclass(frozen=True)
 class TokenLedger:
     """A folder of signed entries and running totals, changed one batch at a time by one writer.
