@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from matchframe.runtime import checkpoint, store
 _SEED = 42
 _LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 16_384
+_BATCHES_AT_ONCE = 400
 # The tree that deals fingerprints to shards is fitted on so many per shard, but never on more than this share or count.
 _SAMPLE_PER_SHARD = 32
 _MAX_SAMPLE_SHARE = 1 / 8
@@ -120,15 +121,16 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: i
     return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(search, "a long, b long, distance int")
 
 
-def _deal(batches: Iterable[pa.RecordBatch], tree: VantageTree, radius: int) -> Iterator[pa.RecordBatch]:
-    points = np.concatenate([np.empty(0, np.int64), *(batch["fingerprint"] for batch in batches)])
-    home = np.empty(len(points), np.int32)
-    for shard, members in tree.regions(points, 0):
-        home[members] = shard
-    for shard, near in tree.regions(points, radius):
-        sent = near[home[near] <= shard]
-        columns = [np.full(len(sent), shard, np.int32), points[sent], home[sent] == shard]
-        yield pa.record_batch(columns, ["shard", "fingerprint", "resident"])
+def _deal(batches: Iterator[pa.RecordBatch], tree: VantageTree, radius: int) -> Iterator[pa.RecordBatch]:
+    while some := [batch["fingerprint"] for batch in islice(batches, _BATCHES_AT_ONCE)]:
+        points = np.concatenate(some)
+        home = np.empty(len(points), np.int32)
+        for shard, members in tree.regions(points, 0):
+            home[members] = shard
+        for shard, near in tree.regions(points, radius):
+            sent = near[home[near] <= shard]
+            columns = [np.full(len(sent), shard, np.int32), points[sent], home[sent] == shard]
+            yield pa.record_batch(columns, ["shard", "fingerprint", "resident"])
 
 
 def _search_shard(shard: pa.Table, radius: int) -> Iterator[pa.RecordBatch]:
