@@ -1,7 +1,8 @@
 """From raw documents to a training mix: language filter, boilerplate, near copies, benchmark leaks, source weights.
 
 Each stage takes all that the one before it kept. Documents without a text go in the first stage, repeated rows are
-reduced to one in the third, a null source is a source of its own, and further columns pass through.
+reduced to one in the third, a null source is a source of its own, and further columns pass through, but for those
+that are named like a result of the mix.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share. Each stays once, so that a widely mirrored page does not vanish."""
     stripped = strip_boilerplate(docs, keep_first=True)
-    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return stripped.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
