@@ -2,13 +2,14 @@
 
 Rows are reduced to distinct keys, the keys are dealt into tiles of bounded size, and each tile returns only its
 winners. Pairs are never rows in a shuffle, and neither side is broadcast or collected. Where both sides are
-large, a blocked join first settles the keys that have close targets. Only the others, for which no threshold
-can rule anything out, are compared with all targets of their scope.
+large, spellings are reduced to the texts that get scored, and blocked joins, the strictest first, settle the keys
+that have close targets. Only the others, for which no threshold can rule anything out, are compared with all
+targets of their scope.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,20 +25,23 @@ from matchframe.operators.balance import (
     TILED_ROWS,
     balanced_join,
     heavy_keys,
+    measured_join,
     slice_count,
     with_slices,
 )
 from matchframe.operators.close_pairs import pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import BestOfRow
-from matchframe.operators.shape import require_columns
+from matchframe.operators.shape import require_columns, union_all
 from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
 from matchframe.runtime import Stored, checkpoint, concurrently, store
 
+# Scores so high that the blocks of a join can be cut; they are tried first.
+_STRICT_BARS = (92, 85)
 # The score from which a target counts as close, and the lowest for which blocking still saves work.
-_CLOSE_SCORE = 80
+CLOSE_SCORE = 80
 _LOOSEST_BAR = 70
-# Tiles per core from which a blocked join beforehand repays its extra stages.
-_TILES_WORTH_BLOCKING = 12
+# Tiles from which blocked joins beforehand repay their extra stages.
+_TILES_WORTH_BLOCKING = 48
 
 
 def best_match(
@@ -133,11 +137,10 @@ class _Search:
     def run(self, both: DataFrame, may_block: bool = True) -> DataFrame:
         members = store(both, keys="count(_left)", targets="count(_right)")
         tiling = self._tiling(members)
-        bar = self.floor if self.k is None else max(self.floor, _CLOSE_SCORE)
+        bar = self.floor if self.k is None else max(self.floor, CLOSE_SCORE)
         bounds_edits = isinstance(self.scorer, str) and self.scorer in (RATIO, TOKEN_SORT) and bar >= _LOOSEST_BAR
-        is_large = tiling.grid_tiles > _TILES_WORTH_BLOCKING * both.sparkSession.sparkContext.defaultParallelism
-        if may_block and bounds_edits and is_large:
-            return self._close_targets_first(members.frame, bar)
+        if may_block and bounds_edits and tiling.grid_tiles > _TILES_WORTH_BLOCKING:
+            return self._by_distinct_texts(members.frame, bar)
         return self._all_targets(tiling)
 
     def _all_targets(self, tiling: _Tiling) -> DataFrame:
@@ -150,20 +153,33 @@ class _Search:
         winners = winners.select(*self.scope, "_left.*", "_right.*", "score", "place")
         return self._ranked(winners) if tiling.splits_targets else winners
 
-    def _close_targets_first(self, members: DataFrame, bar: int) -> DataFrame:
-        """A key with ``k`` targets that reach ``bar`` has no better ones among those that do not."""
-        keys, targets = (members.dropna(subset=name).select(*self.scope, "_text", name) for name in ("_left", "_right"))
-        texts = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
-        pairs = pairs_by_ratio(*texts, bar, self.scope)
-        close = self._ranked(pairs.select(*self.scope, "left__left.*", "right__right.*", "score"))
-        if bar == self.floor:
-            return close
-
-        close, key = checkpoint(close), [*self.scope, "key"]
-        settled = store(close.where(F.col("place") == self.k).select(*key))
-        others = balanced_join(keys.withColumn("key", F.col("_left.key")), settled, key, "left_anti").drop("key")
-        distant = self.run(others.unionByName(targets, allowMissingColumns=True), may_block=False)
-        return distant.unionByName(balanced_join(close, settled, key, "left_semi"))
+    def _by_distinct_texts(self, members: DataFrame, bar: int) -> DataFrame:
+        """Keys with one text share their winners, and of the targets with one text only the first ``k`` can win."""
+        text = [*self.scope, "_text"]
+        spellings, targets = (members.dropna(subset=name).select(*text, name) for name in ("_left", "_right"))
+        keys = spellings.select(*text).distinct().withColumn("_left", F.struct(F.col("_text").alias("key")))
+        if self.k is not None:
+            place = F.row_number().over(Window.partitionBy(*text).orderBy("_right"))
+            targets = targets.withColumn("place", place).where(F.col("place") <= self.k).drop("place")
+        sides = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
+        winners = union_all(self._close_targets_first(*sides, bar)).withColumnRenamed("key", "_text")
+        return balanced_join(spellings, winners, text).select(*self.scope, "_left.*", *winners.drop(*text).columns)
+
+    def _close_targets_first(self, keys: Stored, targets: Stored, lowest_bar: int) -> Iterator[DataFrame]:
+        """The winners in parts. A key with ``k`` targets that reach a bar has no better ones among those below it."""
+        key = [*self.scope, "key"]
+        for bar in [*(strict for strict in _STRICT_BARS if self.k and strict > lowest_bar), lowest_bar]:
+            pairs = pairs_by_ratio(keys, targets, bar, self.scope)
+            close = self._ranked(pairs.select(*self.scope, "left__left.*", "right__right.*", "score"))
+            if bar == self.floor:
+                yield close
+                return
+            close = checkpoint(close)
+            settled = store(close.where(F.col("place") == self.k).select(*key))
+            yield measured_join(close, settled, key, "left_semi")
+            others = measured_join(keys.frame.withColumn("key", F.col("_text")), settled, key, "left_anti")
+            keys = store_texts(others.drop("key"), F.col("_text"))
+        yield self.run(keys.frame.unionByName(targets.frame, allowMissingColumns=True).drop("text"), may_block=False)
 
     def _ranked(self, pairs: DataFrame) -> DataFrame:
         """Spark cuts each key to its ``k`` best before the shuffle."""

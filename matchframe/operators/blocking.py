@@ -35,8 +35,8 @@ from matchframe.runtime import Stored, store
 
 # Block sizes are judged from a hashed sample in which a full tile shows about this many texts.
 _SAMPLED_PER_TILE = 256
-# A pass over the blocks must save each core this many tasks' worth of comparisons.
-_TASKS_SAVED = 8
+# A pass over the blocks must save this many tasks' worth of comparisons, on a cluster of any size.
+_TASKS_SAVED = 64
 
 
 class Blocks(NamedTuple):
@@ -49,7 +49,7 @@ class Blocks(NamedTuple):
 
 def comparisons_worth_a_pass(spark: SparkSession) -> int:
     """The comparisons that blocking, or a further cut, must save to pay for planning it."""
-    return settings.TASK_PAIRS.of(spark) * spark.sparkContext.defaultParallelism * _TASKS_SAVED
+    return settings.TASK_PAIRS.of(spark) * _TASKS_SAVED
 
 
 def block_key(scope: Sequence[str], size: str) -> str:
@@ -59,17 +59,12 @@ def block_key(scope: Sequence[str], size: str) -> str:
 
 @dataclass(frozen=True)
 class Blocker:
-    """Blocks the rows of two measured sides.
-
-    Without ``exact``, cuts make about half as many rows, but may lose pairs that need both an insertion and a
-    deletion.
-    """
+    """Blocks the rows of two measured sides."""
 
     probes: Stored
     index: Stored
     within: WithinEdits
     scope: list[str]
-    exact: bool = True
 
     def split(self, probe_rows: DataFrame, index_rows: DataFrame) -> Blocks:
         """Block members of the two sides by length, then cut crowded blocks for as long as that pays."""
@@ -122,8 +117,6 @@ class Blocker:
         shifts = f"sequence(greatest(-_piece, {gap} - {after}), least(_piece, {gap} + {after}), {step})"
         pieces = _with_pieces(rows, large, last_piece="_edits")
         moved = with_expressions(pieces, _shift=f"explode(if(_pieces IS NULL, array(0), {shifts}))")
-        if not self.exact:
-            moved = moved.where(f"_shift BETWEEN least({gap}, 0) AND greatest({gap}, 0)")
         return _take_piece(moved, start="_start + _shift").drop("_shift")
 
 

@@ -29,20 +29,17 @@ def store_texts(frame: DataFrame, text: Column) -> Stored:
     return store(texts, longest="coalesce(max(length(text)), 0)")
 
 
-def close_pairs(
-    left: Stored, right: Stored | None, within: WithinEdits, scope: Sequence[str] = (), *, exact: bool = True
-) -> DataFrame:
+def close_pairs(left: Stored, right: Stored | None, within: WithinEdits, scope: Sequence[str] = ()) -> DataFrame:
     """Each pair of rows that agree on ``scope`` and whose texts are ``within`` the edit budget.
 
     Both sides come from :func:`store_texts` and hold no row twice. The result has the scope, each side's other
     columns but ``text`` prefixed ``left_`` and ``right_``, and the outputs of ``within``. Without ``right``,
     ``left`` is paired with itself, and rows with different texts are listed in one order only.
-    For ``exact``, see :class:`matchframe.operators.blocking.Blocker`.
     """
     within = replace(within, one_way=right is None)
     right = right or left
     probes, index = (left, right) if left.rows <= right.rows else (right, left)
-    blocks = _arrange(Blocker(probes, index, within, list(scope), exact))
+    blocks = _arrange(Blocker(probes, index, within, list(scope)))
     pairs = compare_in_tiles(blocks.members.drop(*scope), ["_block"], blocks.rows, within)
 
     # Blocks are named by a hash, so the scope itself is checked once more.

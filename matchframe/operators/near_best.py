@@ -1,8 +1,9 @@
-"""Near-best matches at a cost that is linear in both sides.
+"""Best matches that are exact wherever a close target exists, and a cheap guess elsewhere.
 
-This is the multi-pass sorted neighbourhood method (Hernández and Stolfo, SIGMOD 1995). Keys and targets are
-sorted together in several ways, each forgiving a different kind of change, and a key is scored only against
-the targets that lie around it.
+A key with a target of score 80 or more gets its true best from a lossless blocked join. Finding the best for the other
+keys would mean comparing all pairs, so they go through the multi-pass sorted neighbourhood method (Hernández and
+Stolfo, SIGMOD 1995): keys and targets are sorted together in several ways, each forgiving a different kind of change,
+and a key is scored only against the targets that lie around it.
 """
 
 from __future__ import annotations
@@ -12,58 +13,43 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe import settings
 from matchframe.functions.names import normalised, skeleton
 from matchframe.functions.scorers import RATIO
-from matchframe.operators.balance import balanced_join, with_slices
-from matchframe.operators.comparisons import BestOfRow
+from matchframe.operators.balance import measured_join
+from matchframe.operators.best_match import CLOSE_SCORE, best_targets
 from matchframe.operators.numbering import with_row_numbers
 from matchframe.operators.shape import first_per_group
-from matchframe.operators.tiles import compare_in_tiles
-from matchframe.runtime import Stored, side_by_side, spread, store, task_count
+from matchframe.runtime import Stored, store, store_all, task_count
 
 
 def near_best_targets(keys: DataFrame, targets: DataFrame, *, neighbours: int = 48) -> DataFrame:
-    """Give each distinct ``key`` a ``target`` that is very likely its best by ``ratio``, and the exact ``score``.
+    """Give each distinct ``key`` a ``target`` and its exact ``ratio`` as ``score``: the best one if any reaches 80.
 
-    In each ordering a key meets about ``neighbours`` targets. A target that is equal to the key when normalised
-    is always found. Target and score are null if a key met none.
+    Every other key meets about ``neighbours`` targets in each ordering. Target and score are null if it met none.
     """
-    names = keys.select(F.lit(True), "key").union(targets.select(F.lit(False), "target")).toDF("is_key", "name")
-    names = store(names.dropna().withColumn("text", normalised("name")), keys="count_if(is_key)")
-    nearby, equal = side_by_side(keys.sparkSession, lambda: _best_nearby(names, neighbours), lambda: _twins(names))
-    return first_per_group(nearby.union(equal), ["key"], [F.col("score").isNull(), -F.col("score"), "target"])
-
-
-def _twins(names: Stored) -> DataFrame:
-    """Every key, with the smallest target of the same normalised text if there is one."""
-    targets = names.frame.where(~F.col("is_key"))
-    twins = targets.groupBy("text").agg(F.min("name").alias("target"), F.lit(100).alias("score"))
-    keys = balanced_join(names.frame.where("is_key"), twins, ["text"], "left")
-    return keys.select(F.col("name").alias("key"), "target", "score")
+    keys, targets = (side.frame for side in store_all(keys.select("key").dropna(), targets.select("target").dropna()))
+    close = store(best_targets(keys, targets, RATIO, floor=CLOSE_SCORE).drop("place"))
+    others = measured_join(keys, close, ["key"], "left_anti")
+    names = others.select(F.lit(True), "key").union(targets.select(F.lit(False), "target")).toDF("is_key", "name")
+    nearby = _best_nearby(store(names, targets="count_if(NOT is_key)"), neighbours)
+    offers = nearby.unionByName(others, allowMissingColumns=True)
+    return close.frame.union(first_per_group(offers, ["key"], [F.col("score").isNull(), -F.col("score"), "target"]))
 
 
 def _best_nearby(names: Stored, neighbours: int) -> DataFrame:
     """Each key's best target within its stretch of each ordering."""
-    sort_keys = _sort_keys(F.col("text"))
-    listed = spread(names.frame).select("*", F.posexplode(F.array(*sort_keys)).alias("ordering", "sort_key"))
+    sort_keys = _sort_keys(normalised("name"))
+    listed = names.spread().select("*", F.posexplode(F.array(*sort_keys)).alias("ordering", "sort_key"))
     order, listed_rows = ["ordering", "sort_key", "name", "is_key"], len(sort_keys) * names.rows
     ranges = listed.repartitionByRange(task_count(listed.sparkSession, listed_rows), *order)
     placed = with_row_numbers(ranges.sortWithinPartitions(*order).drop("sort_key"), "position")
 
-    scarcer = min(names.metrics["keys"], names.rows - names.metrics["keys"])
-    wanted = math.ceil(neighbours * max(names.rows, 1) / max(scarcer, 1))
-    stretch_length = min(wanted, settings.BLOCK_KEYS.of(listed.sparkSession))
-    members = placed.select(
-        "ordering",
-        F.floor((F.col("position") - 1) / stretch_length).alias("stretch"),
-        F.col("text").alias("_text"),
-        F.when(F.col("is_key"), F.struct("name")).alias("_left"),
-        F.when(~F.col("is_key"), F.struct("name")).alias("_right"),
-    )
-    group, best = ["ordering", "stretch"], BestOfRow(RATIO, k=1, floor=0)
-    found = compare_in_tiles(with_slices(members, None, group), group, listed_rows, best, ordered=True)
-    return found.select("_left.name", "_right.name", "score").toDF("key", "target", "score")
+    stretch_length = math.ceil(neighbours * max(names.rows, 1) / max(names.metrics["targets"], 1))
+    placed = placed.withColumn("stretch", F.floor((F.col("position") - 1) % max(names.rows, 1) / stretch_length))
+    scope = ["ordering", "stretch"]
+    keys = placed.where("is_key").select(*scope, F.col("name").alias("key"))
+    targets = placed.where("NOT is_key").select(*scope, F.col("name").alias("target"))
+    return best_targets(keys, targets, RATIO, scope=scope).select("key", "target", "score")
 
 
 def _sort_keys(text: Column) -> list[Column]:

@@ -41,33 +41,48 @@ def index_keys(*sides: DataFrame | Stored) -> list[Stored]:
 
 
 def similar_keys(
-    left: DataFrame | Stored,
-    right: DataFrame | Stored,
-    threshold: float,
-    scope: Sequence[str] = (),
-    *,
-    exact: bool = True,
+    left: DataFrame | Stored, right: DataFrame | Stored, threshold: float, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every left and right key of one scope whose edit score reaches ``threshold``.
 
     Each side has distinct rows with the ``scope`` and a ``key``, as from :func:`distinct_keys`. The result has the
     scope, each side's other columns prefixed ``left_`` and ``right_``, ``distance`` and ``score``.
-
-    With ``exact=False`` a very large join moves about half as many rows, but may miss pairs whose spellings
-    differ by both an insertion and a deletion. It never reports a wrong pair.
     """
-    return _scored(close_pairs(*index_keys(left, right), _edit_budget(threshold), scope, exact=exact), threshold)
+    return _scored(close_pairs(*index_keys(left, right), _edit_budget(threshold), scope), threshold)
 
 
-def similar_keys_within(
-    keys: DataFrame | Stored, threshold: float, scope: Sequence[str] = (), *, unique: str = "key"
-) -> DataFrame:
-    """:func:`similar_keys` of one table with itself: each pair of rows once, in either order.
+def similar_rows(left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`similar_keys` for sides on which a key can have many rows. Each side is read more than once."""
+    pairs = similar_keys(distinct_keys(left, "key", scope), distinct_keys(right, "key", scope), threshold, scope)
+    return _rejoin_rows(pairs, _as_side(left, "left", scope), _as_side(right, "right", scope), scope)
 
-    ``unique`` names the column that tells the rows of a scope apart.
-    """
+
+def _as_side(rows: DataFrame, side: str, scope: Sequence[str] = ()) -> DataFrame:
+    return rows.toDF(*(name if name in scope else f"{side}_{name}" for name in rows.columns))
+
+
+def _rejoin_rows(pairs: DataFrame, left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Turn pairs of counted keys into pairs of the rows that have these as ``left_key`` and ``right_key``."""
+    pairs = store(
+        pairs,
+        left_hits="coalesce(sum(left_rows), 0)",
+        right_hits="coalesce(sum(right_rows), 0)",
+        result_rows="coalesce(sum(double(left_rows) * right_rows), 0)",
+    )
+    left_hits, right_hits = pairs.metrics["left_hits"], pairs.metrics["right_hits"]
+    keyed = {"left_key": left, "right_key": right}
+
+    # The side with fewer matches joins the pairs first, so that the other often meets a broadcast.
+    many, few = ("left_key", "right_key") if left_hits >= right_hits else ("right_key", "left_key")
+    partners = balanced_join(keyed[few], pairs, [*scope, few]).drop("left_rows", "right_rows")
+    added_rows = pairs.metrics["result_rows"] - max(left_hits, right_hits)
+    return expanding_join(keyed[many], partners, [*scope, many], added_rows)
+
+
+def similar_keys_within(keys: DataFrame | Stored, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`similar_keys` of one table with itself: each pair of different keys once, in either order."""
     pairs = close_pairs(*index_keys(keys), None, _edit_budget(threshold), scope)
-    once = f"left_{unique} < right_{unique} OR upper(left_key) != upper(right_key)"
+    once = "left_key < right_key OR upper(left_key) != upper(right_key)"
     return _scored(pairs.where(once), threshold)
 
 
@@ -118,19 +133,8 @@ def fuzzy_join(
     """
     left, left_key = _prefixed_side(left, left_on, left_exclude, "left")
     right, right_key = _prefixed_side(right, right_on, right_exclude, "right")
-    pairs = store(
-        similar_keys(distinct_keys(left, left_key), distinct_keys(right, right_key), threshold),
-        left_hits="coalesce(sum(left_rows), 0)",
-        right_hits="coalesce(sum(right_rows), 0)",
-        result_rows="coalesce(sum(double(left_rows) * right_rows), 0)",
-    )
-    left_hits, right_hits = pairs.metrics["left_hits"], pairs.metrics["right_hits"]
-    keyed = {"left_key": left.withColumn("left_key", left_key), "right_key": right.withColumn("right_key", right_key)}
-
-    # The side with fewer matches joins the pairs first, so that the other often meets a broadcast.
-    many, few = ("left_key", "right_key") if left_hits >= right_hits else ("right_key", "left_key")
-    partners = balanced_join(keyed[few], pairs, [few]).drop(few, "left_rows", "right_rows")
-    joined = expanding_join(keyed[many], partners, [many], pairs.metrics["result_rows"] - max(left_hits, right_hits))
+    pairs = similar_keys(distinct_keys(left, left_key), distinct_keys(right, right_key), threshold)
+    joined = _rejoin_rows(pairs, left.withColumn("left_key", left_key), right.withColumn("right_key", right_key))
     return joined.select(*left.columns, *right.columns, F.col("distance").alias(DISTANCE_COLUMN), "score")
 
 
@@ -148,7 +152,11 @@ def fuzzy_self_join(frame: DataFrame, id_column: str, on: str, threshold: float)
     The result has ``left_id``, a higher ``right_id``, ``distance`` and ``score``.
     """
     rows = frame.select(column(id_column).alias("id"), as_text(on).alias("key")).where("key != ''")
-    pairs = similar_keys_within(rows, threshold, unique="id")
+    (keys,) = index_keys(distinct_keys(rows, "key"))
+    repeated = keys.frame.where("rows > 1").selectExpr("key", "rows", "key", "rows", "0", "100D")
+    pairs = similar_keys_within(keys, threshold).union(repeated)
+    pairs = _rejoin_rows(pairs, _as_side(rows, "left"), _as_side(rows, "right"))
+    pairs = pairs.where("left_id < right_id OR left_key != right_key")
     ids = "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id"
     return pairs.selectExpr(*ids, "distance", "score")
 

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.edit import edit_score
 from matchframe.functions.names import has_words, sorted_words
+from matchframe.functions.scorers import TOKEN_SORT
+from matchframe.jobs.rematch import run_rematch
 from matchframe.jobs.stored_crosswalk import StoredCrosswalk
 from matchframe.operators.assignment import greedy_matching, mutual_best
 from matchframe.operators.balance import balanced_join
+from matchframe.operators.best_match import best_match
 from matchframe.operators.join_size import estimate_join_sizes
 from matchframe.operators.near_best import near_best_targets
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import distinct_keys, index_keys, similar_keys, similar_wordings
 from matchframe.runtime import scratch_folder
+from matchframe.sources.csv_files import write_ranked_csv
 from matchframe.sources.tables import read_table
 
 _CROSSWALK_NAMES = {
@@ -41,18 +45,49 @@ def similar_names_across_systems(spark: SparkSession, data_dir: str, *, threshol
 
 
 def approx_fuzzy_join(spark: SparkSession, data_dir: str, *, threshold: float = 80) -> DataFrame:
-    """A quicker crosswalk for looser thresholds. All its pairs are true, but a few true ones may be absent."""
-    pairs = similar_keys(*system_names(spark, data_dir), threshold, exact=False).withColumnsRenamed(_CROSSWALK_NAMES)
+    """The crosswalk at a looser threshold.
+
+    It could afford to miss a few pairs but misses none: one naming convention can put all pairs in any blind spot.
+    """
+    pairs = similar_keys(*system_names(spark, data_dir), threshold).withColumnsRenamed(_CROSSWALK_NAMES)
     return pairs.select("col_name", "hive_field", "distance", "score")
 
 
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A near-best platform name for every legacy name, at a cost that grows linearly with both systems."""
+    """The best platform name for every legacy name that has a close one, and a cheap guess for the others."""
     legacy, platform = system_names(spark, data_dir)
     matches = near_best_targets(legacy, platform.withColumnRenamed("key", "target"))
     return matches.toDF("col_name", "matchedCols", "maxScore")
 
 
+def best_match_both_large(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scorer: str = TOKEN_SORT,
+    output_dir: str | None = None,
+    single_file: bool | None = None,
+) -> DataFrame:
+    """Write every extract line with its exact best match in the whole catalog, highest score first, as CSV.
+
+    Ties go to the lowest ``entry_id``. A named ``output_dir`` gets one part file unless ``single_file`` is false; the
+    scratch folder that stands in for it gets several.
+    """
+    extract, catalog = (read_table(spark, data_dir, name) for name in ("schema_extract", "data_catalog"))
+    matched = best_match(extract, catalog, "col_name", "hive_field", scorer, precedence="entry_id")
+    single_file = output_dir is not None if single_file is None else single_file
+    output_dir = output_dir or scratch_folder(spark, "best-matches")
+    return write_ranked_csv(matched, output_dir, "maxScore", single_file=single_file)
+
+
+def rematch_after_review_job(
+    spark: SparkSession, data_dir: str, *, threshold: float = 70, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the confirmed matches, and propose for the other legacy names the best platform name not yet judged."""
+    tables = (read_table(spark, data_dir, name) for name in ("schema_extract", "data_catalog", "match_reviews"))
+    return run_rematch(*tables, output_dir or scratch_folder(spark, "rematch"), threshold)
+
+
 def approx_join_size(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = (50, 70, 85)) -> DataFrame:
     """Estimate how many rows the fuzzy join of the extract with the catalog would write, before running it."""
     return estimate_join_sizes(*system_names(spark, data_dir), thresholds)

@@ -7,8 +7,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -41,6 +42,20 @@ def build_session(app_name: str, conf: Mapping[str, Any] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: Any) -> Iterator[None]:
+    """Give a setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -69,10 +84,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, label: str) -> DataFrame:
+def written(frame: DataFrame, label: str, folder_per: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: far smaller for many rows, and later reads skip unused columns."""
     folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=folder_per)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -93,6 +108,10 @@ class Stored:
         """The frame as the right side of a join: broadcast if small, shuffled if not."""
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
+    def bounding(self, summary: DataFrame) -> Stored:
+        """:func:`store` a ``summary`` that cannot be larger than this frame. If this is small, no job is needed."""
+        return Stored(summary, self.rows, self.size, {}) if self.is_small else store(summary)
+
     def spread(self) -> DataFrame:
         """The frame, on all cores if it has enough rows to repay an extra stage."""
         return spread(self.frame) if self.rows > _ROWS_WORTH_SPREADING else self.frame

@@ -105,6 +105,25 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_names(folder, legacy, platform, **other_tables):
+    """Store an extract and a catalog that have little more than these column names, numbered from 0."""
+    lines = [{"line_id": number, "col_name": name} for number, name in enumerate(legacy)]
+    entries = [{"entry_id": number, "hive_field": name} for number, name in enumerate(platform)]
+    return write_tables(folder, schema_extract=lines, data_catalog=entries, **other_tables)
+
+
+def counting_reads(frame):
+    """The frame, and an accumulator of the rows that are read from it."""
+    rows = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows
+
+
 def table_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

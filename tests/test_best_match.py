@@ -1,13 +1,18 @@
 import json
+import random
+import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe import SCORERS, best_match, top_terms
+from matchframe import SCORERS, best_match, settings, top_terms
 from matchframe.operators.best_match import best_targets
+from matchframe.operators.tiles import compare_in_tiles
+from matchframe.plans import crosswalk
 from matchframe.runtime import literal_rows
 from tests import brute_force
-from tests.support import assert_rows, column_names, plan_of
+from tests.support import assert_rows, column_names, csv_records, part_files, plan_of, write_names
 
 
 def numbered(spark, names):
@@ -91,3 +96,46 @@ def test_top_terms_escapes_odd_terms_and_keeps_repeats(spark, repeats):
     ranked = [brute_force.ranked(name, terms, "token-sort")[:5] for name in names]
     expected = [(i, name, best[0][1], json.dumps(best)) for i, (name, best) in enumerate(zip(names, ranked))]
     assert_rows(top_terms(numbered(spark, names), "name", terms, "token-sort"), expected)
+
+
+def test_near_best_matches_see_through_affixes_under_any_limits(spark, tmp_path, request):
+    names = sorted(set(column_names(9, 130)[:130]))
+    legacy = [f"ENTERPRISEWH_{name}_V1" for name in names] + ["far away", "zz"]
+    platform = [f"x_enterprisewh_{name}" for name in names]
+    found = crosswalk.approx_best_match(spark, write_names(tmp_path, legacy, platform)).collect()
+    best = [(name, *brute_force.best(name, platform)) for name in legacy]
+    assert len(found) == len(legacy) and {row for row in best if row[2] >= 80} <= set(map(tuple, found))
+    request.getfixturevalue("tiny_limits")
+    assert_rows(crosswalk.approx_best_match(spark, str(tmp_path)), found)
+
+
+def test_two_large_sides_get_the_true_best_and_the_first_of_equals(spark, tiny_limits, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchframe.operators.best_match._TILES_WORTH_BLOCKING", 0)
+    legacy = column_names(1, 70) + ["id_cust", "a" * 120]
+    platform = ["CUST ID", "a" * 121, *column_names(2, 70), "id_cust", "a" * 120]
+    data = write_names(tmp_path, legacy, platform)
+    found = crosswalk.best_match_both_large(spark, data, output_dir=f"{data}/out")
+    expected = [(n, name, *brute_force.best(name, platform, "token-sort")) for n, name in enumerate(legacy)]
+    assert_rows(found.select("line_id", "col_name", "matchedCols", "maxScore"), expected)
+    scores = [int(row["maxScore"] or -1) for row in csv_records(f"{data}/out")]
+    assert len(part_files(f"{data}/out")) == 1 and scores == sorted(scores, reverse=True)
+
+
+def test_comparisons_grow_with_the_names_and_not_with_their_pairs(spark, tiny_limits, monkeypatch):
+    compared = Counter()
+    spark.conf.set(settings.BLOCK_KEYS.key, 400)
+    spark.conf.set(settings.TASK_ROWS.key, settings.TASK_ROWS.default)
+
+    def counting(members, group, *arguments, **options):
+        blocks = members.groupBy(*group).agg(F.expr("count(_left) * count(_right) AS pairs"))
+        compared[size] += blocks.agg(F.sum("pairs")).first()[0] or 0
+        return compare_in_tiles(members, group, *arguments, **options)
+
+    for module in ("best_match", "close_pairs"):
+        monkeypatch.setattr(f"matchframe.operators.{module}.compare_in_tiles", counting)
+    for size in (500, 2000):
+        stems = ["".join(random.Random(n).choices(string.ascii_lowercase, k=20)) for n in range(size)]
+        names = numbered(spark, [f"{stem[:-1]}1" if n % 2 else f"1{stem[:-2]}1" for n, stem in enumerate(stems)])
+        matched = best_match(names, numbered(spark, stems), "name", "name")
+        assert_rows(matched.select("id", "matchedCols"), enumerate(stems))
+    assert compared[2000] < 8 * compared[500] and compared[2000] < 0.02 * 2000**2

@@ -1,4 +1,5 @@
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -14,9 +15,10 @@ from matchframe.operators.similarity_join import (
     similar_wordings,
     top_fuzzy_pairs,
 )
+from matchframe.plans import crosswalk
 from matchframe.runtime import literal_rows
 from tests import brute_force
-from tests.support import assert_rows, column_names, misspell, plan_of
+from tests.support import assert_rows, column_names, misspell, plan_of, write_names
 
 LEFT = ["CUST_SEG_DN", "cust_seg_cd", "OTHR_DEST_TX", "order_id", "zzz", None]
 RIGHT = ["CUST_SEG_DN", "Cust Seg Dn", "OTHER_DEST_TXT", "ORDER_NO", "CUST_SEG_DN", None]
@@ -102,13 +104,12 @@ def test_top_pairs_are_the_head_of_the_whole_join(spark, n):
     assert_rows(top_fuzzy_pairs(numbered(spark, left, "key"), numbered(spark, right, "key"), 50, n), expected)
 
 
-def test_the_quick_join_invents_nothing_and_misses_little(spark, tiny_limits):
-    left, right = crowd(1), crowd(2)
-    found = similar_keys(keys(spark, left), keys(spark, right), 80, exact=False).select("left_key", "right_key")
-    found = [tuple(row) for row in found.collect()]
-    true = {(a, b) for a in left for b in right if brute_force.reaches(a, b, 80)}
-    assert {(a, b) for a, b in true if brute_force.edit_distance(a, b) <= 1} <= set(found) <= true
-    assert len(found) == len(set(found)) >= 0.9 * len(true)
+def test_names_shifted_by_a_convention_are_all_found(spark, any_limits, tmp_path):
+    rng = random.Random(1)
+    stems = ["".join(rng.choices(string.ascii_uppercase, k=14)) for _ in range(400)]
+    legacy, platform = [f"X{stem}" for stem in stems], [f"{stem}1" for stem in stems]
+    found = crosswalk.approx_fuzzy_join(spark, write_names(tmp_path, legacy, platform))
+    assert_rows(found.select("col_name", "hive_field"), zip(legacy, platform))
 
 
 @pytest.mark.parametrize(("scorer", "threshold"), [("token-sort", 90), ("ratio", 88), ("ratio", 75), ("ratio", 100)])
