@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.graph import connected_components
 from matchframe.operators.shape import first_per_group, union_all
-from matchframe.runtime import store, task_count
+from matchframe.runtime import Stored, checkpoint, store, task_count
 
 PAIR = ["left_key", "right_key", "score"]
+# A key together with its side and scope.
+_NODES = ["left_node", "right_node"]
+_BIDS_PER_KEY = 4
 
 
 def mutual_best(pairs: DataFrame) -> DataFrame:
@@ -29,87 +31,129 @@ def mutual_best(pairs: DataFrame) -> DataFrame:
 def greedy_matching(pairs: DataFrame) -> DataFrame:
     """What going through all pairs, best first, gives if a pair is kept when both its keys are unused.
 
-    Mutually best pairs are certain to be kept, so each pass takes them all at once and drops their rivals.
-    If that stalls on long chains, unconnected groups of bounded size are settled in parallel. A remainder
-    that is measured to fit in one task is finished there.
+    Unconnected groups of pairs are walked through in parallel. A group that is too large for a task is thinned until it
+    falls apart: mutually best pairs are certain to be kept, as are those kept among the very best, and their rivals go.
     """
-    most_edges = settings.TASK_EDGES.of(pairs.sparkSession)
-    kept, undecided = [], store(pairs.select(*PAIR))
-    while undecided.rows > most_edges:
-        before = undecided.rows
-        certain = store(mutual_best(undecided.frame))
-        kept.append(certain.frame)
-        free = balanced_join(undecided.frame, certain, ["left_key"], "left_anti")
-        undecided = store(balanced_join(free, certain, ["right_key"], "left_anti").select(*PAIR))
-        if undecided.rows > max(0.75 * before, most_edges):
-            grouped = store(_with_components(undecided.frame, ())).frame
-            large = store(grouped.groupBy("component").count().where(F.col("count") > most_edges))
-            small = balanced_join(grouped, large, ["component"], "left_anti")
-            kept.append(_greedy_by_partition(small.repartition(task_count(pairs.sparkSession, before), "component")))
-            undecided = store(balanced_join(grouped, large, ["component"], "left_semi").select(*PAIR))
-    return union_all([*kept, _greedy_by_partition(undecided.frame.coalesce(1))])
+    spark, kept, undecided = pairs.sparkSession, [], store(pairs.select(*PAIR))
+    while True:
+        small, large = _split_by_size(_with_components(_with_nodes(undecided.frame, ())))
+        kept.append(_walk(small.repartition(task_count(spark, undecided.rows), "component")))
+        if large is None:
+            return union_all(kept)
+        undecided = large
+        while undecided.rows > large.rows / 2:
+            very_best = undecided.frame.orderBy(*_best_first()).limit(settings.TASK_EDGES.of(spark))
+            certain = store(mutual_best(undecided.frame).union(_walk(very_best)).distinct())
+            kept.append(certain.frame)
+            free = balanced_join(undecided.frame, certain, ["left_key"], "left_anti")
+            undecided = store(balanced_join(free, certain, ["right_key"], "left_anti").select(*PAIR))
+
+
+def optimal_matching(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Within each ``scope``, the one-to-one pairs with the highest total of their whole-number scores.
+
+    Scopes are solved in parallel, and large ones are first broken into their unconnected parts. The pairs of a part
+    that is still too large stay distributed, and only the few that keys bid for ever meet in a task.
+    """
+    edges = store(_with_nodes(pairs.select(*scope, *PAIR), scope))
+    solvable, connected = edges.frame.withColumn("component", F.to_json(F.struct(*scope))), None
+    if edges.rows > settings.TASK_EDGES.of(pairs.sparkSession):
+        solvable, crowded = _split_by_size(solvable)
+        if crowded is not None:
+            parts, connected = _split_by_size(_with_components(crowded.frame.drop("component")))
+            solvable = solvable.unionByName(parts)
+    solved = _solve(solvable, edges.rows)
+    if connected is not None:
+        solved = solved.unionByName(_solve_by_bidding(connected.frame))
+    return solved.where("chosen").select(*scope, *PAIR)
 
 
 def _best_first() -> list[Column]:
     return [-F.col("score"), F.col("left_key"), F.col("right_key")]
 
 
-def _greedy_by_partition(pairs: DataFrame) -> DataFrame:
-    def keep_free_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        used_left, used_right = set(), set()
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch["left_key"], batch["right_key"]):
-                keep.append(left not in used_left and right not in used_right)
-                if keep[-1]:
-                    used_left.add(left)
-                    used_right.add(right)
-            yield batch[keep]
-
-    ordered = pairs.select(*PAIR).sortWithinPartitions(*_best_first())
-    return ordered.mapInPandas(keep_free_pairs, ordered.schema)
+def _with_nodes(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return pairs.withColumns({node: F.to_json(F.struct(*scope, key)) for node, key in zip(_NODES, PAIR)})
 
 
-def _with_components(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _with_components(pairs: DataFrame) -> DataFrame:
     """Label the pairs so that those which compete for a key, however indirectly, share a ``component``."""
-    left, right = (F.to_json(F.struct(*scope, name)) for name in ("left_key", "right_key"))
-    components = connected_components(pairs.select(left.alias("a"), right.alias("b")))
-    return balanced_join(pairs.withColumn("node", left), components, ["node"]).drop("node")
+    components = connected_components(pairs.select(*_NODES)).toDF("left_node", "component")
+    return checkpoint(balanced_join(pairs, components, ["left_node"]))
 
 
-def optimal_matching(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Within each ``scope``, the one-to-one pairs with the highest total of their whole-number scores.
+def _split_by_size(pairs: DataFrame) -> tuple[DataFrame, Stored | None]:
+    """The pairs of each ``component`` that fits in a task, and all others if there are any."""
+    sizes = pairs.groupBy("component").count()
+    large = store(sizes.where(F.col("count") > settings.TASK_EDGES.of(pairs.sparkSession)))
+    if not large.rows:
+        return pairs, None
+    outside, inside = (balanced_join(pairs, large, ["component"], how) for how in ("left_anti", "left_semi"))
+    return outside, store(inside)
 
-    Scopes are solved in parallel, and large ones are first broken into their unconnected parts. One
-    connected part is solved by one task, since any of its pairs can change the choice of any other.
-    """
-    spark, scope = pairs.sparkSession, list(scope)
-    edges = store(pairs.select(*scope, *PAIR))
-    parts = edges.frame.withColumn("component", F.lit(""))
-    if edges.rows > settings.TASK_EDGES.of(spark):
-        large = store(edges.frame.groupBy(*scope).count().where(F.col("count") > settings.TASK_EDGES.of(spark)))
-        broken_up = _with_components(balanced_join(edges.frame, large, scope, "left_semi"), scope)
-        parts = balanced_join(parts, large, scope, "left_anti").unionByName(broken_up)
+
+def _numbers(keys: pa.Array) -> np.ndarray:
+    return np.asarray(keys.dictionary_encode().indices)
+
+
+def _walk(pairs: DataFrame) -> DataFrame:
+    """The greedy matching of each partition."""
+
+    def keep_free_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        rows = pa.concat_batches(parts)
+        kept, used_left, used_right = (bytearray(len(rows)) for _ in range(3))
+        for row, (left, right) in enumerate(zip(*(_numbers(rows[key]).tolist() for key in PAIR[:2]))):
+            if not (used_left[left] or used_right[right]):
+                kept[row] = used_left[left] = used_right[right] = True
+        yield rows.filter(np.frombuffer(kept, bool))
+
+    ordered = pairs.select(*PAIR).sortWithinPartitions(*_best_first())
+    return ordered.mapInArrow(keep_free_pairs, ordered.schema)
+
+
+def _solve(pairs: DataFrame, rows: int) -> DataFrame:
+    """Tell of each pair whether it is ``chosen``, and the ``demand`` and ``price`` that prove the choice optimal."""
+    dealt = pairs.repartition(task_count(pairs.sparkSession, rows), "component")
     # A scattered but fixed order keeps ties from piling onto one key, and makes the choice repeatable.
-    return (
-        parts.repartition(task_count(spark, edges.rows), *scope, "component")
-        .select(*scope, *PAIR)
-        .sortWithinPartitions(F.xxhash64("left_key", "right_key"))
-        .mapInPandas(partial(_keep_heaviest_matching, scope=scope), edges.frame.schema)
-    )
+    ordered = dealt.sortWithinPartitions(F.xxhash64(*_NODES))
+    return ordered.mapInArrow(_heaviest_matching, f"{pairs.schema.toDDL()}, chosen boolean, demand long, price long")
+
 
+def _solve_by_bidding(pairs: DataFrame) -> DataFrame:
+    """Solve on the pairs bid for so far, and let each key bid for the pairs that most exceed their keys' values.
 
-def _keep_heaviest_matching(batches: Iterator[pd.DataFrame], scope: list[str]) -> Iterator[pd.DataFrame]:
-    """The Hungarian method on a sparse graph, for all scopes of a partition at once.
+    Once no pair scores more than its left key's demand plus its right key's price, the choice is optimal among all.
+    """
+    offered, gaining = None, pairs.withColumn("gain", F.col("score"))
+    eagerness = F.row_number().over(Window.partitionBy("bidder").orderBy(F.desc("gain"), F.xxhash64(*_NODES)))
+    while True:
+        ranked = gaining.withColumn("bidder", F.explode(F.array(*_NODES))).withColumn("rank", eagerness)
+        bids = store(ranked.where(F.col("rank") <= _BIDS_PER_KEY).select(*pairs.columns).distinct())
+        if offered is None:
+            offered = store(_solve(bids.frame, bids.rows))
+        elif bids.rows:
+            offered = store(_solve(offered.frame.select(*pairs.columns).union(bids.frame), offered.rows + bids.rows))
+        else:
+            return offered.frame
+        valued = pairs
+        for node, value in zip(_NODES, ("demand", "price")):
+            values = offered.frame.select(node, value).distinct()
+            valued = balanced_join(valued, values, [node], "left").fillna(0, value)
+        gaining = valued.withColumn("gain", F.expr("score - demand - price")).where("gain > 0")
+
+
+def _heaviest_matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Hungarian method on a sparse graph, for all components of a partition at once.
 
     Unmatched left keys lower their demand one point at a time. At each level the matching grows along
     pairs whose score equals the left key's demand plus the right key's price.
     """
     if not (parts := list(batches)):
         return
-    pairs = pd.concat(parts, ignore_index=True)
-    left, right = (pairs.groupby([*scope, key], sort=False, dropna=False).ngroup().to_numpy() for key in PAIR[:2])
-    score = pairs["score"].to_numpy()
+    pairs = pa.concat_batches(parts)
+    (left, right), score = (_numbers(pairs[node]) for node in _NODES), np.asarray(pairs["score"], np.int64)
     demand, price = np.full(left.max() + 1, score.max()), np.zeros(right.max() + 1, score.dtype)
     partner, holder = np.full(len(demand), -1), np.full(len(price), -1)
     for _ in range(score.max()):
@@ -117,7 +161,8 @@ def _keep_heaviest_matching(batches: Iterator[pd.DataFrame], scope: list[str]) -
         competing, contested = _grow_matching(left[tight], right[tight], partner, holder)
         demand[competing] -= 1
         price[contested] += 1
-    yield pairs[partner[left] == right]
+    outcome = [partner[left] == right, demand[left], price[right]]
+    yield pa.record_batch([*pairs.columns, *outcome], [*pairs.schema.names, "chosen", "demand", "price"])
 
 
 def _grow_matching(

@@ -3,11 +3,13 @@ from functools import cache
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchframe import settings
 from matchframe.operators.assignment import greedy_matching, optimal_matching
 from matchframe.operators.graph import connected_components, reachable
 from matchframe.operators.set_overlap import best_overlap, similar_sets
-from matchframe.runtime import literal_rows
+from matchframe.runtime import literal_rows, session_setting
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -20,6 +22,33 @@ def test_components_of_a_chain_a_star_and_strays(spark, any_limits):
     assert sorted(found) == sorted(brute_force.components(edges).items())
 
 
+def test_a_long_chain_is_contracted_over_many_small_pieces(spark):
+    with session_setting(spark, settings.TASK_EDGES.key, 300):
+        labelled = connected_components(spark.range(3000).selectExpr("xxhash64(id)", "xxhash64(id + 1)"))
+    assert_rows(labelled.selectExpr("count(*)", "count(DISTINCT node)", "count(DISTINCT component)"), [(3001, 3001, 1)])
+
+
+def test_names_that_differ_only_after_a_nul_stay_apart(spark):
+    pairs = [("a\0b", "x", 100), ("a\0c", "y", 100)]
+    frame = literal_rows(spark, pairs, "left_key string, right_key string, score int")
+    groups = connected_components(frame.drop("score")).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    assert_rows(groups.drop("component"), [(pair[:2],) for pair in pairs])
+    rivals = frame.union(literal_rows(spark, [("a\0b", "y", 83), ("a\0c", "x", 83)], frame.schema.toDDL()))
+    assert_rows(optimal_matching(rivals, []), pairs)
+    assert_rows(greedy_matching(rivals), pairs)
+
+
+def test_one_giant_component_is_matched_as_well_by_bidding_as_in_one_task(spark):
+    rng = random.Random(3)
+    pairs = [(f"l{a}", f"r{b}", 40 + a + b + rng.randrange(9)) for a in range(26) for b in range(20)]
+    frame = literal_rows(spark, pairs, "left_key string, right_key string, score int")
+    totals = "sum(score)", "count(*)", "count(DISTINCT left_key)", "count(DISTINCT right_key)"
+    optimal, greedy = optimal_matching(frame, []).selectExpr(*totals).collect(), greedy_matching(frame).collect()
+    with session_setting(spark, settings.TASK_EDGES.key, 200):
+        assert_rows(optimal_matching(frame, []).selectExpr(*totals), optimal)
+        assert_rows(greedy_matching(frame), greedy)
+
+
 def test_empty_graphs(spark):
     pairs = literal_rows(spark, [], "left_key string, right_key string, score int")
     assert connected_components(pairs.drop("score")).count() == 0
