@@ -19,8 +19,6 @@ from matchframe.runtime import checkpoint
 _DOUBT = 1.0
 # The power of a domain's share among a clue's sightings that makes its vote.
 _SHARPNESS = 3
-# Smaller shares say next to nothing. Leaving them out bounds the votes per clue, however many domains there are.
-_LEAST_SHARE = 0.2
 
 
 def _clues(entries: DataFrame, *keep: str) -> DataFrame:
@@ -34,13 +32,13 @@ def _clues(entries: DataFrame, *keep: str) -> DataFrame:
 
 
 def learn_votes(labelled: DataFrame) -> DataFrame:
-    """The ``vote`` of each ``clue`` for each ``domain_name``, in millionths."""
+    """The ``vote`` of each ``clue`` for each ``domain_name``, in trillionths, rounded up so that every vote counts."""
     sightings = _clues(labelled, "hive_table", "domain_name").distinct().groupBy("clue", "domain_name").count()
     sightings = checkpoint(sightings)
     totals = sightings.groupBy("clue").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + _DOUBT)
-    telling = balanced_join(sightings, totals, ["clue"]).where(share >= _LEAST_SHARE)
-    return telling.select("clue", "domain_name", (F.pow(share, _SHARPNESS) * 1e6).cast("long").alias("vote"))
+    vote = F.ceil(F.pow(share, _SHARPNESS) * 1e12).alias("vote")
+    return balanced_join(sightings, totals, ["clue"]).select("clue", "domain_name", vote)
 
 
 def predict_domains(labelled: DataFrame, entries: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from matchframe.runtime import store
 _HASHED_FEATURES = 1 << 15
 # The weight of the L2 penalty, counted in examples, so that it fades as history grows.
 _PENALTY = 4.0
+# Fitting ends once the loss improves by less than this share; needing more iterations than these is an error.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 1000
 
 
 def with_evidence(pairs: DataFrame) -> DataFrame:
@@ -64,8 +67,11 @@ def train(decided: DataFrame, path: str) -> LogisticRegressionModel:
     examples = decided.select("evidence", F.col("accepted").cast("long").alias("label")).union(blanks)
     distinct = store(examples.groupBy("evidence", "label").agg(F.count("*").alias("weight")), total="sum(weight)")
     penalty = _PENALTY / distinct.metrics["total"]
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30)
-    regression.fit(_with_features(distinct.frame)).write().overwrite().save(path)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    model = regression.setTol(_TOLERANCE).setMaxIter(_MAX_ITERATIONS).fit(_with_features(distinct.frame))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The match model did not converge in {_MAX_ITERATIONS} iterations")
+    model.write().overwrite().save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -7,9 +7,9 @@ are updated in turn until they settle. Names are compared without inner vowels,
 
 from __future__ import annotations
 
-import logging
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import skeleton, sorted_words, split_humps
@@ -19,15 +19,14 @@ from matchframe.operators.best_match import best_targets
 from matchframe.operators.set_overlap import best_overlap
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.operators.similarity_join import distinct_keys, similar_keys
-from matchframe.runtime import Stored, checkpoint, side_by_side, store, store_all
-
-log = logging.getLogger(__name__)
+from matchframe.runtime import Stored, side_by_side, store, store_all
 
 _TABLES = ["left_table", "right_table"]
 _NAMES = ["key", "target"]
 # How much of a table pair's and a column pair's score comes from its own names; the rest is propagated.
 _TABLE_NAME_WEIGHT = 0.4
 _COLUMN_NAME_WEIGHT = 0.7
+_FINEST_TOLERANCE = 1e-5
 
 
 def match_jointly(
@@ -38,7 +37,6 @@ def match_jointly(
     overlap_threshold: float = 0.3,
     column_threshold: int = 60,
     tolerance: float = 0.005,
-    max_passes: int = 20,
 ) -> DataFrame:
     """Each left column's best counterpart, given each side's distinct rows of ``table`` and ``name``.
 
@@ -46,21 +44,22 @@ def match_jointly(
     shares the most column names with the left one, by at least ``overlap_threshold``. Columns of candidate
     tables need a word-sorted ratio of ``column_threshold``. The result has ``left_table``, ``left_name``,
     ``right_table``, ``right_name``, and ``table_score`` and ``column_score`` between 0 and 1.
+
+    Passes go on until no table score moves by more than ``tolerance``. The weights pass on at most 54% of a change to
+    the next pass, so that always happens.
     """
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"Scores are rounded, so tolerance must be at least {_FINEST_TOLERANCE}")
     worded = (side.withColumn("wording", sorted_words(skeleton(split_humps("name")))) for side in (left, right))
     left, right = (side.frame.where("wording != ''") for side in store_all(*worded))
-    tables = store(_with_belief(_candidate_tables(left, right, table_threshold, overlap_threshold)))
+    tables = store(_candidate_tables(left, right, table_threshold, overlap_threshold))
     keys = balanced_join(left.select("table", "wording").toDF("left_table", "key"), tables, ["left_table"])
     targets = balanced_join(right.select("table", "wording").toDF("right_table", "target"), tables, ["right_table"])
     sides = (side.select(*_TABLES, name).distinct() for side, name in zip((keys, targets), _NAMES))
-    columns = checkpoint(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=_TABLES))
+    columns = store(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=_TABLES))
 
-    for _ in range(max_passes):
-        tables = store(_with_belief(_table_scores(tables, _column_scores(columns, tables))), change="max(change)")
-        if (tables.metrics["change"] or 0) <= tolerance:
-            break
-    else:
-        log.warning("Scores still moved by %.4f after %d passes", tables.metrics["change"], max_passes)
+    while tables.metrics.get("change", math.inf) > tolerance:
+        tables = store(_table_scores(tables, _column_scores(columns, tables)), change="coalesce(max(change), 0)")
 
     preference = [-F.col("column_score"), "right_table", "target"]
     best = first_per_group(_column_scores(columns, tables), ["left_table", "key"], preference)
@@ -95,19 +94,22 @@ def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float,
     return sized.select(*_TABLES, width, name_score.alias("name_score")).withColumn("table_score", F.col("name_score"))
 
 
-def _with_belief(tables: DataFrame) -> DataFrame:
+def _with_belief(tables: Stored) -> DataFrame:
     """The ``belief`` in a table pair is its score, lowered by the ratio to its strongest rival's."""
-    strongest = F.greatest(*(F.max("table_score").over(Window.partitionBy(table)) for table in _TABLES))
-    return tables.withColumn("belief", F.coalesce(F.try_divide(F.pow("table_score", 2), strongest), F.lit(0.0)))
+    believed = tables.frame
+    for table in _TABLES:
+        rivals = tables.frame.groupBy(table).agg(F.max("table_score").alias(f"{table}_best"))
+        believed = balanced_join(believed, tables.bounding(rivals), [table])
+    belief = F.try_divide(F.pow("table_score", 2), F.greatest(*(f"{table}_best" for table in _TABLES)))
+    return believed.select(*_TABLES, "table_score", F.coalesce(belief, F.lit(0.0)).alias("belief"))
 
 
-def _column_scores(columns: DataFrame, tables: Stored) -> DataFrame:
+def _column_scores(columns: Stored, tables: Stored) -> DataFrame:
     """A pair of names has a ``precedent``: the highest belief of any table pair in which it occurs."""
-    believed = balanced_join(columns, tables, _TABLES)
-    precedents = believed.groupBy(*_NAMES).agg(F.max("belief").alias("precedent"), F.count("*").alias("meetings"))
-    informed = balanced_join(believed, precedents.where(F.col("meetings") > 1), _NAMES, "left")
-    context = (F.col("belief") + F.coalesce("precedent", "belief")) / 2
-    score = _blend(F.col("score") / 100, context, _COLUMN_NAME_WEIGHT)
+    believed = balanced_join(columns.frame, tables.bounding(_with_belief(tables)), _TABLES)
+    precedents = believed.groupBy(*_NAMES).agg(F.max("belief").alias("precedent"))
+    informed = balanced_join(believed, columns.bounding(precedents), _NAMES)
+    score = _blend(F.col("score") / 100, (F.col("belief") + F.col("precedent")) / 2, _COLUMN_NAME_WEIGHT)
     return informed.select(*_TABLES, *_NAMES, "table_score", score.alias("column_score"))
 
 
