@@ -8,8 +8,8 @@ from matchframe.jobs.support import Parameters, ParameterSource
 from matchframe.operators.best_match import best_match
 from matchframe.operators.shape import cap_rows, exclude_columns, require_columns
 from matchframe.operators.similarity_join import fuzzy_join
-from matchframe.runtime import checkpoint, concurrently
-from matchframe.sources.csv_files import file_position, read_csv, write_ranked_csv
+from matchframe.runtime import concurrently, store
+from matchframe.sources.csv_files import read_csv, write_ranked_csv
 from matchframe.sources.files import require_outside
 
 _POSITION = "_file_position"
@@ -29,7 +29,8 @@ def run_fuzzy_join(spark: SparkSession, parameters: ParameterSource) -> DataFram
         on, cap = params[f"{side}FileMatchCol"], params.get(f"{side}FileRowReadLimit")
         require_outside(spark, params[f"{side}FilePath"], output_path)
         rows = read_input(spark, params, params[f"{side}FilePath"], on, cap, params.get(f"{side}FileTypes"))
-        return checkpoint(exclude_columns(rows, [_POSITION, *(params.get(f"{side}FileExcludeCols") or ())], keep=[on]))
+        excluded = [_POSITION, *(params.get(f"{side}FileExcludeCols") or ())]
+        return store(exclude_columns(rows, excluded, keep=[on])).spread()
 
     left, right = concurrently(spark, read_side, ("left", "right"))
     joined = fuzzy_join(left, right, params["leftFileMatchCol"], params["rightFileMatchCol"], threshold)
@@ -51,9 +52,9 @@ def run_schema_match(spark: SparkSession, parameters: ParameterSource) -> DataFr
         require_outside(spark, params[f"{side}SchemaFilePath"], output_path)
         return read_input(spark, params, params[f"{side}SchemaFilePath"], on, cap, params.get(f"{side}SchemaTypes"))
 
-    source, target = read_side("source"), read_side("target")
+    source, target = concurrently(spark, read_side, ("source", "target"))
     matched = best_match(
-        checkpoint(source.drop(_POSITION)),
+        store(source.drop(_POSITION)).spread(),
         target,
         params["sourceSchemaMatchCol"],
         params["targetSchemaMatchCol"],
@@ -70,8 +71,9 @@ def read_input(
     """One input, cut to its first ``cap`` records if that is positive.
 
     Values pass through as the text they are, unless ``types`` declares a schema or the parameter
-    ``inferTypes`` is true. ``csvOptions`` goes to Spark's CSV reader.
+    ``inferTypes`` is true. ``csvOptions`` goes to Spark's CSV reader. A record that does not fit stops the job.
     """
-    rows = read_csv(spark, path, types, infer_types=params.get("inferTypes", False), options=params.get("csvOptions"))
-    require_columns(rows, [match_column], f"file {path}")
-    return cap_rows(rows.withColumn(_POSITION, file_position()), cap, [_POSITION])
+    infer_types, options = params.get("inferTypes", False), params.get("csvOptions")
+    rows = read_csv(spark, path, types, infer_types=infer_types, options=options, position=_POSITION)
+    require_columns(rows.drop(_POSITION), [match_column], f"file {path}")
+    return cap_rows(rows, cap, [_POSITION])

@@ -9,7 +9,7 @@ from matchframe.functions.edit import edit_distance, edit_score
 from matchframe.functions.names import normalised, sorted_words
 from matchframe.functions.scorers import PARTIAL, RATIO, SCORERS, TOKEN_SET, TOKEN_SORT, similarity
 from matchframe.runtime import literal_rows, scratch_folder, spread
-from matchframe.sources.csv_files import read_csv, with_file_order, write_ranked_csv
+from matchframe.sources.csv_files import read_whole_files, with_file_order, write_ranked_csv
 from matchframe.sources.tables import read_table
 
 _NAMES = ("source_name", "target_name")
@@ -95,4 +95,4 @@ def ranked_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | N
     output_dir = output_dir or scratch_folder(spark, "ranked-pairs")
     scored = _reviews(spark, data_dir).select("review_id", *_NAMES, edit_score(*_NAMES).alias("score"))
     write_ranked_csv(scored, output_dir, "score", single_file=False)
-    return with_file_order(read_csv(spark, output_dir, scored.schema))
+    return with_file_order(read_whole_files(spark, output_dir, scored.schema))

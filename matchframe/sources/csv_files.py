@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import starmap
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchframe.functions.names import column
 from matchframe.operators.numbering import with_row_numbers
 from matchframe.operators.shape import order_by_score
 from matchframe.runtime import store, task_count
+from matchframe.sources.csv_blocks import split_records
+from matchframe.sources.csv_text import narrowest_type
 
 _DIALECT = {"header": True, "escape": '"'}
-_READING = {**_DIALECT, "multiLine": True}
+_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _WRITING = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -38,27 +42,72 @@ def read_csv(
     *,
     infer_types: bool = True,
     options: Mapping[str, Any] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, folder or glob with a header row.
+    """Read a CSV file, folder or glob with a header row. A large file is read by many tasks.
 
-    Without ``schema``, types are inferred in an extra pass, or stay text with ``infer_types=False``, which
-    keeps ``007`` from becoming 7. With one, a header that contradicts it is an error. Quoted line breaks
-    keep Spark from splitting a file; pass ``{"multiLine": False}`` for huge files that have none.
+    Without ``schema``, each column gets the narrowest type that fits all its values, or stays text with
+    ``infer_types=False``, which keeps ``007`` from becoming 7. It is an error if a header contradicts the schema or the
+    other files, or if a record has the wrong number of fields or a value that is not of its declared type.
+
+    ``options`` go to Spark's reader; with any but ``sep``, each file is read by one task. ``position`` names an extra
+    column that sorts the records by file name, then by their place in the file.
     """
-    typing = {"inferSchema": infer_types} if schema is None else {"enforceSchema": False}
-    chosen = {**_READING, **typing, **(options or {})}
+    options, rows = options or {}, read_whole_files(spark, path, schema, options)
+    names, lines = rows.columns, spark.read.text(path, lineSep="\n")
+    is_splittable = options.keys() <= {"sep"} and len(options.get("sep", ",")) == 1
+    if names and is_splittable and lines.rdd.getNumPartitions() > rows.rdd.getNumPartitions():
+        rows = _parse_records(split_records(lines, *options.values()), rows.schema, _reading(options))
+    else:
+        rows = rows.selectExpr("*", "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())")
+    rows = rows.toDF(*names, position or "_position")
+
+    if schema is None and infer_types and names:
+        found = rows.agg(*(narrowest_type(column(name)) for name in names)).first()
+        types = ("timestamp_ntz" if kind == "timestamp" else kind for kind in found)
+        rows = rows.withColumns({name: column(name).cast(kind) for name, kind in zip(names, types)})
+    return rows if position else rows.drop("_position")
+
+
+def read_whole_files(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Like :func:`read_csv` without inference, but a task per file: enough for the part files that Spark wrote."""
+    rows = spark.read.options(**{"enforceSchema": schema is None, **_reading(options)}).csv(path, schema=schema)
+    # A lone file cannot contradict itself, and Spark's check would reject its blank or repeated headers.
+    if schema is None and len(rows._jdf.inputFiles()) > 1:
+        return read_whole_files(spark, path, rows.schema, options)
+    return rows
+
+
+def _reading(options: Mapping[str, Any] | None) -> dict[str, Any]:
+    chosen = {**_READING, **(options or {})}
     # Left to itself, Spark gives this role to the NUL character and drops it from quoted values.
-    chosen.setdefault("charToEscapeQuoteEscaping", chosen["escape"])
-    return spark.read.options(**chosen).csv(path, schema=schema)
+    return {"charToEscapeQuoteEscaping": chosen["escape"], **chosen}
+
+
+def _parse_records(records: DataFrame, schema: T.StructType, options: Mapping[str, Any]) -> DataFrame:
+    """The fields of all records but the files' headers, which are checked first, followed by their position."""
+
+    def fields(types: Iterable[T.DataType], **changed: str) -> Column:
+        columns = ", ".join(f"_{number} {kind.simpleString()}" for number, kind in enumerate(types))
+        return F.from_csv("record", columns, {**options, **changed}).alias("fields")
 
+    def is_named(number: int, name: str) -> Column:
+        # Spark numbers blank and repeated headers.
+        header = F.lower(F.coalesce(F.col("fields")[f"_{number}"], F.lit("_c")))
+        return F.lit(name.lower()).isin(header, F.concat(header, F.lit(str(number))))
 
-def file_position() -> Column:
-    """A value that sorts freshly read records by file name, then by their place in the file."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    expected = [*schema.names, "_c"]
+    headers = records.where("row = 0").select("*", fields([T.StringType()] * len(expected), mode="PERMISSIVE"))
+    if wrong := headers.where(~F.least(*starmap(is_named, enumerate(expected)))).select("file_path").first():
+        raise ValueError(f"The header of {wrong.file_path} does not conform to the columns {schema.names}")
+    parsed = records.where("row > 0").select("*", fields(field.dataType for field in schema))
+    return parsed.select("fields.*", F.struct("file_path", "row"))
 
 
 def with_file_order(records: DataFrame, name: str = "file_order") -> DataFrame:
-    """Number freshly read records from 1 through their files in name order."""
+    """Number the records of :func:`read_whole_files` from 1 through their files in name order."""
     return with_row_numbers(records, name, F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
@@ -100,7 +149,7 @@ def write_snapshot(frame: DataFrame, path: str, day: date | None = None, *, sing
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """All snapshots of ``path`` as one table, led by each row's ``folder`` name and ``snapshot_date``."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-    rows = read_csv(spark, literal + re.sub(r"\w", "?", _SNAPSHOT_FORMAT), schema, infer_types=False)
+    rows = read_whole_files(spark, literal + re.sub(r"\w", "?", _SNAPSHOT_FORMAT), schema)
     stamp = F.right(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), F.lit(len(_SNAPSHOT_FORMAT)))
     folder = F.concat(F.lit(path.rsplit("/", 1)[-1]), stamp)
     return rows.select(folder.alias("folder"), F.to_date(stamp, _SNAPSHOT_FORMAT).alias("snapshot_date"), "*")

@@ -66,16 +66,21 @@ def infer_types(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     whole = records(files, keep).where(F.size("fields") == F.size("header"))
     cells = whole.select(*keep, "record_no", F.posexplode("fields").alias("position", "value"))
     is_value = (F.col("record_no") > 0) & (F.col("value") != "")
-    fitting = F.bit_and(F.when(is_value, _fitting_types(F.col("value"))))
-    choices = (F.when(fitting.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(INFERRED_TYPES))
     columns = cells.groupBy(*keep, (F.col("position") + 1).alias("header_position"))
     return columns.agg(
         F.max(F.when(F.col("record_no") == 0, F.col("value"))).alias("header"),
         F.count_if(is_value).alias("n_values"),
-        F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
+        narrowest_type(F.when(is_value, F.col("value"))).alias("inferred_type"),
     )
 
 
+def narrowest_type(value: Column) -> Column:
+    """An aggregate: the first of :data:`INFERRED_TYPES` that fits all non-null values, and ``string`` without any."""
+    fitting = F.bit_and(F.when(value.isNotNull(), _fitting_types(value)))
+    choices = (F.when(fitting.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(INFERRED_TYPES))
+    return F.coalesce(*choices, F.lit("string"))
+
+
 def _fitting_types(value: Column) -> Column:
     def bits(*names: str) -> int:
         return sum(1 << INFERRED_TYPES.index(name) for name in (*names, "string"))

@@ -3,8 +3,10 @@ import io
 import random
 from datetime import date, datetime
 
+import pytest
+
 from matchframe.plans import deliveries
-from matchframe.runtime import literal_rows
+from matchframe.runtime import literal_rows, session_setting
 from matchframe.sources import csv_text
 from matchframe.sources.csv_files import read_csv, read_snapshots, write_csv, write_snapshot
 from tests.support import ODD_NAMES, assert_rows, part_files, table_rows, write_csv_file, write_tables
@@ -24,6 +26,50 @@ def test_awkward_values_survive_a_round_trip(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "with space"), frame.schema), [(t or None, *rest) for t, *rest in rows])
 
 
+@pytest.fixture(params=["whole files", "small blocks"])
+def any_blocks(spark, request):
+    block_bytes = 200 if request.param == "small blocks" else "128m"
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_one_file_is_read_in_blocks_with_its_quoted_line_breaks_intact(spark, tmp_path, line_end, request):
+    rng, pieces = random.Random(2), ["a", " ", ",", '"', "\n", "\r\n", "\\", "𠮷", "\0"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(400)] + ["many\n\n" * 400, "x" * 2000]
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([("\ufeffno", "a.b"), *enumerate(texts), ()])
+    (tmp_path / "dump.csv").write_bytes(f'{content.getvalue()}402,5" disk{line_end}403,007'.encode())
+    if line_end == "\n":
+        request.getfixturevalue("tiny_limits")
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", 700),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 30),
+    ):
+        rows = read_csv(spark, str(tmp_path / "dump.csv"), position="place")
+    assert rows.rdd.getNumPartitions() > 8
+    found = [tuple(row) for row in rows.orderBy("place").drop("place").collect()]
+    assert found == [(n, text or None) for n, text in enumerate([*texts, '5" disk', "007"])]
+
+
+def test_nothing_is_misread_in_silence(spark, tmp_path, any_blocks):
+    good = [(n, "name") for n in range(40)]
+    (tmp_path / "parts").mkdir()
+    write_csv_file(tmp_path / "parts" / "1.csv", ["no", "name"], good)
+    write_csv_file(tmp_path / "parts" / "2.csv", ["name", "no"], [("x", 1)])
+    with pytest.raises(Exception, match="header.* does not conform"):
+        read_csv(spark, str(tmp_path / "parts")).collect()
+    for bad in [("x1", "name"), (1, "name", "surplus"), (1,)]:
+        path = write_csv_file(tmp_path / "bad.csv", ["no", "name"], [*good, bad])
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            read_csv(spark, path, "no int, name string").collect()
+
+
+def test_blank_and_repeated_headers_are_numbered(spark, tmp_path, any_blocks):
+    rows = read_csv(spark, write_csv_file(tmp_path / "in.csv", ["", "a", "a"], [(1, "true", "2024-02-29")] * 40))
+    assert rows.dtypes == [("_c0", "int"), ("a1", "boolean"), ("a2", "date")] and rows.count() == 40
+
+
 def test_types_are_inferred_unless_text_is_asked_for(spark, tmp_path):
     path = write_csv_file(tmp_path / "in.csv", ["code", "share"], [("007", "1.50")])
     assert_rows(read_csv(spark, path), [(7, 1.5)])
