@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.scorers import RATIO, SCORERS
-from matchframe.jobs.support import Parameters, ParameterSource, report_skipped
+from matchframe.jobs.support import Parameters, ParameterSource, report_skipped, write_report
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.shape import is_allowed
 from matchframe.operators.term_match import top_terms
-from matchframe.runtime import store
 from matchframe.sources.csv_files import write_ranked_csv
-from matchframe.sources.metastore import Metastore, column_lines, home, homes, real_columns
+from matchframe.sources.metastore import Metastore, home, homes, real_columns
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ _RANKING_COLUMNS = {
     "table_name": "tableName",
     "is_temporary": "isTemporary",
 }
-_WARNINGS_SHOWN = 100
+_EXAMPLES_LOGGED = 10
 
 
 def run_catalog_search(
@@ -46,14 +45,11 @@ def run_catalog_search(
     params = Parameters.load(parameters)
     terms, allowed = params["columns"] or [], (params.get("databases"), params.get("tables"))
     metastore = metastore or Metastore.from_session(spark, *allowed)
-    tables = store(metastore.list_tables(*allowed))
-    lines = balanced_join(column_lines(metastore.described).drop("db_name", "table_name"), tables, ["table_id"])
-    columns = lines.distinct().select(*_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS)
+    lines, undescribed = metastore.describe(metastore.list_tables(*allowed))
+    columns = lines.select(*_RANKING_COLUMNS).withColumnsRenamed(_RANKING_COLUMNS)
 
     ranking = top_terms(columns, "colName", terms, scorer, keep_underscore=params.get("keepUnderscore", False))
     ranking = write_ranked_csv(ranking, output_path, "maxScore", single_file=params.single_file)
-    described = metastore.described.select("table_id").distinct()
-    undescribed = balanced_join(tables.frame, described, ["table_id"], "left_anti")
     report_skipped(undescribed, output_path, "tables without a description")
     return ranking
 
@@ -80,11 +76,11 @@ def allowed_tables(databases: DataFrame, metastore: Metastore) -> DataFrame:
 def run_saved_searches(requests: DataFrame, metastore: Metastore, output_path: str) -> DataFrame:
     """Run all saved searches in one pass, each with its own allow-lists, terms and scorer.
 
-    Every request's ranking goes to a CSV folder of its own, ``request_id=N``, under ``output_path``.
+    Every request's ranking goes to a CSV folder of its own, ``request_id=N``, under ``output_path``. Requests that
+    name an unknown scorer get ``ratio``, and are all listed in ``_unknown_scorers`` there.
     """
     known = F.col("scorer").isin(*SCORERS)
-    for unknown in requests.where(~known).select("request_id", "scorer").take(_WARNINGS_SHOWN):
-        log.warning("Request %d names the unknown scorer %r, using %r", *unknown, RATIO)
+    mistyped = requests.where(~known).select("request_id", "scorer")
     requests = requests.withColumn("scorer", F.when(known, F.col("scorer")).otherwise(RATIO))
 
     scope = ["request_id", "scorer"]
@@ -95,4 +91,8 @@ def run_saved_searches(requests: DataFrame, metastore: Metastore, output_path: s
     ranking = top_terms(columns, "col_name", terms, F.col("scorer"), scope=scope).select(
         "request_id", "table_id", "line_no", F.col("col_name").alias("colName"), "maxScore", "matchCols"
     )
-    return write_ranked_csv(ranking, output_path, "maxScore", single_file=False, folder_per="request_id")
+    ranking = write_ranked_csv(ranking, output_path, "maxScore", single_file=False, folder_per="request_id")
+    if write_report(mistyped, f"{output_path}/_unknown_scorers", "%d requests name an unknown scorer"):
+        for example in mistyped.take(_EXAMPLES_LOGGED):
+            log.warning("Request %d names the unknown scorer %r, using %r", *example, RATIO)
+    return ranking

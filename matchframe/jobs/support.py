@@ -32,9 +32,15 @@ class Parameters(dict):
         return self.get("singleFile", True)
 
 
+def write_report(problems: DataFrame, folder: str, summary: str) -> int:
+    """Write all problems as JSON lines and return their number. If there are any, log ``summary`` with that number."""
+    tally = Observation()
+    problems.hint("rebalance").observe(tally, F.count("*").alias("n")).write.json(folder, mode="overwrite")
+    if count := tally.get["n"]:
+        log.warning("%s; they are listed in %s", summary % count, folder)
+    return count
+
+
 def report_skipped(skipped: DataFrame, output_path: str, what: str) -> None:
     """Log how many inputs were skipped, and list them as JSON lines in ``_skipped`` inside the output."""
-    tally, folder = Observation(), f"{output_path}/_skipped"
-    skipped.hint("rebalance").observe(tally, F.count("*").alias("n")).write.json(folder, mode="overwrite")
-    if tally.get["n"]:
-        log.warning("Skipped %d %s; they are listed in %s", tally.get["n"], what, folder)
+    write_report(skipped, f"{output_path}/_skipped", f"Skipped %d {what}")

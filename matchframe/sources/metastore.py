@@ -6,18 +6,20 @@ The same three frames come from an export, which can be of any size, or from the
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from matchframe import settings
 from matchframe.functions.names import quoted
-from matchframe.operators.balance import balanced_join
+from matchframe.operators.balance import balanced_join, measured_join
 from matchframe.operators.shape import keep_listed, union_all
-from matchframe.runtime import checkpoint, concurrently, literal_rows, store_all
+from matchframe.runtime import Stored, checkpoint, concurrently, literal_rows, store
 from matchframe.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -25,15 +27,23 @@ log = logging.getLogger(__name__)
 _VIEW_HOME = "session"
 _CALLS_AT_ONCE = 8
 _TABLES_PER_CHECKPOINT = 5000
+# Where a field keeps its declared type, if Spark shows that as a plain string.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+# The lines of a description that open its list of partition columns and its properties, and that name its owner.
+_PARTITIONS, _PROPERTIES, _OWNER = "# Partition Information", "# Detailed Table Information", "Owner"
 
 
 @dataclass(frozen=True)
 class Metastore:
-    """Frames shaped like ``catalog_databases``, ``catalog_tables`` and ``described_rows``."""
+    """Frames shaped like ``catalog_databases``, ``catalog_tables`` and ``described_rows``.
+
+    Without ``has_headings``, every described line is a column, even one whose name starts with ``#``.
+    """
 
     databases: DataFrame
     tables: DataFrame
     described: DataFrame
+    has_headings: bool = True
 
     @classmethod
     def from_export(cls, spark: SparkSession, data_dir: str) -> Metastore:
@@ -49,16 +59,26 @@ class Metastore:
         No table data is read and the current database stays as it is. Temporary views are listed once,
         under the empty database name. Whatever cannot be listed or described is logged and skipped.
         """
-        names = [row[0] for row in spark.sql("SHOW DATABASES").collect() if not databases or row[0] in databases]
-        commands = (f"SHOW TABLES IN {quoted(name)}" for name in names)
-        listings = concurrently(spark, lambda command: _ask(spark, command), commands, _CALLS_AT_ONCE)
-        found = sorted({tuple(row) for listing in listings for row in listing if not tables or row.tableName in tables})
-        listed = [(table_id, *table) for table_id, table in enumerate(found, 1)]
+        every = (_unquoted(row[0]) for row in spark.sql("SHOW DATABASES").collect())
+        names = [name for name in every if not databases or name in databases]
+
+        def list_database(name: str) -> list:
+            return _ask(f"listing {quoted(name)}", lambda: spark.sql(f"SHOW TABLES IN {quoted(name)}").collect())
+
+        listings = zip(names, concurrently(spark, list_database, names, _CALLS_AT_ONCE))
+        found = {
+            ("" if row.isTemporary else database, row.tableName, row.isTemporary)
+            for database, listing in listings
+            for row in listing
+            if not tables or row.tableName in tables
+        }
+        listed = [(table_id, *table) for table_id, table in enumerate(sorted(found), 1)]
 
         def describe(table: tuple) -> list[tuple]:
             table_id, database, name, _ = table
-            lines = _ask(spark, "DESCRIBE TABLE " + ".".join(quoted(part) for part in (database, name) if part))
-            return [(table_id, line_no, database, name, *line) for line_no, line in enumerate(lines, 1)]
+            path = ".".join(quoted(part) for part in (database, name) if part)
+            fields = _ask(f"describing {path}", lambda: spark.table(path).schema.fields)
+            return [(table_id, line_no, database, name, *_line(field)) for line_no, field in enumerate(fields, 1)]
 
         # Spark hands out metadata one table at a time; checkpoints keep only a portion of it in memory.
         described = [literal_rows(spark, [], SCHEMAS["described_rows"])]
@@ -70,6 +90,7 @@ class Metastore:
             literal_rows(spark, zip(names), SCHEMAS["catalog_databases"]),
             literal_rows(spark, listed, SCHEMAS["catalog_tables"]),
             union_all(described),
+            has_headings=False,
         )
 
     def list_databases(self, databases: Collection[str] = ()) -> DataFrame:
@@ -84,15 +105,35 @@ class Metastore:
         named = keep_listed(self.tables, "table_name", tables).withColumn("home", home())
         return balanced_join(named, allowed.distinct(), ["home"], "left_semi").drop("home")
 
+    def describe(self, tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The column lines of some listed tables, each once, and the tables that have no description.
+
+        The descriptions are read twice: for where each table's columns end, and for the lines themselves.
+        """
+        outlines = _outlines(self.described, has_headings=self.has_headings)
+        outlined = store(tables.join(outlines, "table_id", "left"))
+        lines = _with_outlines(self.described.drop("db_name", "table_name"), outlined).where("is_column")
+        return lines.distinct(), outlined.frame.where(F.col("_page").isNull()).select(*tables.columns)
 
-def _ask(spark: SparkSession, command: str) -> list[Row]:
+
+def _ask(what: str, question: Callable[[], list]) -> list:
     try:
-        return spark.sql(command).collect()
+        return question()
     except (PySparkException, Py4JJavaError) as error:
-        log.warning("Skipped, as %s failed: %s", command, error)
+        log.warning("Skipped, as %s failed: %s", what, error)
         return []
 
 
+def _unquoted(name: str) -> str:
+    """``SHOW DATABASES`` puts names such as ``2024_sales`` in backticks."""
+    return name[1:-1].replace("``", "`") if name.startswith("`") else name
+
+
+def _line(field: T.StructField) -> tuple[str, str, str | None]:
+    """A column's name, comment and whole type, which ``DESCRIBE`` would cut short for a wide struct."""
+    return field.name, field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()), field.metadata.get("comment")
+
+
 def home() -> Column:
     """A table's join key to :func:`homes`: its database, or the one home of all temporary views."""
     return F.when(F.col("is_temporary"), _VIEW_HOME).otherwise(F.concat(F.lit("database "), "db_name"))
@@ -103,12 +144,24 @@ def homes() -> Column:
     return F.array(F.lit(_VIEW_HOME), F.concat(F.lit("database "), "db_name"))
 
 
-def _with_sections(described: DataFrame) -> DataFrame:
-    """Flag as ``is_column`` the lines before a table's first empty or ``#`` line."""
-    headings = described.where((F.col("col_name") == "") | F.col("col_name").startswith("#"))
-    ends = headings.groupBy("table_id").agg(F.min("line_no").alias("_end"))
-    lines = balanced_join(described, ends, ["table_id"], "left")
-    return lines.withColumn("is_column", F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))).drop("_end")
+def _page(described: DataFrame) -> Column:
+    """Part of the join key between lines and their table, so that even a huge description is shared among tasks."""
+    return F.expr(f"line_no DIV {settings.TASK_ROWS.of(described.sparkSession)}")
+
+
+def _outlines(described: DataFrame, *measures: Column, has_headings: bool = True) -> DataFrame:
+    """Per table and page: the table's first empty or ``#`` line as ``_end``, and any further aggregates."""
+    is_heading = F.lit(has_headings) & ((F.col("col_name") == "") | F.col("col_name").startswith("#"))
+    end = F.min(F.when(is_heading, F.col("line_no")))
+    pages = F.sequence(F.min(_page(described)), F.max(_page(described)))
+    outlines = described.groupBy("table_id").agg(end.alias("_end"), pages.alias("_page"), *measures)
+    return outlines.withColumn("_page", F.explode("_page"))
+
+
+def _with_outlines(described: DataFrame, outlines: DataFrame | Stored) -> DataFrame:
+    """Give the lines their table's outline, and flag those before its end as ``is_column``."""
+    lines = measured_join(described.withColumn("_page", _page(described)), outlines, ["table_id", "_page"])
+    return lines.withColumn("is_column", F.expr("_end IS NULL OR line_no < _end")).drop("_page", "_end")
 
 
 def column_lines(described: DataFrame) -> DataFrame:
@@ -116,7 +169,7 @@ def column_lines(described: DataFrame) -> DataFrame:
 
     Repeated lines stay, which saves a shuffle wherever they make no difference.
     """
-    return _with_sections(described).where("is_column").drop("is_column")
+    return _with_outlines(described, _outlines(described)).where("is_column").drop("is_column")
 
 
 def real_columns(described: DataFrame, *columns: str) -> DataFrame:
@@ -125,23 +178,25 @@ def real_columns(described: DataFrame, *columns: str) -> DataFrame:
 
 
 def inventory(described: DataFrame) -> DataFrame:
-    """All real columns, with ``is_partition`` and ``table_owner`` taken from the lines that follow them."""
-    lines, name = _with_sections(described), F.col("col_name")
-    earlier = Window.partitionBy("table_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    opens_partitions = F.when(name == "# Partition Information", True).when(name == "", False)
-    # Only the few closing lines of a description pass through the window, however wide the table is.
-    closing = lines.where(~F.col("is_column")).select("table_id", "line_no", "col_name", "data_type").distinct()
-    facts = closing.withColumns(
-        {
-            "is_partition": F.last(opens_partitions, ignorenulls=True).over(earlier),
-            "is_owner": (name == "Owner") & F.bool_or(name == "# Detailed Table Information").over(earlier),
-        }
-    )
-    facts = checkpoint(facts.where(F.col("is_partition") | F.col("is_owner")))
-    partitions, owners = store_all(
-        facts.where("is_partition").select("table_id", "col_name", "is_partition").distinct(),
-        facts.where("is_owner").groupBy("table_id").agg(F.min_by("data_type", "line_no").alias("table_owner")),
-    )
-    columns = balanced_join(lines.where("is_column"), partitions, ["table_id", "col_name"], "left")
-    columns = balanced_join(columns, owners, ["table_id"], "left").fillna({"is_partition": False})
-    return columns.select(*described.columns, "is_partition", "table_owner").distinct()
+    """All real columns, with ``is_partition`` and ``table_owner`` taken from the lines that follow them.
+
+    The descriptions are read twice: for the few lines that mark each table's sections, and for all lines.
+    """
+    is_mark = F.col("col_name").isin("", _PARTITIONS, _PROPERTIES, _OWNER)
+    marks = F.sort_array(F.collect_set(F.when(is_mark, F.struct("line_no", "col_name", "data_type"))))
+    outlines = _outlines(described, marks.alias("_marks"))
+
+    def marks_named(*names: str) -> Column:
+        return F.filter("_marks", lambda mark: mark["col_name"].isin(*names))
+
+    properties_from = F.get(marks_named(_PROPERTIES), 0)["line_no"]
+    owner = F.get(F.filter(marks_named(_OWNER), lambda mark: mark["line_no"] > properties_from), 0)["data_type"]
+    outlines = outlines.withColumn("table_owner", owner).withColumn("_marks", marks_named("", _PARTITIONS))
+    lines = _with_outlines(described, outlines)
+    section = F.try_element_at(F.filter("_marks", lambda mark: mark["line_no"] < F.col("line_no")), F.lit(-1))
+    lines = lines.withColumn("is_partition", section["col_name"] == _PARTITIONS).drop("_marks")
+    lines = checkpoint(lines.where("is_column OR is_partition").distinct())
+
+    partitions = lines.where("is_partition").select("table_id", "col_name", "is_partition").distinct()
+    columns = balanced_join(lines.where("is_column").drop("is_partition"), partitions, ["table_id", "col_name"], "left")
+    return columns.fillna({"is_partition": False}).select(*described.columns, "is_partition", "table_owner")
