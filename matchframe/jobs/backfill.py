@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.scorers import RATIO
+from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_match
-from matchframe.runtime import concurrently
-from matchframe.sources.output_tables import AppendTable
+from matchframe.runtime import concurrently, store, written
+from matchframe.sources.output_tables import AppendTable, digest_of, rows_digest
 
 _MATCHES = "line_id bigint, col_name string, maxScore int, matchedCols string, landed_month string"
 
@@ -18,17 +19,24 @@ def backfill_best_matches(
 ) -> DataFrame:
     """Give every extract line its most similar worklist name, in a table partitioned by ``landed_month``.
 
-    Finished months are recorded and skipped by later runs; a half-written month is replaced.
+    A finished month is skipped by later runs unless its lines, the worklist or the scorer have changed; a half-written
+    month is replaced. The extract is read twice and each name is scored once, however many months there are.
     """
     spark = extract.sparkSession
     table = AppendTable(spark, output_path, _MATCHES)
+    lines = extract.select("line_id", "col_name", F.date_format("landed_at", "yyyy-MM").alias("landed_month"))
+    matching = f"{scorer} {digest_of(worklist.select('row_no', 'column_name'))}"
+    months = lines.groupBy("landed_month").agg(rows_digest("line_id", "col_name")).collect()
+    stamps = {month: f"{digest} {matching}" for month, digest in sorted(months)}
 
-    def matches_of(month: str) -> DataFrame:
-        start = F.lit(f"{month}-01").cast("timestamp_ntz")
-        landed = (F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 MONTH"))
-        lines = extract.where(landed).select("line_id", "col_name")
-        return best_match(lines, worklist, "col_name", "column_name", scorer, precedence="row_no")
+    if pending := [month for month, stamp in stamps.items() if not table.progress.is_finished(month, stamp)]:
+        lines = written(lines.where(F.col("landed_month").isin(pending)), "backfill", folder_per="landed_month")
+        names = lines.select("col_name").distinct()
+        matches = store(best_match(names, worklist, "col_name", "column_name", scorer, precedence="row_no"))
 
-    months = sorted(month for (month,) in extract.select(F.date_format("landed_at", "yyyy-MM")).distinct().collect())
-    concurrently(spark, lambda month: table.append(month, lambda: matches_of(month)), months, months_at_once)
+        def finish(month: str) -> None:
+            own = lines.where(F.col("landed_month") == month).drop("landed_month")
+            table.append(month, lambda: balanced_join(own, matches, ["col_name"], "left"), stamps[month])
+
+        concurrently(spark, finish, pending, months_at_once)
     return table.read().select("line_id", "landed_month", "col_name", "maxScore", "matchedCols")

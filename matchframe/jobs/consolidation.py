@@ -18,7 +18,7 @@ from matchframe.operators.similarity_join import distinct_keys, similar_keys
 from matchframe.runtime import checkpoint, spread
 from matchframe.sources.csv_files import read_csv, write_csv, write_ranked_csv, write_snapshot
 from matchframe.sources.mapping_layouts import AREA_COLUMN, MAPPING_COLUMNS, MAPPING_LAYOUTS
-from matchframe.sources.output_tables import Progress
+from matchframe.sources.output_tables import Progress, digest_of
 from matchframe.sources.workbooks import Layout, conformed_rows, decode_sheets, read_workbook_files, rejected_workbooks
 
 
@@ -88,7 +88,7 @@ def run_reconciliation(uploads: DataFrame, catalog: DataFrame, output_dir: str,
 
     ``output_dir`` receives ``mapping`` and ``proposals`` as Parquet, and ``worklist.csv`` and ``proposals.csv``.
     Each step reads the output of the one before, so a run that stopped goes on after its last finished step.
-    Use a new folder for new uploads.
+    A step is done again if the uploads, the catalog or the threshold that it depends on have changed.
     """
     spark = uploads.sparkSession
 
@@ -110,6 +110,8 @@ def run_reconciliation(uploads: DataFrame, catalog: DataFrame, output_dir: str,
         proposals = spark.read.parquet(f"{output_dir}/proposals")
         write_ranked_csv(proposals, f"{output_dir}/proposals.csv", "score", single_file=False)
 
-    for step in (consolidate, list_open_columns, propose, publish):
-        Progress(spark, output_dir).once(step.__name__, step)
+    uploaded = digest_of(uploads.drop("modified_at"))
+    matched = f"{uploaded} {digest_of(catalog.select('entry_id', 'hive_table', 'hive_field'))} {threshold}"
+    for step, stamp in {consolidate: uploaded, list_open_columns: uploaded, propose: matched, publish: matched}.items():
+        Progress(spark, output_dir).once(step.__name__, step, stamp)
     return spark.read.parquet(f"{output_dir}/proposals")

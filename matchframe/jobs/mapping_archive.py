@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.runtime import concurrently, scratch_folder
+from matchframe.runtime import concurrently, written
 from matchframe.sources.csv_files import write_snapshot
 from matchframe.sources.mapping_history import MAPPING_KEY, cleaned, snapshot_dates
 from matchframe.sources.output_tables import MergeTable
@@ -24,9 +24,7 @@ def split_by_date(history: DataFrame) -> dict[date, DataFrame]:
     """Each date's rows, oldest date first."""
     days = snapshot_dates(history)
     if len(days) > _SCANS_WORTH_A_COPY:
-        folder = scratch_folder(history.sparkSession, "history")
-        history.write.parquet(folder, partitionBy="snapshot_date")
-        history = history.sparkSession.read.schema(history.schema).parquet(folder)
+        history = written(history, "history", folder_per="snapshot_date")
     return {day: history.where(F.col("snapshot_date") == day) for day in days}
 
 

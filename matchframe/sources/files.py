@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -36,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith("."))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark listed for a scan. The paths never leave the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("file_path")
+
+
 def read_marker(spark: SparkSession, folder: str, name: str) -> str:
     """The text of a file written by :func:`write_marker`."""
     system, location = _locate(spark, f"{folder}/{name}")
@@ -56,3 +64,15 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") ->
         stream.close()
     if not system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
         raise OSError(f"Could not create {folder}/{name}; is another run writing there?")
+
+
+class OwnFolder:
+    """A fresh, randomly named path under ``parent``. Nothing else can know it, so its maker may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

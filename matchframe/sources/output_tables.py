@@ -1,56 +1,99 @@
 """Parquet outputs that are built step by step and survive a stop at any point.
 
 A step (a month, a load, a micro-batch) writes its files first and a marker last. Readers see only marked
-steps, a marked step is never done again, and an unmarked one is simply written over.
+steps, a marked step is not done again for the same input, and an unmarked one is simply done anew.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchframe.runtime import literal_rows, store
-from matchframe.sources.files import exists, list_names, read_marker, write_marker
+from matchframe.sources.files import OwnFolder, exists, list_names, read_marker, write_marker
+
+# Parts a step's name from the number of its second and later markers.
+_AGAIN = "~"
+
+
+def rows_digest(*columns: str) -> Column:
+    """An aggregate that changes whenever a row comes, goes or changes in these columns, but not with their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
+
+
+def digest_of(frame: DataFrame) -> str:
+    """The :func:`rows_digest` of a whole frame."""
+    return frame.agg(rows_digest(*frame.columns)).first()[0]
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The finished steps of the job that writes to ``path``."""
+    """The finished steps of the job that writes to ``path``. A step's markers finish and reopen it in turn."""
 
     spark: SparkSession
     path: str
 
     def finished(self) -> list[str]:
         """The names of the finished steps."""
-        return list_names(self.spark, f"{self.path}/_finished")
+        markers = Counter(name.partition(_AGAIN)[0] for name in list_names(self.spark, self._folder))
+        return [step for step, written in markers.items() if written % 2]
+
+    def is_finished(self, step: object, stamp: str = "") -> bool:
+        """Whether ``step`` is finished, and for the input and settings that ``stamp`` stands for."""
+        written = self._markers(step)
+        return written % 2 == 1 and read_marker(self.spark, self._folder, _marker(step, written - 1)) == stamp
+
+    def once(self, step: object, action: Callable[[], None], stamp: str = "") -> None:
+        """Run ``action`` unless ``step`` is finished with this ``stamp``, and then record that it is."""
+        if self.is_finished(step, stamp):
+            return
+        if (written := self._markers(step)) % 2:
+            write_marker(self.spark, self._folder, _marker(step, written))
+        action()
+        write_marker(self.spark, self._folder, _marker(step, written + written % 2), stamp)
 
-    def once(self, step: object, action: Callable[[], None]) -> None:
-        """Run ``action`` unless ``step`` is finished, and then record that it is."""
-        if not exists(self.spark, f"{self.path}/_finished/{step}"):
-            action()
-            write_marker(self.spark, f"{self.path}/_finished", str(step))
+    @property
+    def _folder(self) -> str:
+        return f"{self.path}/_finished"
+
+    def _markers(self, step: object) -> int:
+        return next(number for number in count() if not exists(self.spark, f"{self._folder}/{_marker(step, number)}"))
+
+
+def _marker(step: object, number: int) -> str:
+    return f"{step}{_AGAIN}{number}" if number else str(step)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that gains one partition per step. The last column of ``schema`` holds the step."""
+    """A table that gains one partition per step. The last column of ``schema`` holds the step.
+
+    Within a step, ``folder_per`` names a column by which readers can skip folders.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    folder_per: str | None = None
+
+    @property
+    def progress(self) -> Progress:
+        return Progress(self.spark, self.path)
 
     def steps(self) -> list[str]:
         """The steps whose partitions are complete."""
-        return Progress(self.spark, self.path).finished()
+        return self.progress.finished()
 
-    def append(self, step: object, rows: Callable[[], DataFrame]) -> None:
-        """Write the partition of ``step``. ``rows`` is not even called if that was done before."""
-        Progress(self.spark, self.path).once(step, lambda: rows().write.parquet(self._folder(step), mode="overwrite"))
+    def append(self, step: object, rows: Callable[[], DataFrame], stamp: str = "") -> None:
+        """Write the partition of ``step``. ``rows`` is not even called if that was done before, with this ``stamp``."""
+        self.progress.once(step, lambda: rows().write.parquet(self._folder(step), "overwrite", self.folder_per), stamp)
 
     def read(self) -> DataFrame:
         """The rows of all finished steps."""
@@ -65,56 +108,59 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table whose rows are replaced step by step. Earlier versions stay readable beside the newest.
+    """A table whose rows are replaced step by step. The newest marker in ``_versions`` lists the folders in use.
 
-    Rows are kept in ``buckets`` by a hash of ``key``, and a step rewrites only the buckets that it touches.
-    The first step fixes their number; the default is one per core. Without a key, steps see the whole table.
+    The folders that this object wrote are removed once two later versions have done without them, so a reader has
+    the time of one step to finish.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...] = ()
-    buckets: int | None = None
+    _own: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def steps(self) -> list[str]:
         """The steps merged so far, in their order."""
         return [name.split("-", 1)[1] for name in list_names(self.spark, f"{self.path}/_versions")]
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished step."""
-        return self._read(self._manifest(self.steps())["folders"])
+        """The stored rows as of the last finished step."""
+        return self._read(self._folders(self.steps()))
 
     def merge(self, step: object, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched rows by ``combine(stored rows, changes)``, unless ``step`` was merged before."""
-        steps = self.steps()
-        if str(step) in steps:
+        """Replace all rows by ``combine(stored rows, changes)``, unless ``step`` was merged before."""
+        if str(step) not in (steps := self.steps()):
+            self._commit(steps, step, {}, combine(self._read(self._folders(steps)), changes))
+
+    def add(self, step: object, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``changes`` beside the older rows, which they may outdate; ``settle(read())`` is then the table.
+
+        ``settle`` drops outdated rows and must be harmless on any part of them. The newest folders are settled along
+        with the changes only while they are of like size, so a row is rewritten a logarithmic number of times.
+        """
+        if str(step) in (steps := self.steps()):
             return
-        manifest, version = self._manifest(steps), f"{len(steps):010}"
-        bucket, touched = "0", [0]
-        if self.key:
-            bucket = f"pmod(xxhash64({', '.join(self.key)}), {manifest['buckets']})"
-            measured = store(changes, touched=f"collect_set({bucket})")
-            changes, touched = measured.frame, measured.metrics["touched"]
-        folders = manifest["folders"]
-        outdated = {name: folders.pop(name) for number in touched if (name := f"bucket={number}") in folders}
-
-        merged = combine(self._read(outdated), changes).withColumn("bucket", F.expr(bucket))
-        merged = merged.hint("rebalance", "bucket") if self.key else merged
-        writer = merged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy="bucket")
-        written = list_names(self.spark, f"{self.path}/{version}")
-        folders.update({name: version for name in written if name.startswith("bucket=")})
-        write_marker(self.spark, f"{self.path}/_versions", f"{version}-{step}", json.dumps(manifest))
-
-    def _manifest(self, steps: list[str]) -> dict:
-        """The number of buckets, and for each bucket's folder the version that last wrote it."""
-        if steps:
-            return json.loads(read_marker(self.spark, f"{self.path}/_versions", f"{len(steps) - 1:010}-{steps[-1]}"))
-        return {"buckets": self.buckets or self.spark.sparkContext.defaultParallelism, "folders": {}}
-
-    def _read(self, folders: dict[str, str]) -> DataFrame:
-        paths = [f"{self.path}/{version}/{name}" for name, version in folders.items()]
-        if not paths:
+        arrived, kept, absorbed = store(changes), self._folders(steps), {}
+        while kept and next(reversed(kept.values())) <= 2 * (arrived.rows + sum(absorbed.values())):
+            absorbed.update([kept.popitem()])
+        self._commit(steps, step, kept, settle(self._read(absorbed).unionByName(arrived.frame)).hint("rebalance"))
+
+    def _commit(self, steps: list[str], step: object, kept: dict[str, int], rows: DataFrame) -> None:
+        folder, tally = OwnFolder(self.spark, self.path), Observation()
+        rows.observe(tally, F.count("*").alias("rows")).write.parquet(folder.path)
+        self._own[folder.name] = folder
+        in_use = kept | {folder.name: tally.get["rows"]}
+        write_marker(self.spark, f"{self.path}/_versions", f"{len(steps):010}-{step}", json.dumps(in_use))
+        for name in self._own.keys() - in_use - self._folders(steps).keys():
+            self._own.pop(name).remove()
+
+    def _folders(self, steps: list[str]) -> dict[str, int]:
+        """The folders in use after ``steps``, oldest first, with their row counts."""
+        if not steps:
+            return {}
+        return json.loads(read_marker(self.spark, f"{self.path}/_versions", f"{len(steps) - 1:010}-{steps[-1]}"))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self.path}/{name}" for name in folders]):
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -18,9 +18,9 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def batch_table(spark: SparkSession, path: str, columns: str) -> AppendTable:
+def batch_table(spark: SparkSession, path: str, columns: str, folder_per: str | None = None) -> AppendTable:
     """A table with one partition per micro-batch, so that a replayed batch adds nothing twice."""
-    return AppendTable(spark, path, f"{columns}, batch bigint")
+    return AppendTable(spark, path, f"{columns}, batch bigint", folder_per)
 
 
 @dataclass(frozen=True)

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.names import folded_or_null
 from matchframe.functions.scorers import TOKEN_SORT
-from matchframe.operators.balance import balanced_join, unseen
+from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets, distinct_targets
 from matchframe.operators.shape import first_per_group
-from matchframe.operators.similarity_join import index_keys, similar_keys, unmet_parts
+from matchframe.operators.similarity_join import similar_rows, unmet_parts
 from matchframe.operators.term_match import term_hits
+from matchframe.runtime import checkpoint, session_setting, side_by_side, store
 from matchframe.sources.output_tables import MergeTable
 from matchframe.streaming.feeds import StreamJob, batch_table, start
 
 _MATCHES = "line_id bigint, row_no bigint, col_name string, column_name string, distance int, score double"
 _BEST = "row_no bigint, entry_id bigint, hive_field string, score int"
-_SEEN = "is_line boolean, id bigint, table_name string, name string, at timestamp_ntz"
+_SEEN = "is_line boolean, id bigint, table_name string, key string, at timestamp_ntz, period bigint, shard bigint"
 _PAIRS = "line_id bigint, entry_id bigint, col_name string, hive_field string, score double"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_fuzzy_join(
@@ -28,10 +31,11 @@ def start_fuzzy_join(
 ) -> StreamJob:
     """Append each arriving extract line's matches in the worklist, as it is at the start, to ``matches``."""
     matches = batch_table(lines.sparkSession, f"{output_dir}/matches", _MATCHES)
-    (rows,) = index_keys(worklist.select("row_no", F.col("column_name").alias("key")))
+    rows = checkpoint(worklist.select("row_no", F.col("column_name").alias("key")))
 
     def join(batch: DataFrame) -> DataFrame:
-        joined = similar_keys(batch.toDF("line_id", "key"), rows, threshold)
+        joined = similar_rows(batch.toDF("line_id", "key"), rows, threshold)
+        joined = joined.select("left_line_id", "left_key", "right_row_no", "right_key", "distance", "score")
         return joined.toDF("line_id", "col_name", "row_no", "column_name", "distance", "score")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -71,13 +75,15 @@ def start_term_alerts(
 ) -> StreamJob:
     """Append one row to ``alerts`` for each catalog entry and term that its field resembles.
 
-    Entries are scored before they are deduplicated, so the stream's state holds only the alerts it raised.
+    Entries are scored before they are deduplicated, so the stream's state holds only the alerts it raised. An entry
+    may be resent at any time, so that state never expires; it is kept in RocksDB and not in the executors' memory.
     """
     hits = term_hits(entries, "hive_field", terms, scorer, threshold)
     alerts = hits.select("entry_id", "term", "hive_db", "hive_table", "hive_field", "score")
     folder = f"{output_dir}/alerts"
     writer = alerts.dropDuplicates(["entry_id", "term"]).writeStream.format("parquet").option("path", folder)
-    return start(writer, output_dir, every, lambda: entries.sparkSession.read.schema(alerts.schema).parquet(folder))
+    with session_setting(entries.sparkSession, _STATE_STORE, _STATE_ON_DISK):
+        return start(writer, output_dir, every, lambda: entries.sparkSession.read.schema(alerts.schema).parquet(folder))
 
 
 def start_two_feed_match(
@@ -87,42 +93,53 @@ def start_two_feed_match(
     *,
     threshold: float = 70,
     days_apart: int = 30,
+    shards_per_period: int = 8,
     every: str | None = None,
 ) -> StreamJob:
     """Append to ``pairs`` each line and entry of one table with similar names and at most ``days_apart``.
 
     Either may come first, however late. A stream-to-stream join would therefore keep both feeds in memory
     for good, and compare all lines of a busy table with all its entries in one task. Instead the feeds are
-    kept in the table ``seen``, and each batch is matched against it by the blocked similarity join.
+    kept in the table ``seen``, in a folder per period and one of ``shards_per_period`` hashes of the table name. A
+    batch reads only the folders that it touches, once. Keep that number and ``days_apart`` when resuming.
     """
-    seen = batch_table(lines.sparkSession, f"{output_dir}/seen", _SEEN)
-    pairs = batch_table(lines.sparkSession, f"{output_dir}/pairs", _PAIRS)
+    spark, scope = lines.sparkSession, ["table_name", "period"]
+    seen = batch_table(spark, f"{output_dir}/seen", _SEEN, folder_per="shard")
+    pairs = batch_table(spark, f"{output_dir}/pairs", _PAIRS)
     both = lines.select(F.lit(True), "line_id", folded_or_null("table_name"), "col_name", "extracted_at").union(
         entries.select(F.lit(False), "entry_id", folded_or_null("hive_table"), "hive_field", "updated_at")
     )
-
-    def new_pairs(batch_id: int) -> DataFrame:
-        rows, is_new = seen.read(), F.col("batch") == batch_id
-        if batch_id > 0:
-            rows = balanced_join(rows, rows.where(is_new).select("table_name").distinct(), ["table_name"], "left_semi")
-        return _pair_up(*unmet_parts(rows, F.col("is_line"), is_new), threshold, days_apart)
+    both = _with_periods(both.toDF("is_line", "id", "table_name", "key", "at").dropna(), days_apart)
+    shard = F.col("period") * shards_per_period + F.pmod(F.xxhash64("table_name"), shards_per_period)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, lambda: unseen(batch.distinct(), seen.read(), ["is_line", "id"]))
-        pairs.append(batch_id, lambda: new_pairs(batch_id))
-
-    writer = both.toDF("is_line", "id", "table_name", "name", "at").dropna().writeStream.foreachBatch(process)
+        arrived = store(batch.withColumn("batch", F.lit(batch_id)), shards="collect_set(shard)")
+        history = seen.read().where((F.col("batch") < batch_id) & F.col("shard").isin(arrived.metrics["shards"]))
+        history = balanced_join(history, arrived.bounding(arrived.frame.select(*scope).distinct()), scope, "left_semi")
+        # A resent row falls together with its first arrival.
+        rows = history.unionByName(arrived.frame).groupBy(*batch.columns)
+        rows = checkpoint(rows.agg((F.min("batch") == batch_id).alias("is_new")))
+        side_by_side(
+            spark,
+            lambda: seen.append(batch_id, lambda: rows.where("is_new").drop("is_new").hint("rebalance", "shard")),
+            lambda: pairs.append(batch_id, lambda: _new_pairs(rows, scope, threshold, days_apart)),
+        )
+
+    writer = both.withColumn("shard", shard).writeStream.foreachBatch(process)
     return start(writer, output_dir, every, lambda: pairs.read().drop("batch"))
 
 
-def _pair_up(lines: DataFrame, entries: DataFrame, threshold: float, days_apart: int) -> DataFrame:
-    """Names are compared within one table and period. An entry visits the two periods that its reach can touch."""
-    day = F.unix_date(F.col("at").cast("date"))
-    own, first, last = (F.floor((day + shift) / (2 * days_apart + 1)) for shift in (0, -days_apart, days_apart))
-    kept = ["table_name", "part", "id", F.col("name").alias("key"), "at"]
-    lines = lines.select(*kept, own.alias("period"))
-    entries = entries.select(*kept, F.explode(F.sequence(first, last)).alias("period"))
-    similar = similar_keys(lines, entries, threshold, ["table_name", "part", "period"])
+def _with_periods(rows: DataFrame, days_apart: int) -> DataFrame:
+    """A line lies in one ``period``. An entry visits the one or two that its reach can touch."""
+    day, reach = F.unix_date(F.col("at").cast("date")), F.when(F.col("is_line"), 0).otherwise(days_apart)
+    first, last = (F.floor(edge / (2 * days_apart + 1)) for edge in (day - reach, day + reach))
+    return rows.withColumn("period", F.explode(F.sequence(first, last)))
+
+
+def _new_pairs(rows: DataFrame, scope: Sequence[str], threshold: float, days_apart: int) -> DataFrame:
+    scope = [*scope, "part"]
+    sides = (side.select(*scope, "id", "key", "at") for side in unmet_parts(rows, F.col("is_line"), F.col("is_new")))
+    similar = similar_rows(*sides, threshold, scope)
     timely = similar.where(F.abs(F.col("left_at") - F.col("right_at")) <= F.make_dt_interval(F.lit(days_apart)))
     pairs = timely.select("left_id", "right_id", "left_key", "right_key", "score")
     return pairs.toDF("line_id", "entry_id", "col_name", "hive_field", "score")

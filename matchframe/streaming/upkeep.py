@@ -20,12 +20,10 @@ from matchframe.streaming.feeds import StreamJob, batch_table, start
 def _newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows of each key's greatest version. A key's rows are never gathered in one task."""
     newest = rows.groupBy(*key).agg(F.max(F.struct(*version)).alias("version")).select(*key, "version.*")
-    return balanced_join(rows, newest, [*key, *version], "left_semi")
+    return balanced_join(rows, newest, [*key, *version], "left_semi").select(*rows.columns)
 
 
-def start_current_schema(
-    lines: DataFrame, output_dir: str, *, buckets: int | None = None, every: str | None = None
-) -> StreamJob:
+def start_current_schema(lines: DataFrame, output_dir: str, *, every: str | None = None) -> StreamJob:
     """Keep the column list of every legacy table's newest extract in the table ``columns``.
 
     A newer extract replaces the whole list, further pieces of the same one add to it, and an older one
@@ -34,21 +32,22 @@ def start_current_schema(
     spark, table = lines.sparkSession, ("db_name", "table_name")
     needed = [*table, "col_name", "extracted_at"]
     kept = lines.select(*table, "col_name", "col_position", "data_type", "extracted_at", "line_id")
-    columns = MergeTable(spark, f"{output_dir}/columns", kept.schema.toDDL(), table, buckets)
+    columns = MergeTable(spark, f"{output_dir}/columns", kept.schema.toDDL())
     quarantine = batch_table(spark, f"{output_dir}/quarantine", lines.schema.toDDL())
 
-    def current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return first_per_group(_newest(stored.unionByName(arrived), table, ["extracted_at"]), needed, ["line_id"])
+    def current(rows: DataFrame) -> DataFrame:
+        return first_per_group(_newest(rows, table, ["extracted_at"]), needed, ["line_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         incomplete = batch.where(F.greatest(*(F.col(name).isNull() for name in needed)))
         side_by_side(
             spark,
             lambda: quarantine.append(batch_id, lambda: incomplete),
-            lambda: columns.merge(batch_id, batch.dropna(subset=needed).select(*kept.columns), current),
+            lambda: columns.add(batch_id, batch.dropna(subset=needed).select(*kept.columns), current),
         )
 
-    return start(lines.writeStream.foreachBatch(process), output_dir, every, lambda: columns.read().drop("line_id"))
+    writer = lines.writeStream.foreachBatch(process)
+    return start(writer, output_dir, every, lambda: current(columns.read()).drop("line_id"))
 
 
 def start_daily_match_rate(
@@ -79,9 +78,7 @@ def start_daily_match_rate(
     return start(dated.writeStream.foreachBatch(process), output_dir, every, days.read)
 
 
-def start_workbook_intake(
-    uploads: DataFrame, output_dir: str, *, buckets: int | None = None, every: str | None = None
-) -> StreamJob:
+def start_workbook_intake(uploads: DataFrame, output_dir: str, *, every: str | None = None) -> StreamJob:
     """Keep in ``mapping`` the rows of each file's newest good upload; bad uploads go to ``quarantine``.
 
     Every good upload also stores a bare row 1, so that an emptied workbook still outranks older ones.
@@ -89,12 +86,12 @@ def start_workbook_intake(
     spark, upload = uploads.sparkSession, ["file_path", "sheet_row", "workbook_id", "modified_at"]
     texts = ", ".join(f"{name} string" for name in (AREA_COLUMN, *MAPPING_COLUMNS))
     schema = f"file_path string, sheet_row int, workbook_id bigint, modified_at timestamp_ntz, {texts}"
-    mapping = MergeTable(spark, f"{output_dir}/mapping", schema, ("file_path",), buckets)
+    mapping = MergeTable(spark, f"{output_dir}/mapping", schema)
     rejections = "workbook_id bigint, file_path string, status string, reason string"
     quarantine = batch_table(spark, f"{output_dir}/quarantine", rejections)
 
-    def current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _newest(stored.unionByName(arrived), ["file_path"], ["modified_at", "workbook_id"]).distinct()
+    def current(rows: DataFrame) -> DataFrame:
+        return _newest(rows, ["file_path"], ["modified_at", "workbook_id"]).distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sheets = checkpoint(decode_sheets(spread(batch), MAPPING_LAYOUTS))
@@ -103,10 +100,10 @@ def start_workbook_intake(
         side_by_side(
             spark,
             lambda: quarantine.append(batch_id, lambda: rejected_workbooks(sheets, ["workbook_id", "file_path"])),
-            lambda: mapping.merge(batch_id, rows.unionByName(tops, allowMissingColumns=True), current),
+            lambda: mapping.add(batch_id, rows.unionByName(tops, allowMissingColumns=True), current),
         )
 
     def read() -> DataFrame:
-        return mapping.read().where(F.col("sheet_row") > 1).drop("modified_at")
+        return current(mapping.read()).where(F.col("sheet_row") > 1).drop("modified_at")
 
     return start(uploads.writeStream.foreachBatch(process), output_dir, every, read)

@@ -1,17 +1,20 @@
 """Each stream gets its rows out of order, over several runs, and loses the record of a batch in between."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.plans.searches import WATCHED_COLUMNS
+from matchframe.runtime import literal_rows
+from matchframe.sources.output_tables import MergeTable
 from matchframe.sources.tables import read_table
 from matchframe.streaming import matching, matching_sql, upkeep, upkeep_sql
 from matchframe.streaming.feeds import read_feed
 from tests.support import assert_matches_sql, assert_rows, write_tables
-from tests.workbook_builder import mapping_workbook
+from tests.workbook_builder import mapping_workbook, raw_workbook
 
 
 def run_in_deliveries(spark, folder, deliveries, start):
@@ -88,13 +91,75 @@ def test_only_a_newer_good_upload_replaces_a_files_rows(spark, tmp_path):
     def upload(number, path, day, *domains):
         return number, path, 3, datetime(2024, 1, day), mapping_workbook(3, [{"Domain": name} for name in domains])
 
-    # The upload with id 5 is corrupted on purpose, made up for this test.
+    # The uploads with ids 5 and 7 are corrupted on purpose, made up for this test.
     batches = [
         [upload(1, "a", 1, "old", "old", "old"), upload(2, "emptied", 5), upload(3, "b", 2, "kept")],
         [upload(4, "a", 1, "new", "new"), (5, "b", 3, datetime(2024, 2, 1), b"junk"), upload(6, "emptied", 4, "late")],
     ]
+    beyond_the_sheet = raw_workbook("SIQP mapping", '<row r="3000000000"><c><v>1</v></c></row>')
+    batches[0].append((7, "b", 3, datetime(2024, 2, 1), beyond_the_sheet))
     deliveries = as_deliveries(tmp_path, "mapping_workbooks", batches)
     result = run_in_deliveries(spark, tmp_path, deliveries, upkeep.start_workbook_intake)
     expected = [("a", 2, 4, "SIQP", "new"), ("a", 3, 4, "SIQP", "new"), ("b", 2, 3, "SIQP", "kept")]
     assert_rows(result.select("file_path", "sheet_row", "workbook_id", "Area", "Domain"), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("workbook_id", "status"), [(5, "unreadable")])
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(quarantined.select("workbook_id", "status"), [(5, "unreadable"), (7, "unreadable")])
+
+
+def test_feeds_pair_up_to_exactly_thirty_days_and_the_threshold(spark, tmp_path):
+    noon, month, tick = datetime(2024, 3, 1, 12), timedelta(days=30), timedelta(microseconds=1)
+    lines = [(n, "db", table, "abcdefghij", 1, "INT", None, noon, noon) for n, table in enumerate([" T", "t", " "])]
+    offers = [("t", "abcdefgxyz", noon + month), ("T ", "ABCDEFGHIJ", noon - month), ("t", "abcdefwxyz", noon)]
+    offers += [("t", "abcdefghij", at) for at in (noon + month + tick, noon - month - tick, None)]
+    offers += [("u", "abcdefghij", noon), ("", "abcdefghij", noon)]
+    entries = [(n, "db", table, name, "int", None, None, at) for n, (table, name, at) in enumerate(offers)]
+    first, second = as_deliveries(tmp_path, "schema_extract", [lines[:1], lines[1:]])
+    early, resent = as_deliveries(tmp_path, "data_catalog", [entries[:1], entries])
+    result = run_in_deliveries(spark, tmp_path, [first | early, second | resent], matching.start_two_feed_match)
+    assert_rows(result.select("line_id", "entry_id", "score"), [(0, 0, 70), (1, 0, 70), (0, 1, 100), (1, 1, 100)])
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_history(spark, tmp_path):
+    def deliver(*days):
+        lines = [(n, "db", f"t{n % 20}", "name", 1, "INT", None, datetime(2024, 1, 1) + timedelta(n)) for n in days]
+        entries = [(n, "db", table, name, "int", None, None, at) for n, _, table, name, *_, at in lines]
+        feeds = []
+        for name, rows in {"schema_extract": lines, "data_catalog": entries}.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(as_deliveries(tmp_path, name, [rows])[0][name], tmp_path / name / f"{days[0]}.parquet")
+            feeds.append(read_feed(spark, str(tmp_path / name), name))
+        return matching.start_two_feed_match(*feeds, str(tmp_path / "out")).result().count()
+
+    before = deliver(*range(300))
+    # All but the last two periods are corrupted on purpose, so that reading any of them would fail.
+    folders = sorted(tmp_path.glob("out/seen/batch=0/shard=*"))
+    for path in (path for folder in folders[:-16] for path in folder.glob("*.parquet")):
+        path.write_bytes(b"corrupt")
+    assert len(folders) > 32 and deliver(300) == before + 3
+
+
+def test_a_line_is_late_after_exactly_one_day(spark, tmp_path):
+    at, day = datetime(2024, 1, 1, 23, 59), timedelta(days=1)
+    arrivals = [("ID cust", at, at + day), ("cust_id_id", at, at + day + timedelta(microseconds=1))]
+    arrivals += [("#", at, at), (None, at, at), ("cust_id", None, at), ("cust_id", at + timedelta(minutes=1), at)]
+    lines = [(n, "db", "t", name, 1, "INT", None, *times) for n, (name, *times) in enumerate(arrivals)]
+    catalog = literal_rows(spark, [("cust_id",), ("Cust-Id",), ("?",)], "hive_field string")
+    deliveries = as_deliveries(tmp_path, "schema_extract", [lines])
+    result = run_in_deliveries(
+        spark, tmp_path, deliveries, lambda feed, out: upkeep.start_daily_match_rate(feed, catalog, out)
+    )
+    assert_rows(result, [(date(2024, 1, 1), 4, 1, 1, 0.25), (date(2024, 1, 2), 1, 1, 0, 1.0)])
+
+
+def test_small_steps_leave_a_large_history_alone_and_old_versions_expire(spark, tmp_path):
+    table, settled = MergeTable(spark, str(tmp_path), "id long, version int"), []
+
+    def newest(rows):
+        settled.append(rows.count())
+        return rows.groupBy("id").agg(F.max("version").alias("version"))
+
+    for version, size in enumerate([10_000, 3, 3, 3, 3]):
+        table.add(version, spark.range(size).withColumn("version", F.lit(version)), newest)
+    assert settled == [10_000, 3, 6, 6, 6]
+    assert_rows(newest(table.read()).groupBy("version").count(), [(0, 9997), (4, 3)])
+    assert len([folder for folder in tmp_path.iterdir() if folder.name != "_versions"]) == 3
