@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchframe.operators.shape import conform
-from matchframe.runtime import checkpoint, literal_rows
+from matchframe.runtime import checkpoint
 from matchframe.sources import xlsx
+from matchframe.sources.files import input_files
 
 OK, UNREADABLE, MISSING_SHEET, MISSING_HEADERS = "ok", "unreadable", "missing_sheet", "missing_headers"
 
 _SHEET_COLUMNS = "status string, data_rows bigint, letters array<string>, headers array<string>"
-_ROW_COLUMNS = "sheet_row int, cells array<string>"
+_ROW_COLUMNS = "sheet_row int, cells array<string>, kinds string"
 _ROWS_PER_BATCH = 8192
 _SCAN_PARTS_PER_TASK = 8
 
@@ -50,34 +51,38 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     uri = F.regexp_replace("file_path", "^file:/+", "file:/").alias("file_path")
     filled = files.select("_metadata.file_path", "content").select(uri, "content")
     # Spark lists empty files but gives them no row, and they have to be reported like any other bad upload.
-    listed = literal_rows(spark, zip(files.inputFiles()), "file_path string").select(uri)
+    listed = input_files(files).select(uri)
     empty = listed.join(filled.select("file_path").hint("merge"), "file_path", "left_anti")
     # Spark packs the largest files into the same tasks. Decoding costs far more than dealing them out anew.
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SCAN_PARTS_PER_TASK)
     return filled.union(empty.withColumn("content", F.lit(b""))).repartition(tasks, "file_path")
 
 
-def decode_sheets(workbooks: DataFrame, layouts: Mapping[int, Layout], *, headers_only: bool = False) -> DataFrame:
+def decode_sheets(
+    workbooks: DataFrame, layouts: Mapping[int, Layout], *, headers_only: bool = False, with_kinds: bool = False
+) -> DataFrame:
     """One row per non-empty sheet row of each workbook's ``content``, read as its ``layout`` says.
 
     The other input columns are carried along. ``letters``, ``headers`` and ``cells`` are parallel arrays
     over the sheet's used columns. Row 1 is always present, so every workbook has its ``status``, its count
     of ``data_rows`` and its ``missing`` headers told once. An unknown layout counts as a missing sheet.
+    ``with_kinds`` adds ``kinds``, a letter per cell that tells numbers, dates and booleans from text.
     """
     wanted = {number: (layout.sheet, xlsx.columns_in(layout.ranges)) for number, layout in layouts.items()}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried, pending = batch.drop_columns("content"), _DecodedSheets()
+            carried, pending = batch.drop_columns("content"), _DecodedSheets(with_kinds)
             for content, layout in zip(batch["content"], batch["layout"].to_pylist()):
                 pending.add(content.as_py() or b"", *wanted.get(layout, ("", None)), headers_only)
                 if len(pending.rows) >= _ROWS_PER_BATCH:
                     yield from pending.batches(carried)
-                    carried, pending = carried.slice(len(pending.sheets)), _DecodedSheets()
+                    carried, pending = carried.slice(len(pending.sheets)), _DecodedSheets(with_kinds)
             yield from pending.batches(carried)
 
     added = T.DataType.fromDDL(f"{_SHEET_COLUMNS}, {_ROW_COLUMNS}")
     rows = workbooks.mapInArrow(decode, T.StructType([*workbooks.drop("content").schema, *added]))
+    rows = rows if with_kinds else rows.drop("kinds")
     checked = rows.withColumn("missing", F.array_except(expected_headers(layouts), "headers"))
     return checked.withColumn("status", F.when(F.size("missing") > 0, MISSING_HEADERS).otherwise(F.col("status")))
 
@@ -85,7 +90,8 @@ def decode_sheets(workbooks: DataFrame, layouts: Mapping[int, Layout], *, header
 class _DecodedSheets:
     """Gathers decoded workbooks until there are enough rows for an Arrow batch."""
 
-    def __init__(self) -> None:
+    def __init__(self, with_kinds: bool) -> None:
+        self.with_kinds = with_kinds
         self.sheets: list[tuple] = []
         self.rows: list[tuple] = []
 
@@ -107,11 +113,16 @@ class _DecodedSheets:
     def batches(self, carried: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = pa.list_(pa.string())
         per_sheet = list(map(pa.array, zip(*self.sheets), (pa.string(), pa.int64(), texts, texts)))
-        names = [*carried.schema.names, "status", "data_rows", "letters", "headers", "sheet_row", "cells"]
+        names = [*carried.schema.names, "status", "data_rows", "letters", "headers", "sheet_row", "cells", "kinds"]
         for start in range(0, len(self.rows), _ROWS_PER_BATCH):
             owners, numbers, cells = zip(*self.rows[start : start + _ROWS_PER_BATCH])
             repeated = [values.take(np.array(owners)) for values in (*carried.columns, *per_sheet)]
-            yield pa.record_batch([*repeated, pa.array(numbers, pa.int32()), pa.array(cells, texts)], names)
+            kinds = pa.array(map(_kinds, cells)) if self.with_kinds else pa.nulls(len(cells), pa.string())
+            yield pa.record_batch([*repeated, pa.array(numbers, pa.int32()), pa.array(cells, texts), kinds], names)
+
+
+def _kinds(cells: list[str | None] | None) -> str:
+    return "".join(getattr(cell, "kind", " ") for cell in cells or ())
 
 
 def _by_layout(layouts: Mapping[int, Layout], texts_of: Callable[[Layout], list[str | None]]) -> Column:

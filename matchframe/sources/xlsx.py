@@ -14,6 +14,9 @@ from xml.etree import ElementTree
 
 Rows = dict[int, dict[int, str]]
 
+# The size of a sheet in Office Open XML.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+
 # What a truncated, encrypted, foreign or inconsistent file can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -44,6 +47,24 @@ class MissingSheet(Exception):
     """The workbook has no sheet of the wanted name."""
 
 
+class Number(str):
+    """The text of a cell that holds a number."""
+
+    kind = "n"
+
+
+class Day(str):
+    """The text of a cell that holds a date."""
+
+    kind = "d"
+
+
+class Flag(str):
+    """The text of a cell that holds a boolean."""
+
+    kind = "b"
+
+
 def column_number(letters: str) -> int:
     """A is 1, Z is 26, AA is 27."""
     number = 0
@@ -124,16 +145,16 @@ class _Lookups:
         if kind == "s":
             return self.strings[int(stored)]
         if kind == "b":
-            return "true" if stored in ("1", "true") else "false"
-        if kind == "n" and cell.get("s", "0") in self.date_styles:
-            return self._day(stored)
-        return stored.partition("T")[0] if kind == "d" else stored
+            return Flag("true" if stored in ("1", "true") else "false")
+        if kind == "n":
+            return self._day(stored) if cell.get("s", "0") in self.date_styles else Number(stored)
+        return Day(stored.partition("T")[0]) if kind == "d" else stored
 
     def _day(self, serial: str) -> str:
         # The 1900 calendar counts a February 29 that never was, as day 60.
         day_zero = date(1904, 1, 1) if self.from_1904 else date(1899, 12, 31 if float(serial) < 60 else 30)
         try:
-            return (day_zero + timedelta(days=float(serial))).isoformat()
+            return Day((day_zero + timedelta(days=float(serial))).isoformat())
         except OverflowError:
             return serial
 
@@ -156,6 +177,8 @@ def _sheet_rows(elements: Iterable[ElementTree.Element], lookups: _Lookups, colu
             if (columns is None or number in columns) and (text := lookups.text(cell, namespace)):
                 rows.setdefault(row_number, {})[number] = text
         element.clear()
+    if any(not (0 < row <= MAX_ROWS and 0 < min(cells) and max(cells) <= MAX_COLUMNS) for row, cells in rows.items()):
+        raise UnreadableWorkbook("a cell lies outside the sheet")
     return rows
 
 

@@ -4,9 +4,11 @@ import pytest
 
 from matchframe.jobs import consolidation
 from matchframe.jobs.consolidation import WorkbookSource, run_consolidation
+from matchframe.jobs.sheet_export import run_sheet_export
 from matchframe.plans import uploads
 from matchframe.sources import xlsx
 from matchframe.sources.mapping_layouts import MAPPING_COLUMNS, MAPPING_LAYOUTS
+from matchframe.sources.tables import read_table
 from matchframe.sources.workbooks import read_sheet
 from tests.support import assert_rows, csv_records, part_files, skipped_report, write_tables
 from tests.workbook_builder import mapping_workbook, raw_workbook, text_workbook
@@ -123,3 +125,59 @@ def test_reconciliation_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     proposals = uploads.reconcile_workbooks_job(spark, data, output_dir=f"{data}/out")
     assert_rows(proposals, [("t", "cust_id", 2, "", "cust_id", 100.0), ("t", "zzz", None, None, None, None)])
     assert [row["edw_column"] for row in csv_records(f"{data}/out/proposals.csv")] == ["cust_id", "zzz"]
+
+    tables = (read_table(spark, data, name) for name in ("mapping_workbooks", "data_catalog"))
+    stricter = consolidation.run_reconciliation(*tables, f"{data}/out", threshold=101)
+    assert_rows(stricter.select("hive_field"), [(None,), (None,)])
+
+
+def test_cells_outside_the_sheet_spoil_only_their_own_workbook(spark, tmp_path):
+    # The addresses are corrupted on purpose, made up for this test.
+    cells = ['<row r="3000000000"><c><v>1</v></c></row>', '<row r="-1"><c><v>1</v></c></row>']
+    contents = [mapping_workbook(1, [{"EDWTableName": "t", "EDWColumnName": "c"}])]
+    contents += [raw_workbook("Mapping", rows) for rows in cells]
+    data = upload(tmp_path, *((1, content) for content in contents), data_catalog=[])
+    assert_rows(uploads.workbook_cell_scan(spark, data).select("workbook_id", "cell_value"), [(0, "t"), (0, "c")])
+    assert uploads.reconcile_workbooks_job(spark, data, output_dir=f"{data}/out").count() == 1
+    assert sorted(row["workbook_id"] for row in skipped_report(f"{data}/out/mapping")) == [1, 2]
+
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.xlsx").write_bytes(content)
+    sources = [WorkbookSource(f"{data}/*.xlsx", MAPPING_LAYOUTS[1])]
+    assert run_consolidation(spark, sources, f"{data}/map", date(2024, 7, 1)).count() == 1
+    assert len(skipped_report(f"{data}/mapJul-01-2024")) == 2
+
+
+def test_a_sheet_becomes_a_wide_typed_table(spark, tmp_path):
+    def cell(value):
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+        if isinstance(value, date):
+            return f'<c s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
+        return f'<c t="b"><v>{value:d}</v></c>' if isinstance(value, bool) else f"<c><v>{value}</v></c>"
+
+    def workbook(*rows, sheet="S"):
+        styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+        return raw_workbook(sheet, "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows), styles_xml=styles)
+
+    day, folder = date(2024, 2, 29), tmp_path / "in"
+    folder.mkdir()
+    first = [("No.", "Due", "ok?", "No_", ""), (2**63 - 1, day, True, 5, "stray"), (3.0, "", False)]
+    (folder / "a.xlsx").write_bytes(workbook(*first))
+    (folder / "b.xlsx").write_bytes(workbook(("ok?", "No.", "due", "Days"), ("true", 2.5, 7, 1), ("", "", day, 0.5)))
+    (folder / "c.xlsx").write_bytes(workbook(("No.",), (1,), sheet="s"))
+
+    schema = "No_ bigint, Due date, ok_ boolean, absent string"
+    params = {"path": str(folder), "sheet": "S", "outputFilePath": str(tmp_path / "out")}
+    assert_rows(
+        run_sheet_export(spark, {**params, "ranges": "A:C,E", "schema": schema}).drop("file_path"),
+        [
+            (2, 2**63 - 1, day, True, None, [(None, "stray")]),
+            (3, 3, None, False, None, []),
+            (2, None, None, None, None, [("ok?", "true"), ("No.", "2.5"), ("due", "7")]),
+            (3, None, None, None, None, [("due", "2024-02-29")]),
+        ],
+    )
+    assert [row["status"] for row in skipped_report(tmp_path / "out")] == ["missing_sheet"]
+    inferred = run_sheet_export(spark, params).dtypes[2:-1]
+    assert inferred == [("No_", "double"), ("ok_", "string"), ("Due", "date"), ("due_2", "string"), ("Days", "double")]
