@@ -9,12 +9,16 @@ from matchframe.functions.scorers import SCORERS, similarity
 from matchframe.jobs.catalog_search import run_catalog_search
 from matchframe.jobs.consolidation import WorkbookSource, run_consolidation
 from matchframe.jobs.file_matching import run_fuzzy_join, run_schema_match
+from matchframe.jobs.rematch import run_rematch
+from matchframe.jobs.sheet_export import run_sheet_export
+from matchframe.jobs.value_matching import run_value_matching
 from matchframe.operators.best_match import best_match
 from matchframe.operators.shape import order_by_score, top_rows
 from matchframe.operators.similarity_join import all_pairs, fuzzy_join, fuzzy_self_join
 from matchframe.operators.term_match import top_terms
 from matchframe.sources.csv_files import read_csv, write_csv, write_snapshot
 from matchframe.sources.metastore import Metastore
+from matchframe.sources.sheet_tables import read_sheet_table
 from matchframe.sources.workbooks import Layout, read_sheet
 
 __all__ = [
@@ -31,10 +35,14 @@ __all__ = [
     "order_by_score",
     "read_csv",
     "read_sheet",
+    "read_sheet_table",
     "run_catalog_search",
     "run_consolidation",
     "run_fuzzy_join",
+    "run_rematch",
     "run_schema_match",
+    "run_sheet_export",
+    "run_value_matching",
     "similarity",
     "top_rows",
     "top_terms",

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.jobs.catalog_search import run_catalog_search
 from matchframe.jobs.consolidation import WorkbookSource, run_consolidation
 from matchframe.jobs.file_matching import run_fuzzy_join, run_schema_match
+from matchframe.jobs.sheet_export import run_sheet_export
 from matchframe.jobs.support import Parameters
+from matchframe.jobs.value_matching import run_value_matching
 from matchframe.operators.shape import top_rows
 from matchframe.runtime import build_session
 from matchframe.sources.metastore import Metastore
@@ -29,12 +31,20 @@ def _consolidate(spark: SparkSession, params: Parameters) -> DataFrame:
     return run_consolidation(spark, sources, params["outputFilePath"], day, single_file=params.single_file)
 
 
+def _match_values(spark: SparkSession, params: Parameters) -> DataFrame:
+    tables = {name: spark.read.parquet(path) for name, path in params["tables"].items()}
+    threshold = params.get("threshold", 70)
+    return run_value_matching(tables, params["outputFilePath"], threshold, single_file=params.single_file)
+
+
 # Each job, and the score by which its preview is ranked.
 _JOBS = {
     "fuzzy-join": (run_fuzzy_join, "score"),
     "schema-match": (run_schema_match, "maxScore"),
     "catalog-search": (_catalog_search, "maxScore"),
     "consolidate": (_consolidate, None),
+    "sheet-table": (run_sheet_export, None),
+    "match-values": (_match_values, "overlap"),
 }
 
 
@@ -42,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="matchframe", description="Fuzzy matching and schema reconciliation jobs.")
     parser.add_argument("job", choices=_JOBS)
     parser.add_argument("--paramFilePath", required=True, help="JSON file with the job's parameters")
-    parser.add_argument("--outputFilePath", help="output folder of catalog-search and consolidate")
+    parser.add_argument("--outputFilePath", help="output folder of all jobs but fuzzy-join and schema-match")
     parser.add_argument("--fuzzyScorer", help="ratio (the default), partial, token-sort or token-set")
     parser.add_argument("--preview", type=int, default=5, metavar="N", help="print the N best rows; 0 for none")
     given = parser.parse_args(arguments)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchframe.functions.data_types import type_compatibility
 from matchframe.functions.names import folded, folded_or_null
 from matchframe.functions.scorers import RATIO
 from matchframe.jobs.mapping_archive import MappingMaster, publish_snapshots
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets
 from matchframe.operators.graph import reachable
-from matchframe.runtime import checkpoint, scratch_folder, store
+from matchframe.runtime import checkpoint, scratch_folder, store, store_all
 from matchframe.sources.csv_files import read_snapshots, write_csv
 from matchframe.sources.mapping_history import MAPPING_KEY, cleaned, latest_snapshot
 from matchframe.sources.metastore import column_lines
@@ -162,3 +163,22 @@ def column_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = reachable(rows.drop("next_node").dropna(), rows.drop("source").dropna())
     flat = reached.select("source.*", "node.*", "hops")
     return flat.toDF("edw_table", "edw_column", "reached_table", "reached_column", "hops")
+
+
+def mapped_type_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mapping of the newest list could lose data, from the types of its two columns.
+
+    The legacy type is that of the column's latest extract, and the platform type that of the first table of the name.
+    """
+    legacy, platform = ["edw_table", "edw_column"], ["eap_table", "eap_column"]
+    name, data_type = [folded_or_null("table_name"), folded_or_null("col_name")], folded_or_null("data_type")
+    extracted = read_table(spark, data_dir, "schema_extract").groupBy(*name)
+    described = column_lines(read_table(spark, data_dir, "described_rows")).groupBy(*name)
+    legacy_types, platform_types = store_all(
+        extracted.agg(F.max_by(data_type, F.struct("extracted_at", "line_id"))).toDF(*legacy, "legacy_type"),
+        described.agg(F.min_by(data_type, F.struct("table_id", "line_no"))).toDF(*platform, "platform_type"),
+    )
+    mapped = latest_snapshot(_history(spark, data_dir)).select(*legacy, *platform).dropna().distinct()
+    typed = balanced_join(balanced_join(mapped, legacy_types, legacy, "left"), platform_types, platform, "left")
+    verdict = type_compatibility(F.col("legacy_type"), F.col("platform_type")).alias("verdict")
+    return typed.select(*legacy, *platform, "legacy_type", "platform_type", verdict)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import folded_or_null
 from matchframe.functions.scorers import RATIO, TOKEN_SORT
+from matchframe.jobs.value_matching import run_value_matching
 from matchframe.operators.assignment import optimal_matching
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets
 from matchframe.operators.joint_matching import match_jointly
 from matchframe.operators.set_overlap import best_overlap
-from matchframe.runtime import store
+from matchframe.runtime import scratch_folder, store
 from matchframe.sources.mapping_history import cleaned
 from matchframe.sources.metastore import column_lines
 from matchframe.sources.tables import read_table
 
 _PAIR = ["edw_table", "eap_table"]
+TRADE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
 
 
 def _columns_of_mapped_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,3 +74,16 @@ def joint_table_column_matching(spark: SparkSession, data_dir: str) -> DataFrame
     platform = read_table(spark, data_dir, "data_catalog").select(folded_or_null("hive_table"), "hive_field")
     matches = match_jointly(*(side.toDF("table", "name").dropna().distinct() for side in (legacy, platform)))
     return matches.toDF("table_name", "col_name", "hive_table", "hive_field", "table_score", "column_score")
+
+
+def match_columns_by_values_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = TRADE_TABLES,
+    name_threshold: int = 70,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The columns of the folder's ``tables`` that share values or have similar names, ranked as CSV by overlap."""
+    frames = {name: read_table(spark, data_dir, name) for name in tables}
+    return run_value_matching(frames, output_dir or scratch_folder(spark, "value-matches"), name_threshold)

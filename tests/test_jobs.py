@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,18 +12,23 @@ from matchframe.jobs import backfill, stored_crosswalk
 from matchframe.jobs.catalog_search import run_catalog_search
 from matchframe.jobs.file_matching import run_fuzzy_join, run_schema_match
 from matchframe.jobs.mapping_archive import MappingMaster
+from matchframe.jobs.value_matching import run_value_matching
 from matchframe.plans import crosswalk, crosswalk_sql, mappings, mappings_sql, searches, worklist
+from matchframe.runtime import literal_rows
 from matchframe.sources import output_tables
+from matchframe.sources.metastore import Metastore, inventory
 from matchframe.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     column_names,
+    counting_reads,
     csv_records,
     part_files,
     skipped_report,
     write_csv_file,
+    write_names,
     write_tables,
 )
 
@@ -106,12 +112,12 @@ def test_the_sessions_own_catalog_is_searched_without_changing_it(spark, tmp_pat
     ]:
         session.sql(statement)
 
-    def drop_a_table_once_it_is_listed(command, sql=session.sql):
-        if command == "DESCRIBE TABLE `lab`.`gone`":
-            sql("DROP TABLE lab.gone")
-        return sql(command)
+    def drop_a_table_once_it_is_listed(name, table=session.table):
+        if name == "`lab`.`gone`":
+            session.sql("DROP TABLE lab.gone")
+        return table(name)
 
-    monkeypatch.setattr(session, "sql", drop_a_table_once_it_is_listed)
+    monkeypatch.setattr(session, "table", drop_a_table_once_it_is_listed)
     params = {"databases": ["shop", "lab", "void"], "tables": ["orders", "recent", "gone"], "columns": ["CUST_ID"]}
     ranking = run_catalog_search(session, params, str(tmp_path / "out"))
     assert_rows(
@@ -125,7 +131,25 @@ def test_the_sessions_own_catalog_is_searched_without_changing_it(spark, tmp_pat
     )
     assert csv_records(tmp_path / "out")[0]["matchCols"] == '[["CUST_ID", 100]]'
     assert [row["table_name"] for row in skipped_report(tmp_path / "out")] == ["gone"]
-    assert "DESCRIBE TABLE `lab`.`gone` failed" in caplog.text and session.catalog.currentDatabase() == "void"
+    assert "describing `lab`.`gone` failed" in caplog.text and session.catalog.currentDatabase() == "void"
+
+
+def test_odd_names_and_wide_types_of_the_live_catalog_come_whole(spark, tmp_path):
+    session, wide = spark.newSession(), f"struct<{','.join(f'f{n}:int' for n in range(30))}>"
+    columns = [("id", "int"), ("# of items", "int"), ("cust_key", wide)]
+    session.sql("CREATE DATABASE `2024_sales`")
+    session.sql(f"CREATE TABLE `2024_sales`.`1st` ({', '.join(f'`{n}` {t}' for n, t in columns)}) USING parquet")
+    ranking = run_catalog_search(session, {"databases": ["2024_sales"], "columns": ["CUST_KEY"]}, str(tmp_path))
+    expected = [("2024_sales", "1st", *column) for column in columns]
+    assert_rows(ranking.select("database", "tableName", "colName", "dataType"), expected)
+
+
+def test_descriptions_are_read_only_twice_even_if_nothing_is_broadcast(spark, sample_root, tmp_path, tiny_limits):
+    export = Metastore.from_export(spark, str(sample_root / "sf0.001"))
+    (described, reads), lines = counting_reads(export.described), export.described.count()
+    run_catalog_search(spark, {"columns": ["cust_id"]}, str(tmp_path), metastore=replace(export, described=described))
+    assert reads.value == 2 * lines
+    assert inventory(described).collect() and reads.value == 4 * lines
 
 
 @pytest.mark.parametrize("short_list", [256, 0], ids=["scored in place", "scored in tiles"])
@@ -157,6 +181,8 @@ def test_saved_searches_each_follow_their_own_lists_and_scorer(spark, tmp_path,
     scores = [int(row["maxScore"]) for row in csv_records(f"{data}/out/request_id=1")]
     assert len(scores) == 6 and scores == sorted(scores, reverse=True)
     assert "Request 2 names the unknown scorer 'Partial'" in caplog.text
+    (report,) = Path(data).glob("out/_unknown_scorers/*.json")
+    assert json.loads(report.read_text()) == {"request_id": 2, "scorer": "Partial"}
 
 
 def test_scorer_agreement_counts_the_majority(spark, tmp_path):
@@ -188,6 +214,68 @@ def test_a_backfill_redoes_only_the_unfinished_month(spark, tmp_path, monkeypatc
     backfill.best_match.assert_called_once()
 
 
+def test_a_backfill_reads_the_extract_twice_and_redoes_a_changed_month(spark, tmp_path):
+    def run(lines):
+        data = write_tables(tmp_path, schema_extract=lines, unmatched_columns=[(1, "t", "cust_id")])
+        extract, reads = counting_reads(read_table(spark, data, "schema_extract"))
+        matches = backfill.backfill_best_matches(extract, read_table(spark, data, "unmatched_columns"), f"{data}/out")
+        assert matches.count() == len(lines) and reads.value == 2 * len(lines)
+        return set(Path(data, "out").glob("*/*.parquet"))
+
+    lines = [{"line_id": n, "col_name": "id", "landed_at": datetime(2024, min(n, 6), 1)} for n in range(1, 8)]
+    before, after = run(lines[:6]), run(lines)
+    assert {path.parent.name for path in before ^ after} == {"landed_month=2024-06"}
+
+
+def test_a_rematch_keeps_confirmations_and_never_repeats_a_rejection(spark, tmp_path):
+    verdicts = [
+        ("CUST_ID", "cust_id", True, 1),
+        ("cust_id", "CUST_ID ", False, 1),
+        ("cust_id", "cust_id", None, 2),
+        ("amt", "total", True, 2),
+        ("amt", "total", False, 1),
+        ("amt", "amount", True, 1),
+        ("zzz", "not in the catalog", True, 1),
+    ]
+    reviews = [(n, a, b, None, None, ok, datetime(2024, 1, day)) for n, (a, b, ok, day) in enumerate(verdicts)]
+    legacy = [" Cust_Id", "cust_id", "amt", "zzz", "abcdefghij", " ", None]
+    platform = ["cust_id", "cust_ie", "cust_if", "amt", "total", "amount", "abcdefgxyz"]
+    data = write_names(tmp_path, legacy, platform, match_reviews=reviews)
+    assert_rows(
+        crosswalk.rematch_after_review_job(spark, data, output_dir=f"{data}/out"),
+        [
+            ("cust_id", "proposed", "cust_ie", 100 - 100 / 7),
+            ("amt", "confirmed", "amount", 100 - 300 / 4.5),
+            ("zzz", "open", None, None),
+            ("abcdefghij", "proposed", "abcdefgxyz", 70.0),
+        ],
+    )
+    assert_rows(spark.read.parquet(f"{data}/out/confirmed").drop("score"), [("amt", "amount")])
+    assert [row["col_name"] for row in csv_records(f"{data}/out/proposals.csv")] == ["cust_id", "abcdefghij"]
+    assert csv_records(f"{data}/out/worklist.csv") == [{"Column Name": "zzz"}]
+
+
+def test_columns_are_matched_by_values_of_one_kind(spark, tmp_path):
+    day, nan = datetime(1970, 1, 1, microsecond=1), float("nan")
+    ours = [(1, 1.0, "1", day), (2, nan, "", None), (2, -0.0, "A", None)]
+    theirs = [(1, nan, "", day, None), (3, 0.0, "a", None, None), (None, 0.0, "A ", None, None)]
+    tables = {
+        "b": literal_rows(spark, ours, "k int, `x.y` double, label string, since timestamp_ntz"),
+        "B": literal_rows(spark, theirs, "id bigint, f float, s string, at timestamp_ntz, labels string"),
+    }
+    assert_rows(
+        run_value_matching(tables, str(tmp_path)),
+        [
+            ("B", "at", "b", "since", 0, 1, 1, 1, 1.0),
+            ("B", "f", "b", "x.y", 0, 2, 3, 2, 2 / 3),
+            ("B", "id", "b", "k", 0, 2, 2, 1, 1 / 3),
+            ("B", "s", "b", "label", 0, 3, 3, 1, 0.2),
+            ("B", "labels", "b", "label", 91, 0, 3, 0, 0.0),
+        ],
+    )
+    assert [row["column_a"] for row in csv_records(tmp_path)] == ["at", "f", "id", "s", "labels"]
+
+
 def test_loads_of_the_crosswalk_can_be_stopped_and_repeated(spark, sample_root, tmp_path, monkeypatch):
     data = str(sample_root / "sf0.001")
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
