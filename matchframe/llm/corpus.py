@@ -35,6 +35,11 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """The documents under the column names ``_0``, ``_1`` and so on, which nothing clashes with, and their ``key``."""
+    return docs.select("*", key).toDF(*(f"_{position}" for position in range(len(docs.columns))), "key")
+
+
 def look_up(
     docs: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame] = measured_join
 ) -> tuple[DataFrame, str]:
@@ -42,11 +47,11 @@ def look_up(
 
     Returns the documents with one more column, and its name. It holds the table's other columns as a struct, or null.
     """
-    neutral, found = [f"_{position}" for position in range(len(docs.columns))], unused_name(docs, "found")
+    rows, found = keyed(docs, key), unused_name(docs, "found")
     first, *others = table.columns
     entries = table.select(F.col(first).alias("key"), F.struct(*others).alias("found"))
-    joined = join(docs.select("*", key).toDF(*neutral, "key"), entries, ["key"], "left")
-    return joined.select(*neutral, "found").toDF(*docs.columns, found), found
+    joined = join(rows, entries, ["key"], "left")
+    return joined.select(*rows.columns[:-1], "found").toDF(*docs.columns, found), found
 
 
 def enrich(

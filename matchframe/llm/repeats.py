@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.llm.batches import Words, WordStarts, as_texts, owners, slices
-from matchframe.llm.corpus import look_up, row_key, with_fields
+from matchframe.llm.corpus import keyed, look_up, row_key, with_fields
 from matchframe.llm.expressions import runs
 from matchframe.llm.fm_index import FMIndex
 from matchframe.operators.balance import balanced_join
@@ -51,7 +51,7 @@ def remove_repeats(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    texts = docs.select("doc_id", "text", row_key().alias("row"))
+    texts = docs.select("doc_id", "text")
     stretches = written(_stretches_with_company(texts, window_words), "stretches")
     crowded = store(stretches.where(F.col("company") > max_anchor_stretches).select("anchor").distinct())
 
@@ -84,7 +84,7 @@ def _stretches_with_company(texts: DataFrame, window: int) -> DataFrame:
     others are known to have company and are scattered, so a hot anchor sends one row per batch to its task.
     """
     schema = "anchor long, doc_id long, digest int, start int, windows int, in_batch int"
-    stretches = texts.mapInArrow(partial(_find_stretches, window=window), schema)
+    stretches = texts.select(row_key().alias("row"), "text").mapInArrow(partial(_find_stretches, window=window), schema)
     scatter = F.when(F.col("in_batch") == 0, F.hash("doc_id", "start"))
     counted = stretches.withColumn("company", F.sum("in_batch").over(Window.partitionBy("anchor", scatter)))
     row = F.struct("doc_id", "digest").alias("row")
@@ -129,9 +129,9 @@ def _stretches(words: Words, window: int, first_text: int) -> tuple[np.ndarray,
 
 def _passages(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """The stretches with their words, joined by spaces, as ``passage``."""
-    wanted = stretches.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("stretches"))
-    schema = f"{_ROW}, anchor long, start int, passage string"
-    return texts.join(wanted, "row").mapInArrow(partial(_cut_passages, window=window), schema)
+    wanted = stretches.groupBy(F.col("row").alias("key")).agg(F.collect_list(F.struct("anchor", "start", "windows")))
+    joined = keyed(texts, row_key()).join(wanted, "key").toDF("row", *texts.columns, "stretches")
+    return joined.mapInArrow(partial(_cut_passages, window=window), f"{_ROW}, anchor long, start int, passage string")
 
 
 def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
