@@ -85,7 +85,7 @@ def run_saved_searches(requests: DataFrame, metastore: Metastore, output_path: s
 
     scope = ["request_id", "scorer"]
     tables = allowed_tables(allowed_databases(requests, metastore), metastore).select("request_id", "table_id")
-    tables = balanced_join(tables, requests.select(*scope), ["request_id"])
+    tables = tables.join(requests.select(*scope), "request_id")
     columns = balanced_join(real_columns(metastore.described, "col_name"), tables, ["table_id"])
     terms = requests.select(*scope, F.posexplode("terms").alias("position", "term"))
     ranking = top_terms(columns, "col_name", terms, F.col("scorer"), scope=scope).select(

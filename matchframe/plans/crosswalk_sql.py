@@ -51,3 +51,18 @@ INCREMENTAL_FUZZY_JOIN = f"""
                  AND hive_field IN (SELECT hive_field FROM data_catalog WHERE coalesce(updated_at < '2024-06-01', true))
                 THEN 1 ELSE 2 END AS first_load
     FROM {sql.name_pairs(90)}"""
+
+REMATCH_AFTER_REVIEW_JOB = f"""
+    WITH legacy AS (SELECT DISTINCT {sql.fold_or_null("col_name")} AS col_name FROM schema_extract),
+    verdicts AS (
+        SELECT {sql.fold("source_name")} AS col_name, {sql.fold("target_name")} AS hive_field,
+               last(accepted ORDER BY reviewed_at, review_id) AS accepted
+        FROM match_reviews WHERE accepted IS NOT NULL GROUP BY ALL),
+    offers AS (
+        SELECT col_name, if(accepted, 'confirmed', 'proposed') AS status, hive_field,
+               {sql.edit_score("col_name", "hive_field")} AS score
+        FROM legacy CROSS JOIN (SELECT DISTINCT {sql.fold_or_null("hive_field")} AS hive_field FROM data_catalog)
+        LEFT JOIN verdicts USING (col_name, hive_field) WHERE coalesce(accepted, score >= 70)
+        QUALIFY row_number() OVER (PARTITION BY col_name ORDER BY status, score DESC, hive_field) = 1)
+    SELECT col_name, coalesce(status, 'open') AS status, hive_field, score
+    FROM legacy LEFT JOIN offers USING (col_name) WHERE col_name IS NOT NULL"""
