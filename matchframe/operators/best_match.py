@@ -134,15 +134,20 @@ class _Search:
     scope: list[str]
     tie_breakers: list[str]
 
-    def run(self, both: DataFrame, may_block: bool = True) -> DataFrame:
+    def run(self, both: DataFrame, may_reduce: bool = True) -> DataFrame:
         members = store(both, keys="count(_left)", targets="count(_right)")
         tiling = self._tiling(members)
-        bar = self.floor if self.k is None else max(self.floor, CLOSE_SCORE)
-        bounds_edits = isinstance(self.scorer, str) and self.scorer in (RATIO, TOKEN_SORT) and bar >= _LOOSEST_BAR
-        if may_block and bounds_edits and tiling.grid_tiles > _TILES_WORTH_BLOCKING:
-            return self._by_distinct_texts(members.frame, bar)
+        if may_reduce and tiling.grid_tiles > _TILES_WORTH_BLOCKING:
+            return self._by_distinct_texts(members.frame)
         return self._all_targets(tiling)
 
+    def _bars(self) -> list[int]:
+        """The scores at which blocked joins are worth trying, strictest first."""
+        lowest = self.floor if self.k is None else max(self.floor, CLOSE_SCORE)
+        if isinstance(self.scorer, Column) or self.scorer not in (RATIO, TOKEN_SORT) or lowest < _LOOSEST_BAR:
+            return []
+        return [*(strict for strict in _STRICT_BARS if self.k and strict > lowest), lowest]
+
     def _all_targets(self, tiling: _Tiling) -> DataFrame:
         if isinstance(self.scorer, Column):
             members = tiling.members.withColumn("_comparison", self.scorer)
@@ -153,7 +158,7 @@ class _Search:
         winners = winners.select(*self.scope, "_left.*", "_right.*", "score", "place")
         return self._ranked(winners) if tiling.splits_targets else winners
 
-    def _by_distinct_texts(self, members: DataFrame, bar: int) -> DataFrame:
+    def _by_distinct_texts(self, members: DataFrame) -> DataFrame:
         """Keys with one text share their winners, and of the targets with one text only the first ``k`` can win."""
         text = [*self.scope, "_text"]
         spellings, targets = (members.dropna(subset=name).select(*text, name) for name in ("_left", "_right"))
@@ -162,13 +167,13 @@ class _Search:
             place = F.row_number().over(Window.partitionBy(*text).orderBy("_right"))
             targets = targets.withColumn("place", place).where(F.col("place") <= self.k).drop("place")
         sides = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
-        winners = union_all(self._close_targets_first(*sides, bar)).withColumnRenamed("key", "_text")
+        winners = union_all(self._close_targets_first(*sides)).withColumnRenamed("key", "_text")
         return balanced_join(spellings, winners, text).select(*self.scope, "_left.*", *winners.drop(*text).columns)
 
-    def _close_targets_first(self, keys: Stored, targets: Stored, lowest_bar: int) -> Iterator[DataFrame]:
+    def _close_targets_first(self, keys: Stored, targets: Stored) -> Iterator[DataFrame]:
         """The winners in parts. A key with ``k`` targets that reach a bar has no better ones among those below it."""
         key = [*self.scope, "key"]
-        for bar in [*(strict for strict in _STRICT_BARS if self.k and strict > lowest_bar), lowest_bar]:
+        for bar in self._bars():
             pairs = pairs_by_ratio(keys, targets, bar, self.scope)
             close = self._ranked(pairs.select(*self.scope, "left__left.*", "right__right.*", "score"))
             if bar == self.floor:
@@ -179,7 +184,7 @@ class _Search:
             yield measured_join(close, settled, key, "left_semi")
             others = measured_join(keys.frame.withColumn("key", F.col("_text")), settled, key, "left_anti")
             keys = store_texts(others.drop("key"), F.col("_text"))
-        yield self.run(keys.frame.unionByName(targets.frame, allowMissingColumns=True).drop("text"), may_block=False)
+        yield self.run(keys.frame.unionByName(targets.frame, allowMissingColumns=True).drop("text"), may_reduce=False)
 
     def _ranked(self, pairs: DataFrame) -> DataFrame:
         """Spark cuts each key to its ``k`` best before the shuffle."""

@@ -74,13 +74,15 @@ def test_scopes_of_very_different_sizes_each_use_their_own_scorer(spark, any_lim
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
-@pytest.mark.parametrize(("k", "floor"), [(1, 0), (2, 40), (None, 70)])
-def test_settling_close_keys_by_blocking_changes_no_result(spark, tiny_limits, monkeypatch, k, floor):
+@pytest.mark.parametrize(
+    ("scorer", "k", "floor"), [("token-sort", 1, 0), ("token-sort", 2, 40), ("token-sort", None, 70), ("partial", 2, 0)]
+)
+def test_settling_close_keys_by_blocking_changes_no_result(spark, tiny_limits, monkeypatch, scorer, k, floor):
     monkeypatch.setattr("matchframe.operators.best_match._TILES_WORTH_BLOCKING", 0)
     names, candidates = set(column_names(7, 70)) - {None}, column_names(8, 90)
     keys = literal_rows(spark, zip(names), "key string")
-    found = best_targets(keys, numbered(spark, candidates).toDF("precedence", "target"), "token-sort", k=k, floor=floor)
-    ranked = [(name, *pair) for name in names for pair in brute_force.ranked(name, candidates, "token-sort")[:k]]
+    found = best_targets(keys, numbered(spark, candidates).toDF("precedence", "target"), scorer, k=k, floor=floor)
+    ranked = [(name, *pair) for name in names for pair in brute_force.ranked(name, candidates, scorer)[:k]]
     assert_rows(found.select("key", "target", "score"), [row for row in ranked if row[2] >= floor])
 
 
