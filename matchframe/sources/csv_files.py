@@ -55,18 +55,19 @@ def read_csv(
     """
     options, rows = options or {}, read_whole_files(spark, path, schema, options)
     names, lines = rows.columns, spark.read.text(path, lineSep="\n")
-    is_splittable = options.keys() <= {"sep"} and len(options.get("sep", ",")) == 1
+    is_splittable = options.keys() <= {"sep"} and len(options.get("sep", ",")) == 1 and lines.columns == ["value"]
     if names and is_splittable and lines.rdd.getNumPartitions() > rows.rdd.getNumPartitions():
         rows = _parse_records(split_records(lines, *options.values()), rows.schema, _reading(options))
     else:
         rows = rows.selectExpr("*", "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())")
-    rows = rows.toDF(*names, position or "_position")
+    rows = rows.toDF(*map(str, range(len(names))), "position")
+    rows = rows.toDF(*names, position) if position else rows.drop("position").toDF(*names)
 
     if schema is None and infer_types and names:
         found = rows.agg(*(narrowest_type(column(name)) for name in names)).first()
         types = ("timestamp_ntz" if kind == "timestamp" else kind for kind in found)
         rows = rows.withColumns({name: column(name).cast(kind) for name, kind in zip(names, types)})
-    return rows if position else rows.drop("_position")
+    return rows
 
 
 def read_whole_files(
