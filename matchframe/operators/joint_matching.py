@@ -115,11 +115,13 @@ def _column_scores(columns: Stored, tables: Stored) -> DataFrame:
 
 def _table_scores(tables: Stored, columns: DataFrame) -> DataFrame:
     """New scores and their ``change``. Sums are decimal so that their order cannot tip a tie."""
-    best = columns.groupBy(*_TABLES, "key").agg(F.max("column_score").alias("score"))
-    evidence = best.groupBy(*_TABLES).agg(F.sum(F.col("score").cast("decimal(7, 6)")).cast("double").alias("matched"))
+    best = columns.groupBy(*_TABLES, "key").agg(F.max("column_score").cast("decimal(7, 6)").alias("score"))
+    own = (F.max(name).alias(name) for name in ("width", "name_score", "table_score"))
+    both = best.unionByName(tables.frame, allowMissingColumns=True)
+    evidence = both.groupBy(*_TABLES).agg(*own, F.sum("score").cast("double").alias("matched"))
     score = _blend(F.col("name_score"), F.coalesce("matched", F.lit(0)) / F.col("width"), _TABLE_NAME_WEIGHT)
     updates = {"change": F.abs(score - F.col("table_score")), "table_score": score}
-    return tables.frame.join(evidence, _TABLES, "left").withColumns(updates).drop("matched")
+    return evidence.withColumns(updates).drop("matched")
 
 
 def _blend(own: Column, propagated: Column, own_weight: float) -> Column:
