@@ -33,6 +33,8 @@ _RESULT = "n_words long, n_removed long, removed_spans array<struct<start:int,en
 # An anchor's phrase as a share of the window: long enough to be rare, short enough for stretches to be long.
 _ANCHOR_SHARE = 0.4
 _MAX_STRETCH_WINDOWS = 40
+# Beyond this many shards, a task builds several indexes one after the other.
+_MAX_TASKS = 200_000
 # An odd multiplier that mixes the bits of hashes: 2 ** 64 over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,9 +61,13 @@ def remove_repeats(
     roomy = balanced_join(stretches, crowded, ["anchor"], "left_anti")
     words = roomy.agg(F.sum(F.col("windows") + window_words - 1)).first()[0] or 0
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(words / shard_words))
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int")
-    dealt = _passages(texts, roomy, window_words).select("row", "start", "passage", shard.alias("shard"))
-    marks = dealt.repartitionById(shards, "shard").mapInArrow(partial(_search_shard, window=window_words), _MARKS)
+    home = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")
+    dealt = _passages(texts, roomy, window_words).select("row", "start", "passage", home)
+
+    def search(shard: pa.Table) -> pa.Table:
+        return _search_shard(shard, window_words)
+
+    marks = dealt.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard").applyInArrow(search, _MARKS)
     if crowded.rows:
         in_crowds = balanced_join(stretches, crowded, ["anchor"], "left_semi")
         marks = marks.unionByName(_settle_crowds(texts, in_crowds, window_words))
@@ -141,12 +147,10 @@ def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.record_batch(columns, ["row", "anchor", "start", "passage"])
 
 
-def _search_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """Index the earliest of each set of equal passages, stream all through the index, and mark the repeated windows."""
-    if not (received := list(batches)):
-        return
     in_time = [(name, "ascending") for name in ("row.doc_id", "row.digest", "start")]
-    shard = pa.Table.from_batches(received).flatten().sort_by(in_time, null_placement="at_start")
+    shard = shard.flatten().sort_by(in_time, null_placement="at_start")
     ids, digests, passages = (shard[name].combine_chunks() for name in ("row.doc_id", "row.digest", "passage"))
     keys = np.stack([ids.is_null(), ids.fill_null(0), digests])
     document = np.cumsum(np.diff(keys, prepend=keys[:, :1]).any(axis=0))
@@ -163,7 +167,7 @@ def _search_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
     begins = np.flatnonzero(np.diff(places[repeated], prepend=-2) != 1)
     rows = pa.StructArray.from_arrays([ids, digests], ["doc_id", "digest"]).take(passage[repeated[begins]])
     columns = (positions[repeated[begins]], np.diff(begins, append=len(repeated)), np.ones(len(begins)))
-    yield pa.record_batch([rows, *(column.astype(np.int32) for column in columns)], ["row", "start", "windows", "sign"])
+    return pa.table([rows, *(column.astype(np.int32) for column in columns)], ["row", "start", "windows", "sign"])
 
 
 def _settle_crowds(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
