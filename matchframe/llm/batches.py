@@ -9,15 +9,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
-_SLICE_BYTES = 2 * 1024 * 1024
 _LETTER_OR_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows with about 2 MiB of text, which bounds the memory of the work on them."""
+def slices(texts: pa.Array, text_bytes: int = 1024 * 1024) -> Iterator[slice]:
+    """Cut a batch into runs of rows with about so many bytes of text, which bounds the memory of the work on them.
+
+    Afterwards freed memory goes back to the system, since a worker outlives its task and would otherwise sit on it.
+    """
     sizes = np.asarray(pc.binary_length(texts).fill_null(0), np.int64)
-    cuts = (np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES)) + 1).tolist()
-    return map(slice, [0, *cuts], [*cuts, len(texts)])
+    cuts = (np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // text_bytes)) + 1).tolist()
+    yield from map(slice, [0, *cuts], [*cuts, len(texts)])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def framed_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

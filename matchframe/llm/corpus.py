@@ -5,13 +5,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.balance import measured_join
 
 # The highest rank limit that Spark applies in every task before it shuffles a window's rows.
 _PUSHED_DOWN_RANKS = 1000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 8 MiB at a time from now on, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With whole texts, each task holds several copies of 64 MiB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * 1024 * 1024)
 
 
 def row_key() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.boilerplate import remove_boilerplate
+from matchframe.llm.corpus import use_small_batches
 from matchframe.llm.decontamination import find_contamination
 from matchframe.llm.expressions import hex_digits
 from matchframe.llm.language import identify_language, train_language_model
@@ -29,6 +30,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the fifth that is ``held_out`` to measure the accuracy."""
+    use_small_batches(spark)
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     identified = identify_language(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
@@ -75,6 +77,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """The toxicity of every document, learned without the labels of the quarter that is ``held_out``."""
+    use_small_batches(spark)
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, 4)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
