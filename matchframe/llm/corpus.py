@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.balance import measured_join
 
-# The highest rank limit that Spark applies in every task before it shuffles a window's rows.
-_PUSHED_DOWN_RANKS = 1000
+_DRAWS_PER_LANE = 4
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -82,8 +81,11 @@ def text_draw() -> Column:
 
 
 def lowest_draws(draws: DataFrame, group: str, size: int) -> DataFrame:
-    """At most ``size`` distinct rows of each group: those with the lowest ``draw``. No task receives a whole group."""
-    lanes = math.ceil(size / _PUSHED_DOWN_RANKS)
+    """At most ``size`` distinct rows of each group, chosen by their ``draw``.
+
+    A group is hashed into many lanes that each keep their few lowest draws, so that no task receives much of it.
+    """
+    lanes = math.ceil(size / _DRAWS_PER_LANE)
     rank = F.row_number().over(Window.partitionBy(group, F.pmod("draw", F.lit(lanes))).orderBy("draw"))
     return draws.distinct().withColumn("rank", rank).where(F.col("rank") <= size // lanes).drop("rank")
 
