@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.llm.corpus import enrich, look_up, row_key
-from matchframe.llm.expressions import all_matches, ascii_lower, indices, let, runs
+from matchframe.llm.expressions import ascii_lower, indices, let, runs
 from matchframe.operators.balance import balanced_join, measured_join
 from matchframe.runtime import checkpoint, store
 
-# A word, once A to Z are lower-cased: ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts words: every ASCII character but letters and digits.
+_SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _SHINGLE_WORDS = 3
 
 
@@ -38,7 +38,7 @@ def find_contamination(
     def report(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array().cast("array<struct<start:int,end:int>>"))
         return {
-            "n_words": F.size(_words()).cast("long"),
+            "n_words": F.size(_split(F.col("text"))).cast("long"),
             "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda hit, span: hit + span["end"] - span["start"]),
             "hit_spans": spans,
             "item_ids": F.coalesce(found["item_ids"], F.array().cast("array<string>")),
@@ -56,8 +56,12 @@ def drop_contaminated(
     return joined.where(F.col(found).isNull()).drop(found)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATOR), "")
+
+
 def _words() -> Column:
-    return all_matches(ascii_lower(F.col("text")), _WORD)
+    return _split(ascii_lower(F.col("text")))
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float) -> DataFrame:
@@ -102,9 +106,11 @@ def _distinct_windows(item_windows: DataFrame, min_containment: float) -> DataFr
 def _corpus_shingles(texts: DataFrame, widths: Collection[int]) -> DataFrame:
     """The hashed shingles of the given widths with their positions. They are streamed into joins, never stored."""
     worded = texts.select("row", _words().alias("words"))
-    hashed = F.array(*(runs(F.col("words"), width, F.xxhash64) for width in sorted(widths)))
-    by_width = worded.select("row", F.size("words").alias("n_words"), F.explode_outer(hashed).alias("hashes"))
-    return by_width.select("row", "n_words", F.posexplode("hashes").alias("position", "shingle"))
+    following = F.arrays_zip(*(F.slice("words", 1 + step, F.size("words")) for step in range(max(widths))))
+    placed = worded.select("row", F.size("words").alias("n_words"), F.posexplode(following).alias("position", "run"))
+    hashes = [F.xxhash64(*(F.col("run")[str(step)] for step in range(width))) for width in sorted(widths)]
+    shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
+    return placed.select("row", "n_words", "position", shingle.alias("shingle"))
 
 
 def _prefixes(windows: DataFrame, corpus_shingles: DataFrame) -> DataFrame:
