@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import SPACE, as_texts, framed_bytes
+from matchframe.llm.batches import SPACE, as_texts, framed_bytes, slices
 from matchframe.operators.shape import first_per_group, union_all
 from matchframe.runtime import literal_rows, store
 from matchframe.sources.files import list_names, read_marker, write_marker
@@ -29,6 +30,7 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$
 # That pattern overflows its matcher's stack on a huge run of white space, unless the run ends the text.
 _LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100,}")
 _SAFE_LENGTH = 100_000
+_BYTES_AT_ONCE = 12 * 1024 * 1024
 _GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
@@ -58,7 +60,7 @@ class Tokenizer:
         if self.file_name.endswith(".tiktoken"):
             ranks = {base64.b64decode(line[0]): int(line[1]) for line in map(bytes.split, self.content.splitlines())}
             encoding = tiktoken.Encoding(self.file_name, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-            return lambda text: sum(len(encoding.encode_ordinary(part)) for part in _safe_parts(text))
+            return partial(_count_in_parts, encoding.encode_ordinary)
         if self.file_name.endswith(".json"):
             tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
             tokenizer.no_truncation()
@@ -71,11 +73,12 @@ class Tokenizer:
         raise ValueError(f"{self.file_name} is not a .tiktoken, .json or .model vocabulary")
 
 
-def _safe_parts(text: str) -> list[str]:
+def _count_in_parts(encode: Callable[[str], list[int]], text: str) -> int:
     """Cut a long text before the last character of each long blank. A piece ends there anyway, so no count changes."""
-    blanks = _LONG_BLANK.finditer(text) if len(text) > _SAFE_LENGTH else ()
-    cuts = [blank.end() - 1 for blank in blanks if blank.end() < len(text)]
-    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
+    if len(text) <= _SAFE_LENGTH:
+        return len(encode(text))
+    cuts = [blank.end() - 1 for blank in _LONG_BLANK.finditer(text) if blank.end() < len(text)]
+    return sum(len(encode(text[start:end])) for start, end in zip([0, *cuts], [*cuts, len(text)]))
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -84,20 +87,25 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens_in = tokenizer.counter()
         count_batch = _count_by_word if tokenizer.file_name.endswith(".tiktoken") else _count_each
-        return (pa.array(count_batch(texts, tokens_in)) for texts in batches)
+        for texts in batches:
+            yield from (pa.array(count_batch(texts[rows], tokens_in)) for rows in slices(texts, _BYTES_AT_ONCE))
 
     return docs.withColumns({"tokenizer": F.lit(tokenizer.version), "n_tokens": F.arrow_udf(count, "long")("text")})
 
 
 def _count_each(texts: pa.Array, tokens_in: Callable[[str], int]) -> np.ndarray:
-    return np.fromiter((tokens_in(text.as_py() or "") for text in texts), np.int64)
+    return np.fromiter(map(tokens_in, np.asarray(texts.fill_null(""))), np.int64)
 
 
 def _count_by_word(texts: pa.Array, tokens_in: Callable[[str], int]) -> np.ndarray:
-    """A piece always ends at a space that follows a visible ASCII character, so each distinct word is counted once."""
+    """Cut the texts where a piece is certain to end, and count each distinct part once.
+
+    That is at a space after a visible ASCII character, and at a digit, mark or blank after a lower-case ASCII letter.
+    """
     data, bounds = framed_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] <= ord("~"))
+    before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (before > SPACE) & (before <= ord("~")) & (after == SPACE)
+    is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & (after < ord("A"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = as_texts(data, cuts).dictionary_encode()
