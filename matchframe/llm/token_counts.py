@@ -155,7 +155,7 @@ class TokenLedger:
         ids = F.col("doc_id")
         history = self._read(commits, "entries", _ENTRIES)
         history = history.where(ids.isNull() | ids.between(changes.metrics["low"], changes.metrics["high"]))
-        touched = changes.for_join().selectExpr("doc_id AS touched", "tokenizer AS version", "documents = 0 AS deleted")
+        touched = changes.frame.selectExpr("doc_id AS touched", "tokenizer AS version", "documents = 0 AS deleted")
         is_touched = F.expr("doc_id <=> touched AND (deleted OR tokenizer <=> version)")
         outdated = history.join(touched, is_touched, "left_semi")
         reversals = outdated.withColumns({name: -F.col(name) for name in ("documents", "tokens")})
