@@ -29,23 +29,24 @@ _STEM_LENGTH, _STEM_MARK = 3, "*"
 _REMOVED = "[REMOVED]"
 
 
-def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, min_support: int = 3, reach: int = 100) -> DataFrame:
+def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, reach: int = 100) -> DataFrame:
     """Add the ``spans`` that must not be published, and ``sanitised_text``, in which they are replaced.
 
     The spans of :func:`~matchframe.llm.personal_data.entity_spans` come first and become ``[EMAIL]`` and so on. Spans
     of kind ``term`` follow. A term goes with an entity if it stands within ``reach`` characters of it, case aside. If
-    it does so in at least ``min_support`` distinct texts and discloses more than ``max_disclosure``, all its
-    occurrences in those texts are generalised (``Oka*``), or become ``[REMOVED]`` if even that form discloses too much.
+    it discloses more than ``max_disclosure``, be it in a single text, all its occurrences in those texts are
+    generalised (``Oka*``), or become ``[REMOVED]`` if even that form discloses too much.
 
-    A document without personal data is left alone. A null text has no spans and stays null. Exact copies do not add to
-    the support, and a repeated row co-occurs only once.
+    A document without personal data is left alone. A null text has no spans and stays null. Every row counts as a
+    document, exact copies and repeated rows too.
     """
     found = docs.select(row_key().alias("row"), "text", each(F.array(entity_spans(F.col("text"))), "entities"))
-    exposed = written(found.where(F.size("entities") > 0).dropDuplicates(["row"]), "exposed")
-    nearby = exposed.select("row", F.inline(_surroundings(reach)))
-    nearby = written(nearby.select("row", "entity", F.explode("forms").alias("form")).distinct(), "nearby")
+    once = [F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("text", "entities"))]
+    exposed = written(found.where(F.size("entities") > 0).groupBy("row").agg(*once), "exposed")
+    nearby = exposed.select("row", "copies", F.inline(_surroundings(reach)))
+    nearby = written(nearby.select("row", "copies", "entity", F.explode("forms").alias("form")).distinct(), "nearby")
 
-    disclosing = _disclosing_forms(docs, nearby, max_disclosure, min_support)
+    disclosing = _disclosing_forms(docs, nearby, max_disclosure)
     risky = store(balanced_join(nearby, disclosing, ["entity", "form"], "left_semi").select("row", "form").distinct())
     findings = exposed.select("row", "entities").join(_term_edits(exposed, risky.frame), "row", "left")
 
@@ -90,19 +91,16 @@ def _surroundings(reach: int) -> Column:
     return with_cutter(padded, lambda cut: F.transform("entities", lambda span: surround(cut, span)))
 
 
-def _disclosing_forms(docs: DataFrame, nearby: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
+def _disclosing_forms(docs: DataFrame, nearby: DataFrame, max_disclosure: float) -> DataFrame:
     """The pairs of ``entity`` and ``form`` whose disclosure is too high."""
-    pairs = nearby.groupBy("entity", "form").agg(
-        F.count("*").alias("with_both"), F.count_distinct("row.digest").alias("support")
-    )
-    pairs = store(pairs.where(F.col("support") >= min_support)).frame
-    entities = nearby.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    pairs = store(nearby.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))).frame
+    entities = nearby.drop("form").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     wanted, forms = store(pairs.select("form").distinct()), docs.select(each(_forms(F.col("text")), "form"))
     if wanted.is_small:
         forms = forms.join(wanted.for_join(), "form", "left_semi")
     forms = forms.groupBy("form").agg(F.count("*").alias("with_form")).join(wanted.frame, "form", "left_semi")
 
-    counted = balanced_join(pairs, entities.where(F.col("with_entity") >= min_support), ["entity"])
+    counted = balanced_join(pairs, entities, ["entity"])
     counted = balanced_join(counted, forms, ["form"])
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchframe.llm import reports
@@ -31,16 +32,23 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, only_n
     rows += [(n, "Quux is at 10.0.0.1") for n in range(10, 20)]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
 
-    assert found[0].sanitised_text == "𠮷0 Oka* met the [REMOVED] Smith at [EMAIL]"
-    assert list(map(tuple, found[0].spans)) == [("email", 33, 40), ("term", 3, 9), ("term", 18, 23)]
+    assert found[0].sanitised_text == "[REMOVED] Oka* met the [REMOVED] Smith at [EMAIL]"
+    assert list(map(tuple, found[0].spans)) == [("email", 33, 40), ("term", 0, 2), ("term", 3, 9), ("term", 18, 23)]
     assert found[2].sanitised_text == f"OKA* {'. ' * 90}oka* [REMOVED] [EMAIL]"
-    assert found[10].sanitised_text == "Quux is at [IP]"
+    assert found[10].sanitised_text == "[REMOVED] [REMOVED] [REMOVED] [IP]"
     assert all(found[n].sanitised_text == found[n].text and not found[n].spans for n in (3, 4, *range(100, 160)))
 
 
+@pytest.mark.parametrize("ids", [[0], range(30), [0, 0, 0, None, None]], ids=["one text", "copies", "repeated rows"])
+def test_a_name_seen_in_one_distinct_text_is_masked_and_common_words_stay(spark, ids):
+    rows = [(n, f"{prose(n, 8)} is at home") for n in range(100, 160)] + [(n, "Quux is at 10.0.0.1") for n in ids]
+    found = sanitise(documents(spark, rows)).where(F.size("spans") > 0)
+    assert [row.sanitised_text for row in found.collect()] == ["[REMOVED] is at [IP]"] * len(ids)
+
+
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     expected = {
-        f"﻿pay {CARD}﻿.": "﻿pay [CARD]﻿.",
+        f"﻿pay {CARD}﻿.": "﻿[REMOVED] [CARD]﻿.",
         "me@10.0.0.1, +49 30 1234567": "[EMAIL], [PHONE]",
         "1.2.3.4 " * 3000: "[IP] " * 3000,
     }
