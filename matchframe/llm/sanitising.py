@@ -5,7 +5,7 @@ discloses of an entity ``c`` is their pointwise mutual information as a share of
 
     log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-That is 1 if the term never occurs without the entity. All probabilities are counted over the whole corpus, and
+That is 1 if the term never occurs without the entity. All probabilities are shares of the corpus's documents, and
 everything here is native Spark.
 """
 
@@ -22,20 +22,20 @@ from matchframe.llm.personal_data import SPANS, entity_spans, located_matches, r
 from matchframe.operators.balance import balanced_join, measured_join
 from matchframe.runtime import store, written
 
-_TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_TERM_CHARACTERS}]+"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term is generalised to so many of its first characters and this mark.
 _STEM_LENGTH, _STEM_MARK = 3, "*"
 _REMOVED = "[REMOVED]"
 
 
-def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, reach: int = 100) -> DataFrame:
+def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9) -> DataFrame:
     """Add the ``spans`` that must not be published, and ``sanitised_text``, in which they are replaced.
 
     The spans of :func:`~matchframe.llm.personal_data.entity_spans` come first and become ``[EMAIL]`` and so on. Spans
-    of kind ``term`` follow. A term goes with an entity if it stands within ``reach`` characters of it, case aside. If
-    it discloses more than ``max_disclosure``, be it in a single text, all its occurrences in those texts are
-    generalised (``Oka*``), or become ``[REMOVED]`` if even that form discloses too much.
+    of kind ``term`` follow. A term goes with an entity if it stands anywhere in the same document, case aside. If it
+    discloses more than ``max_disclosure``, be it in a single text, all its occurrences in those texts are generalised
+    (``Oka*``), or become ``[REMOVED]`` if even that form discloses too much. Counts cannot tell a name from any other
+    word that is as rare, so both go.
 
     A document without personal data is left alone. A null text has no spans and stays null. Every row counts as a
     document, exact copies and repeated rows too.
@@ -43,11 +43,7 @@ def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, reach: int = 100)
     found = docs.select(row_key().alias("row"), "text", each(F.array(entity_spans(F.col("text"))), "entities"))
     once = [F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("text", "entities"))]
     exposed = written(found.where(F.size("entities") > 0).groupBy("row").agg(*once), "exposed")
-    nearby = exposed.select("row", "copies", F.inline(_surroundings(reach)))
-    nearby = written(nearby.select("row", "copies", "entity", F.explode("forms").alias("form")).distinct(), "nearby")
-
-    disclosing = _disclosing_forms(docs, nearby, max_disclosure)
-    risky = store(balanced_join(nearby, disclosing, ["entity", "form"], "left_semi").select("row", "form").distinct())
+    risky = store(_disclosing_forms(docs, exposed, max_disclosure))
     findings = exposed.select("row", "entities").join(_term_edits(exposed, risky.frame), "row", "left")
 
     def report(found: Column) -> dict[str, Column]:
@@ -71,40 +67,68 @@ def _broader(term: Column) -> Column:
     return F.when(F.length(term) > _STEM_LENGTH, stem).otherwise(term)
 
 
-def _forms(text: Column, pattern: str = _TERM) -> Column:
+def _forms(text: Column) -> Column:
     """The distinct lower-cased terms of a text and their generalisations."""
-    terms = F.array_distinct(all_matches(F.lower(text), pattern))
+    terms = F.array_distinct(all_matches(F.lower(text), _TERM))
     return let(terms, lambda distinct: F.array_union(distinct, F.transform(distinct, _broader)))
 
 
-def _surroundings(reach: int) -> Column:
-    """For each entity, a hash of its value and the ``forms`` of the whole terms near it, its own parts included."""
-    whole_term = f"(?<=[^{_TERM_CHARACTERS}]){_TERM}+(?=[^{_TERM_CHARACTERS}])"
+def _entity_hashes() -> Column:
+    """A hash of each distinct entity of a text, whatever its case or the separators between its digits."""
 
-    def surround(cut: Callable[[Column, Column], Column], span: Column) -> Column:
-        value = F.lower(cut(span["start"] + 1, span["end"] + 1))
+    def hashed(cut: Callable[[Column, Column], Column], span: Column) -> Column:
+        value = F.lower(cut(span["start"], span["end"]))
         value = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value)
-        context = cut(F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach + 2)
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _forms(context, whole_term).alias("forms"))
+        return F.xxhash64(span["kind"], value)
+
+    hashes = with_cutter(F.col("text"), lambda cut: F.transform("entities", lambda span: hashed(cut, span)))
+    return F.array_distinct(hashes)
+
+
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """Each ``entity`` of each ``row``, and the number of documents ``with_entity``.
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    return with_cutter(padded, lambda cut: F.transform("entities", lambda span: surround(cut, span)))
+    Entities that occur in the very same rows are disclosed by the same terms, so they are listed as one. That keeps a
+    directory of addresses from pairing each of them with each of its words.
+    """
+    mentions = store(exposed.select("row", "copies", each(_entity_hashes(), "value"))).frame
+    counts = mentions.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("row")).alias("entity"), F.sum("copies").alias("with_entity")
+    )
+    return balanced_join(mentions, counts, ["value"]).select("row", "copies", "entity", "with_entity").distinct()
 
 
-def _disclosing_forms(docs: DataFrame, nearby: DataFrame, max_disclosure: float) -> DataFrame:
-    """The pairs of ``entity`` and ``form`` whose disclosure is too high."""
-    pairs = store(nearby.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))).frame
-    entities = nearby.drop("form").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    wanted, forms = store(pairs.select("form").distinct()), docs.select(each(_forms(F.col("text")), "form"))
+def _counted_forms(docs: DataFrame, exposed: DataFrame, limit: float) -> DataFrame:
+    """Each ``form`` of each exposed ``row``, if the documents ``with_form`` number at most ``limit``."""
+    present = written(exposed.select("row", each(_forms(F.col("text")), "form")), "forms")
+    wanted, forms = store(present.select("form").distinct()), docs.select(each(_forms(F.col("text")), "form"))
     if wanted.is_small:
         forms = forms.join(wanted.for_join(), "form", "left_semi")
-    forms = forms.groupBy("form").agg(F.count("*").alias("with_form")).join(wanted.frame, "form", "left_semi")
+    counts = forms.groupBy("form").agg(F.count("*").alias("with_form")).where(F.col("with_form") <= limit)
+    return balanced_join(present, counts.join(wanted.frame, "form", "left_semi"), ["form"])
+
 
-    counted = balanced_join(pairs, entities, ["entity"])
-    counted = balanced_join(counted, forms, ["form"])
-    information = F.log(docs.count() / F.col("with_entity"))
+def _disclosing_forms(docs: DataFrame, exposed: DataFrame, max_disclosure: float) -> DataFrame:
+    """The pairs of ``row`` and ``form`` in which the form discloses too much of one of the row's entities.
+
+    A form shares at most ``with_entity`` documents with an entity. That sets a ``limit`` on its own documents beyond
+    which it cannot pass the threshold, so commoner forms are dropped before any pairing, and nothing is lost.
+    """
+    odds = docs.count() / F.col("with_entity")
+    limit = F.col("with_entity") * F.pow(odds, 1 - max_disclosure)
+    mentions = store(_mentions(exposed).withColumn("limit", limit), highest="coalesce(max(`limit`), 0)")
+    is_rare = F.col("with_form") <= F.col("limit")
+
+    row_limits = mentions.frame.groupBy("row").agg(F.max("limit").alias("limit"))
+    forms = measured_join(_counted_forms(docs, exposed, mentions.metrics["highest"]), row_limits, ["row"])
+    candidates = written(forms.where(is_rare).drop("limit"), "candidates")
+    meetings = written(balanced_join(candidates, mentions, ["row"]).where(is_rare), "meetings")
+
+    pairs = meetings.groupBy("entity", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
+    information = F.log(odds)
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
-    return counted.where(F.try_divide(mutual_information, information) > max_disclosure).select("entity", "form")
+    disclosing = pairs.where(F.try_divide(mutual_information, information) > max_disclosure).select("entity", "form")
+    return balanced_join(meetings, disclosing, ["entity", "form"], "left_semi").select("row", "form").distinct()
 
 
 def _term_edits(exposed: DataFrame, risky: DataFrame) -> DataFrame:

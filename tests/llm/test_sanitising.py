@@ -1,6 +1,8 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,37 @@ def test_a_name_seen_in_one_distinct_text_is_masked_and_common_words_stay(spark,
     assert [row.sanitised_text for row in found.collect()] == ["[REMOVED] is at [IP]"] * len(ids)
 
 
+def test_a_name_counts_however_far_it_stands_from_the_entity(spark):
+    rows = [(n, "dear regards") for n in range(100, 160)] + [(n, "dear Zyxwv regards 10.0.0.1") for n in range(4)]
+    rows += [(n, f"dear Zyxwv {'regards ' * 50}10.0.0.1") for n in range(4, 10)]
+    rows += [(10, f"dear Quux {'regards ' * 50}10.0.0.2")]
+    masked = sanitise(documents(spark, rows)).where(F.col("sanitised_text").startswith("dear [REMOVED] regards"))
+    assert_rows(masked.select("doc_id"), zip(range(11)))
+
+
+def test_the_masked_terms_are_those_found_by_scoring_every_pair(spark, any_limits):
+    rng, texts = random.Random(2), []
+    for _ in range(200):
+        hosts = [int(rng.expovariate(0.15)) for _ in range(rng.randrange(3))]
+        words = [f"w{int(rng.expovariate(0.03))}" for _ in range(6)] + [f"n{rng.randrange(150)}"]
+        words += [f"n{host}" for host in hosts if rng.random() < 0.8]
+        texts.append((words, [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]))
+    rows = [*enumerate(texts), *enumerate(texts[:20])]
+    alone = Counter(item for _, (words, ips) in rows for item in {*words, *ips})
+    both = Counter((word, ip) for _, (words, ips) in rows for word in set(words) for ip in set(ips))
+
+    def starts(words, ips):
+        return [
+            sum(len(earlier) + 1 for earlier in words[:at])
+            for at, word in enumerate(words)
+            if any(1 + math.log(both[word, ip] / alone[word], len(rows) / alone[ip]) > 0.9 for ip in ips)
+        ]
+
+    found = sanitise(documents(spark, [(n, " ".join([*words, "." * 200, *ips])) for n, (words, ips) in rows])).collect()
+    masked = sorted((row.doc_id, [span.start for span in row.spans if span.kind == "term"]) for row in found)
+    assert any(terms for _, terms in masked) and masked == sorted((n, starts(*text)) for n, text in rows)
+
+
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     expected = {
         f"﻿pay {CARD}﻿.": "﻿[REMOVED] [CARD]﻿.",
