@@ -131,9 +131,11 @@ def lcs_matrix(rows: Texts, columns: Texts) -> np.ndarray:
         patterns = columns.take(chosen)
         if word is object and rows.lengths.min() <= WIDEST_WORD:
             common = lcs_matrix(patterns, rows).T
+        elif word is object:
+            common = _long_lcs_matrix(rows, patterns)
         else:
             masks = _position_masks(patterns, word).T.copy()
-            common = np.empty((len(rows), len(chosen)), np.int32 if word is object else np.uint8)
+            common = np.empty((len(rows), len(chosen)), np.uint8)
             for part in portions(_longest_first(rows.lengths), len(chosen), PAIRS_PER_STEP):
                 matches = (masks.take(symbols, 0) for symbols in _symbol_steps(rows.take(part)))
                 common[part] = _lcs(~np.zeros((len(part), len(chosen)), word), matches)
@@ -142,6 +144,25 @@ def lcs_matrix(rows: Texts, columns: Texts) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.hstack(parts).take(np.argsort(np.concatenate(order)), axis=1)
 
 
+def _long_lcs_matrix(rows: Texts, columns: Texts) -> np.ndarray:
+    """The columns take several words each. A word's top bit is left free to hold its carry."""
+    width, everyone = WIDEST_WORD - 1, np.arange(len(columns))
+    ones, skips = np.uint64((1 << width) - 1), range(0, columns.lengths.max(), width)
+    pieces = (columns.take(everyone, skip, (columns.lengths - skip).clip(0, width)) for skip in skips)
+    masks = [_position_masks(piece, np.uint64).T.copy() for piece in pieces]
+    common = np.empty((len(rows), len(columns)), np.int32)
+    for part in portions(_longest_first(rows.lengths), 4 * len(columns), PAIRS_PER_STEP):
+        state = np.full((len(masks), len(part), len(columns)), ones)
+        for symbols in _symbol_steps(rows.take(part)):
+            carry = 0
+            for live, mask in zip(state[:, : len(symbols)], masks):
+                matched = mask.take(symbols, 0) & live
+                total = live + matched + carry
+                live[:], carry = (total | live - matched) & ones, total >> width
+        common[part] = np.bitwise_count(state ^ ones).sum(axis=0)
+    return common
+
+
 def prefix_lcs_matrices(rows: Texts, columns: Texts) -> Iterator[np.ndarray]:
     """:func:`lcs_matrix` for the rows' first 1, 2, ... symbols. Within each side, strings are equally long."""
     ((word, _),) = _by_word_type(columns.lengths)

@@ -2,15 +2,15 @@
 
 Rows are reduced to distinct keys, the keys are dealt into tiles of bounded size, and each tile returns only its
 winners. Pairs are never rows in a shuffle, and neither side is broadcast or collected. Where both sides are
-large, spellings are reduced to the texts that get scored, and blocked joins, the strictest first, settle the keys
-that have close targets. Only the others, for which no threshold can rule anything out, are compared with all
-targets of their scope.
+large, spellings are reduced to the texts that get scored, and :mod:`matchframe.operators.nearest` dismisses the pairs
+that cannot beat a key's best so far. Within scopes, and where even its large tiles are too many, blocked joins, the
+strictest first, settle the keys that have close targets beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,7 @@ from matchframe.operators.balance import (
 )
 from matchframe.operators.close_pairs import pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import BestOfRow
+from matchframe.operators.nearest import nearest_pairs
 from matchframe.operators.shape import require_columns, union_all
 from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
 from matchframe.runtime import Stored, checkpoint, concurrently, store
@@ -141,12 +142,24 @@ class _Search:
             return self._by_distinct_texts(members.frame)
         return self._all_targets(tiling)
 
-    def _bars(self) -> list[int]:
+    @property
+    def _bounds_edits(self) -> bool:
+        return not isinstance(self.scorer, Column) and self.scorer in (RATIO, TOKEN_SORT)
+
+    @property
+    def _can_sift(self) -> bool:
+        return self._bounds_edits and bool(self.k) and not self.scope
+
+    def _bars(self, keys: Stored, targets: Stored) -> list[int]:
         """The scores at which blocked joins are worth trying, strictest first."""
         lowest = self.floor if self.k is None else max(self.floor, CLOSE_SCORE)
-        if isinstance(self.scorer, Column) or self.scorer not in (RATIO, TOKEN_SORT) or lowest < _LOOSEST_BAR:
+        if not self._bounds_edits or lowest < _LOOSEST_BAR:
             return []
-        return [*(strict for strict in _STRICT_BARS if self.k and strict > lowest), lowest]
+        strict = [bar for bar in _STRICT_BARS if self.k and bar > lowest]
+        if not self._can_sift:
+            return [*strict, lowest]
+        tiles_per_key = min(keys.rows, targets.rows) / settings.SCAN_KEYS.of(keys.frame.sparkSession)
+        return strict if tiles_per_key > _TILES_WORTH_BLOCKING else []
 
     def _all_targets(self, tiling: _Tiling) -> DataFrame:
         if isinstance(self.scorer, Column):
@@ -173,7 +186,7 @@ class _Search:
     def _close_targets_first(self, keys: Stored, targets: Stored) -> Iterator[DataFrame]:
         """The winners in parts. A key with ``k`` targets that reach a bar has no better ones among those below it."""
         key = [*self.scope, "key"]
-        for bar in self._bars():
+        for bar in self._bars(keys, targets):
             pairs = pairs_by_ratio(keys, targets, bar, self.scope)
             close = self._ranked(pairs.select(*self.scope, "left__left.*", "right__right.*", "score"))
             if bar == self.floor:
@@ -184,7 +197,13 @@ class _Search:
             yield measured_join(close, settled, key, "left_semi")
             others = measured_join(keys.frame.withColumn("key", F.col("_text")), settled, key, "left_anti")
             keys = store_texts(others.drop("key"), F.col("_text"))
-        yield self.run(keys.frame.unionByName(targets.frame, allowMissingColumns=True).drop("text"), may_reduce=False)
+        if self._can_sift and keys.rows:
+            asking = replace(keys, frame=keys.frame.withColumn("_keep", F.lit(self.k)))
+            pairs = nearest_pairs(asking, targets, self.floor)
+            yield self._ranked(pairs.select("_left.*", "_right.*", F.col("score").cast("int")))
+        else:
+            both = keys.frame.unionByName(targets.frame, allowMissingColumns=True)
+            yield self.run(both.drop("text"), may_reduce=False)
 
     def _ranked(self, pairs: DataFrame) -> DataFrame:
         """Spark cuts each key to its ``k`` best before the shuffle."""

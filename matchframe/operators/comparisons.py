@@ -51,7 +51,7 @@ class WithinEdits:
             needed, partners = self._common_needed(row_lengths, length), columns[column_lengths == length]
             fitting = np.flatnonzero(needed <= np.minimum(row_lengths, length))
             for part in portions(fitting, len(partners), _CELLS_AT_ONCE):
-                row, column = _set_bits(_may_have_in_common(texts, rows[part], partners, needed[part, None]))
+                row, column = set_bits(_may_have_in_common(texts, rows[part], partners, needed[part, None]))
                 yield rows[part][row], partners[column]
 
     def measure(self, texts: Texts, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -141,7 +141,7 @@ def _shortened(texts: Texts, chosen: np.ndarray, surplus: np.ndarray | int) -> T
     return texts.take(chosen, 0, np.maximum(texts.lengths[chosen] - surplus, 0))
 
 
-def _set_bits(packed: np.ndarray) -> Pairs:
+def set_bits(packed: np.ndarray) -> Pairs:
     """Row and column of each set bit of a matrix packed by rows. Empty bytes are skipped whole."""
     filled = np.flatnonzero(packed != 0)
     bits = np.flatnonzero(np.unpackbits(packed.take(filled)).view(bool))

@@ -96,19 +96,19 @@ def compare_in_tiles(
 def _compare_partition(
     batches: Iterator[pa.RecordBatch], group: list[str], comparisons: dict[str | None, Comparison]
 ) -> Iterator[pa.RecordBatch]:
-    for members, tile_of in _whole_tiles(batches, [*group, TILE]):
+    for members, tile_of in whole_tiles(batches, [*group, TILE]):
         texts, is_left = Texts.of(members["_text"]), np.asarray(members["_left"].is_valid())
         for name, comparison in comparisons.items():
             chosen = True if name is None else np.asarray(pc.equal(members["_comparison"], name))
             left, right = np.flatnonzero(chosen & is_left), np.flatnonzero(chosen & ~is_left)
-            for candidates in _pooled(_candidates(texts, tile_of, left, right, comparison)):
+            for candidates in pooled(_candidates(texts, tile_of, left, right, comparison)):
                 a, b, *values = comparison.measure(texts, *candidates)
                 columns = {column: members[column].take(a) for column in (*group, "_left")}
                 columns["_right"] = members["_right"].take(b)
                 yield pa.record_batch(columns | {k: v.astype(np.int32) for k, v in zip(comparison.outputs, values)})
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_tiles(batches: Iterator[pa.RecordBatch], tile: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut the sorted rows anew so that no tile is split, and number each batch's tiles."""
 
     def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -119,7 +119,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: list[str]) -> Iterator
     pending: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         pending.append(batch)
-        if sum(map(len, pending)) >= _ROWS_AT_ONCE:
+        has_ended = any(pending[0][name][0] != batch[name][-1] for name in tile)
+        if has_ended and sum(map(len, pending)) >= _ROWS_AT_ONCE:
             rows, tile_of = joined(pending)
             unfinished = np.searchsorted(tile_of, tile_of[-1])
             pending = [rows[unfinished:]]
@@ -144,7 +145,7 @@ def _candidates(
         yield rows[row], right[first_right[tile_of[rows]][row] + nth]
 
 
-def _pooled(parts: Iterable[Pairs]) -> Iterator[Pairs]:
+def pooled(parts: Iterable[Pairs]) -> Iterator[Pairs]:
     """Join small parts, so that each numpy call has enough pairs to be worth making."""
     pool, size = [], 0
     for part in parts:

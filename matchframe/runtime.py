@@ -144,10 +144,13 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / settings.TASK_ROWS.of(spark)))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give a scan or checkpoint at least one partition per core, ahead of costly per-row work."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+def spread(frame: DataFrame, rows_to_come: float = 0) -> DataFrame:
+    """Give a scan or checkpoint at least one partition per core, ahead of costly per-row work.
+
+    If that work multiplies the rows, there are enough partitions to share the ``rows_to_come``.
+    """
+    tasks = task_count(frame.sparkSession, rows_to_come)
+    return frame.repartition(tasks) if frame.rdd.getNumPartitions() < tasks else frame
 
 
 def concurrently(

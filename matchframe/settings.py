@@ -34,6 +34,9 @@ TILE_KEYS = Setting("spark.matchframe.tileKeys", 2048)
 # Keys per side of one tile of a threshold join, where nearly all pairs are dismissed by a sketch.
 BLOCK_KEYS = Setting("spark.matchframe.blockKeys", 16_384)
 
+# Keys per side of one tile of a best match between two large sides, where sieves dismiss nearly all pairs.
+SCAN_KEYS = Setting("spark.matchframe.scanKeys", 262_144)
+
 # Key comparisons that cost about as much as moving one row; decides when a block is worth cutting.
 COMPARISONS_PER_ROW = Setting("spark.matchframe.comparisonsPerRow", 2000)
 

@@ -15,6 +15,7 @@ TINY_LIMITS = {
     settings.TASK_PAIRS: 4,
     settings.TILE_KEYS: 48,
     settings.BLOCK_KEYS: 12,
+    settings.SCAN_KEYS: 10,
     settings.COMPARISONS_PER_ROW: 1,
     settings.TASK_EDGES: 12,
 }
