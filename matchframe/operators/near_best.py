@@ -1,7 +1,7 @@
 """Best matches that are exact wherever a close target exists, and a cheap guess elsewhere.
 
-A key with a target of score 80 or more gets its true best from a lossless blocked join. Finding the best for the other
-keys would mean comparing all pairs, so they go through the multi-pass sorted neighbourhood method (Hernández and
+A key with a target of score 80 or more gets its true best through lossless sieves. Finding the best for the other
+keys would mean scoring far more pairs, so they go through the multi-pass sorted neighbourhood method (Hernández and
 Stolfo, SIGMOD 1995): keys and targets are sorted together in several ways, each forgiving a different kind of change,
 and a key is scored only against the targets that lie around it.
 """
