@@ -23,16 +23,19 @@ LEFT_SLICES, RIGHT_SLICES, TILE = "_left_slices", "_right_slices", "_tile"
 TILED_ROWS = f"left_rows * {RIGHT_SLICES} + right_rows * {LEFT_SLICES}"
 
 
-def balanced_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner", *, keys: DataFrame | None = None
+) -> DataFrame:
     """Join on equally named and typed columns; ``how`` is inner, left, left_semi or left_anti.
 
     ``right`` is checkpointed and measured. If it is small it is broadcast and ``left`` is not shuffled.
     Otherwise ``left`` is read once more to find the heavy keys, which are then joined tile by tile.
+    If ``left`` is costly to compute, a cheaper frame with the same ``keys`` can be read for that instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     right = store(right)
-    heavy = None if right.is_small else _heavy_join_keys(left, right.frame, on, how)
+    heavy = None if right.is_small else _heavy_join_keys(left if keys is None else keys, right.frame, on, how)
     if heavy is None or not heavy.rows:
         return left.join(right.for_join(), list(on), how)
 

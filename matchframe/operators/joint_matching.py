@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.names import skeleton, sorted_words, split_humps
 from matchframe.functions.scorers import RATIO, similarity
-from matchframe.operators.balance import balanced_join
+from matchframe.operators.balance import balanced_join, measured_join
 from matchframe.operators.best_match import best_targets
 from matchframe.operators.set_overlap import best_overlap
 from matchframe.operators.shape import first_per_group, union_all
@@ -22,6 +22,7 @@ from matchframe.operators.similarity_join import distinct_keys, similar_keys
 from matchframe.runtime import Stored, side_by_side, store, store_all
 
 _TABLES = ["left_table", "right_table"]
+_TABLE_IDS = ["left_id", "right_id"]
 _NAMES = ["key", "target"]
 # How much of a table pair's and a column pair's score comes from its own names; the rest is propagated.
 _TABLE_NAME_WEIGHT = 0.4
@@ -52,17 +53,22 @@ def match_jointly(
         raise ValueError(f"Scores are rounded, so tolerance must be at least {_FINEST_TOLERANCE}")
     worded = (side.withColumn("wording", sorted_words(skeleton(split_humps("name")))) for side in (left, right))
     left, right = (side.frame.where("wording != ''") for side in store_all(*worded))
-    tables = store(_candidate_tables(left, right, table_threshold, overlap_threshold))
-    keys = balanced_join(left.select("table", "wording").toDF("left_table", "key"), tables, ["left_table"])
-    targets = balanced_join(right.select("table", "wording").toDF("right_table", "target"), tables, ["right_table"])
-    sides = (side.select(*_TABLES, name).distinct() for side, name in zip((keys, targets), _NAMES))
-    columns = store(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=_TABLES))
-
+    candidates = _with_ids(_candidate_tables(left, right, table_threshold, overlap_threshold), "pair")
+    keys = balanced_join(left.select("table", "wording").toDF("left_table", "key"), candidates, ["left_table"])
+    targets = balanced_join(right.select("table", "wording").toDF("right_table", "target"), candidates, ["right_table"])
+    sides = (side.select("pair", name).distinct() for side, name in zip((keys, targets), _NAMES))
+    links = _with_ids(best_targets(*sides, RATIO, k=None, floor=column_threshold, scope=["pair"]), "link")
+
+    # Every pass shuffles these again, so numbers stand in for all names until the scores have settled.
+    tables, columns = side_by_side(left.sparkSession, lambda: _coded_tables(candidates), lambda: _coded_columns(links))
     while tables.metrics.get("change", math.inf) > tolerance:
         tables = store(_table_scores(tables, _column_scores(columns, tables)), change="coalesce(max(change), 0)")
 
+    settled = measured_join(candidates.frame.select("pair", *_TABLES), tables, ["pair"])
+    settled = candidates.bounding(settled.select("pair", *_TABLES, "table_score"))
+    scored = balanced_join(_column_scores(columns, tables), settled, ["pair"], keys=columns.frame)
     preference = [-F.col("column_score"), "right_table", "target"]
-    best = first_per_group(_column_scores(columns, tables), ["left_table", "key"], preference)
+    best = first_per_group(scored.drop("pair", "key_id"), ["left_table", "key"], preference)
     right_names = right.groupBy("table", "wording").agg(F.min("name")).toDF("right_table", "target", "right_name")
     left_names = left.select("table", "wording", "name").toDF("left_table", "key", "left_name")
     named = balanced_join(left_names, best.join(right_names, ["right_table", "target"]), ["left_table", "key"])
@@ -94,31 +100,56 @@ def _candidate_tables(left: DataFrame, right: DataFrame, name_threshold: float,
     return sized.select(*_TABLES, width, name_score.alias("name_score")).withColumn("table_score", F.col("name_score"))
 
 
+def _with_ids(frame: DataFrame, name: str) -> Stored:
+    return store(frame.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _coded_tables(candidates: Stored) -> Stored:
+    """The table pairs with a number in place of each table's name."""
+    coded = candidates.frame
+    for table, number in zip(_TABLES, _TABLE_IDS):
+        numbers = candidates.frame.groupBy(table).agg(F.min("pair").alias(number))
+        coded = balanced_join(coded, candidates.bounding(numbers), [table], keys=candidates.frame)
+    return store(coded.drop(*_TABLES))
+
+
+def _coded_columns(links: Stored) -> Stored:
+    """Number each left name, and as ``names_id`` each pair of names that occurs in more than one table pair."""
+    names = links.frame.groupBy(*_NAMES).agg(F.min("link").alias("link"), F.count("*").alias("uses"))
+    numbers = names.selectExpr(
+        *_NAMES, "min(link) OVER (PARTITION BY key) AS key_id", "if(uses > 1, link, null) AS names_id"
+    )
+    return store(balanced_join(links.frame.drop("link"), links.bounding(numbers), _NAMES))
+
+
 def _with_belief(tables: Stored) -> DataFrame:
     """The ``belief`` in a table pair is its score, lowered by the ratio to its strongest rival's."""
     believed = tables.frame
-    for table in _TABLES:
+    for table in _TABLE_IDS:
         rivals = tables.frame.groupBy(table).agg(F.max("table_score").alias(f"{table}_best"))
-        believed = balanced_join(believed, tables.bounding(rivals), [table])
-    belief = F.try_divide(F.pow("table_score", 2), F.greatest(*(f"{table}_best" for table in _TABLES)))
-    return believed.select(*_TABLES, "table_score", F.coalesce(belief, F.lit(0.0)).alias("belief"))
+        believed = balanced_join(believed, tables.bounding(rivals), [table], keys=tables.frame)
+    belief = F.try_divide(F.pow("table_score", 2), F.greatest(*(f"{table}_best" for table in _TABLE_IDS)))
+    return believed.select("pair", F.coalesce(belief, F.lit(0.0)).alias("belief"))
 
 
 def _column_scores(columns: Stored, tables: Stored) -> DataFrame:
     """A pair of names has a ``precedent``: the highest belief of any table pair in which it occurs."""
-    believed = balanced_join(columns.frame, tables.bounding(_with_belief(tables)), _TABLES)
-    precedents = believed.groupBy(*_NAMES).agg(F.max("belief").alias("precedent"))
-    informed = balanced_join(believed, columns.bounding(precedents), _NAMES)
-    score = _blend(F.col("score") / 100, (F.col("belief") + F.col("precedent")) / 2, _COLUMN_NAME_WEIGHT)
-    return informed.select(*_TABLES, *_NAMES, "table_score", score.alias("column_score"))
+    beliefs = tables.bounding(_with_belief(tables))
+    recurring, lone = columns.frame.where("names_id IS NOT NULL"), columns.frame.where("names_id IS NULL")
+    precedents = balanced_join(recurring, beliefs, ["pair"]).groupBy("names_id").agg(F.max("belief").alias("precedent"))
+    informed = balanced_join(recurring, columns.bounding(precedents), ["names_id"])
+    both = informed.unionByName(lone, allowMissingColumns=True)
+    believed = balanced_join(both, beliefs, ["pair"], keys=columns.frame)
+    score = _blend(F.col("score") / 100, (F.col("belief") + F.coalesce("precedent", "belief")) / 2, _COLUMN_NAME_WEIGHT)
+    return believed.select("pair", "key_id", *_NAMES, score.alias("column_score"))
 
 
 def _table_scores(tables: Stored, columns: DataFrame) -> DataFrame:
     """New scores and their ``change``. Sums are decimal so that their order cannot tip a tie."""
-    best = columns.groupBy(*_TABLES, "key").agg(F.max("column_score").cast("decimal(7, 6)").alias("score"))
-    own = (F.max(name).alias(name) for name in ("width", "name_score", "table_score"))
+    best = columns.groupBy("pair", "key_id").agg(F.max("column_score").cast("decimal(7, 6)").alias("score"))
+    own = (F.max(name).alias(name) for name in (*_TABLE_IDS, "width", "name_score", "table_score"))
     both = best.unionByName(tables.frame, allowMissingColumns=True)
-    evidence = both.groupBy(*_TABLES).agg(*own, F.sum("score").cast("double").alias("matched"))
+    evidence = both.groupBy("pair").agg(*own, F.sum("score").cast("double").alias("matched"))
     score = _blend(F.col("name_score"), F.coalesce("matched", F.lit(0)) / F.col("width"), _TABLE_NAME_WEIGHT)
     updates = {"change": F.abs(score - F.col("table_score")), "table_score": score}
     return evidence.withColumns(updates).drop("matched")
