@@ -31,12 +31,14 @@ from matchframe.functions.names import quoted
 from matchframe.operators.balance import LEFT_SLICES, RIGHT_SLICES, TILED_ROWS, key_hash, slice_count, with_slices
 from matchframe.operators.comparisons import EPSILON, WithinEdits
 from matchframe.operators.shape import with_expressions
-from matchframe.runtime import Stored, store
+from matchframe.runtime import Stored, store, task_count
 
 # Block sizes are judged from a hashed sample in which a full tile shows about this many texts.
 _SAMPLED_PER_TILE = 256
 # A pass over the blocks must save this many tasks' worth of comparisons, on a cluster of any size.
 _TASKS_SAVED = 64
+# Writing this many copies of a text causes about as much work as one row of an ordinary join.
+_COPIES_PER_ROW = 2
 
 
 class Blocks(NamedTuple):
@@ -68,20 +70,29 @@ class Blocker:
 
     def split(self, probe_rows: DataFrame, index_rows: DataFrame) -> Blocks:
         """Block members of the two sides by length, then cut crowded blocks for as long as that pays."""
+        spark, sides, cuts = index_rows.sparkSession, (probe_rows, index_rows), []
+        large = _large_blocks(*self._in_blocks(*sides, cuts))
+        while large.metrics["saved"] > comparisons_worth_a_pass(spark):
+            cuts.append(large)
+            large = _large_blocks(*self._in_blocks(*sides, cuts))
+        copies = sum(cut.metrics["added"] for cut in cuts) + large.metrics["tiled_rows"]
+
+        # A task buffers all the copies that it makes for the shuffle, so tasks are sized by these, not by their input.
+        tasks = task_count(spark, copies / _COPIES_PER_ROW)
+        if tasks > spark.sparkContext.defaultParallelism:
+            sides = (side.repartition(tasks) for side in sides)
+        probe_rows, index_rows = self._in_blocks(*sides, cuts)
+        both = probe_rows.unionByName(index_rows, allowMissingColumns=True)
+        members = with_slices(both.select("_block", "_text", "_left", "_right"), large, ["_block"])
+        return Blocks(members, self.index.rows + self.probes.rows + copies, bool(cuts))
+
+    def _in_blocks(self, probe_rows: DataFrame, index_rows: DataFrame, cuts: list[Stored]) -> tuple[DataFrame, ...]:
         uncut = {"_rest": "_text", "_own": "length(_text)", "_copies": "1D"}
         probe_rows = self._probe_by_length(with_expressions(probe_rows, **uncut))
         index_rows = self._file_by_length(with_expressions(index_rows, **uncut))
-        rows, overlap = self.index.rows + self.probes.rows, False
-
-        large = _large_blocks(probe_rows, index_rows)
-        while large.metrics["saved"] > comparisons_worth_a_pass(index_rows.sparkSession):
+        for large in cuts:
             probe_rows, index_rows = self._cut_probes(probe_rows, large), _cut_index(index_rows, large)
-            rows, overlap = rows + large.metrics["added"], True
-            large = _large_blocks(probe_rows, index_rows)
-
-        both = probe_rows.unionByName(index_rows, allowMissingColumns=True)
-        members = with_slices(both.select("_block", "_text", "_left", "_right"), large, ["_block"])
-        return Blocks(members, rows + large.metrics["tiled_rows"], overlap)
+        return probe_rows, index_rows
 
     def _probe_by_length(self, rows: DataFrame) -> DataFrame:
         least, greatest = self._partner_lengths(self.index)

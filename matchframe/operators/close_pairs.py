@@ -20,7 +20,7 @@ from matchframe.operators.blocking import Blocker, Blocks, block_key, comparison
 from matchframe.operators.comparisons import WithinEdits
 from matchframe.operators.shape import with_expressions
 from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
-from matchframe.runtime import Stored, store
+from matchframe.runtime import Stored, store, task_count
 
 
 def store_texts(frame: DataFrame, text: Column) -> Stored:
@@ -51,7 +51,10 @@ def close_pairs(left: Stored, right: Stored | None, within: WithinEdits, scope:
         carried = (name for name in stored.frame.columns if name not in ("text", *scope))
         columns += [f"{struct}.{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in carried]
     pairs = pairs.selectExpr(*columns, *within.outputs)
-    return pairs.distinct() if blocks.overlap else pairs
+    if not blocks.overlap:
+        return pairs
+    # Pairs compress so well that Spark, which merges partitions by their bytes, would give one task millions of them.
+    return pairs.repartition(task_count(pairs.sparkSession, blocks.rows), *map(quoted, pairs.columns)).distinct()
 
 
 def pairs_by_ratio(left: Stored, right: Stored, threshold: int, scope: Sequence[str] = ()) -> DataFrame:
