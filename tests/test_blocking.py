@@ -41,3 +41,11 @@ def test_tasks_are_sized_by_the_copies_that_cuts_make(spark, tmp_path, copies_pe
     found = crosswalk.approx_fuzzy_join(spark, write_names(tmp_path, legacy, platform))
     assert_rows(found, [(a, b, 2, 90.0) for a, b in zip(legacy, platform)])
     assert max(copies_per_task) <= 2 * TASK_ROWS
+
+
+def test_candidates_of_an_assignment_come_from_bounded_tasks(spark, tmp_path, copies_per_task):
+    legacy, platform = [f"1{stem}" for stem in STEMS], [f"2{stem}" for stem in STEMS]
+    rivals = [f"{stem}3" for stem in STEMS[:50]]
+    found = crosswalk.one_to_one_assignment(spark, write_names(tmp_path, legacy, platform + rivals))
+    assert_rows(found, [(a, b, 95.0) for a, b in zip(legacy, platform)])
+    assert max(copies_per_task) <= 2 * TASK_ROWS
