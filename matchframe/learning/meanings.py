@@ -10,7 +10,7 @@ from matchframe.functions.scorers import RATIO
 from matchframe.operators.balance import balanced_join
 from matchframe.operators.best_match import best_targets
 from matchframe.operators.shape import first_per_group
-from matchframe.runtime import Stored, side_by_side, spread, store, store_all
+from matchframe.runtime import Stored, side_by_side, spread, store, store_all, task_count
 
 # How much likelier a prose word must be beside a name word than elsewhere to count as its meaning.
 _LIFT = 2
@@ -55,13 +55,18 @@ def search_by_meaning(wanted: DataFrame, offered: DataFrame, glossary: Stored, k
         lambda: store(_meanings(offered, glossary)),
     )
     uses = store(theirs.frame.groupBy("meaning").agg(F.count("*").alias("uses")))
+    meetings = balanced_join(ours.frame, uses, ["meaning"]).agg(F.sum("uses")).first()[0] or 0
 
-    def unit_weights(meanings: Stored) -> DataFrame:
+    def unit_weights(meanings: Stored, rows_to_come: int = 0) -> DataFrame:
         weight = F.log1p(theirs.rows / F.coalesce("uses", F.lit(1)))
         unit = F.try_divide(weight, F.sqrt(F.sum(weight * weight).over(Window.partitionBy("name"))))
-        return balanced_join(meanings.frame, uses, ["meaning"], "left").select("name", "meaning", unit.alias("weight"))
+        counted = balanced_join(meanings.frame, uses, ["meaning"], "left")
+        by_name = counted.repartition(task_count(wanted.sparkSession, meanings.rows + rows_to_come), "name")
+        return by_name.select("name", "meaning", unit.alias("weight"))
 
-    met = balanced_join(unit_weights(theirs).toDF("found", "meaning", "found_weight"), unit_weights(ours), ["meaning"])
+    # The task that weighs an offered name also sums up and ranks its pairs, so tasks are sized by those.
+    weighed = unit_weights(theirs, meetings).toDF("found", "meaning", "found_weight")
+    met = balanced_join(weighed, unit_weights(ours), ["meaning"])
     scored = met.groupBy("name", "found").agg(F.round(F.sum(F.col("weight") * F.col("found_weight")), 6).alias("score"))
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "found"))
     best = scored.withColumn("place", place).where(F.col("place") <= k)
