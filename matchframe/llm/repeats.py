@@ -69,7 +69,7 @@ def remove_repeats(
 
     marks = dealt.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard").applyInArrow(search, _MARKS)
     if crowded.rows:
-        in_crowds = balanced_join(stretches, crowded, ["anchor"], "left_semi")
+        in_crowds = written(balanced_join(stretches, crowded, ["anchor"], "left_semi"), "crowds")
         marks = marks.unionByName(_settle_crowds(texts, in_crowds, window_words))
     marks = marks.groupBy("row").agg(F.collect_set(F.struct("start", "windows", "sign")).alias("marks"))
 

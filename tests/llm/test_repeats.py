@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from matchframe.llm import reports
 from matchframe.llm.fm_index import FMIndex, WaveletTree
 from matchframe.llm.repeats import remove_repeats
+from matchframe.operators.balance import balanced_join
 from matchframe.runtime import session_setting
 from tests.llm import brute_force
 from tests.llm.support import assert_columns_came_through, documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, counting_reads, table_rows
 
 
 def passages(symbols):
@@ -86,6 +87,19 @@ def test_different_texts_under_one_id_keep_a_shared_passage_once(spark):
     assert sorted(row.n_removed for row in found) == [0, 3]
 
 
+def test_the_stretches_of_many_copies_are_picked_out_once(spark, monkeypatch):
+    counters = {}
+
+    def counting(left, right, on, how):
+        joined, counters[how] = counting_reads(balanced_join(left, right, on, how))
+        return joined
+
+    monkeypatch.setattr("matchframe.llm.repeats.balanced_join", counting)
+    rows = [(n, prose("copied", 20)) for n in range(60)]
+    assert_equals_brute_force(remove_repeats(documents(spark, rows), max_anchor_stretches=5).collect(), rows, 20)
+    assert counters["left_semi"].value == len(rows)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("kept_text").collect() == []
 
