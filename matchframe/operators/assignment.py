@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -10,21 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.operators.balance import balanced_join
+from matchframe.operators.balance import balanced_join, row_salt
 from matchframe.operators.graph import connected_components
 from matchframe.operators.shape import first_per_group, union_all
-from matchframe.runtime import Stored, checkpoint, store, task_count
+from matchframe.runtime import Stored, checkpoint, dealt_by_key, overfills_task, store, task_count
 
 PAIR = ["left_key", "right_key", "score"]
 # A key together with its side and scope.
 _NODES = ["left_node", "right_node"]
+_END = ["side", "key"]
 _BIDS_PER_KEY = 4
+# A hub is ranked in slices so small that several of them may meet in one task.
+_SLICES_PER_TASK = 16
+# Where the leading pairs end is judged from a hashed sample in which a full task shows about this many.
+_SAMPLED_PER_TASK = 256
 
 
 def mutual_best(pairs: DataFrame) -> DataFrame:
     """The pairs that are the best of both their keys, ties going to the smallest partner."""
-    ends = pairs.select(*PAIR, F.posexplode(F.array("left_key", "right_key")).alias("side", "key"))
-    favourites = first_per_group(ends, ["side", "key"], _best_first())
+    return _mutual_best(store(pairs.select(*PAIR)))
+
+
+def _mutual_best(pairs: Stored) -> DataFrame:
+    ends = pairs.frame.select(*PAIR, F.posexplode(F.array("left_key", "right_key")).alias(*_END))
+    spark, rows = ends.sparkSession, 2 * pairs.rows
+
+    def best_per(frame: DataFrame, group: list[str]) -> DataFrame:
+        return first_per_group(dealt_by_key(frame, rows, group), group, _best_first())
+
+    if overfills_task(spark, pairs.rows):
+        busiest = ends.groupBy(F.xxhash64(*_END)).count().agg(F.max("count")).first()[0]
+        if overfills_task(spark, busiest):
+            slices = _SLICES_PER_TASK * task_count(spark, busiest)
+            ends = best_per(ends.withColumn("slice", F.pmod(row_salt(ends), slices)), [*_END, "slice"])
+    favourites = dealt_by_key(best_per(ends, _END), rows, PAIR)
     return favourites.groupBy(*PAIR).count().where(F.col("count") == 2).select(*PAIR)
 
 
@@ -33,20 +53,28 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
 
     Unconnected groups of pairs are walked through in parallel. A group that is too large for a task is thinned until it
     falls apart: mutually best pairs are certain to be kept, as are those kept among the very best, and their rivals go.
+    Thinning costs less than finding the groups, so pairs that do not all fit in a task are thinned once beforehand.
     """
     spark, kept, undecided = pairs.sparkSession, [], store(pairs.select(*PAIR))
+    task_edges = settings.TASK_EDGES.of(spark)
+
+    def thinned(crowd: Stored) -> Stored:
+        very_best = _leading_pairs(crowd.frame, task_edges).orderBy(*_best_first()).limit(task_edges)
+        certain = store(dealt_by_key(_mutual_best(crowd).union(_walk(very_best)), crowd.rows, PAIR).distinct())
+        kept.append(certain.frame)
+        free = balanced_join(crowd.frame.select(*PAIR), certain, ["left_key"], "left_anti")
+        return store(balanced_join(free, certain, ["right_key"], "left_anti", keys=crowd.frame).select(*PAIR))
+
+    if undecided.rows > task_edges:
+        undecided = thinned(undecided)
     while True:
-        small, large = _split_by_size(_with_components(_with_nodes(undecided.frame, ())))
+        small, large = _split_by_size(_with_components(_with_nodes(undecided.frame, ()), undecided.rows))
         kept.append(_walk(small.repartition(task_count(spark, undecided.rows), "component")))
         if large is None:
             return union_all(kept)
         undecided = large
         while undecided.rows > large.rows / 2:
-            very_best = undecided.frame.orderBy(*_best_first()).limit(settings.TASK_EDGES.of(spark))
-            certain = store(mutual_best(undecided.frame).union(_walk(very_best)).distinct())
-            kept.append(certain.frame)
-            free = balanced_join(undecided.frame, certain, ["left_key"], "left_anti")
-            undecided = store(balanced_join(free, certain, ["right_key"], "left_anti").select(*PAIR))
+            undecided = thinned(undecided)
 
 
 def optimal_matching(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -60,7 +88,7 @@ def optimal_matching(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
     if edges.rows > settings.TASK_EDGES.of(pairs.sparkSession):
         solvable, crowded = _split_by_size(solvable)
         if crowded is not None:
-            parts, connected = _split_by_size(_with_components(crowded.frame.drop("component")))
+            parts, connected = _split_by_size(_with_components(crowded.frame.drop("component"), crowded.rows))
             solvable = solvable.unionByName(parts)
     solved = _solve(solvable, edges.rows)
     if connected is not None:
@@ -72,13 +100,24 @@ def _best_first() -> list[Column]:
     return [-F.col("score"), F.col("left_key"), F.col("right_key")]
 
 
+def _leading_pairs(pairs: DataFrame, about: int) -> DataFrame:
+    """All pairs up to some place near ``about`` in the best-first order. The sample only chooses the place.
+
+    A sorted limit alone would send that many pairs of every partition to one task.
+    """
+    one_in = math.ceil(about / _SAMPLED_PER_TASK)
+    place = F.struct(*(key.alias(f"_{position}") for position, key in enumerate(_best_first())))
+    sample = pairs.where(F.pmod(F.xxhash64(*PAIR), one_in) == 0).orderBy(*_best_first()).limit(about // one_in)
+    return pairs.where(F.coalesce(place <= sample.select(F.max(place)).scalar(), F.lit(True)))
+
+
 def _with_nodes(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
     return pairs.withColumns({node: F.to_json(F.struct(*scope, key)) for node, key in zip(_NODES, PAIR)})
 
 
-def _with_components(pairs: DataFrame) -> DataFrame:
+def _with_components(pairs: DataFrame, rows: int) -> DataFrame:
     """Label the pairs so that those which compete for a key, however indirectly, share a ``component``."""
-    components = connected_components(pairs.select(*_NODES)).toDF("left_node", "component")
+    components = connected_components(pairs.select(*_NODES), rows).toDF("left_node", "component")
     return checkpoint(balanced_join(pairs, components, ["left_node"]))
 
 

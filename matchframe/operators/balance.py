@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.functions.names import quoted
 from matchframe.operators.shape import plain_columns
-from matchframe.runtime import Stored, store, task_count
+from matchframe.runtime import Stored, dealt_by_key, store, task_count
 
 SIDES = ("left", "right")
 LEFT_SLICES, RIGHT_SLICES, TILE = "_left_slices", "_right_slices", "_tile"
@@ -29,21 +29,26 @@ def balanced_join(
     """Join on equally named and typed columns; ``how`` is inner, left, left_semi or left_anti.
 
     ``right`` is checkpointed and measured. If it is small it is broadcast and ``left`` is not shuffled.
-    Otherwise ``left`` is read once more to find the heavy keys, which are then joined tile by tile.
+    Otherwise ``left`` is read once more to size the tasks and to find the heavy keys, which are joined tile by tile.
     If ``left`` is costly to compute, a cheaper frame with the same ``keys`` can be read for that instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     right = store(right)
-    heavy = None if right.is_small else _heavy_join_keys(left if keys is None else keys, right.frame, on, how)
-    if heavy is None or not heavy.rows:
+    if right.is_small:
         return left.join(right.for_join(), list(on), how)
+    heavy, rows = _measure_join(left if keys is None else keys, right.frame, on, how)
+
+    def merged(ours: DataFrame, theirs: DataFrame, by: list[str]) -> DataFrame:
+        return dealt_by_key(ours, rows, by).join(dealt_by_key(theirs, rows, by).hint("merge"), by, how)
 
     def tiled(frame: DataFrame, is_left: str) -> DataFrame:
         sliced = with_slices(frame.withColumn("_salt", row_salt(frame)), heavy, on)
         return sliced.withColumn(TILE, F.explode(tiles_of(is_left, "_salt"))).drop("_salt", LEFT_SLICES, RIGHT_SLICES)
 
-    return tiled(left, "true").join(tiled(right.frame, "false").hint("merge"), [*on, TILE], how).drop(TILE)
+    if not heavy.rows:
+        return merged(left, right.frame, list(on))
+    return merged(tiled(left, "true"), tiled(right.frame, "false"), [*on, TILE]).drop(TILE)
 
 
 def measured_join(left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,10 +89,17 @@ def key_hash(on: Sequence[str]) -> str:
 
 def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: str, right_slices: str) -> DataFrame:
     """The hashed keys that need several tiles. The slice counts are SQL over ``left_rows`` and ``right_rows``."""
+    return _needing_tiles(_key_counts(left, right, on), left_slices, right_slices)
+
+
+def _key_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     both = left.selectExpr(key_hash(on), "true AS is_left").union(right.selectExpr(key_hash(on), "false"))
-    counts = both.groupBy("_key_hash").agg(
+    return both.groupBy("_key_hash").agg(
         F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
+
+
+def _needing_tiles(counts: DataFrame, left_slices: str, right_slices: str) -> DataFrame:
     grids = counts.selectExpr("*", f"{left_slices} AS {LEFT_SLICES}", f"{right_slices} AS {RIGHT_SLICES}")
     return grids.where(f"{LEFT_SLICES} * {RIGHT_SLICES} > 1")
 
@@ -113,8 +125,8 @@ def tiles_of(is_left: str, salt: str) -> Column:
     return F.expr(f"CASE WHEN {tiles} = 1 THEN array(0L) WHEN {is_left} THEN {grid_row} ELSE {grid_column} END")
 
 
-def _heavy_join_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Stored:
-    """Slice keys so that no tile reads too many rows or writes too many pairs."""
+def _measure_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> tuple[Stored, int]:
+    """Slice keys so that no tile reads too many rows or writes too many pairs. Also tells the rows of both sides."""
     most_rows, most_pairs = settings.TASK_ROWS.of(left.sparkSession), settings.TASK_PAIRS.of(left.sparkSession)
 
     def slices(own: str, other: str) -> str:
@@ -123,4 +135,7 @@ def _heavy_join_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how:
 
     # Only in an inner join can a left row be sent to several tiles without changing the result.
     right_slices = slices("right_rows", "left_rows") if how == "inner" else "1L"
-    return store(heavy_keys(left, right, on, slices("left_rows", "right_rows"), right_slices))
+    total = Observation()
+    counts = _key_counts(left, right, on).observe(total, F.expr("coalesce(sum(left_rows + right_rows), 0) AS rows"))
+    heavy = store(_needing_tiles(counts, slices("left_rows", "right_rows"), right_slices))
+    return heavy, total.get["rows"]

@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.operators.balance import balanced_join
-from matchframe.runtime import Stored, side_by_side, store
+from matchframe.runtime import Stored, dealt_by_key, dealt_in_ranges, overfills_task, side_by_side, store
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows: int | None = None) -> DataFrame:
     """Give each ``node`` of a two-column table of undirected links a ``component``: one of its nodes.
 
     Every pass deals the links to tasks by either end. A task finds the components of a bounded piece of the
     graph and names each after its node of lowest hash. A node that gets several names links them, and these
     links are the next, smaller graph. As the hash changes from pass to pass, even a long chain shrinks by a
     constant share (Łącki et al., "Connected components at scale via local contractions", 2018). Passes go on
-    until no link is left.
+    until no link is left. Unless their number is given as ``rows``, the links are first checkpointed and counted.
     """
     edges, merges = links.toDF("a", "b").dropna(), []
-    while not merges or merges[-1].metrics["links"]:
-        merges.append(store(_contract(edges, seed=len(merges)), links="coalesce(sum(size(rivals)), 0)"))
+    if rows is None:
+        counted = store(edges)
+        edges, rows = counted.frame, counted.rows
+    while not merges or rows:
+        merges.append(store(_contract(edges, rows, seed=len(merges)), links="coalesce(sum(size(rivals)), 0)"))
+        rows = merges[-1].metrics["links"]
         edges = merges[-1].frame.select(F.col("leader").alias("a"), F.explode("rivals").alias("b")).distinct()
 
     labels = merges.pop().frame.select("node", F.col("leader").alias("component"))
@@ -36,17 +40,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, rows: int, seed: int) -> DataFrame:
     """For each node, the ``leader`` of lowest hash among the roots that pieces give it, and the ``rivals``."""
     piece_edges = settings.TASK_EDGES.of(edges.sparkSession)
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    # Rebalancing splits a hub over tasks. Sorting makes a task that is run again cut the same pieces.
-    dealt = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
-    drawn = dealt.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in "ab"))
+    # Either way of dealing splits a hub over tasks. Sorting makes a task that is run again cut the same pieces.
+    is_large = overfills_task(edges.sparkSession, 2 * rows)
+    dealt = dealt_in_ranges(both_ways, 2 * rows, ["a", "b"]) if is_large else both_ways.hint("rebalance", "a")
+    ordered = dealt.sortWithinPartitions("a", "b")
+    drawn = ordered.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in "ab"))
     roots = drawn.mapInArrow(
         lambda batches: map(_roots, _pieces(batches, piece_edges)), both_ways.toDF("node", "root").schema
     )
-    named = roots.groupBy("node").agg(
+    named = dealt_by_key(roots, 2 * rows, ["node"]).groupBy("node").agg(
         F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("leader"), F.collect_set("root").alias("roots")
     )
     return named.select("node", "leader", F.array_remove("roots", F.col("leader")).alias("rivals"))

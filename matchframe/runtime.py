@@ -144,6 +144,30 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / settings.TASK_ROWS.of(spark)))
 
 
+def overfills_task(spark: SparkSession, rows: float) -> bool:
+    """Whether ``rows`` rows are too many for one task.
+
+    Spark merges shuffled partitions by their compressed bytes, down to one per core. Names compress so well that a
+    task can then get millions of rows to sort, unless the number of tasks is stated.
+    """
+    return rows > settings.TASK_ROWS.of(spark)
+
+
+def dealt_by_key(frame: DataFrame, rows: float, on: Sequence[str]) -> DataFrame:
+    """Give a join or aggregate of ``rows`` rows enough tasks, and never fewer than the session would."""
+    spark = frame.sparkSession
+    if not overfills_task(spark, rows):
+        return frame
+    tasks = max(task_count(spark, rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *map(quoted, on))
+
+
+def dealt_in_ranges(frame: DataFrame, rows: float, order: Sequence[str]) -> DataFrame:
+    """Cut ``rows`` rows into task-sized stretches of ``order``. A heavy key spans several of them."""
+    tasks, marked = task_count(frame.sparkSession, rows), frame.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(tasks, *map(quoted, order), "_origin").drop("_origin")
+
+
 def spread(frame: DataFrame, rows_to_come: float = 0) -> DataFrame:
     """Give a scan or checkpoint at least one partition per core, ahead of costly per-row work.
 
