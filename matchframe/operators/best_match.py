@@ -4,7 +4,8 @@ Rows are reduced to distinct keys, the keys are dealt into tiles of bounded size
 winners. Pairs are never rows in a shuffle, and neither side is broadcast or collected. Where both sides are
 large, spellings are reduced to the texts that get scored, and :mod:`matchframe.operators.nearest` dismisses the pairs
 that cannot beat a key's best so far. Within scopes, and where even its large tiles are too many, blocked joins, the
-strictest first, settle the keys that have close targets beforehand.
+strictest first, settle the keys that have close targets beforehand. A key that needs one winner and has a target with
+its very text is not searched for at all.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from matchframe.operators.balance import (
 from matchframe.operators.close_pairs import pairs_by_ratio, store_texts
 from matchframe.operators.comparisons import BestOfRow
 from matchframe.operators.nearest import nearest_pairs
-from matchframe.operators.shape import require_columns, union_all
+from matchframe.operators.shape import at_least, require_columns, union_all
 from matchframe.operators.tiles import as_member, as_one_grid, compare_in_tiles
 from matchframe.runtime import Stored, checkpoint, concurrently, store
 
@@ -43,6 +44,8 @@ CLOSE_SCORE = 80
 _LOOSEST_BAR = 70
 # Tiles from which blocked joins beforehand repay their extra stages.
 _TILES_WORTH_BLOCKING = 48
+# From this length on, a text's ratio with a different text can be rounded up to 100.
+_SHORTEST_ROUNDED_TO_100 = 100
 
 
 def best_match(
@@ -118,6 +121,19 @@ def attach_results(rows: DataFrame, on: str, results: DataFrame, scope: Sequence
     return joined.select(*map(column, kept.columns), *outputs).drop("_match_key")
 
 
+def _settle_identical(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The winners of the keys whose very text a target has, the other keys' texts, and each text's first target.
+
+    A long key stays among the others, because an earlier target with nearly its text would win the tie.
+    """
+    texts = members.selectExpr("_text", "_left IS NOT NULL AS is_key", "_right").groupBy("_text")
+    texts = checkpoint(texts.agg(F.bool_or("is_key").alias("is_key"), F.min("_right").alias("_right")))
+    keys = texts.where("is_key")
+    is_settled = F.col("_right").isNotNull() & (F.length("_text") < _SHORTEST_ROUNDED_TO_100)
+    winners = keys.where(is_settled).selectExpr("_text AS key", "_right.*", "100 AS score", "1 AS place")
+    return winners, keys.where(~is_settled).select("_text"), texts.dropna(subset="_right").drop("is_key")
+
+
 class _Tiling(NamedTuple):
     """Sliced members, the rows in all tiles, the tiles of scopes split both ways, and if any targets are split."""
 
@@ -175,12 +191,16 @@ class _Search:
         """Keys with one text share their winners, and of the targets with one text only the first ``k`` can win."""
         text = [*self.scope, "_text"]
         spellings, targets = (members.dropna(subset=name).select(*text, name) for name in ("_left", "_right"))
-        keys = spellings.select(*text).distinct().withColumn("_left", F.struct(F.col("_text").alias("key")))
-        if self.k is not None:
+        keys, settled = spellings.select(*text).distinct(), []
+        if self._can_sift and self.k == 1:
+            identical, keys, targets = _settle_identical(members)
+            settled.append(at_least(identical, self.floor))
+        elif self.k is not None:
             place = F.row_number().over(Window.partitionBy(*text).orderBy("_right"))
             targets = targets.withColumn("place", place).where(F.col("place") <= self.k).drop("place")
+        keys = keys.withColumn("_left", F.struct(F.col("_text").alias("key")))
         sides = concurrently(members.sparkSession, lambda side: store_texts(side, F.col("_text")), (keys, targets))
-        winners = union_all(self._close_targets_first(*sides)).withColumnRenamed("key", "_text")
+        winners = union_all([*self._close_targets_first(*sides), *settled]).withColumnRenamed("key", "_text")
         return balanced_join(spellings, winners, text).select(*self.scope, "_left.*", *winners.drop(*text).columns)
 
     def _close_targets_first(self, keys: Stored, targets: Stored) -> Iterator[DataFrame]:
@@ -198,9 +218,9 @@ class _Search:
             others = measured_join(keys.frame.withColumn("key", F.col("_text")), settled, key, "left_anti")
             keys = store_texts(others.drop("key"), F.col("_text"))
         if self._can_sift and keys.rows:
-            asking = replace(keys, frame=keys.frame.withColumn("_keep", F.lit(self.k)))
+            asking = replace(keys, frame=keys.frame.select("_text", F.lit(self.k).alias("_keep")))
             pairs = nearest_pairs(asking, targets, self.floor)
-            yield self._ranked(pairs.select("_left.*", "_right.*", F.col("score").cast("int")))
+            yield self._ranked(pairs.select(F.col("_text").alias("key"), "_right.*", F.col("score").cast("int")))
         else:
             both = keys.frame.unionByName(targets.frame, allowMissingColumns=True)
             yield self.run(both.drop("text"), may_reduce=False)

@@ -49,38 +49,52 @@ def nearest_pairs(keys: Stored, targets: Stored, floor: float, *, by_edits: bool
     ``keys`` has distinct structs ``_left``, and ``_keep`` for how many winners each needs. ``targets`` has distinct
     structs ``_right``, whose order breaks ties. Both have a ``_text``. The score is the ratio or, ``by_edits``, the
     edit score, for which both sides give their length before upper-casing as ``_size``.
+
+    Keys with distinct texts need no ``_left``, which saves shuffling it. The result then has their ``_text`` instead.
     """
-    spark, size = keys.frame.sparkSession, "_size" if by_edits else "length(_text) AS _size"
-    left = keys.spread().selectExpr("_text", size, "_keep", "_left")
-    right = targets.spread().selectExpr("_text", size, "_right")
+    spark, compared = keys.frame.sparkSession, ["_text", "_size"] if by_edits else ["_text"]
+    key = "_left" if "_left" in keys.frame.columns else "_text"
+    left = keys.spread().select(*dict.fromkeys([*compared, "_keep", key]))
+    right = targets.spread().select(*compared)
     barred = store(_with_bars(left, right, keys.rows + targets.rows, floor, by_edits)).frame
 
-    per_tile, cores = settings.SCAN_KEYS.of(spark), spark.sparkContext.defaultParallelism
-    width = max(math.ceil(targets.rows / per_tile), 1)
-    # Tiles are long tasks, so their number is rounded up to fill the last wave.
-    waves = math.ceil(max(math.ceil(keys.rows / per_tile), 1) * width / cores)
-    height = waves * cores // width
+    height, width = _grid(keys.rows, targets.rows, settings.SCAN_KEYS.of(spark), spark.sparkContext.defaultParallelism)
     sides = spread(barred, keys.rows * width), spread(targets.frame, targets.rows * height)
-    both = sides[0].unionByName(sides[1].selectExpr("_text", size, "_right"), allowMissingColumns=True)
+    both = sides[0].unionByName(sides[1].select(*compared, "_right"), allowMissingColumns=True)
     grid = both.selectExpr("*", f"{height}L AS {LEFT_SLICES}", f"{width}L AS {RIGHT_SLICES}")
-    tiled = grid.select(*both.columns, F.explode(tiles_of("_left IS NOT NULL", "xxhash64(_left, _right)")).alias(TILE))
+    tiled = grid.select(*both.columns, F.explode(tiles_of("_right IS NULL", f"xxhash64({key}, _right)")).alias(TILE))
     in_order = tiled.repartitionById(height * width, F.col(TILE).cast("int")).sortWithinPartitions(TILE, "_right")
-    schema = T.StructType([both.schema["_left"], both.schema["_right"]]).add("score", "double").toNullable()
-    return in_order.mapInArrow(partial(_scan_tiles, by_edits=by_edits), schema)
+    schema = T.StructType([both.schema[key], both.schema["_right"]]).add("score", "double").toNullable()
+    return in_order.mapInArrow(partial(_scan_tiles, key=key, by_edits=by_edits), schema)
+
+
+def _grid(keys: int, targets: int, per_tile: int, cores: int) -> tuple[int, int]:
+    """Into how many slices to cut the keys and the targets, so that a tile gets the fewest rows.
+
+    Each side is copied once per slice of the other. Tiles are long tasks, so their number fills the last wave.
+    """
+    least_height, least_width = (max(math.ceil(rows / per_tile), 1) for rows in (keys, targets))
+    tiles = math.ceil(least_height * least_width / cores) * cores
+    grids = ((tiles // width, width) for width in range(least_width, tiles // least_height + 1))
+    return min(grids, key=lambda slices: keys / slices[0] + targets / slices[1])
 
 
 def _with_bars(keys: DataFrame, targets: DataFrame, rows: int, floor: float, by_edits: bool) -> DataFrame:
-    """The orderings are: as written, backwards, first word last, and last word first."""
+    """The orderings are: as written, backwards, first word last, and last word first.
+
+    A row's place in an ordering is as long as its text, so it is worked out again after the shuffle, not sent along.
+    """
     sort_keys = [
         F.col("_text"),
         F.reverse("_text"),
         F.regexp_replace("_text", "^([^ _]*)[ _](.*)", "$2 $1"),
         F.regexp_replace("_text", "^(.*)[ _]([^ _]*)", "$2 $1"),
     ]
-    both = keys.unionByName(targets.drop("_right"), allowMissingColumns=True)
-    listed = both.select("*", F.posexplode(F.array(*sort_keys)).alias("_ordering", "_place"))
-    listed = listed.withColumn("_place", F.concat(F.col("_ordering").cast("string"), "_place"))
-    ranged = listed.repartitionByRange(task_count(keys.sparkSession, len(sort_keys) * rows), "_place")
+    both = keys.unionByName(targets, allowMissingColumns=True)
+    listed = both.withColumn("_ordering", F.explode(F.sequence(F.lit(1), F.lit(len(sort_keys)))))
+    place = F.concat(F.col("_ordering").cast("string"), F.elt(F.col("_ordering"), *sort_keys))
+    tasks = task_count(keys.sparkSession, len(sort_keys) * rows)
+    ranged = listed.repartitionByRange(tasks, place).withColumn("_place", place)
     meet = partial(_meet_neighbours, names=keys.columns, floor=floor, by_edits=by_edits)
     schema = T.StructType(list(keys.schema)).add("_bar", "double").toNullable()
     bars = ranged.sortWithinPartitions("_place").drop("_place").mapInArrow(meet, schema)
@@ -102,13 +116,13 @@ def _meet_neighbours(
         yield members.select(names).take(keys).append_column("_bar", pa.array(contest.bars[keys]))
 
 
-def _scan_tiles(batches: Iterator[pa.RecordBatch], by_edits: bool) -> Iterator[pa.RecordBatch]:
+def _scan_tiles(batches: Iterator[pa.RecordBatch], key: str, by_edits: bool) -> Iterator[pa.RecordBatch]:
     for members, tile_of in whole_tiles(batches, [TILE]):
         contest = _Contest.of(members, np.array(members["_bar"].fill_null(0)), by_edits)
         for tile in np.split(np.arange(len(members)), np.flatnonzero(np.diff(tile_of)) + 1):
             contest.scan(tile[contest.keep[tile] > 0], tile[contest.keep[tile] == 0])
         a, b, score = contest.leaders
-        yield pa.record_batch({"_left": members["_left"].take(a), "_right": members["_right"].take(b), "score": score})
+        yield pa.record_batch({key: members[key].take(a), "_right": members["_right"].take(b), "score": score})
 
 
 @dataclass
@@ -124,9 +138,10 @@ class _Contest:
 
     @classmethod
     def of(cls, members: pa.RecordBatch, bars: np.ndarray, by_edits: bool) -> _Contest:
-        sizes, keep = (np.asarray(members[name].fill_null(0), np.int64) for name in ("_size", "_keep"))
+        texts, keep = Texts.of(members["_text"]), np.asarray(members["_keep"].fill_null(0), np.int64)
+        sizes = np.asarray(members["_size"], np.int64) if by_edits else texts.lengths
         nobody = np.empty(0, np.int64)
-        return cls(Texts.of(members["_text"]), sizes, keep, bars, by_edits, (nobody, nobody, np.empty(0)))
+        return cls(texts, sizes, keep, bars, by_edits, (nobody, nobody, np.empty(0)))
 
     def enter(self, a: np.ndarray, b: np.ndarray) -> None:
         """Score pairs that have not been entered before. Ties go to the earlier target."""

@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 import numpy as np
@@ -10,7 +11,7 @@ from matchframe.functions.bit_parallel import Texts, lcs_matrix
 from matchframe.operators import nearest
 from matchframe.runtime import literal_rows, session_setting
 from tests import brute_force
-from tests.support import assert_rows, column_names, misspell
+from tests.support import ODD_NAMES, assert_rows, column_names, misspell
 
 
 def contest_of(keys, targets, keep, bars, by_edits=False):
@@ -60,3 +61,38 @@ def test_keys_without_a_close_target_are_not_scored_against_all(spark, monkeypat
         found = best_match(*sides, "name", "name", "token-sort", precedence="id")
     expected = [(name, *brute_force.best(name, targets, "token-sort")) for name in keys]
     assert_rows(found.select("name", "matchedCols", "maxScore"), expected)
+
+
+@pytest.mark.parametrize("scorer", ["ratio", "token-sort"])
+def test_a_key_with_an_identical_target_is_not_searched_unless_a_rounded_score_can_tie(spark, monkeypatch, scorer):
+    searched = []
+
+    def listing(keys, *arguments):
+        searched.extend(row[0] for row in keys.frame.select("_text").collect())
+        return nearest.nearest_pairs(keys, *arguments)
+
+    monkeypatch.setattr("matchframe.operators.best_match.nearest_pairs", listing)
+    targets = ["a" * 100, "b" * 101, "Cust Id", *ODD_NAMES, "a" * 99, "b" * 100, "cust_id", *ODD_NAMES]
+    keys = ["a" * 99, "b" * 100, "cust_id", "cust_id", "cust_no", *ODD_NAMES]
+    sides = (literal_rows(spark, enumerate(names), "id int, name string") for names in (keys, targets))
+    with session_setting(spark, settings.TILE_KEYS.key, 2):
+        found = best_match(*sides, "name", "name", scorer, precedence="id")
+    expected = [(name, *brute_force.best(name, targets, scorer)) for name in keys]
+    assert_rows(found.select("name", "matchedCols", "maxScore"), expected)
+    assert sorted(searched) == ["b" * 100, "cust no"]
+
+
+def test_the_orderings_shuffle_a_text_without_its_sort_key(spark, capsys):
+    keys = literal_rows(spark, [("cust id", 1)], "_text string, _keep int")
+    bars = nearest._with_bars(keys, literal_rows(spark, [("cust no",)], "_text string"), 2, 0, False)
+    bars.explain("formatted")
+    sent = re.search(r"Input \[\d+\]: (.*)\nArguments: rangepartitioning", capsys.readouterr().out)[1]
+    assert re.findall(r"(\w+)#", sent) == ["_text", "_keep", "_ordering"]
+
+
+@pytest.mark.parametrize(
+    ("keys", "targets", "cores", "grid"),
+    [(900, 900, 100, (10, 10)), (900, 10, 8, (8, 1)), (10, 900, 8, (1, 8)), (5500, 5500, 6, (6, 6)), (0, 0, 1, (1, 1))],
+)
+def test_the_grid_follows_the_sizes_of_both_sides(keys, targets, cores, grid):
+    assert nearest._grid(keys, targets, 1000, cores) == grid
