stream_two_feed_match: shuffle only history that can pair or repeat

Symptom: Pairing two feeds of 17 MB in all wrote and read 579 MB of shuffle.
Evidence: Each batch shuffled all its history to drop resent rows (115 MB) and again to compare names (316 MB), although only a fifth of the rows share a table and period with the other feed.
Fix: Resent rows are found by their ids alone, and names are compared only where something new meets the other feed, under a short scope number; both lookups are broadcast only while they measure under broadcastBytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 797 s, shuffle 6.96 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 4953 -> 3093 s, shuffle 52.25 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 1189 -> 743 s, shuffle 6.85 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.73 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -14,7 +14,7 @@ from matchframe.operators.best_match import best_targets, distinct_targets
 from matchframe.operators.shape import first_per_group
 from matchframe.operators.similarity_join import similar_rows, unmet_parts
 from matchframe.operators.term_match import term_hits
-from matchframe.runtime import checkpoint, session_setting, side_by_side, store
+from matchframe.runtime import checkpoint, dealt_by_key, session_setting, side_by_side, store
 from matchframe.sources.output_tables import MergeTable
 from matchframe.streaming.feeds import StreamJob, batch_table, start
 
@@ -102,6 +102,7 @@ def start_two_feed_match(
     for good, and compare all lines of a busy table with all its entries in one task. Instead the feeds are
     kept in the table ``seen``, in a folder per period and one of ``shards_per_period`` hashes of the table name. A
     batch reads only the folders that it touches, once. Keep that number and ``days_apart`` when resuming.
+    Names are compared only in the tables and periods where something new meets a row of the other feed.
     """
     spark, scope = lines.sparkSession, ["table_name", "period"]
     seen = batch_table(spark, f"{output_dir}/seen", _SEEN, folder_per="shard")
@@ -113,12 +114,12 @@ def start_two_feed_match(
     shard = F.col("period") * shards_per_period + F.pmod(F.xxhash64("table_name"), shards_per_period)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = store(batch.withColumn("batch", F.lit(batch_id)), shards="collect_set(shard)")
+        arrived = store(batch.withColumn("is_new", F.lit(True)), shards="collect_set(shard)")
         history = seen.read().where((F.col("batch") < batch_id) & F.col("shard").isin(arrived.metrics["shards"]))
         history = balanced_join(history, arrived.bounding(arrived.frame.select(*scope).distinct()), scope, "left_semi")
-        # A resent row falls together with its first arrival.
-        rows = history.unionByName(arrived.frame).groupBy(*batch.columns)
-        rows = checkpoint(rows.agg((F.min("batch") == batch_id).alias("is_new")))
+        earlier = store(history.drop("batch"))
+        known = earlier.frame.withColumn("is_new", F.lit(False)).unionByName(arrived.frame)
+        rows = _first_arrivals(known, earlier.rows + arrived.rows)
         side_by_side(
             spark,
             lambda: seen.append(batch_id, lambda: rows.where("is_new").drop("is_new").hint("rebalance", "shard")),
@@ -136,8 +137,34 @@ def _with_periods(rows: DataFrame, days_apart: int) -> DataFrame:
     return rows.withColumn("period", F.explode(F.sequence(first, last)))
 
 
+def _first_arrivals(rows: DataFrame, row_count: int) -> DataFrame:
+    """Each row once. A resent row falls together with its first arrival, and ``is_new`` only if that is.
+
+    Only the ids are shuffled to find those that repeat. Unless these are many, the other rows stay where they are.
+    """
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return checkpoint(copies.groupBy(*rows.drop("is_new").columns).agg(F.bool_and("is_new").alias("is_new")))
+
+    identity = ["is_line", "id", "period"]
+    ids = dealt_by_key(rows.select(*identity), row_count, identity)
+    repeated = store(ids.groupBy(*identity).count().where(F.col("count") > 1).drop("count"))
+    if not repeated.is_small:
+        return merged(rows)
+    single, copies = (balanced_join(rows, repeated, identity, how) for how in ("left_anti", "left_semi"))
+    return merged(copies).unionByName(single)
+
+
+def _in_meeting_scopes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rows of the scopes that hold both feeds and something new. A short ``scope_no`` replaces the ``scope``."""
+    can_pair = F.bool_or("is_line") & F.bool_or(~F.col("is_line")) & F.bool_or("is_new")
+    scopes = rows.groupBy(*scope).agg(can_pair.alias("can_pair")).where("can_pair")
+    numbered = store(scopes.select(*scope, F.monotonically_increasing_id().alias("scope_no")))
+    return checkpoint(balanced_join(rows.drop("shard"), numbered, scope).drop(*scope))
+
+
 def _new_pairs(rows: DataFrame, scope: Sequence[str], threshold: float, days_apart: int) -> DataFrame:
-    scope = [*scope, "part"]
+    rows, scope = _in_meeting_scopes(rows, scope), ["scope_no", "part"]
     sides = (side.select(*scope, "id", "key", "at") for side in unmet_parts(rows, F.col("is_line"), F.col("is_new")))
     similar = similar_rows(*sides, threshold, scope)
     timely = similar.where(F.abs(F.col("left_at") - F.col("right_at")) <= F.make_dt_interval(F.lit(days_apart)))

@@ -119,6 +119,42 @@ def test_feeds_pair_up_to_exactly_thirty_days_and_the_threshold(spark, tmp_path)
     assert_rows(result.select("line_id", "entry_id", "score"), [(0, 0, 70), (1, 0, 70), (0, 1, 100), (1, 1, 100)])
 
 
+def two_feeds(folder, *batches):
+    """Deliveries from lists of lines and of entries, each given as id, table and name, all at the same time."""
+    at = datetime(2024, 3, 1)
+    lines = [[(n, "db", table, name, 1, "INT", None, at, at) for n, table, name in rows] for rows, _ in batches]
+    entries = [[(n, "db", table, name, "int", None, None, at) for n, table, name in rows] for _, rows in batches]
+    feeds = as_deliveries(folder, "schema_extract", lines), as_deliveries(folder, "data_catalog", entries)
+    return [ours | theirs for ours, theirs in zip(*feeds)]
+
+
+def test_tables_that_only_one_feed_knows_are_kept_but_not_compared(spark, tmp_path, monkeypatch):
+    compared, similar_rows = set(), matching.similar_rows
+
+    def listing(left, right, *arguments):
+        compared.update(row.id for row in left.union(right).collect())
+        return similar_rows(left, right, *arguments)
+
+    monkeypatch.setattr(matching, "similar_rows", listing)
+    first = [(n, f"old{n}", "name") for n in range(20)], [(100 + n, f"new{n}", "name") for n in range(20)]
+    second = [(50, "new3", "name")], [(150, "old7", "name")]
+    result = run_in_deliveries(spark, tmp_path, two_feeds(tmp_path, first, second), matching.start_two_feed_match)
+    assert_rows(result.select("line_id", "entry_id"), [(50, 103), (7, 150)])
+    assert compared == {7, 50, 103, 150}
+
+
+def test_resent_rows_count_once_and_reused_ids_as_rows_of_their_own(spark, any_limits, tmp_path):
+    odd = [(7, None, "name"), (8, "t", None), (9, "t", "")]
+    first = [(1, "t", "name"), (1, "t", "name"), (2, "alone", "name"), *odd], [(1, "t", "name"), *odd]
+    second = [(1, "t", "names"), (2, "alone", "name")], [(1, "t", "name"), (3, "t", "NAME"), (3, "t", "NAME")]
+    result = run_in_deliveries(spark, tmp_path, two_feeds(tmp_path, first, second), matching.start_two_feed_match)
+    expected = [(1, line, *entry) for line in ("name", "names") for entry in ((1, "name"), (3, "NAME"))]
+    assert_rows(result.select("line_id", "col_name", "entry_id", "hive_field"), expected)
+    seen = spark.read.parquet(f"{tmp_path}/out/seen").drop("batch")
+    assert seen.count() == seen.distinct().count()
+    assert_rows(seen.where("is_line").select("id", "key"), [(1, "name"), (1, "names"), (2, "name"), (9, "")])
+
+
 def test_a_small_batch_reads_only_its_own_part_of_the_history(spark, tmp_path):
     def deliver(*days):
         lines = [(n, "db", f"t{n % 20}", "name", 1, "INT", None, datetime(2024, 1, 1) + timedelta(n)) for n in days]
