stream_two_feed_match: find repeated ids with one sort

Symptom: Looking for resent rows raised a task's peak memory from 37.7 to 38.8 MB.
Evidence: The peak lay in the stage that counts ids, where a partial and a final hash aggregate ran in the same task.
Fix: The ids are numbered in a window and each second arrival is kept, which takes one sort and no hash table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 797 s, shuffle 6.96 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 4953 -> 3093 s, shuffle 52.25 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 1189 -> 743 s, shuffle 6.85 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.73 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.names import folded_or_null
@@ -148,7 +148,8 @@ def _first_arrivals(rows: DataFrame, row_count: int) -> DataFrame:
 
     identity = ["is_line", "id", "period"]
     ids = dealt_by_key(rows.select(*identity), row_count, identity)
-    repeated = store(ids.groupBy(*identity).count().where(F.col("count") > 1).drop("count"))
+    arrival = F.row_number().over(Window.partitionBy(*identity).orderBy("id"))
+    repeated = store(ids.withColumn("arrival", arrival).where(F.col("arrival") == 2).drop("arrival"))
     if not repeated.is_small:
         return merged(rows)
     single, copies = (balanced_join(rows, repeated, identity, how) for how in ("left_anti", "left_semi"))
